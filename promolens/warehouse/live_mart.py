@@ -1,0 +1,95 @@
+"""Keeping the mart current under frequent deliveries, without rewriting any fact.
+
+Events and transactions go to append-only ledgers. A version that wins is appended, and the version
+that it displaces is appended once more, marked as retracted. Writing a delivery thus costs in
+proportion to the delivery, however old the rows that it corrects.
+"""
+
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from promolens.operators.changes import row_changes, version_changes
+from promolens.operators.reshape import stack
+from promolens.plans.conversion import MART_KEY, official_mart
+from promolens.plans.purchases import installment_purchases
+from promolens.plans.staging import VERSION_RULES, versions, with_transaction_flags
+from promolens.session import checkpoint, run_together
+from promolens.sources.store import Release, TableStore
+from promolens.warehouse.layout import write_table
+from promolens.warehouse.merge import MART, restate_mart, rows_of_customers
+
+LEDGERS = {"raw_campaign_events": "event_ledger", "raw_transactions": "transaction_ledger"}
+
+
+def start_live_mart(release: Release, campaigns: DataFrame, customer_ids: DataFrame, as_of: datetime) -> None:
+    """Store what every later delivery is judged against: the campaigns, the known customers and the clock."""
+    tables = {"campaigns": campaigns, "known_customers": customer_ids}
+    run_together(campaigns.sparkSession, [partial(release.replace, *table) for table in tables.items()])
+    release.notes["live mart clock"] = as_of.isoformat()
+
+
+def is_started(store: TableStore) -> bool:
+    """Whether :func:`start_live_mart` has been published at this location."""
+    return "live mart clock" in store.notes
+
+
+def advance_live_mart(
+    release: Release, events: DataFrame, transactions: DataFrame, customer_ids: DataFrame | None = None
+) -> DataFrame:
+    """Take in raw ``events`` and ``transactions`` and any further customers; return the mart's change set.
+
+    Only customers who are new, or who gain or lose an event or a qualifying kind of purchase, are
+    recomputed. The first delivery creates the mart.
+    """
+    as_of = datetime.fromisoformat(release.store.notes["live mart clock"])
+    deliveries = {"raw_campaign_events": events, "raw_transactions": transactions}
+    event_entries, transaction_entries = run_together(
+        release.store.spark, [partial(_record, release, *delivery) for delivery in deliveries.items()]
+    )
+    touched = [event_entries, installment_purchases(with_transaction_flags(transaction_entries, as_of))]
+    if customer_ids is not None:
+        arrived = customer_ids.join(release.read("known_customers"), "customer_id", "left_anti")
+        touched.append(release.append("known_customers", arrived))
+
+    def mart_of(event_rows: DataFrame, transaction_rows: DataFrame) -> DataFrame:
+        flagged = with_transaction_flags(transaction_rows, as_of)
+        return official_mart(release.read("campaigns"), release.read("known_customers"), event_rows, flagged)
+
+    if MART not in release:
+        write_table(release, MART, mart_of(event_entries, transaction_entries))
+        mart = release.read(MART)
+        return row_changes(mart.where(F.lit(False)), mart, MART_KEY)
+    affected = checkpoint(stack(rows.select("customer_id") for rows in touched).distinct())
+    standing = [_standing(rows_of_customers(release.read(LEDGERS[feed]), affected), feed) for feed in LEDGERS]
+    return restate_mart(release, affected, mart_of(*standing))
+
+
+def compact_ledgers(store: TableStore) -> None:
+    """Rewrite both ledgers without retracted versions. Run it now and then, between deliveries."""
+    with store.release() as release:
+        for feed, ledger in LEDGERS.items():
+            release.replace(ledger, _standing(store.read(ledger), feed))
+
+
+def _record(release: Release, feed: str, delivery: DataFrame) -> DataFrame:
+    """Append to the feed's ledger what ``delivery`` changes, and return those entries."""
+    rule, ledger = VERSION_RULES[feed], LEDGERS[feed]
+    delivered = versions(delivery, feed)
+    if ledger not in release:
+        return release.append(ledger, rule.winners(delivered).withColumn("is_retracted", F.lit(False)))
+    history = release.read(ledger).join(delivered.select(rule.key).distinct(), rule.key, "left_semi")
+    changes = version_changes(_standing(history, feed).drop("is_retracted"), rule.winners(delivered), rule)
+    entries = changes.selectExpr(rule.key, "stack(2, after, false, before, true) AS (version, is_retracted)")
+    return release.append(ledger, entries.where("version IS NOT NULL").select(rule.key, "version.*", "is_retracted"))
+
+
+def _standing(entries: DataFrame, feed: str) -> DataFrame:
+    """The current versions among ``entries``.
+
+    A retraction repeats all values of its version, so any selection by those values, such as by
+    customer, holds both or neither and can be judged without the rest of the ledger.
+    """
+    return VERSION_RULES[feed].winners(entries, prefer="is_retracted").where("NOT is_retracted")
