@@ -3,48 +3,60 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The loss is the mean log loss plus this much of the squared coefficients of the unscaled terms.
+PENALTY = 0.0005
+
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """An intercept and a coefficient for each of ``terms``, which maps names to SQL expressions."""
+    """The intercept followed by a coefficient for each of ``terms``, which maps names to SQL expressions."""
 
     terms: Mapping[str, str]
-    intercept: float
-    coefficients: Mapping[str, float]
+    coefficients: list[float]
+
+    @property
+    def inputs(self) -> list[str]:
+        """What each coefficient multiplies, as SQL."""
+        return ["1", *[f"double({term})" for term in self.terms.values()]]
 
     def probability(self) -> Column:
         """The predicted chance of the outcome."""
-        products = [f"{self.coefficients[name]!r}D * double({term})" for name, term in self.terms.items()]
-        return F.expr(f"1 / (1 + exp(-({self.intercept!r}D + {' + '.join(products)})))")
+        log_odds = " + ".join(f"{factor!r}D * {x}" for factor, x in zip(self.coefficients, self.inputs, strict=True))
+        return F.expr(f"1 / (1 + exp(-({log_odds})))")
 
 
 def fit_logistic(
-    rows: DataFrame,
-    terms: Mapping[str, str],
-    outcome: str,
-    weight: str = "1",
-    penalty: float = 0.0005,
-    tolerance: float = 1e-6,
+    rows: DataFrame, terms: Mapping[str, str], outcome: str, weight: str = "1", exact: bool = False
 ) -> LogisticModel | None:
-    """Minimise the mean log loss plus ``penalty`` times the squared coefficients of the unscaled terms.
+    """Fit the Boolean ``outcome``, or return None unless it takes both values.
 
-    Returns None unless the Boolean ``outcome`` takes both values. ``rows`` are read several times,
-    so they should be stored or checkpointed.
+    The usual fit is close enough for predictions; ask for an ``exact`` one to report coefficients.
+    ``rows`` are read several times, so they should be stored or checkpointed.
     """
-    if not all(rows.selectExpr(f"bool_or({outcome})", f"bool_or(NOT {outcome})").first()):
+    rows = rows.selectExpr("*", f"double({outcome}) AS label", f"double({weight}) AS row_weight")
+    if rows.agg(F.min("label"), F.max("label")).first() != (0, 1):
         return None
     values = F.expr(f"array({', '.join(f'double({term})' for term in terms.values())})")
-    examples = rows.select(
-        array_to_vector(values).alias("features"),
-        F.expr(f"double({outcome}) AS label"),
-        F.expr(f"double({weight}) AS weight"),
-    )
     # MLlib's penalty is half of regParam.
-    learner = LogisticRegression(regParam=2 * penalty, standardization=False, weightCol="weight", tol=tolerance)
-    fitted = learner.fit(examples)
-    return LogisticModel(terms, fitted.intercept, dict(zip(terms, fitted.coefficients.toArray().tolist(), strict=True)))
+    learner = LogisticRegression(regParam=2 * PENALTY, standardization=False, weightCol="row_weight")
+    fitted = learner.fit(rows.select(array_to_vector(values).alias("features"), "label", "row_weight"))
+    model = LogisticModel(terms, [fitted.intercept, *fitted.coefficients.toArray().tolist()])
+    return _newton_step(rows, _newton_step(rows, model)) if exact else model
+
+
+def _newton_step(rows: DataFrame, model: LogisticModel) -> LogisticModel:
+    """Double the correct digits of a nearly optimal model, with one aggregation for slope and curvature."""
+    inputs, size = model.inputs, len(model.inputs)
+    slope = [f"(chance - label) * {x}" for x in inputs]
+    curvature = [f"chance * (1 - chance) * {x} * {y}" for x in inputs for y in inputs]
+    means = [f"sum(row_weight * {value}) / sum(row_weight)" for value in slope + curvature]
+    found = np.array(rows.withColumn("chance", model.probability()).selectExpr(*means).first())
+    penalty = np.diag([0, *[2 * PENALTY] * (size - 1)])
+    step = np.linalg.solve(found[size:].reshape(size, size) + penalty, found[:size] + penalty @ model.coefficients)
+    return LogisticModel(model.terms, (model.coefficients - step).tolist())

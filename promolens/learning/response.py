@@ -63,9 +63,8 @@ def odds_ratios(mart: DataFrame, customers: DataFrame, transactions: DataFrame)
     )
     described = lookup(active, customers.select("customer_id", "risk_segment"), "customer_id")
     patterns = checkpoint(described.groupBy(*observed, "risk_segment", "prior_purchases").count())
-    fit = fit_logistic(patterns, ODDS_TERMS, "is_converted", weight="count", tolerance=1e-14)
-    coefficients = {"intercept": fit.intercept, **fit.coefficients} if fit else {}
-    ratios = [(term, math.exp(coefficient)) for term, coefficient in coefficients.items()]
+    fit = fit_logistic(patterns, ODDS_TERMS, "is_converted", weight="count", exact=True)
+    ratios = [*zip(["intercept", *ODDS_TERMS], map(math.exp, fit.coefficients), strict=True)] if fit else []
     return summary_frame(mart.sparkSession, ratios, "term string, odds_ratio double")
 
 

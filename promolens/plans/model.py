@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from promolens.plans import conversion, staging, star
 from promolens.session import PLAN_SETTINGS, apply_defaults
 from promolens.settings import RUN_CLOCK
+from promolens.sources.catalog import open_source
 from promolens.sources.feeds import FEED_COLUMNS, FeedFolder, FeedSource, feed_columns, feed_key
 from promolens.sources.store import TableStore
 
@@ -134,8 +135,21 @@ class Model:
 
 
 def open_feeds(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> Model:
-    """The model over a folder of Parquet or CSV feeds."""
-    return Model(FeedFolder(spark, data_dir), as_of or RUN_CLOCK)
+    """The model over a folder of Parquet or CSV feeds, or over the raw tables of ``catalog:<database>``."""
+    return Model(open_source(spark, data_dir), as_of or RUN_CLOCK)
+
+
+def find_warehouse(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> TableStore | None:
+    """The warehouse at ``data_dir``, or None if that holds feeds. Its clock must be ``as_of``, if given."""
+    if not isinstance(open_source(spark, data_dir), FeedFolder):
+        return None
+    store = TableStore(spark, data_dir)
+    if BUILD_NOTE not in store.notes:
+        return None
+    clock = datetime.fromisoformat(store.notes[BUILD_NOTE]["as_of"])
+    if as_of not in (None, clock):
+        raise ValueError(f"{data_dir} was built as of {clock}; rebuild it to change the clock")
+    return store
 
 
 def open_warehouse(store: TableStore, staging_from_feeds: bool = False) -> Model:
@@ -156,11 +170,6 @@ def open_warehouse(store: TableStore, staging_from_feeds: bool = False) -> Model
 
 
 def open_model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> Model:
-    """The model over ``data_dir``, which is either a folder of feeds or a built warehouse."""
-    store = TableStore(spark, data_dir)
-    if BUILD_NOTE not in store.notes:
-        return open_feeds(spark, data_dir, as_of)
-    model = open_warehouse(store)
-    if as_of not in (None, model.as_of):
-        raise ValueError(f"{data_dir} was built as of {model.as_of}; rebuild it to change the clock")
-    return model
+    """The model over ``data_dir``, which holds either feeds or a built warehouse."""
+    store = find_warehouse(spark, data_dir, as_of)
+    return open_warehouse(store) if store else open_feeds(spark, data_dir, as_of)

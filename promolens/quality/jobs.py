@@ -10,18 +10,17 @@ from promolens.plans.model import open_feeds, open_model
 from promolens.quality import audits, feed_checks, profiles
 from promolens.session import run_together
 from promolens.settings import MAIN_CAMPAIGN
-from promolens.sources.feeds import FeedFolder
 from promolens.sources.store import TableStore
 
 
 def parse_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each distinct raw date, time and number becomes, so that unreadable values surface."""
-    return profiles.parsed_values(FeedFolder(spark, data_dir))
+    return profiles.parsed_values(open_model(spark, data_dir).feeds)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in every raw feed, telling plain resends from conflicting rows."""
-    return feed_checks.repeated_feed_keys(FeedFolder(spark, data_dir))
+    return feed_checks.repeated_feed_keys(open_model(spark, data_dir).feeds)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +30,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside their column's vocabulary, before staging turns them into unknown."""
-    return feed_checks.unlisted_feed_values(FeedFolder(spark, data_dir))
+    return feed_checks.unlisted_feed_values(open_model(spark, data_dir).feeds)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def quality_profile(spark: SparkSession, data_dir: str, as_of: datetime | None =
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, cardinality, length and commonest value of every raw column."""
-    return profiles.column_profile(FeedFolder(spark, data_dir))
+    return profiles.column_profile(open_model(spark, data_dir).feeds)
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:

@@ -5,9 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.session import run_together
-from promolens.sources.feeds import FEED_COLUMNS, FeedSource, feed_columns, feed_schema
+from promolens.sources.feeds import FEED_COLUMNS, FeedFolder, FeedSource, feed_columns, feed_schema
 from promolens.sources.store import TableStore
 
+_SCHEME = "catalog:"
+
 
 class CatalogFeeds:
     """Feeds kept as the tables ``<database>.<feed>``."""
@@ -15,12 +17,20 @@ class CatalogFeeds:
     def __init__(self, spark: SparkSession, database: str):
         self.spark = spark
         self.database = database
+        self.location = _SCHEME + database
 
     def read(self, feed: str) -> DataFrame:
         """The rows of ``feed``, with its declared columns as text."""
         return self.spark.table(f"{self.database}.{feed}").selectExpr(*feed_columns(feed))
 
 
+def open_source(spark: SparkSession, location: str) -> CatalogFeeds | FeedFolder:
+    """The feeds at ``location``, which is a folder or ``catalog:<database>``."""
+    if str(location).startswith(_SCHEME):
+        return CatalogFeeds(spark, location.removeprefix(_SCHEME))
+    return FeedFolder(spark, location)
+
+
 def load_feeds(source: FeedSource, store: TableStore, database: str) -> CatalogFeeds:
     """Copy the seven feeds unchanged into external tables of ``database``, replacing earlier loads.
 

@@ -3,17 +3,17 @@
 import logging
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.plans.model import BUILD_NOTE, STAGING_VIEWS, Model, open_feeds
+from promolens.plans.model import BUILD_NOTE, STAGING_VIEWS, Model, find_warehouse, open_feeds
 from promolens.session import run_together, summary_frame
 from promolens.settings import RUN_CLOCK
-from promolens.sources.files import Folder
+from promolens.sources.catalog import open_source
 from promolens.sources.store import TableStore
 from promolens.warehouse.data_tests import SUITE, DataTest, grade, tally
 from promolens.warehouse.layout import write_table
@@ -93,20 +93,21 @@ def build_warehouse(
     build = {
         "id": uuid.uuid4().hex,
         "attempt": 1,
-        "input": Folder(store.spark, input_dir).location,
+        "input": open_source(store.spark, input_dir).location,
         "as_of": as_of.isoformat(),
         "relations": sorted(needed),
         "partitioned": partitioned,
+        "tests": [asdict(test) for test in tests],
     }
-    return _Attempt(store, build, tests).run()
+    return _Attempt(store, build).run()
 
 
-def resume_build(store: TableStore, tests: Sequence[DataTest] = SUITE) -> BuildReport:
-    """Finish the latest build with its own input and clock, without redoing the relations it finished."""
+def resume_build(store: TableStore) -> BuildReport:
+    """Finish the latest build with its own input, clock and tests, without redoing the relations it finished."""
     if BUILD_NOTE not in store.notes:
         raise LookupError(f"No build has been started at {store.folder.location}")
     build = store.notes[BUILD_NOTE]
-    return _Attempt(store, build | {"attempt": build["attempt"] + 1}, tests).run()
+    return _Attempt(store, build | {"attempt": build["attempt"] + 1}).run()
 
 
 def warehouse_for(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> TableStore:
@@ -114,8 +115,8 @@ def warehouse_for(spark: SparkSession, data_dir: str, as_of: datetime | None = N
 
     Tables made here serve a single job, so they are neither tested nor partitioned.
     """
-    store = TableStore(spark, data_dir)
-    if BUILD_NOTE not in store.notes:
+    store = find_warehouse(spark, data_dir, as_of)
+    if store is None:
         store = TableStore(spark)
         build_warehouse(store, data_dir, as_of or RUN_CLOCK, tests=(), targets=INPUTS, partitioned=False)
     return store
@@ -124,10 +125,10 @@ def warehouse_for(spark: SparkSession, data_dir: str, as_of: datetime | None = N
 class _Attempt:
     """One pass over the layers. A relation's result is published in the same release as its rows."""
 
-    def __init__(self, store: TableStore, build: dict, tests: Sequence[DataTest]):
+    def __init__(self, store: TableStore, build: dict):
         self.store = store
         self.build = build
-        self.tests = tests
+        self.tests = [DataTest(**test) for test in build["tests"]]
         self.model: Model = open_feeds(store.spark, build["input"], datetime.fromisoformat(build["as_of"]))
         self.untrusted: set[str] = set()
         self.cached: list[DataFrame] = []
@@ -167,8 +168,9 @@ class _Attempt:
                 self.model.use_table(relation, release.read(relation))
             else:
                 # The view's tests and the tables built from it share one parse and deduplication.
-                self.cached.append(self.model[relation].persist())
-                self.model.use(relation, self.model.publish_view(relation))
+                self.model.use(relation, self.model[relation].persist())
+                self.cached.append(self.model[relation])
+                self.model.publish_view(relation)
             nodes = [Node(relation, "table" if relation in INPUTS else "view", "success", self.model[relation].count())]
             for result in grade(self.model, self._tests_of(relation)):
                 nodes.append(Node(result.check_name, "test", result.status, result.violations))

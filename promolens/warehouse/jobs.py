@@ -18,7 +18,7 @@ from promolens.plans.staging import staged_keys
 from promolens.session import run_together, summary_frame
 from promolens.settings import RUN_CLOCK
 from promolens.sources.csv_lines import parse_lines
-from promolens.sources.feeds import DELIVERIES, FeedFolder, feed_columns
+from promolens.sources.feeds import DELIVERIES, feed_columns
 from promolens.sources.store import TableStore
 from promolens.warehouse import live_mart, merge
 from promolens.warehouse.build import build_warehouse, warehouse_for
@@ -125,7 +125,7 @@ def warehouse_apply_delivery(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Apply a delivery to the dimension, both facts and the mart in one step, and total each table."""
-    feeds, store = FeedFolder(spark, data_dir), TableStore(spark, output)
+    feeds, store = open_feeds(spark, data_dir).feeds, TableStore(spark, output)
     if BUILD_NOTE not in store.notes:
         build_warehouse(store, data_dir, as_of or RUN_CLOCK, tests=(), targets=TABLES)
     apply_delivery(store, *map(feeds.read, DELIVERIES))

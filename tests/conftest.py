@@ -1,8 +1,10 @@
 import pytest
 
-from promolens import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from promolens import TableStore, build_session
+from promolens.settings import RUN_CLOCK
+from promolens.warehouse.build import build_warehouse
+from tests.edge_cases import FEEDS
+from tests.support import data_dir, write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +45,23 @@ def settings(spark):
 def many_partitions(settings):
     """Keep small inputs spread over all shuffle partitions, as large ones would be."""
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture(scope="session")
+def edge_dir(tmp_path_factory):
+    """A folder with the hand-built feeds."""
+    return write_feeds(tmp_path_factory.mktemp("edge-cases"), **FEEDS)
+
+
+@pytest.fixture(scope="session")
+def edge_warehouse(spark, edge_dir, tmp_path_factory):
+    """The location of a warehouse built from the hand-built feeds. Tests must not change it."""
+    location = str(tmp_path_factory.mktemp("warehouse"))
+    build_warehouse(TableStore(spark, location), edge_dir, RUN_CLOCK)
+    return location
+
+
+@pytest.fixture(params=["edge", "generated"])
+def any_feeds(request, edge_dir):
+    """Run a test on the hand-built feeds and on generated ones."""
+    return edge_dir if request.param == "edge" else data_dir("sf0.01")

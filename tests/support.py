@@ -86,9 +86,18 @@ def write_feed(path: Path, feed: str, rows: Sequence[tuple]) -> None:
 
 
 def write_feeds(folder: Path, **feeds: Sequence[tuple]) -> str:
-    """Write a folder with all feeds and deliveries; those not given are empty."""
+    """Write a folder with all feeds and deliveries; those not given are empty.
+
+    The follow-up transactions are also written as the lines of a CSV file.
+    """
     for feed in (*FEED_COLUMNS, *DELIVERIES):
         write_feed(folder / f"{feed}.parquet", feed, feeds.get(feed, []))
+    records = [feed_columns("raw_transactions"), *feeds.get("next_transactions", [])]
+    lines = [
+        {"file_name": "delivery.csv", "line_no": number, "line_text": ",".join(value or "" for value in record)}
+        for number, record in enumerate(records, start=1)
+    ]
+    pq.write_table(pa.Table.from_pylist(lines), folder / "transaction_csv_lines.parquet")
     return str(folder)
 
 
