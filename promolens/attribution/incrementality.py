@@ -122,7 +122,9 @@ def retention(mart: DataFrame, transactions: DataFrame, as_of: datetime) -> Data
         .groupBy(*cohort, "customer_id", F.expr("int(ceil(datediff(day, end_date) / 7)) AS week"))
         .agg(F.bool_or("is_3_installments").alias("used_installments"), *summed_totals())
         .groupBy(*cohort, "week")
-        .agg(F.count("*").alias("buyers"), F.count_if("used_installments").alias("installment_buyers"), *summed_totals())
+        .agg(
+            F.count("*").alias("buyers"), F.count_if("used_installments").alias("installment_buyers"), *summed_totals()
+        )
     )
     return (
         calendar.join(activity.drop("purchase_count"), [*cohort, "week"], "left")

@@ -59,7 +59,9 @@ def bootstrap_average_purchase(mart: DataFrame, resamples: int = 1000, seed: int
         F.expr("percentile(average, 0.025) FILTER (WHERE resample > 0) AS low"),
         F.expr("percentile(average, 0.975) FILTER (WHERE resample > 0) AS high"),
     )
-    return campaigns.selectExpr("*", "aggregate(results, 0D, (total, x) -> total + x) / size(results) AS mean").selectExpr(
+    # Summing in sorted order keeps even the last digit repeatable.
+    centred = campaigns.selectExpr("*", "aggregate(results, 0D, (total, x) -> total + x) / size(results) AS mean")
+    return centred.selectExpr(
         "campaign_id",
         "converted",
         "average_purchase",

@@ -1,4 +1,4 @@
-"""How campaigns crowd each other: shared audiences, and the toll of frequent messages."""
+"""How customers are contacted: shared audiences, the toll of frequent messages, and unwanted sends."""
 
 from datetime import datetime, timedelta
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.times import local_time, time_slot
-from promolens.operators.joins import lookup
+from promolens.operators.joins import flag_exists, lookup
 from promolens.operators.ordered import scan_groups
 from promolens.plans.conversion import MART_KEY
 from promolens.session import checkpoint
@@ -71,6 +71,33 @@ def contact_fatigue(
     )
 
 
+def unwanted_sends(event_fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per known campaign and channel, the sends that count as reach although they should not have gone out.
+
+    These are sends outside the campaign's dates, to customers who are unknown or now blocked, and
+    on a channel from which the customer had already unsubscribed. ``unwanted`` counts each once.
+    """
+    events = event_fact.selectExpr("*", "struct(customer_id, channel) AS address")
+    opt_outs = (
+        events.where("event_type = 'unsubscribed' AND customer_id IS NOT NULL")
+        .groupBy("address")
+        .agg(F.min("event_date").alias("unsubscribed_at"))
+    )
+    sends = lookup(events.where("event_type = 'sent' AND campaign_exists"), opt_outs, "address", "left")
+    faults = {
+        "outside_campaign": "NOT in_campaign_window",
+        "unknown_customer": "NOT customer_exists",
+        "blocked_customer": "is_blocked",
+        "after_unsubscribe": "event_date > unsubscribed_at",
+    }
+    faults["unwanted"] = " OR ".join(faults.values())
+    return (
+        flag_exists(sends, customers.where("customer_status = 'blocked'"), "customer_id", "is_blocked")
+        .groupBy("campaign_id", "channel")
+        .agg(F.count("*").alias("sends"), *[F.expr(f"count_if({test}) AS {name}") for name, test in faults.items()])
+    )
+
+
 def _recent_sends(sends: DataFrame, lookback: timedelta) -> DataFrame:
     """``prior_sends`` per customer and instant: a running total that each send enters and later leaves."""
     steps = (
@@ -98,4 +125,5 @@ def _with_engagement(sends: DataFrame, reactions: DataFrame, patience: timedelta
     )
     sent_at = F.col("event_date")
     is_engaged = (F.col("last_here") >= sent_at) | (F.col("first_ahead") <= sent_at + F.lit(patience))
-    return lookup(sends.withColumn("slot", slot), nearby, [*MART_KEY, "slot"], "left").withColumn("is_engaged", is_engaged)
+    placed = lookup(sends.withColumn("slot", slot), nearby, [*MART_KEY, "slot"], "left")
+    return placed.withColumn("is_engaged", is_engaged)

@@ -24,6 +24,12 @@ def contact_fatigue(spark: SparkSession, data_dir: str, as_of: datetime | None =
     return contact.contact_fatigue(model.fact_campaign_event, model.as_of)
 
 
+def unwanted_sends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sends outside the campaign's dates, to unknown or blocked customers, or after an unsubscribe."""
+    model = open_model(spark, data_dir)
+    return contact.unwanted_sends(model.fact_campaign_event, model.stg_customers)
+
+
 def customer_activity_profile(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """One self-service row per customer: products, spending and campaign response."""
     model = open_model(spark, data_dir, as_of)

@@ -11,6 +11,7 @@ WITH contacts AS (
     WHERE s.event_type = 'sent'
     GROUP BY ALL
 )
-SELECT channel, prior_sends, count(*) AS sends, count(*) FILTER (is_engaged) AS engaged, engaged / sends AS engagement_rate
+SELECT channel, prior_sends, count(*) AS sends, count(*) FILTER (is_engaged) AS engaged,
+       engaged / sends AS engagement_rate
 FROM judged
 GROUP BY channel, prior_sends

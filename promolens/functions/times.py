@@ -1,6 +1,6 @@
 """Arithmetic on local times. Nothing here depends on the session's time zone."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,11 @@ def local_time(moment: datetime) -> Column:
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
+def local_day(day: date | None) -> Column:
+    """``day`` as a literal. It travels as text, which unlike a Java date is exact for every year."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def day_of(time: Column | str) -> Column:
     """The calendar day."""
     return F.to_date(time)

@@ -46,7 +46,7 @@ def daily_forecast(
             return pd.DataFrame()
         offsets = np.arange(-7 * max(memory_weeks, 4), days)
         calendar = np.array([first_day + timedelta(days=int(offset)) for offset in offsets])
-        counts = series.set_index("day")["count"].reindex(calendar, fill_value=0).to_numpy()
+        counts = series.set_index("day")["n"].reindex(calendar, fill_value=0).to_numpy()
         is_payday = [day.day in _PAYDAYS for day in calendar]
         design = np.column_stack([np.ones(len(offsets)), np.eye(7)[offsets % 7], is_payday, offsets / 365])
         past, ahead = (offsets < 0) & (calendar >= series["day"].min()), offsets >= 0
@@ -61,7 +61,8 @@ def daily_forecast(
             }
         )
 
-    daily = with_category(valid_purchases(transactions), merchants).groupBy("merchant_category", "day").count()
+    per_merchant = valid_purchases(transactions).groupBy("merchant_id", "day").count()
+    daily = with_category(per_merchant, merchants).groupBy("merchant_category", "day").agg(F.sum("count").alias("n"))
     schema = "merchant_category string, day date, forecast double, naive double, actual bigint"
     return daily.groupBy("merchant_category").applyInPandas(forecast, schema)
 

@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promolens.session import checkpoint
+
 # The loss is the mean log loss plus this much of the squared coefficients of the unscaled terms.
 PENALTY = 0.0005
 
@@ -31,32 +33,33 @@ class LogisticModel:
         return F.expr(f"1 / (1 + exp(-({log_odds})))")
 
 
-def fit_logistic(
-    rows: DataFrame, terms: Mapping[str, str], outcome: str, weight: str = "1", exact: bool = False
-) -> LogisticModel | None:
+def fit_logistic(rows: DataFrame, terms: Mapping[str, str], outcome: str, exact: bool = False) -> LogisticModel | None:
     """Fit the Boolean ``outcome``, or return None unless it takes both values.
 
-    The usual fit is close enough for predictions; ask for an ``exact`` one to report coefficients.
-    ``rows`` are read several times, so they should be stored or checkpointed.
+    Rows with equal terms and outcome become one weighted row first. With flags and small counts
+    for terms, the many passes of the fit then cost little however many customers there are. The
+    usual fit is close enough for predictions; ask for an ``exact`` one to report coefficients.
     """
-    rows = rows.selectExpr("*", f"double({outcome}) AS label", f"double({weight}) AS row_weight")
-    if rows.agg(F.min("label"), F.max("label")).first() != (0, 1):
+    values = [F.expr(f"double({term})").alias(name) for name, term in terms.items()]
+    patterns = checkpoint(rows.groupBy(*values, F.expr(f"double({outcome}) AS label")).count())
+    if patterns.agg(F.min("label"), F.max("label")).first() != (0, 1):
         return None
-    values = F.expr(f"array({', '.join(f'double({term})' for term in terms.values())})")
     # MLlib's penalty is half of regParam.
-    learner = LogisticRegression(regParam=2 * PENALTY, standardization=False, weightCol="row_weight")
-    fitted = learner.fit(rows.select(array_to_vector(values).alias("features"), "label", "row_weight"))
-    model = LogisticModel(terms, [fitted.intercept, *fitted.coefficients.toArray().tolist()])
-    return _newton_step(rows, _newton_step(rows, model)) if exact else model
+    learner = LogisticRegression(regParam=2 * PENALTY, standardization=False, weightCol="count")
+    fitted = learner.fit(patterns.withColumn("features", array_to_vector(F.array(*terms))))
+    model = LogisticModel({name: name for name in terms}, [fitted.intercept, *fitted.coefficients.toArray().tolist()])
+    if exact:
+        model = _newton_step(patterns, _newton_step(patterns, model))
+    return LogisticModel(terms, model.coefficients)
 
 
-def _newton_step(rows: DataFrame, model: LogisticModel) -> LogisticModel:
+def _newton_step(patterns: DataFrame, model: LogisticModel) -> LogisticModel:
     """Double the correct digits of a nearly optimal model, with one aggregation for slope and curvature."""
     inputs, size = model.inputs, len(model.inputs)
     slope = [f"(chance - label) * {x}" for x in inputs]
     curvature = [f"chance * (1 - chance) * {x} * {y}" for x in inputs for y in inputs]
-    means = [f"sum(row_weight * {value}) / sum(row_weight)" for value in slope + curvature]
-    found = np.array(rows.withColumn("chance", model.probability()).selectExpr(*means).first())
+    means = [f"sum(count * {value}) / sum(count)" for value in slope + curvature]
+    found = np.array(patterns.withColumn("chance", model.probability()).selectExpr(*means).first())
     penalty = np.diag([0, *[2 * PENALTY] * (size - 1)])
     step = np.linalg.solve(found[size:].reshape(size, size) + penalty, found[:size] + penalty @ model.coefficients)
     return LogisticModel(model.terms, (model.coefficients - step).tolist())

@@ -75,13 +75,11 @@ class Recommender:
 
     def evaluation(self, recommendations: DataFrame, wanted: int = 5) -> DataFrame:
         """One row: the customers who, from the cutoff on, bought at a merchant of the model and of the baseline."""
-        offers = stack(
-            [recommendations.withColumn("by_model", F.lit(True)), self.popular(wanted).withColumn("by_model", F.lit(False))]
-        )
-        hits = lookup(self._held_out.select("customer_id", "merchant_id"), offers, ["customer_id", "merchant_id"])
-        return hits.select("customer_id", "by_model").distinct().selectExpr(
-            "count_if(by_model) AS model_hits", "count_if(NOT by_model) AS baseline_hits"
-        )
+        rivals = {True: recommendations, False: self.popular(wanted)}
+        offers = stack(rows.withColumn("by_model", F.lit(by_model)) for by_model, rows in rivals.items())
+        visits = self._held_out.select("customer_id", "merchant_id").distinct()
+        hits = offers.join(visits, visits.columns).select("customer_id", "by_model").distinct()
+        return hits.selectExpr("count_if(by_model) AS model_hits", "count_if(NOT by_model) AS baseline_hits")
 
     def _favourites(self, regional: DataFrame, all_visits: int | None) -> DataFrame:
         """Weights for the categories that a customer visits more than most; no other can beat the region's chart."""
@@ -91,7 +89,9 @@ class Recommender:
         return (
             lookup(lookup(own, usual, "merchant_category"), regional, "customer_id")
             .where(f"{taste} > 1")
-            .selectExpr("customer_id", f"{_BY_CATEGORY} AS chart", "in_category AS visited", f"weight * {taste} AS weight")
+            .selectExpr(
+                "customer_id", f"{_BY_CATEGORY} AS chart", "in_category AS visited", f"weight * {taste} AS weight"
+            )
         )
 
     def _best_unvisited(self, weights: DataFrame, wanted: int) -> DataFrame:

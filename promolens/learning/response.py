@@ -1,13 +1,13 @@
 """Models of how customers respond to a campaign: who converts, why, and who does so only if asked."""
 
 import math
-from datetime import date
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.measures import count_total
+from promolens.functions.times import local_day
 from promolens.learning.features import CUSTOMER_TERMS, with_history
 from promolens.learning.logistic import LogisticModel, fit_logistic
 from promolens.operators.joins import flag_exists, lookup
@@ -43,27 +43,22 @@ UPLIFT_TERMS = (
 UPLIFT_HISTORY_DAYS = 180
 
 
-def _campaign_dates(model: Model, campaign_id: str) -> tuple[date | None, date | None]:
+def _campaign_dates(model: Model, campaign_id: str) -> list[Column]:
     campaign = for_campaign(model.stg_campaigns.where("is_valid_date_range"), campaign_id)
-    return tuple(campaign.select("start_date", "end_date").first() or (None, None))
+    return [local_day(day) for day in campaign.select("start_date", "end_date").first() or (None, None)]
 
 
 def odds_ratios(mart: DataFrame, customers: DataFrame, transactions: DataFrame) -> DataFrame:
-    """By what factor each term changes the odds of converting in one campaign, the others being equal.
-
-    Customers with equal terms and outcome become one weighted row, so the fit itself is tiny.
-    """
+    """By what factor each term changes the odds of converting in one campaign, the others being equal."""
     just_before = F.col("day").between(F.date_sub("start_date", COMPARISON_DAYS), F.date_sub("start_date", 1))
-    observed = ["has_opened", "has_clicked", "is_converted"]
-    members = mart.select("customer_id", "start_date", *observed)
+    members = mart.select("customer_id", "start_date", "has_opened", "has_clicked", "is_converted")
     active = (
         with_daily_spend(members, daily_spend(valid_purchases(transactions)), just_before)
         .groupBy(*members.columns)
         .agg(count_total("purchase_count").alias("prior_purchases"))
     )
     described = lookup(active, customers.select("customer_id", "risk_segment"), "customer_id")
-    patterns = checkpoint(described.groupBy(*observed, "risk_segment", "prior_purchases").count())
-    fit = fit_logistic(patterns, ODDS_TERMS, "is_converted", weight="count", exact=True)
+    fit = fit_logistic(described, ODDS_TERMS, "is_converted", exact=True)
     ratios = [*zip(["intercept", *ODDS_TERMS], map(math.exp, fit.coefficients), strict=True)] if fit else []
     return summary_frame(mart.sparkSession, ratios, "term string, odds_ratio double")
 
@@ -76,13 +71,13 @@ def propensity_scores(model: Model, campaign_id: str) -> DataFrame:
     Every score is 0.5 if the past campaigns lack either outcome.
     """
     start, _ = _campaign_dates(model, campaign_id)
-    is_past = F.col("end_date") < F.lit(start)
+    is_past = F.col("end_date") < start
     members = model.conversions.where(is_past | (F.col("campaign_id") == campaign_id))
     members = members.select(*MART_KEY, "start_date", "end_date", "is_converted")
     members = lookup(members, model.stg_campaigns.select("campaign_id", "campaign_type"), "campaign_id")
     rows = checkpoint(with_history(members, model.dim_customer, model.stg_campaign_events, model.stg_transactions))
     (records_begin,) = rows.agg(F.min("first_purchase_day")).first()
-    rows = rows.withColumn("days_on_record", F.greatest(F.datediff("start_date", F.lit(records_begin)), F.lit(0)))
+    rows = rows.withColumn("days_on_record", F.greatest(F.datediff("start_date", local_day(records_begin)), F.lit(0)))
     fit = fit_logistic(rows.where(is_past), PROPENSITY_TERMS, "is_converted")
     score = fit.probability() if fit else F.lit(0.5)
     return for_campaign(rows, campaign_id).select(
@@ -110,7 +105,7 @@ def uplift_examples(model: Model, campaign_id: str) -> DataFrame:
     ``is_sent`` and ``bought`` say whether they were sent that campaign and bought in three
     installments during it. Without such a campaign there are only the current rows.
     """
-    start, end = (F.lit(day).cast("date") for day in _campaign_dates(model, campaign_id))
+    start, end = _campaign_dates(model, campaign_id)
     marked = flag_exists(model.customer_ids, for_campaign(model.audience, campaign_id), "customer_id", "is_sent")
     outcomes = conversion_outcomes(marked.withColumns({"start_date": start, "end_date": end}), model.stg_transactions)
     moments = outcomes.withColumn("today", F.lit(model.as_of.date())).selectExpr(

@@ -60,8 +60,8 @@ def spend_segments(
     categories = F.lit(sorted(category for (category,) in in_use))
     shares = F.transform(categories, lambda name: F.zeroifnull(F.col("by_category")[name]) / F.col("purchase_count"))
     profiles = checkpoint(baskets.select("customer_id", "purchase_count", array_to_vector(shares).alias("features")))
-    learners = [KMeans(k=segments, seed=seed + start, maxIter=100, tol=1e-3, predictionCol="segment") for start in range(starts)]
-    fits = run_together(profiles.sparkSession, [partial(learner.fit, profiles) for learner in learners])
+    learner = partial(KMeans, k=segments, maxIter=100, tol=1e-3, predictionCol="segment")
+    fits = run_together(profiles.sparkSession, [partial(learner(seed=seed + n).fit, profiles) for n in range(starts)])
     assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles)
     centres = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     gaps = F.zip_with(vector_to_array(F.col("features")), "centre", lambda share, mean: (share - mean) ** 2)
@@ -89,7 +89,7 @@ def affinity_rules(
     if not total:
         schema = "antecedent string, consequent string, baskets bigint, confidence double, lift double"
         return summary_frame(baskets.sparkSession, [], schema)
-    # FP-growth rounds share times total up; half a basket of slack keeps that exact in floating point.
+    # FP-growth takes the ceiling of share times total; half a basket of slack keeps that exact in floating point.
     support = (math.ceil(min_share * total) - 0.5) / total
     return FPGrowth(minSupport=support, minConfidence=0.0).fit(baskets).associationRules.select(
         F.array_join(F.sort_array("antecedent"), ",").alias("antecedent"),

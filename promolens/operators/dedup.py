@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, position: str) -> DataFrame:

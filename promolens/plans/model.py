@@ -79,7 +79,7 @@ class Model:
     def stg_transactions(self) -> DataFrame:
         return staging.stage_transactions(self.feeds.read("raw_transactions"), self.as_of)
 
-    @cached_property
+    @property
     def customer_ids(self) -> DataFrame:
         """The known customers, for the many jobs that need nothing else about them."""
         return self.keys_of("raw_customers")

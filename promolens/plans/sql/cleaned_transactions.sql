@@ -2,7 +2,7 @@ SELECT *,
        (amount > 0) IS NOT TRUE AS is_invalid_amount,
        (transaction_date <= TIMESTAMP '2024-06-01') IS NOT TRUE AS is_invalid_date,
        installments = 3 AS is_3_installments,
-       (transaction_type, transaction_status, is_invalid_amount, is_invalid_date) = ('purchase', 'approved', false, false)
+       (transaction_type, transaction_status) = ('purchase', 'approved') AND NOT (is_invalid_amount OR is_invalid_date)
            AS is_valid_transaction
 FROM (
     SELECT nullif(trim(COLUMNS('_id$')), ''),
@@ -11,7 +11,8 @@ FROM (
            if(trim(r.currency) <> '', upper(trim(r.currency)), 'CLP') AS currency,
            split.whole AS installments,
            coalesce(list_intersect([lower(trim(r.transaction_status))],
-                                   ['approved', 'pending', 'rejected', 'reversed'])[1], 'unknown') AS transaction_status,
+                                   ['approved', 'pending', 'rejected', 'reversed'])[1], 'unknown')
+               AS transaction_status,
            coalesce(list_intersect([lower(trim(r.transaction_type))],
                                    ['purchase', 'refund', 'withdrawal'])[1], 'unknown') AS transaction_type
     FROM raw_transactions r

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from promolens.functions.measures import count_total, money_total
 from promolens.functions.text import identifier, names_that_apply
 from promolens.functions.times import seconds_between
+from promolens.operators.checks import repeated_values
 from promolens.operators.joins import lookup
 from promolens.operators.ordered import scan_groups
 from promolens.operators.reshape import stack
@@ -48,16 +49,19 @@ def version_conflicts(raw_transactions: DataFrame, as_of: datetime) -> DataFrame
     ``lost_valid_purchase`` marks those where an invalid version displaced a valid purchase.
     """
     key, *values = feed_columns(_FEED)
-    distinct = versions(raw_transactions, _FEED).groupBy(key, *values).agg(F.count("*").alias("copies"))
-    contested_keys = distinct.groupBy(key).agg(F.count_if(F.col("copies") > 0).alias("versions")).where("versions > 1")
-    contested = with_transaction_flags(checkpoint(lookup(distinct, contested_keys, key)), as_of)
+    keyed = raw_transactions.withColumn(key, identifier(F.col(key)))
+    repeated = lookup(keyed, repeated_values(keyed, key), key, "left_semi")
+    distinct = versions(repeated, _FEED).groupBy(key, *values).agg(F.count("*").alias("copies"))
+    contested = with_transaction_flags(checkpoint(distinct), as_of)
     differs = {name: F.expr(f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))") for name in values}
-    conflicts = contested.groupBy(key, "versions").agg(
+    conflicts = contested.groupBy(key).agg(
         F.sum("copies").alias("raw_rows"),
+        F.count("*").alias("versions"),
         names_that_apply(differs).alias("differing_columns"),
         F.bool_or("is_valid_transaction").alias("had_valid_version"),
     )
-    return conflicts.join(VERSION_RULES[_FEED].winners(contested.drop("versions")), key).selectExpr(
+    judged = conflicts.where("versions > 1").join(VERSION_RULES[_FEED].winners(contested), key)
+    return judged.selectExpr(
         key,
         "raw_rows",
         "versions",

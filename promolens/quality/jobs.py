@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.plans.conversion import for_campaign
 from promolens.plans.model import open_feeds, open_model
-from promolens.quality import audits, feed_checks, profiles
+from promolens.quality import audits, feed_checks, profiles, repairs
 from promolens.session import run_together
 from promolens.settings import MAIN_CAMPAIGN
 from promolens.sources.store import TableStore
@@ -103,3 +103,14 @@ def card_ownership_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_charge_suspects(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Purchases that seem to be recorded twice under different ids."""
     return audits.double_charges(open_model(spark, data_dir, as_of).stg_transactions)
+
+
+def orphan_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parent that each orphan id most likely meant, where only case or stray characters differ."""
+    return repairs.id_repairs(open_model(spark, data_dir))
+
+
+def place_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of regions and cities that split one place into several in the reports."""
+    model = open_model(spark, data_dir)
+    return repairs.place_variants(model.stg_customers, model.dim_merchant)

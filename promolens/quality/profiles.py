@@ -5,16 +5,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.functions.measures import count_total
 from promolens.functions.parsing import safe_date, safe_decimal, safe_integer, safe_timestamp
 from promolens.functions.text import trim_text
 from promolens.functions.times import day_of, each_between
-from promolens.operators.joins import flag_exists
+from promolens.operators.checks import orphan_rows
 from promolens.operators.reshape import stack
 from promolens.plans.model import STAGING_VIEWS, Model
 from promolens.plans.staging import cleaned
 from promolens.quality.feed_checks import PARENTS
-from promolens.session import checkpoint, summary_frame
+from promolens.session import checkpoint
 from promolens.sources.feeds import FEED_COLUMNS, FeedSource, feed_key
 
 # The defects that staging flags, as conditions on staged rows.
@@ -28,24 +27,33 @@ FLAGGED_DEFECTS = {
 
 def defect_counts(model: Model) -> DataFrame:
     """The scorecard: per feed and kind of defect, the affected rows ``n`` out of ``raw_rows``."""
-    return stack(_defects_of(model, feed) for feed in FEED_COLUMNS)
-
-
-def _defects_of(model: Model, feed: str) -> DataFrame:
-    """Raw and staged rows meet in one aggregate, so that their counts can be subtracted without a join."""
-    staged, conditions = model[STAGING_VIEWS[feed]], dict(FLAGGED_DEFECTS.get(feed, {}))
-    for parent in PARENTS.get(feed, ()):
-        key = feed_key(parent)
-        staged = flag_exists(staged, model.keys_of(parent), key, f"{key}_found")
-        conditions[f"orphan_{key}"] = f"{key} IS NOT NULL AND NOT {key}_found"
-    raw = cleaned(model.feeds.read(feed), feed).selectExpr(f"{feed_key(feed)} IS NOT NULL AS has_key")
-    flagged = staged.selectExpr("true AS is_staged", *[f"{test} AS {name}" for name, test in conditions.items()])
-    counts = {"missing_key": "count_if(NOT has_key)", "duplicate": "count_if(has_key) - count(is_staged)"}
-    counts |= {name: f"count_if({name})" for name in conditions}
-    totals = stack([raw, flagged]).selectExpr(
-        "count(has_key) AS raw_rows", *[f"{count} AS {name}" for name, count in counts.items()]
+    counts = [_key_defects(model.feeds, feed) for feed in FEED_COLUMNS]
+    counts += [_flagged_defects(model, feed) for feed in FLAGGED_DEFECTS]
+    counts += [_orphan_defect(model, feed, parent) for feed, parents in PARENTS.items() for parent in parents]
+    return stack(counts).selectExpr("feed", "defect", "n", "max(raw_rows) OVER (PARTITION BY feed) AS raw_rows")
+
+
+def _key_defects(feeds: FeedSource, feed: str) -> DataFrame:
+    key = feed_key(feed)
+    totals = cleaned(feeds.read(feed), feed).selectExpr(
+        f"'{feed}' AS feed",
+        "count(*) AS raw_rows",
+        f"count(*) - count({key}) AS missing_key",
+        f"count({key}) - count(DISTINCT {key}) AS duplicate",
     )
-    return totals.unpivot("raw_rows", [*counts], "defect", "n").selectExpr(f"'{feed}' AS feed", "defect", "n", "raw_rows")
+    return totals.unpivot(["feed", "raw_rows"], None, "defect", "n")
+
+
+def _flagged_defects(model: Model, feed: str) -> DataFrame:
+    counts = [f"count_if({condition}) AS {defect}" for defect, condition in FLAGGED_DEFECTS[feed].items()]
+    return model[STAGING_VIEWS[feed]].selectExpr(f"'{feed}' AS feed", *counts).unpivot("feed", None, "defect", "n")
+
+
+def _orphan_defect(model: Model, feed: str, parent: str) -> DataFrame:
+    """Rows are counted per id first, so only distinct ids are looked up."""
+    key = feed_key(parent)
+    missing = orphan_rows(model[STAGING_VIEWS[feed]].groupBy(key).count(), key, model.keys_of(parent))
+    return missing.selectExpr(f"'{feed}' AS feed", f"'orphan_{key}' AS defect", "coalesce(sum(count), 0) AS n")
 
 
 def column_profile(feeds: FeedSource) -> DataFrame:
@@ -53,16 +61,19 @@ def column_profile(feeds: FeedSource) -> DataFrame:
 
     Each feed is scanned once. Values are counted first, and everything else follows from those counts.
     """
+    declared = [(feed, column) for feed, columns in FEED_COLUMNS.items() for column in columns]
     cells = stack(
-        feeds.read(feed).unpivot([], [*columns], "column_name", "value").selectExpr(f"'{feed}' AS feed", "*", "1 AS n")
+        feeds.read(feed)
+        .select(F.posexplode(F.array(*columns)))
+        .selectExpr(f"pos + {declared.index((feed, columns[0]))} AS number", "col AS value", "1 AS n")
         for feed, columns in FEED_COLUMNS.items()
     )
-    declared = [(feed, column) for feed, columns in FEED_COLUMNS.items() for column in columns]
-    even_if_empty = summary_frame(feeds.spark, declared, "feed string, column_name string")
-    values = stack([cells, even_if_empty]).groupBy("feed", "column_name", "value").agg(count_total("n").alias("n"))
+    even_if_empty = feeds.spark.range(len(declared), numPartitions=1).selectExpr("int(id) AS number", "0 AS n")
+    values = stack([cells, even_if_empty]).groupBy("number", "value").agg(F.sum("n").alias("n"))
+    labels = ", ".join(f"struct('{feed}' AS feed, '{column}' AS column_name)" for feed, column in declared)
     return (
         values.withColumn("trimmed", trim_text(F.col("value")))
-        .groupBy("feed", "column_name")
+        .groupBy("number")
         .agg(
             F.expr("sum(IF(value IS NULL, n, 0)) AS null_count"),
             F.expr("sum(IF(trimmed = '', n, 0)) AS blank_count"),
@@ -72,6 +83,8 @@ def column_profile(feeds: FeedSource) -> DataFrame:
             F.expr("min_by(value, struct(-n, value)) FILTER (WHERE value IS NOT NULL) AS top_value"),
             F.expr("max(IF(value IS NULL, 0, n)) AS top_count"),
         )
+        .selectExpr(f"array({labels})[number] AS label", "*")
+        .selectExpr("label.*", "* EXCEPT (label, number)")
     )
 
 
@@ -84,10 +97,10 @@ def parsed_values(feeds: FeedSource) -> DataFrame:
         "installments": ("as_integer", safe_integer),
     }
     cells = stack(
-        feeds.read(feed).unpivot([], [name for name in FEED_COLUMNS[feed] if name in readings], "column_name", "raw_value")
+        feeds.read(feed).unpivot([], sorted(readings.keys() & FEED_COLUMNS[feed]), "column_name", "raw_value")
         for feed in ("raw_transactions", "raw_customers")
     )
-    values = cells.where("raw_value IS NOT NULL").groupBy("column_name", "raw_value").agg(F.count("*").alias("row_count"))
+    values = cells.where("raw_value IS NOT NULL").groupBy(*cells.columns).agg(F.count("*").alias("row_count"))
     return values.withColumns(
         {
             target: F.when(F.col("column_name") == column, parse(F.col("raw_value")))
@@ -104,7 +117,8 @@ def volume_anomalies(transactions: DataFrame, as_of: datetime) -> DataFrame:
     last_day = F.lit(as_of.date() - timedelta(days=1))
     dated = transactions.select(day_of("transaction_date").alias("day")).where(F.col("day") <= last_day)
     counts = checkpoint(dated.groupBy("day").agg(F.count("*").alias("row_count")))
-    calendar = counts.agg(F.min("day").alias("first_day")).select(each_between(F.col("first_day"), last_day).alias("day"))
+    beginning = counts.agg(F.min("day").alias("first_day"))
+    calendar = beginning.select(each_between(F.col("first_day"), last_day).alias("day"))
     four_weeks_before = Window.partitionBy(F.weekday("day")).orderBy("day").rowsBetween(-4, -1)
     earlier = F.collect_list("row_count").over(four_weeks_before)
     return (

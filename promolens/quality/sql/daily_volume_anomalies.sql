@@ -1,6 +1,9 @@
 WITH days AS (
     SELECT day, count(transaction_id) AS row_count
-    FROM (SELECT unnest(range(min(transaction_day), DATE '2024-06-01', INTERVAL 1 DAY))::DATE AS day FROM fact_transaction)
+    FROM (
+        SELECT unnest(range(min(transaction_day), DATE '2024-06-01', INTERVAL 1 DAY))::DATE AS day
+        FROM fact_transaction
+    )
     LEFT JOIN fact_transaction ON transaction_day = day
     GROUP BY day
 )

@@ -1,5 +1,6 @@
 WITH conflicts AS (
-    SELECT transaction_id, count(*) AS raw_rows, count(DISTINCT v) AS versions, bool_or(is_valid_transaction) AS any_valid
+    SELECT transaction_id, count(*) AS raw_rows, count(DISTINCT v) AS versions,
+           bool_or(is_valid_transaction) AS any_valid
     FROM cleaned_transactions v
     GROUP BY transaction_id
     HAVING versions > 1

@@ -6,7 +6,8 @@ WITH feeds AS (
     ('campaign_events', 'campaign_id'), ('campaign_events', 'customer_id'),
     ('transactions', 'customer_id'), ('transactions', 'card_id'), ('transactions', 'merchant_id')
 ), defects AS (
-    SELECT feed, unnest(['missing_key', 'duplicate']) AS defect, unnest([raw_rows - keyed, keyed - keys]) AS n FROM feeds
+    SELECT feed, unnest(['missing_key', 'duplicate']) AS defect, unnest([raw_rows - keyed, keyed - keys]) AS n
+    FROM feeds
     UNION ALL SELECT 'raw_customers', 'future_created', count(*) FROM stg_customers WHERE is_future_created
     UNION ALL SELECT 'raw_campaigns', 'invalid_date_range', count(*) FROM stg_campaigns WHERE NOT is_valid_date_range
     UNION ALL SELECT 'raw_campaign_events', 'invalid_event_type', count(*)

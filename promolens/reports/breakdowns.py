@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from promolens.functions.measures import count_total, money, money_total
 from promolens.functions.times import each_between
-from promolens.operators.joins import lookup
+from promolens.operators.joins import flag_exists, lookup
 from promolens.operators.reshape import stack
 from promolens.plans.conversion import MART_KEY, during_campaign, qualifying_purchases, with_daily_spend
 from promolens.plans.purchases import daily_spend, installment_purchases, purchase_totals, summed_totals
@@ -55,6 +55,36 @@ def conversion_by_card(audience: DataFrame, cards: DataFrame, transactions: Data
     )
 
 
+def target_product_fit(
+    audience: DataFrame, campaigns: DataFrame, cards: DataFrame, transactions: DataFrame
+) -> DataFrame:
+    """Per campaign, how many of the reached hold the type of card that it promotes, and convert with one.
+
+    The official rule ignores the card, so a credit card offer can look successful on debit purchases.
+    """
+    members = lookup(audience, campaigns.select("campaign_id", "target_product"), "campaign_id")
+    products = cards.selectExpr("customer_id", "card_type AS target_product").distinct()
+    reached = flag_exists(members, products, ["customer_id", "target_product"], "holds_product")
+    purchases = qualifying_purchases(members, transactions)
+    converters = (
+        lookup(purchases, cards.select("card_id", "card_type"), "card_id", "left")
+        .groupBy(*MART_KEY, "target_product")
+        .agg(*purchase_totals(), F.expr("sum(amount) FILTER (WHERE card_type = target_product) AS product_amount"))
+    )
+    return (
+        stack([reached, converters])
+        .groupBy("campaign_id", "target_product")
+        .agg(
+            F.count("holds_product").alias("reached"),
+            F.count_if("holds_product").alias("holders"),
+            F.count("purchase_amount").alias("converted"),
+            F.count("product_amount").alias("converted_with_product"),
+            money_total("purchase_amount").alias("purchase_amount"),
+            money_total("product_amount").alias("product_amount"),
+        )
+    )
+
+
 def daily_curve(audience: DataFrame, transactions: DataFrame, as_of: datetime) -> DataFrame:
     """Daily and cumulative reach, converters and spend of each campaign, up to the day of ``as_of``.
 

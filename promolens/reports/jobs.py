@@ -82,6 +82,12 @@ def conversion_by_card(spark: SparkSession, data_dir: str, as_of: datetime | Non
     return breakdowns.conversion_by_card(model.audience, model.stg_cards, model.stg_transactions)
 
 
+def target_product_fit(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Whether each campaign's audience holds, and converts with, the type of card that it promotes."""
+    model = open_model(spark, data_dir, as_of)
+    return breakdowns.target_product_fit(model.audience, model.stg_campaigns, model.stg_cards, model.stg_transactions)
+
+
 def daily_campaign_curve(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each campaign's cumulative reach, conversions and spend, day by day."""
     model = open_model(spark, data_dir, as_of)

@@ -40,12 +40,17 @@ def leaderboards(audience: DataFrame, transactions: DataFrame, merchants: DataFr
 
 def installment_mix(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     """Valid spend by plan per category and month, with the three-installment share of that month and the last."""
-    plan = F.col("installments")
-    plans = {f"amount_{count}": plan == count for count in PLANS} | {"amount_other": plan.isNull() | ~plan.isin(*PLANS)}
+    plans = {f"amount_{count}": f"installments = {count}" for count in PLANS}
+    plans["amount_other"] = f"(installments IN {PLANS}) IS NOT TRUE"
+    per_merchant = (
+        valid_purchases(transactions)
+        .groupBy("merchant_id", month_of("day").alias("month"))
+        .agg(*[F.expr(f"sum(amount) FILTER (WHERE {applies}) AS {name}") for name, applies in plans.items()])
+    )
     months = (
-        with_category(valid_purchases(transactions), merchants)
-        .groupBy("merchant_category", month_of("day").alias("month"))
-        .agg(*[money_total(F.when(applies, F.col("amount"))).alias(name) for name, applies in plans.items()])
+        with_category(per_merchant, merchants)
+        .groupBy("merchant_category", "month")
+        .agg(*[money_total(name).alias(name) for name in plans])
         .selectExpr("*", f"double(amount_3) / double({' + '.join(plans)}) AS share_3")
     )
     in_order = Window.partitionBy("merchant_category").orderBy("month")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from promolens.functions.measures import MONEY_TOTAL
+from promolens.functions.times import local_day
 from promolens.operators.reshape import stack
 from promolens.plans.conversion import for_campaign
 from promolens.reports import campaign
@@ -26,14 +28,15 @@ def campaign_reports(warehouse: TableStore, campaign_id: str = MAIN_CAMPAIGN) ->
     """The reports by name. Of the transaction fact, only the campaign's own days are read."""
     mart = for_campaign(warehouse.read("mart_campaign_conversion"), campaign_id)
     dates = mart.select("start_date", "end_date").first()
-    in_campaign = F.col("transaction_day").between(*dates) if dates else F.lit(False)
+    in_campaign = F.col("transaction_day").between(*map(local_day, dates)) if dates else F.lit(False)
     transactions = warehouse.read("fact_transaction").where(in_campaign)
+    events = for_campaign(warehouse.read("fact_campaign_event"), campaign_id)
     return {
         "campaign_summary": campaign.summary(mart),
         "conversion_by_segment": campaign.by_segment(mart, warehouse.read("dim_customer")),
         "top_merchants": campaign.top_merchants(mart, transactions, warehouse.read("dim_merchant")),
         "converted_spend": campaign.converted_spend(mart),
-        "funnel_by_channel": campaign.by_channel(mart, for_campaign(warehouse.read("fact_campaign_event"), campaign_id)),
+        "funnel_by_channel": campaign.by_channel(mart, events),
     }
 
 
@@ -47,19 +50,19 @@ def deliver_reports(reports: Mapping[str, DataFrame], destination: TableStore) -
 
 def as_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
     """The reports in one long table, with a row per report, position and measure."""
-    return stack(_figures(name, report) for name, report in reports.items())
+    lines = stack(_lines(name, report) for name, report in reports.items())
+    position = F.row_number().over(Window.partitionBy("report").orderBy(*campaign.best_first("merit", "label")))
+    placed = lines.withColumn("position", position)
+    return placed.select("report", "position", "label", F.explode("figures").alias("measure", "value"))
 
 
-def _figures(name: str, report: DataFrame) -> DataFrame:
+def _lines(name: str, report: DataFrame) -> DataFrame:
+    merit, label = _RANKED_BY.get(name, ("NULL", "NULL"))
     measures = [field.name for field in report.schema if isinstance(field.dataType, NumericType)]
-    position, label = F.lit(1), F.lit(None).cast("string")
-    if name in _RANKED_BY:
-        position = F.row_number().over(Window.orderBy(*campaign.best_first(*_RANKED_BY[name])))
-        label = F.col(_RANKED_BY[name][1])
-    placed = report.select(
-        F.lit(name).alias("report"),
-        position.alias("position"),
-        label.alias("label"),
-        *[F.col(measure).cast("double") for measure in measures],
+    figures = ", ".join(f"'{measure}', double({measure})" for measure in measures)
+    return report.selectExpr(
+        f"'{name}' AS report",
+        f"CAST({merit} AS {MONEY_TOTAL}) AS merit",
+        f"string({label}) AS label",
+        f"map({figures}) AS figures",
     )
-    return placed.unpivot(["report", "position", "label"], measures, "measure", "value")

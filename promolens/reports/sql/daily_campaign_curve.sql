@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT campaign_id, unnest(generate_series(start_date, least(end_date, DATE '2024-06-01'), INTERVAL 1 DAY))::DATE AS day
+    SELECT campaign_id,
+           unnest(generate_series(start_date, least(end_date, DATE '2024-06-01'), INTERVAL 1 DAY))::DATE AS day
     FROM stg_campaigns SEMI JOIN mart_campaign_conversion USING (campaign_id)
 ), purchases AS (
     SELECT campaign_id, customer_id, amount, day AS bought_on,

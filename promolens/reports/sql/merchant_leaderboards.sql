@@ -1,4 +1,5 @@
-SELECT campaign_id, merchant_category, row_number() OVER (board ORDER BY sum(amount) DESC, merchant_id)::INT AS position,
+SELECT campaign_id, merchant_category,
+       row_number() OVER (board ORDER BY sum(amount) DESC, merchant_id)::INT AS position,
        merchant_id, merchant_name, count(DISTINCT customer_id) AS buyers, sum(amount) AS purchase_amount,
        sum(amount) / sum(sum(amount)) OVER board AS category_share
 FROM qualifying_purchases

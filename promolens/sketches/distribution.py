@@ -40,7 +40,9 @@ def heavy_keys(raw_transactions: DataFrame, share: float = 0.01) -> DataFrame:
     sized to be off by under a twentieth of ``share``, and the cut lies midway between both bounds.
     """
     most, tracked = math.ceil(2 / share), math.ceil(100 / share)
-    sketches = [f"approx_top_k({key}, {most}, {tracked}) FILTER (WHERE {key} IS NOT NULL) AS {key}" for key in WATCHED_KEYS]
+    sketches = [
+        f"approx_top_k({key}, {most}, {tracked}) FILTER (WHERE {key} IS NOT NULL) AS {key}" for key in WATCHED_KEYS
+    ]
     return (
         cleaned(raw_transactions, "raw_transactions")
         .selectExpr("count(*) AS total_rows", *sketches)

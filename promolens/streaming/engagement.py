@@ -61,13 +61,15 @@ def maintain_hourly_counts(
     return publish_batches(hourly_counts(raw_events, as_of), store, HOURLY_COUNTS, upsert, every, "update")
 
 
-def _spans(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy("customer_id", *keys).agg(
+def _spans(rows: DataFrame, part: str) -> DataFrame:
+    """One span per customer and value of ``part``."""
+    spans = rows.groupBy("customer_id", part).agg(
         F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
         F.sum("opens").alias("opens"),
         F.sum("clicks").alias("clicks"),
-    ).drop(*keys)
+    )
+    return spans.drop(part)
 
 
 def bursts(reactions: DataFrame, gap: timedelta) -> DataFrame:

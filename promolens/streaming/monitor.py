@@ -27,7 +27,8 @@ _COUNTS = ("row_count", *DEFECTS, "defective")
 def _inspected(raw_transactions: DataFrame, model: Model) -> DataFrame:
     """Per raw row its day, a 0 or 1 for each count and, if it is defective, the row as it arrived."""
     rows = cleaned(raw_transactions.selectExpr("*", "struct(*) AS original"), "raw_transactions")
-    flagged = flag_exists(with_transaction_flags(rows, model.as_of), model.customer_ids, "customer_id", "customer_exists")
+    linked = flag_exists(rows, model.customer_ids, "customer_id", "customer_exists")
+    flagged = with_transaction_flags(linked, model.as_of)
     is_defective = " OR ".join(f"({condition})" for condition in DEFECTS.values())
     return flagged.selectExpr(
         "to_date(transaction_date) AS transaction_day",
@@ -52,6 +53,6 @@ def monitor_transactions(
         release.append(QUARANTINE, rows.where("defective = 1").select("original.*").hint("rebalance"))
         earlier = [release.read(DAILY_QUALITY)] if DAILY_QUALITY in release else []
         days = stack([rows, *earlier]).groupBy("transaction_day").agg(*[F.sum(name).alias(name) for name in _COUNTS])
-        release.replace(DAILY_QUALITY, days.withColumn("alert", F.expr(f"defective * 100 > row_count * {alert_percent}")))
+        release.replace(DAILY_QUALITY, days.selectExpr("*", f"defective * 100 > row_count * {alert_percent} AS alert"))
 
     return publish_batches(raw_transactions, store, DAILY_QUALITY, record, every)

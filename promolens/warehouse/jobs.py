@@ -54,7 +54,9 @@ def ingest_transaction_csv(spark: SparkSession, data_dir: str, output: str | Non
     }
     with TableStore(spark, output).release() as release:
         run_together(spark, [partial(release.replace, *table) for table in tables.items()])
-    loaded = release.read("raw_transactions").selectExpr("file_name", "bigint(line_no)", "'loaded' AS outcome", *columns)
+    loaded = release.read("raw_transactions").selectExpr(
+        "file_name", "bigint(line_no)", "'loaded' AS outcome", *columns
+    )
     return stack([loaded, release.read("quarantined_lines").drop("line_text")])
 
 
@@ -112,7 +114,8 @@ def conversion_mart_refresh(
             live_mart.advance_live_mart(release, read("raw_campaign_events"), read("raw_transactions"))
     with store.release() as release:
         customers = staged_keys(read("next_customers"), "raw_customers")
-        changes = live_mart.advance_live_mart(release, read("next_campaign_events"), read("next_transactions"), customers)
+        events, transactions = read("next_campaign_events"), read("next_transactions")
+        changes = live_mart.advance_live_mart(release, events, transactions, customers)
     outcomes = [
         F.col(f"{side}.{column}").alias(f"{prefix}_{column}")
         for column in ("has_interacted", "is_converted", "purchase_amount")

@@ -53,4 +53,5 @@ def write_changes(release: Release, table: str, changes: DataFrame, keys: Sequen
         return
     sides = changes.select(F.inline(F.array_compact(F.array("before", "after"))))
     if days := days_in(sides, day):
-        release.replace_days(table, days, _clustered(with_changes(release.read_days(table, days), changes, keys), table))
+        rewritten = with_changes(release.read_days(table, days), changes, keys)
+        release.replace_days(table, days, _clustered(rewritten, table))

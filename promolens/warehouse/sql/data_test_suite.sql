@@ -8,7 +8,8 @@ WITH counted (check_name, violations) AS (
     UNION ALL SELECT 'stg_customers.risk_segment.accepted_values', count(DISTINCT risk_segment)
               FROM stg_customers WHERE risk_segment NOT IN ('low', 'medium', 'high', 'unknown')
     UNION ALL SELECT 'stg_transactions.transaction_status.accepted_values', count(DISTINCT transaction_status)
-              FROM stg_transactions WHERE transaction_status NOT IN ('approved', 'pending', 'rejected', 'reversed', 'unknown')
+              FROM stg_transactions
+              WHERE transaction_status NOT IN ('approved', 'pending', 'rejected', 'reversed', 'unknown')
     UNION ALL SELECT 'fact_transaction.customer_id.relationship', count(customer_id)
               FROM fact_transaction WHERE NOT customer_exists
     UNION ALL SELECT 'fact_transaction.merchant_id.relationship', count(merchant_id)

@@ -6,13 +6,17 @@ from promolens.warehouse.build import build_warehouse
 from tests.edge_cases import FEEDS
 from tests.support import data_dir, write_feeds
 
+# The inputs are tiny, so compiling quickly pays more than compiling well.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-Xmn1g -XX:+UseParallelGC " + QUICK_COMPILER,
         "spark.sql.shuffle.partitions": "8",
+        "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Clocks change at midnight here, which exposes any step that treats local times as instants.

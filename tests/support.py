@@ -123,7 +123,7 @@ def _sort_key(row: tuple) -> list:
     return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple], tolerance=1e-9) -> None:
+def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, tolerance: float = 1e-9) -> None:
     """Compare as multisets: exactly, but for floating-point values."""
     left, right = (
         sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_sort_key) for side in (actual, expected)

@@ -69,8 +69,9 @@ def test_the_bootstrap_agrees_with_resampling_and_is_repeatable(spark):
     counts = generator.integers(1, 5, 400)
     cents = (generator.lognormal(12, 1, 400) * counts).astype(int)
     rows = [("P1", f"C{n}", True, int(counts[n]), Decimal(int(cents[n])) / 100) for n in range(400)]
-    rows += [("P1", "idle", False, 0, Decimal(0)), ("lone", "C1", True, 2, Decimal(5)), ("none", "C1", False, 0, Decimal(0))]
-    schema = "campaign_id string, customer_id string, is_converted boolean, purchase_count long, purchase_amount decimal(38,2)"
+    rows += [(name, "idle", False, 0, Decimal(0)) for name in ("P1", "none")] + [("lone", "C1", True, 2, Decimal(5))]
+    schema = """campaign_id string, customer_id string, is_converted boolean,
+                purchase_count long, purchase_amount decimal(38,2)"""
     result = sorted(rows_of(bootstrap_average_purchase(summary_frame(spark, rows, schema))))
 
     draws = generator.integers(0, 400, (20000, 400))

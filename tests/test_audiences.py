@@ -51,7 +51,8 @@ def test_the_holdout_is_an_exact_tenth_of_each_stratum(spark, tmp_path):
     folder = data_dir("sf0.01")
     arms = rows_of(jobs.audience_holdout_sample(spark, folder, output=str(tmp_path)))
     eligible = """SELECT customer_id, risk_segment, income_range FROM stg_customers WHERE customer_status = 'active'
-                  AND customer_id IN (SELECT customer_id FROM stg_cards WHERE status = 'active' AND card_type = 'credit')"""
+                  AND (customer_id, 'active', 'credit') IN (
+                      SELECT (customer_id, status, card_type) FROM stg_cards)"""
     assert_same_rows([row[:3] for row in arms], crosscheck(folder, eligible))
     held_out = [row for row in arms if row[3] == "holdout"]
     sizes = Counter(row[1:3] for row in arms)

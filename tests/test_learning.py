@@ -32,7 +32,8 @@ def area_under_curve(scores: np.ndarray, outcomes: np.ndarray) -> float:
 def test_odds_ratios_equal_newton_s_method(spark, any_feeds):
     members = """SELECT 1, has_opened, has_clicked, risk_segment = 'medium', risk_segment = 'high',
                         ln(1 + (SELECT count(*) FROM valid_purchases p
-                                WHERE p.customer_id = m.customer_id AND start_date - day BETWEEN 1 AND 21)), is_converted
+                                WHERE p.customer_id = m.customer_id AND start_date - day BETWEEN 1 AND 21)),
+                        is_converted
                  FROM mart_campaign_conversion m JOIN stg_customers USING (customer_id) WHERE campaign_id = 'PR2404A'"""
     table = np.array(crosscheck(any_feeds, members), dtype=float)
     terms, outcome = table[:, :-1], table[:, -1]
@@ -60,7 +61,8 @@ def test_propensity_ranks_as_well_as_past_purchases_without_seeing_the_outcome(s
     expected = sorted(crosscheck(folder, members))
     assert [(who, outcome) for who, _, outcome in scored] == [row[:2] for row in expected]
     outcomes = np.array([row[1] for row in expected])
-    areas = [area_under_curve(np.array(s), outcomes) for s in ([row[1] for row in scored], [row[2] for row in expected])]
+    rankings = [row[1] for row in scored], [row[2] for row in expected]
+    areas = [area_under_curve(np.array(ranking), outcomes) for ranking in rankings]
     reported = TableStore(spark, tmp_path).read("conversion_propensity_evaluation").first()
     assert [reported.model_auc, reported.baseline_auc] == pytest.approx(areas) and areas[0] >= areas[1] - 0.01
 
@@ -95,7 +97,8 @@ def test_segments_are_about_as_tight_as_the_best_of_ten_k_means_runs(spark):
     folder = data_dir("sf0.01")
     shoppers = """SELECT customer_id, count(*), histogram(category) FROM valid_purchases
                   WHERE customer_exists AND merchant_exists GROUP BY customer_id HAVING count(*) >= 5"""
-    expected, result = sorted(crosscheck(folder, shoppers)), sorted(rows_of(jobs.customer_spend_segments(spark, folder)))
+    expected = sorted(crosscheck(folder, shoppers))
+    result = sorted(rows_of(jobs.customer_spend_segments(spark, folder)))
     assert [row[:2] for row in result] == [row[:2] for row in expected]
     categories = sorted({category for row in expected for category in row[2]})
     shares = np.array([[counts.get(name, 0) / total for name in categories] for _, total, counts in expected])
@@ -118,10 +121,11 @@ def test_segments_are_about_as_tight_as_the_best_of_ten_k_means_runs(spark):
 
 
 def test_a_set_in_exactly_one_percent_of_the_baskets_is_frequent(spark):
-    rows = [purchase(f"T{n}", f"C{n}") for n in range(700)] + [purchase(f"U{n}", f"C{n}", merchant_id="M2") for n in range(7)]
-    rows += [purchase(f"V{n}", f"C{n}", merchant_id="M3") for n in range(6)]
+    buyers = {"M1": 700, "M2": 7, "M3": 6}
+    rows = [purchase(f"{shop} {n}", f"C{n}", merchant_id=shop) for shop in buyers for n in range(buyers[shop])]
     shops = [merchant("M1"), merchant("M2", merchant_category="fuel"), merchant("M3", merchant_category="toys")]
-    model = model_of(spark, raw_customers=[customer(f"C{n}") for n in range(700)], raw_merchants=shops, raw_transactions=rows)
+    people = [customer(f"C{n}") for n in range(700)]
+    model = model_of(spark, raw_customers=people, raw_merchants=shops, raw_transactions=rows)
     rules = shopping.affinity_rules(model.customer_ids, model.dim_merchant, model.stg_transactions)
     assert_same_rows(rules, [("fuel", "grocery", 7, 1.0, 1.0), ("grocery", "fuel", 7, 0.01, 1.0)])
 
@@ -154,7 +158,7 @@ def test_a_customer_gets_what_is_left_when_few_merchants_remain(spark):
         spark,
         raw_customers=[customer("everywhere"), customer("nearly"), customer("elsewhere", region=None)],
         raw_merchants=[merchant(f"M{n}") for n in range(10)],
-        raw_transactions=[purchase(f"{who}{n}", who, merchant_id=f"M{n}") for who, shops in visits.items() for n in shops],
+        raw_transactions=[purchase(f"{who}{n}", who, merchant_id=f"M{n}") for who in visits for n in visits[who]],
     )
     recommender = Recommender(model.stg_customers, model.dim_merchant, model.stg_transactions, date(2024, 4, 1))
     expected = [("nearly", "M7"), ("nearly", "M8"), *[("elsewhere", f"M{n}") for n in range(5)]]
@@ -169,8 +173,9 @@ def test_the_forecast_beats_the_naive_one_on_held_out_days(spark, tmp_path):
     def count(category: str, offset: int) -> int:
         return counts[category, first_day + timedelta(days=offset)]
 
+    weeks = (7, 14, 21, 28)
     expected = [
-        (name, first_day + timedelta(days=n), sum(count(name, n % 7 - back) for back in (7, 14, 21, 28)) / 4, count(name, n))
+        (name, first_day + timedelta(days=n), sum(count(name, n % 7 - back) for back in weeks) / 4, count(name, n))
         for name in {category for category, day in counts if day < first_day}
         for n in range(21)
     ]
@@ -185,7 +190,7 @@ def test_the_forecast_ignores_a_sale_day_and_the_days_it_predicts(spark):
     first_day = date(2024, 3, 4)
     volumes = {first_day + timedelta(days=n): 20 for n in range(-56, 0)} | {date(2024, 2, 26): 400, first_day: 900}
     rows = [purchase(f"{day} {n}", "C1", str(day)) for day, volume in volumes.items() for n in range(volume)]
-    rows += [purchase(name, "C1", day, merchant_id=name) for name, day in (("old", "1900-01-01"), ("new", "2024-03-05"))]
+    rows += [purchase(key, "C1", day, merchant_id=key) for key, day in (("old", "1900-01-01"), ("new", "2024-03-05"))]
     shops = [merchant("M1"), *[merchant(name, merchant_category=name) for name in ("old", "new")]]
     model = model_of(spark, raw_merchants=shops, raw_transactions=rows)
     result = rows_of(forecast.daily_forecast(model.stg_transactions, model.dim_merchant, first_day))

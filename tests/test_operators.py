@@ -25,7 +25,7 @@ def skewed_key(generator: random.Random) -> str | None:
 
 
 def test_version_rule_prefers_values_to_nulls_and_breaks_ties(spark):
-    rows = [("a", None, "A"), ("a", 1, "z"), ("a", 2, None), ("a", 2, "b"), ("a", 2, "B"), ("a", 2, "B"), ("b", None, None)]
+    rows = [("a", None, "A"), ("a", 1, "z"), ("a", 2, None), ("a", 2, "b"), ("a", 2, "B"), ("b", None, None)] * 2
     frame = summary_frame(spark, rows, VERSIONS)
     assert_same_rows(RULE.winners(frame), [("a", 2, "B"), ("b", None, None)])
     earliest = VersionRule("key", "stamp", ("value",), latest=False)
@@ -59,7 +59,8 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregations(spark, settings,
 def test_flag_exists_keeps_every_row(spark):
     rows = summary_frame(spark, [("a",), ("a",), ("A",), (None,)], "key string")
     parents = summary_frame(spark, [("a",), (None,)], "key string")
-    assert_same_rows(flag_exists(rows, parents, "key", "found"), [("a", True), ("a", True), ("A", False), (None, False)])
+    expected = [("a", True), ("a", True), ("A", False), (None, False)]
+    assert_same_rows(flag_exists(rows, parents, "key", "found"), expected)
 
 
 def test_join_periods_equals_a_nested_loop(spark):
@@ -133,7 +134,7 @@ def test_quantiles_are_exact(spark, many_partitions):
         groups[key].append(value)
     frame = summary_frame(spark, [*rows, ("hot", None)], "key string, value double")
     described = describe_groups(frame, ["key"], "value", {"least": 0, "median": 0.5, "high": 0.9, "most": 1})
-    expected = [(key, len(v), float(np.mean(v)), *np.quantile(v, [0, 0.5, 0.9, 1]).tolist()) for key, v in groups.items()]
+    expected = [(key, len(v), np.mean(v), *np.quantile(v, [0, 0.5, 0.9, 1])) for key, v in groups.items()]
     assert_same_rows(described, expected)
 
 
@@ -143,13 +144,14 @@ def test_components_follow_chains_stars_and_cycles(spark):
     links = [*zip(chain, chain[1:], strict=False), *[(leaf, star[0]) for leaf in star]]
     links += [*zip(cycle, cycle[1:] + cycle[:1], strict=True), (chain[1], chain[0]), (chain[0], None), (None, star[0])]
     found = connected_components(summary_frame(spark, links, "a int, b int"), "a", "b")
-    assert_same_rows(found, [(node, min(group)) for group in (chain, star, cycle) for node in group if node != min(group)])
+    assert_same_rows(found, [(node, min(group)) for group in (chain, star, cycle) for node in sorted(group)[1:]])
 
 
 @pytest.mark.parametrize("max_cells_in_memory", [1000, 0])
 def test_raking_equals_row_by_row_fitting(spark, max_cells_in_memory):
     generator = random.Random(5)
-    rows = [(n, generator.choice(["x", "", None]), generator.choice("pq"), generator.random() < 0.4) for n in range(120)]
+    pick = generator.choice
+    rows = [(n, pick(["x", "", None]), pick("pq"), generator.random() < 0.4) for n in range(120)]
     rows += [(120, "members only", "p", False), (121, "targets only", "q", True), (122, "members only", "r", False)]
     weights = {row: 1.0 for row in rows if not row[3]}
     for attribute in [1, 2] * 2:

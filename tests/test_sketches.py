@@ -18,7 +18,8 @@ def assert_close_counts(estimated: list[tuple], exact: list[tuple]) -> None:
 
 
 def test_reach_rollup(spark, any_feeds, tmp_path):
-    exact = """SELECT grouping(campaign_id, channel, month), campaign_id, channel, month, count(*), count(DISTINCT customer_id)
+    exact = """SELECT grouping(campaign_id, channel, month), campaign_id, channel, month,
+                      count(*), count(DISTINCT customer_id)
                FROM (SELECT *, date_trunc('month', event_day)::DATE AS month FROM fact_campaign_event)
                WHERE event_type = 'sent' AND campaign_exists AND customer_exists
                GROUP BY CUBE (campaign_id, channel, month)"""
@@ -89,6 +90,6 @@ def test_heavy_keys(spark, any_feeds):
 
 def test_heavy_keys_among_more_keys_than_the_sketch_tracks(spark):
     who = "CASE WHEN id % 100 = 0 THEN 'firm' WHEN id % 250 = 1 THEN 'busy' WHEN id % 10 > 1 THEN string(id) END"
-    columns = [f"{who if name == 'customer_id' else 'string(NULL)'} AS {name}" for name in feed_columns("raw_transactions")]
+    columns = [f"string({who if c == 'customer_id' else 'NULL'}) AS {c}" for c in feed_columns("raw_transactions")]
     ((column, key, estimate, total),) = heavy_keys(spark.range(500_000).selectExpr(*columns)).collect()
     assert (column, key, total) == ("customer_id", "firm", 500_000) and abs(estimate - 5000) <= 250

@@ -28,7 +28,8 @@ def test_csv_round_trip_changes_only_empty_text(spark, tmp_path):
 
 
 def test_csv_columns_are_bound_by_each_file_s_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes("\ufeffcity,memo,region,merchant_category,merchant_name,merchant_id\r\n5,x,4,3,2,1\r\n".encode())
+    reordered = "﻿city,memo,region,merchant_category,merchant_name,merchant_id\r\n5,x,4,3,2,1\r\n"
+    (tmp_path / "a.csv").write_bytes(reordered.encode())
     (tmp_path / "b c.csv").write_text('merchant_id,merchant_name,merchant_category,region,"city"\na,"b\nb",c,d,e\n')
     expected = [("1", "2", "3", "4", "5"), ("a", "b\nb", "c", "d", "e")]
     assert_same_rows(read_csv_feed(spark, str(tmp_path), "raw_merchants", mixed_headers=True), expected)

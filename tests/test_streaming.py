@@ -55,7 +55,12 @@ def test_the_fact_follows_versions_not_arrival_order(spark, tmp_path, model):
     deliveries = [
         [purchase("T1", "C1"), purchase("T2", "C1"), purchase("T3", "C9", amount="9"), purchase("T4", "C1", None)],
         [purchase("T1", "C1", "2024-01-12", transaction_status="reversed"), purchase("T2", "C2", "2024-01-01")],
-        [purchase("T1", "C1"), purchase("T3", "C9", amount="8"), purchase("T4", "C1", "2099-01-01"), purchase(" ", "C1")],
+        [
+            purchase("T1", "C1"),
+            purchase("T3", "C9", amount="8"),
+            purchase("T4", "C1", "2099-01-01"),
+            purchase(" ", "C1"),
+        ],
     ]
     stream = Stream(spark, tmp_path, partial(tables.maintain_transaction_fact, model=model), TRANSACTIONS)
     arrived = []
@@ -78,18 +83,24 @@ def test_the_mart_takes_back_what_a_superseded_row_caused(spark, tmp_path, model
 
     assert_same_rows(after([], [purchase("T1", "C1"), purchase("T2", "C1")]), [])
     assert_same_rows(after([event("E1", "C1"), event("E2", "C2")], [purchase("T1", "C1")]), [("C1", 2), ("C2", 0)])
-    moved_and_reversed = [purchase("T1", "C2", "2024-01-11"), purchase("T2", "C1", "2024-02-01", transaction_status="reversed")]
+    moved_and_reversed = [
+        purchase("T1", "C2", "2024-01-11"),
+        purchase("T2", "C1", "2024-02-01", transaction_status="reversed"),
+    ]
     assert_same_rows(after([], moved_and_reversed), [("C1", 0), ("C2", 1)])
     stream.repeat_last_batch()
-    assert_same_rows(after([event("E2", "C2", "bounce", "2024-01-06")], [purchase("T1", "C1", "2024-01-12")]), [("C1", 1)])
+    bounced, moved_back = event("E2", "C2", "bounce", "2024-01-06"), purchase("T1", "C1", "2024-01-12")
+    assert_same_rows(after([bounced], [moved_back]), [("C1", 1)])
 
 
 def test_hourly_counts_ignore_resends_but_not_late_rows(spark, tmp_path):
     stream = Stream(spark, tmp_path, partial(engagement.maintain_hourly_counts, as_of=RUN_CLOCK), EVENTS)
-    stream.deliver([event("E1", "C1", channel=None), event("E2", "C1", when="2024-05-31 23:59"), event("E3", "C1", when="2099-01-01")])
+    latest, future = event("E2", "C1", when="2024-05-31 23:59"), event("E3", "C1", when="2099-01-01")
+    stream.deliver([event("E1", "C1", channel=None), latest, future])
     stream.deliver([event("E1 ", "C1", "SENT", channel=None), event("E1", "C1", "opened", channel=None)])
     stream.repeat_last_batch()
-    stream.deliver([event("E1", "C1", "opened", channel=None), event("E4", None, channel=None), event("E5", "C1", channel="")])
+    resent = event("E1", "C1", "opened", channel=None)
+    stream.deliver([resent, event("E4", None, channel=None), event("E5", "C1", channel="")])
     expected = [
         ("P1", None, at("2024-01-05 09:00"), 2, 1, 0),
         ("P1", "", at("2024-01-05 09:00"), 1, 0, 0),
@@ -120,8 +131,10 @@ def test_clicks_meet_purchases_whichever_arrives_first(spark, tmp_path):
     stream.deliver([], [purchase("T1", "C9", noon), purchase("early", "C9", "2024-01-10 11:59:59")])
     stream.deliver([click, event("E2", None, "clicked", noon)], [purchase("nobody", None, noon)])
     stream.repeat_last_batch()
-    stream.deliver([click], [purchase("T1", "C9", noon), purchase("T2", "C9", next_noon), purchase("late", "C9", f"{next_noon}.1")])
-    expected = [("E1", key, None, "C9", at(noon), at(time), Decimal(100)) for key, time in (("T1", noon), ("T2", next_noon))]
+    too_late = purchase("late", "C9", f"{next_noon}.1")
+    stream.deliver([click], [purchase("T1", "C9", noon), purchase("T2", "C9", next_noon), too_late])
+    paired = {"T1": noon, "T2": next_noon}
+    expected = [("E1", key, None, "C9", at(noon), at(time), Decimal(100)) for key, time in paired.items()]
     assert_same_rows(engagement.read_click_purchases(stream.store), expected)
 
 

@@ -45,7 +45,8 @@ def test_an_error_keeps_dependent_tables_at_their_last_good_version(spark, edge_
     before = {table: (store.folders(table), rows_of(store.read(table))) for table in TABLES}
 
     strict = with_severities({"fact_campaign_event.campaign_id.relationship": "error"})
-    more_events = write_feeds(tmp_path / "feeds", **FEEDS | {"raw_campaign_events": ALL_DELIVERED["raw_campaign_events"]})
+    all_events = ALL_DELIVERED["raw_campaign_events"]
+    more_events = write_feeds(tmp_path / "feeds", **FEEDS | {"raw_campaign_events": all_events})
     second = build_warehouse(store, more_events, RUN_CLOCK, strict)
     assert (second.totals, second.failed) == ("36 pass, 2 warn, 1 error, 4 skipped", True)
     assert (merge.MART, "table", "skipped", len(before[merge.MART][1])) in second.nodes
@@ -155,7 +156,8 @@ def test_a_delivery_equals_a_rebuild_even_after_a_stop(spark, edge_dir, tmp_path
 
 
 def test_a_refresh_logs_its_changes_and_survives_compaction(spark, edge_dir, tmp_path):
-    assert_same_rows(jobs.conversion_mart_refresh(spark, edge_dir, output=str(tmp_path))["customer_id", "change"], RESTATED)
+    changes = jobs.conversion_mart_refresh(spark, edge_dir, output=str(tmp_path))
+    assert_same_rows(changes.select("customer_id", "change"), RESTATED)
     live_mart.compact_ledgers(TableStore(spark, tmp_path))
     assert jobs.conversion_mart_refresh(spark, edge_dir, output=str(tmp_path)).isEmpty()
     store = TableStore(spark, tmp_path)
