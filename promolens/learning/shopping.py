@@ -2,20 +2,17 @@
 
 import math
 from fractions import Fraction
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.fpm import FPGrowth
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.text import UNKNOWN
 from promolens.functions.times import month_of
+from promolens.learning.kmeans import cluster
 from promolens.operators.joins import lookup
 from promolens.plans.purchases import valid_purchases
-from promolens.session import checkpoint, run_together, summary_frame
+from promolens.session import checkpoint, summary_frame
 from promolens.settings import SEED
 
 # Each category is a dimension of the model. More than this means that the feed holds free text.
@@ -32,13 +29,11 @@ def spend_segments(
     transactions: DataFrame,
     segments: int = 6,
     min_purchases: int = 5,
-    starts: int = 3,
     seed: int = SEED,
 ) -> DataFrame:
     """Cluster customers by the share of their purchases in each category.
 
-    k-means is run from several ``starts`` and the tightest result is kept. ``distance`` is the
-    squared distance from a customer's shares to the mean of their segment.
+    ``distance`` is the squared distance from a customer's shares to the mean of their segment.
     """
     baskets = (
         _categorised(transactions, merchants)
@@ -59,16 +54,8 @@ def spend_segments(
 
     categories = F.lit(sorted(category for (category,) in in_use))
     shares = F.transform(categories, lambda name: F.zeroifnull(F.col("by_category")[name]) / F.col("purchase_count"))
-    profiles = checkpoint(baskets.select("customer_id", "purchase_count", array_to_vector(shares).alias("features")))
-    learner = partial(KMeans, k=segments, maxIter=100, tol=1e-3, predictionCol="segment")
-    fits = run_together(profiles.sparkSession, [partial(learner(seed=seed + n).fit, profiles) for n in range(starts)])
-    assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles)
-    centres = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    gaps = F.zip_with(vector_to_array(F.col("features")), "centre", lambda share, mean: (share - mean) ** 2)
-    distance = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
-    # There is one centre per segment.
-    placed = assigned.join(F.broadcast(centres), "segment")
-    return placed.select("customer_id", "purchase_count", "segment", distance.alias("distance"))
+    profiles = checkpoint(baskets.select("customer_id", "purchase_count", shares.alias("shares")))
+    return cluster(profiles, "shares", segments, seed).drop("shares").withColumnRenamed("cluster", "segment")
 
 
 def affinity_rules(

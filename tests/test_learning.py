@@ -93,8 +93,9 @@ def test_uplift_tells_the_persuadable_from_those_who_buy_anyway(spark):
     assert lowest.observed_uplift < 0.12 and highest.observed_uplift > 0.35
 
 
-def test_segments_are_about_as_tight_as_the_best_of_ten_k_means_runs(spark):
-    folder = data_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_segments_are_about_as_tight_as_the_best_of_ten_k_means_runs(spark, scale):
+    folder = data_dir(scale)
     shoppers = """SELECT customer_id, count(*), histogram(category) FROM valid_purchases
                   WHERE customer_exists AND merchant_exists GROUP BY customer_id HAVING count(*) >= 5"""
     expected = sorted(crosscheck(folder, shoppers))
@@ -117,7 +118,19 @@ def test_segments_are_about_as_tight_as_the_best_of_ten_k_means_runs(spark):
         for _ in range(100):
             labels = distances(labels).argmin(axis=1)
         costs.append(distances(labels).min(axis=1).sum())
-    assert sum(row[3] for row in result) <= 1.1 * min(costs)
+    assert sum(row[3] for row in result) <= 1.02 * min(costs)
+
+
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_equal_profiles_share_a_segment(spark, kinds):
+    model = model_of(
+        spark,
+        raw_customers=[customer(f"C{n}") for n in range(9)],
+        raw_merchants=[merchant("M0"), merchant("M1", merchant_category=None)],
+        raw_transactions=[purchase(f"T{n}", f"C{n % 8}", merchant_id=f"M{n % kinds}") for n in range(40)],
+    )
+    result = rows_of(shopping.spend_segments(model.customer_ids, model.dim_merchant, model.stg_transactions))
+    assert Counter(row[2:] for row in result) == {(segment, 0.0): 8 // kinds for segment in range(kinds)}
 
 
 def test_a_set_in_exactly_one_percent_of_the_baskets_is_frequent(spark):
