@@ -107,7 +107,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Apply a follow-up delivery to a built warehouse."""
     delivery = FeedFolder(spark, options.delivery)
     parts = [delivery.read(feed) if feed in delivery else None for feed in DELIVERIES]
-    changes = apply_delivery(TableStore(spark, options.warehouse), *parts)
+    changes = apply_delivery(TableStore(spark, options.warehouse), *parts, as_of=options.as_of)
     _show(changes.groupBy(change_kind().alias("mart_rows")).count())
 
 
@@ -180,7 +180,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--database", default="raw")
     load.add_argument("--mixed-headers", action="store_true", help="the files of a feed may differ in their columns")
 
-    command(_merge, "warehouse", "delivery")
+    merge = command(_merge, "warehouse", "delivery")
+    merge.add_argument("--as-of", **clock, help="move the warehouse's clock to this time (default: keep it)")
 
     stream = command(_stream, "inbox", "output")
     stream.add_argument("name", choices=_STREAMS)

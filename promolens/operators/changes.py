@@ -20,9 +20,9 @@ def version_changes(stored: DataFrame, incoming: DataFrame, rule: VersionRule) -
     """The changes that result when ``incoming`` rows compete with ``stored`` ones under ``rule``.
 
     Each side has one row per key. The stored row wins a tie, so a repeated delivery changes nothing.
+    All of ``stored`` is shuffled; narrow it to the incoming keys first.
     """
-    rivals = stored.join(incoming.select(rule.key), rule.key, "left_semi")
-    contest = rivals.withColumn("_is_new", F.lit(False)).unionByName(incoming.withColumn("_is_new", F.lit(True)))
+    contest = stored.withColumn("_is_new", F.lit(False)).unionByName(incoming.withColumn("_is_new", F.lit(True)))
     ranking = f"OVER (PARTITION BY `{rule.key}` ORDER BY {', '.join(rule.order)}, _is_new)"
     row = _packed(stored, [rule.key])
     ranked = contest.selectExpr(

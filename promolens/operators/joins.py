@@ -1,7 +1,7 @@
 """Joins between a large, possibly skewed table and one with few rows per key.
 
-None of them forces a broadcast. Spark broadcasts a side whose measured size is under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
+None of them forces a table to be broadcast. Spark does that to a side whose size is under
+``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from promolens.functions.times import each_between, month_of
 
+# The most 64-bit words in the bitmap of a set of keys. Ten million keys set 4% of the bits.
+_BITMAP_WORDS = 2**22
+
 
 def _names(on: str | Sequence[str]) -> Sequence[str]:
     return [on] if isinstance(on, str) else on
@@ -45,6 +48,21 @@ def flag_exists(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], fl
     return marked.withColumn(flag, F.expr(f"`{flag}` IS NOT NULL"))
 
 
+def rows_with_keys(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], words: int = _BITMAP_WORDS) -> DataFrame:
+    """Semi join for picking a small part out of a large table. Both sides must type the key alike.
+
+    Once ``keys`` are too many to broadcast, a plain semi join shuffles the whole table. Here they are
+    first hashed into a bitmap of at most ``words`` rows, which can always be broadcast. It drops most
+    other rows during the scan, and only the rest are shuffled for the exact comparison.
+    """
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in _names(on))})"
+    word, bit = f"pmod({digest} >> 6, {words:d})", f"shiftleft(1L, int({digest} & 63))"
+    distinct = keys.select(*_names(on)).distinct()
+    bitmap = distinct.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    likely = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) <> 0"), "left_semi")
+    return lookup(likely, distinct, on, "left_semi")
+
+
 def join_periods(rows: DataFrame, day: str, periods: DataFrame, first: Column, last: Column) -> DataFrame:
     """Pair each row with every period whose inclusive bounds ``first`` and ``last`` hold its ``day``.
 

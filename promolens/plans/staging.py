@@ -117,11 +117,9 @@ def with_transaction_flags(transactions: DataFrame, as_of: datetime) -> DataFram
             "is_3_installments": F.expr("installments = 3"),
         }
     )
-    return flagged.selectExpr(
-        "*",
-        """transaction_type = 'purchase' AND transaction_status = 'approved'
-           AND NOT (is_invalid_amount OR is_invalid_date) AS is_valid_transaction""",
-    )
+    is_approved_purchase = F.expr("transaction_type = 'purchase' AND transaction_status = 'approved'")
+    is_defective = F.expr("is_invalid_amount OR is_invalid_date")
+    return flagged.withColumn("is_valid_transaction", is_approved_purchase & ~is_defective)
 
 
 def stage_customers(raw: DataFrame, as_of: datetime) -> DataFrame:

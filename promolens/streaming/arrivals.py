@@ -1,7 +1,8 @@
 """Reading arriving files, and applying each micro-batch to stored tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -35,6 +36,20 @@ def read_arrivals(
     return reader.load(folder)
 
 
+def without_resends(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however much later it arrives again.
+
+    Streaming deduplication has no step before its shuffle, so a flood of copies would all reach
+    one task. They are therefore thinned out first, within each Arrow batch.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
+
+
 def start_query(writer: DataStreamWriter, store: TableStore, name: str, every: str | None) -> StreamingQuery:
     """Start ``writer`` with its progress saved beside the tables, so that a restart carries on from there.
 

@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from promolens.functions.times import hour_of, local_time, time_slot
 from promolens.operators.changes import row_changes
+from promolens.operators.joins import rows_with_keys
 from promolens.plans.staging import EVENT_TYPES, versions, with_transaction_flags
 from promolens.session import checkpoint
 from promolens.sources.store import Release, TableStore
-from promolens.streaming.arrivals import publish_batches, start_query
+from promolens.streaming.arrivals import publish_batches, start_query, without_resends
 from promolens.warehouse.layout import write_changes, write_table
 
 HOURLY_COUNTS = "hourly_engagement"
@@ -39,7 +40,7 @@ def hourly_counts(raw_events: DataFrame, as_of: datetime) -> DataFrame:
     return (
         _events_so_far(raw_events, as_of, *EVENT_TYPES)
         .where("campaign_id IS NOT NULL")
-        .dropDuplicates()
+        .transform(without_resends)
         .groupBy("campaign_id", "channel", hour_of("event_date").alias("hour_start"))
         .agg(*[F.count_if(F.col("event_type") == event_type).alias(event_type) for event_type in EVENT_TYPES])
     )
@@ -48,7 +49,7 @@ def hourly_counts(raw_events: DataFrame, as_of: datetime) -> DataFrame:
 def maintain_hourly_counts(
     raw_events: DataFrame, as_of: datetime, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep :func:`hourly_counts` in the table ``hourly_engagement``."""
+    """Keep :func:`hourly_counts` in the table ``hourly_engagement``, whose size does not grow with traffic."""
     hour = F.struct("campaign_id", "channel", "hour_start").alias("_hour")
 
     def upsert(release: Release, updated: DataFrame) -> None:
@@ -113,7 +114,7 @@ def maintain_sessions(
         _events_so_far(raw_events, as_of, "opened", "clicked")
         .where("customer_id IS NOT NULL")
         .select("event_id", "customer_id", "event_date", "event_type")
-        .dropDuplicates()
+        .transform(without_resends)
     )
     key = ["customer_id", "first_at"]
 
@@ -122,7 +123,7 @@ def maintain_sessions(
         if SESSIONS not in release:
             write_table(release, SESSIONS, join_sessions(arrived, gap))
             return
-        stored = release.read(SESSIONS).join(arrived.select("customer_id"), "customer_id", "left_semi")
+        stored = checkpoint(rows_with_keys(release.read(SESSIONS), arrived, "customer_id"))
         merged = join_sessions(stored.drop("session_day").unionByName(arrived), gap)
         write_changes(release, SESSIONS, checkpoint(row_changes(stored, merged, key)), key)
 
@@ -143,14 +144,14 @@ def click_purchases(
         versions(raw_events, "raw_campaign_events")
         .where("event_type = 'clicked' AND customer_id IS NOT NULL AND event_date IS NOT NULL")
         .selectExpr("event_id", "campaign_id", "customer_id", "event_date AS clicked_at")
-        .dropDuplicates()
+        .transform(without_resends)
         .withColumn("slot", F.explode(F.array(click_slot, click_slot + 1)))
     )
     purchases = (
         with_transaction_flags(versions(raw_transactions, "raw_transactions"), as_of)
         .where("is_valid_transaction AND is_3_installments AND customer_id IS NOT NULL")
         .selectExpr("transaction_id", "customer_id", "transaction_date AS purchased_at", "amount")
-        .dropDuplicates()
+        .transform(without_resends)
         .withColumn("slot", time_slot(F.col("purchased_at"), seconds))
     )
     in_time = F.col("purchased_at").between(F.col("clicked_at"), F.col("clicked_at") + F.lit(within))

@@ -14,7 +14,7 @@ from promolens.plans.model import BUILD_NOTE, STAGING_VIEWS, Model, find_warehou
 from promolens.session import run_together, summary_frame
 from promolens.settings import RUN_CLOCK
 from promolens.sources.catalog import open_source
-from promolens.sources.store import TableStore
+from promolens.sources.store import Release, TableStore
 from promolens.warehouse.data_tests import SUITE, DataTest, grade, tally
 from promolens.warehouse.layout import write_table
 
@@ -162,25 +162,31 @@ class _Attempt:
 
     def _make(self, relation: str) -> list[Node]:
         with self.store.release() as release:
-            if relation in INPUTS:
-                write = partial(write_table, release) if self.build["partitioned"] else release.replace
-                write(relation, self.model[relation])
-                self.model.use_table(relation, release.read(relation))
-            else:
-                # The view's tests and the tables built from it share one parse and deduplication.
-                self.model.use(relation, self.model[relation].persist())
-                self.cached.append(self.model[relation])
-                self.model.publish_view(relation)
-            nodes = [Node(relation, "table" if relation in INPUTS else "view", "success", self.model[relation].count())]
+            nodes = [self._store_table(release, relation) if relation in INPUTS else self._publish_view(relation)]
             for result in grade(self.model, self._tests_of(relation)):
                 nodes.append(Node(result.check_name, "test", result.status, result.violations))
-            release.notes[f"finished {relation}"] = {
-                "build": self.build["id"],
-                "attempt": self.build["attempt"],
-                "nodes": nodes,
-            }
+            record = {"build": self.build["id"], "attempt": self.build["attempt"], "nodes": nodes}
+            release.notes[f"finished {relation}"] = record
         return nodes
 
+    def _store_table(self, release: Release, table: str) -> Node:
+        if self.build["partitioned"]:
+            write_table(release, table, self.model[table])
+        else:
+            release.replace(table, self.model[table])
+        self.model.use_table(table, release.read(table))
+        return Node(table, "table", "success", self.model[table].count())
+
+    def _publish_view(self, view: str) -> Node:
+        """A view with tests is cached, so that they and the tables share one parse. Others are not even counted."""
+        rows = self.model[view]
+        self.model.publish_view(view)
+        if not self._tests_of(view):
+            return Node(view, "view", "success", None)
+        self.model.use(view, rows.persist())
+        self.cached.append(rows)
+        return Node(view, "view", "success", rows.count())
+
     def _reuse(self, relation: str, record: dict) -> list[Node]:
         if relation in INPUTS:
             self.model.use_table(relation, self.store.read(relation))

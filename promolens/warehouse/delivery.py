@@ -1,10 +1,13 @@
 """Applying a follow-up delivery to every table of a built warehouse at once."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
+from promolens.operators.joins import rows_with_keys
 from promolens.operators.reshape import stack
 from promolens.plans.conversion import official_mart
-from promolens.plans.model import open_warehouse
+from promolens.plans.model import BUILD_NOTE, open_warehouse
 from promolens.session import checkpoint
 from promolens.sources.store import TableStore
 from promolens.warehouse import merge
@@ -17,15 +20,21 @@ def apply_delivery(
     customers: DataFrame | None = None,
     events: DataFrame | None = None,
     transactions: DataFrame | None = None,
+    as_of: datetime | None = None,
 ) -> DataFrame:
     """Merge raw rows into the dimension and the facts, restate the mart and return the mart's change set.
 
-    Readers see all tables before the delivery or all of them after it.
+    The tables then equal a full rebuild under the clock ``as_of``, by default the warehouse's own.
+    Readers see all of them before the delivery or all of them after it.
     """
     if customers is None and events is None and transactions is None:
         raise ValueError("A delivery needs customers, events or transactions")
     model, touched = open_warehouse(store), []
     with store.release() as release:
+        if as_of not in (None, model.as_of):
+            touched.append(_customers_in(merge.move_clock(release, model.as_of, as_of)))
+            release.notes[BUILD_NOTE] = store.notes[BUILD_NOTE] | {"as_of": as_of.isoformat()}
+            model.as_of = as_of
         if customers is not None:
             arrived = merge.new_customers(merge.merge_customers(release, model, customers))
             model.use_table("dim_customer", release.read("dim_customer"))
@@ -37,7 +46,7 @@ def apply_delivery(
         if transactions is not None:
             touched.append(_customers_in(merge.merge_transactions(release, model, transactions)))
         affected = checkpoint(stack(touched).distinct())
-        facts = [merge.rows_of_customers(release.read(fact), affected) for fact in _FACTS]
+        facts = [rows_with_keys(release.read(fact), affected, "customer_id") for fact in _FACTS]
         return merge.restate_mart(release, affected, official_mart(model.stg_campaigns, model.customer_ids, *facts))
 
 

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.operators.changes import row_changes, version_changes
+from promolens.operators.joins import rows_with_keys
 from promolens.operators.reshape import stack
 from promolens.plans.conversion import MART_KEY, official_mart
 from promolens.plans.purchases import installment_purchases
-from promolens.plans.staging import VERSION_RULES, versions, with_transaction_flags
+from promolens.plans.staging import VERSION_RULES, staged_keys, versions, with_transaction_flags
 from promolens.session import checkpoint, run_together
 from promolens.sources.store import Release, TableStore
 from promolens.warehouse.layout import write_table
-from promolens.warehouse.merge import MART, restate_mart, rows_of_customers
+from promolens.warehouse.merge import MART, restate_mart
 
 LEDGERS = {"raw_campaign_events": "event_ledger", "raw_transactions": "transaction_ledger"}
 
@@ -63,8 +64,8 @@ def advance_live_mart(
         mart = release.read(MART)
         return row_changes(mart.where(F.lit(False)), mart, MART_KEY)
     affected = checkpoint(stack(rows.select("customer_id") for rows in touched).distinct())
-    standing = [_standing(rows_of_customers(release.read(LEDGERS[feed]), affected), feed) for feed in LEDGERS]
-    return restate_mart(release, affected, mart_of(*standing))
+    entries = {feed: rows_with_keys(release.read(ledger), affected, "customer_id") for feed, ledger in LEDGERS.items()}
+    return restate_mart(release, affected, mart_of(*[_standing(rows, feed) for feed, rows in entries.items()]))
 
 
 def compact_ledgers(store: TableStore) -> None:
@@ -77,11 +78,11 @@ def compact_ledgers(store: TableStore) -> None:
 def _record(release: Release, feed: str, delivery: DataFrame) -> DataFrame:
     """Append to the feed's ledger what ``delivery`` changes, and return those entries."""
     rule, ledger = VERSION_RULES[feed], LEDGERS[feed]
-    delivered = versions(delivery, feed)
+    delivered = rule.winners(versions(delivery, feed))
     if ledger not in release:
-        return release.append(ledger, rule.winners(delivered).withColumn("is_retracted", F.lit(False)))
-    history = release.read(ledger).join(delivered.select(rule.key).distinct(), rule.key, "left_semi")
-    changes = version_changes(_standing(history, feed).drop("is_retracted"), rule.winners(delivered), rule)
+        return release.append(ledger, delivered.withColumn("is_retracted", F.lit(False)))
+    history = rows_with_keys(release.read(ledger), staged_keys(delivery, feed), rule.key)
+    changes = version_changes(_standing(history, feed).drop("is_retracted"), delivered, rule)
     entries = changes.selectExpr(rule.key, "stack(2, after, false, before, true) AS (version, is_retracted)")
     return release.append(ledger, entries.where("version IS NOT NULL").select(rule.key, "version.*", "is_retracted"))
 

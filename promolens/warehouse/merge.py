@@ -5,12 +5,14 @@ that the rule compares, so earlier feeds are never read again.
 """
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolens.functions.times import local_time
 from promolens.operators.changes import row_changes, version_changes
-from promolens.operators.joins import lookup
+from promolens.operators.joins import rows_with_keys
 from promolens.plans import conversion, staging, star
 from promolens.plans.model import Model
 from promolens.session import checkpoint
@@ -33,9 +35,9 @@ def merge_rows(release: Release, table: str, incoming: DataFrame) -> DataFrame:
     stored = release.read(table)
     if day := release.day_column(table):
         # A key can be on any day. Two narrow columns find out which; only those days are read in full.
-        located = stored.select(rule.key, day).join(incoming.select(rule.key), rule.key, "left_semi")
+        located = rows_with_keys(stored.select(rule.key, day), incoming, rule.key)
         stored = release.read_days(table, days_in(located, day))
-    changes = checkpoint(version_changes(stored, incoming, rule))
+    changes = checkpoint(version_changes(rows_with_keys(stored, incoming, rule.key), incoming, rule))
     write_changes(release, table, changes, [rule.key])
     return changes
 
@@ -73,7 +75,7 @@ def new_customers(customer_changes: DataFrame) -> DataFrame:
 def adopt_orphans(release: Release, fact: str, customers: DataFrame) -> DataFrame:
     """Set ``customer_exists`` on the rows of ``fact`` that were waiting for ``customers``."""
     key = _VERSION_RULES[fact].key
-    orphans = lookup(release.read(fact).where("NOT customer_exists"), customers, "customer_id", "left_semi")
+    orphans = rows_with_keys(release.read(fact).where("NOT customer_exists"), customers, "customer_id")
     before = F.struct(*orphans.drop(key).columns)
     after = before.withField("customer_exists", F.lit(True))
     changes = checkpoint(orphans.select(key, before.alias("before"), after.alias("after")))
@@ -81,9 +83,18 @@ def adopt_orphans(release: Release, fact: str, customers: DataFrame) -> DataFram
     return changes
 
 
-def rows_of_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ``rows`` that belong to one of ``customers``."""
-    return lookup(rows, customers, "customer_id", "left_semi")
+def move_clock(release: Release, previous: datetime, as_of: datetime) -> DataFrame:
+    """Bring ages and "future" flags from the clock ``previous`` to ``as_of``; return the fact's change set.
+
+    Only the days between the two clocks can hold a transaction whose flags change.
+    """
+    aged = {"age_years": star.age_years(as_of), "is_future_created": F.col("customer_created_at") > local_time(as_of)}
+    release.replace("dim_customer", release.read("dim_customer").withColumns(aged))
+    days = sorted([previous.date(), as_of.date()])
+    due = release.read("fact_transaction").where(F.col("transaction_day").between(*days))
+    changes = checkpoint(row_changes(due, staging.with_transaction_flags(due, as_of), ["transaction_id"]))
+    write_changes(release, "fact_transaction", changes, ["transaction_id"])
+    return changes
 
 
 def restate_mart(release: Release, affected: DataFrame, recomputed: DataFrame) -> DataFrame:
@@ -91,7 +102,7 @@ def restate_mart(release: Release, affected: DataFrame, recomputed: DataFrame) -
 
     The changes are also added to a log table, numbered by ``restatement``.
     """
-    stored = rows_of_customers(release.read(MART), affected)
+    stored = rows_with_keys(release.read(MART), affected, "customer_id")
     number = release.store.notes.get("restatements", 0) + 1
     changes = row_changes(stored, recomputed, conversion.MART_KEY).withColumn("restatement", F.lit(number))
     changes = release.append(MART_CHANGES, changes)

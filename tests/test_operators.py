@@ -10,7 +10,7 @@ from promolens.operators import checks
 from promolens.operators.changes import change_kind, row_changes, version_changes, with_changes
 from promolens.operators.components import connected_components
 from promolens.operators.dedup import VersionRule
-from promolens.operators.joins import flag_exists, join_periods, lookup
+from promolens.operators.joins import flag_exists, join_periods, lookup, rows_with_keys
 from promolens.operators.ordered import describe_groups, latest_match, number_rows, scan_groups
 from promolens.operators.raking import rake
 from promolens.session import PLAN_SETTINGS, summary_frame
@@ -63,6 +63,20 @@ def test_flag_exists_keeps_every_row(spark):
     assert_same_rows(flag_exists(rows, parents, "key", "found"), expected)
 
 
+@pytest.mark.parametrize("words", [1, 64])
+def test_rows_with_keys_is_exact_however_full_the_bitmap(spark, words):
+    rows = spark.range(5000).selectExpr("string(nullif(id % 1000, 0)) AS key", "id")
+    keys = spark.range(600).selectExpr("string(nullif(id % 300 * 7, 0)) AS key")
+    expected = [(str(n % 1000), n) for n in range(5000) if n % 1000 and n % 1000 % 7 == 0]
+    assert_same_rows(rows_with_keys(rows, keys, "key", words), expected)
+
+
+def test_rows_with_keys_thins_the_table_before_shuffling_it(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = executed_plan(rows_with_keys(spark.range(100_000), spark.range(50), "id"))
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
 def test_join_periods_equals_a_nested_loop(spark):
     days = [date(2023, 12, 20) + timedelta(days=offset) for offset in range(80)]
     periods = [(days[11], days[12]), (days[30], days[30]), (days[5], days[75]), (days[20], days[15]), (None, days[3])]

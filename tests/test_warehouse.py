@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from promolens.operators.changes import change_kind
-from promolens.plans.model import TABLES, open_model, open_warehouse
+from promolens.plans.model import TABLES, Model, open_model, open_warehouse
 from promolens.settings import RUN_CLOCK
 from promolens.sources.feeds import DELIVERIES
 from promolens.sources.store import TableStore
@@ -155,6 +155,15 @@ def test_a_delivery_equals_a_rebuild_even_after_a_stop(spark, edge_dir, tmp_path
     assert apply_delivery(store, *delivery).isEmpty() and published() == after
 
 
+def test_a_delivery_can_move_the_clock(spark, edge_dir, tmp_path):
+    store, later = TableStore(spark, tmp_path), at("2099-06-01")
+    build_warehouse(store, edge_dir, at("2024-01-10 11:00"), tests=())
+    apply_delivery(store, *map(ListFeeds(spark, **FEEDS).read, DELIVERIES), as_of=later)
+    reopened, rebuilt = open_model(spark, tmp_path, later), Model(ListFeeds(spark, **ALL_DELIVERED), later)
+    for table in TABLES:
+        assert_same_rows(reopened[table], rebuilt[table])
+
+
 def test_a_refresh_logs_its_changes_and_survives_compaction(spark, edge_dir, tmp_path):
     changes = jobs.conversion_mart_refresh(spark, edge_dir, output=str(tmp_path))
     assert_same_rows(changes.select("customer_id", "change"), RESTATED)
