@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.plans.conversion import MART_KEY
-from promolens.session import shuffle_partitions
 from promolens.settings import SEED
 
 # P(weight <= k) for k = 0, 1, ...; what lies beyond has a probability under 1e-11.
@@ -37,8 +36,8 @@ def bootstrap_average_purchase(mart: DataFrame, resamples: int = 1000, seed: int
         F.expr("double(purchase_amount * 100) AS cents"),
         "purchase_count",
     )
-    # The rows are few for the work they cause; a fixed number of tasks keeps them from being coalesced.
-    tasks = shuffle_partitions(mart.sparkSession)
+    # The rows are few for the work they cause; spread them over all cores, whatever their size.
+    tasks = mart.sparkSession.sparkContext.defaultParallelism
     # Resample 0 is the sample itself.
     weight = F.when(F.col("resample") == 0, 1).otherwise(_poisson_weight(F.col("draw")))
     averages = (

@@ -1,4 +1,4 @@
-"""The command line. A command exits with 1 when an error-level check fails; warnings do not count."""
+"""The command line. A command exits with 1 when an error-level check fails, and with 2 when input is missing."""
 
 import argparse
 import inspect
@@ -17,8 +17,8 @@ from promolens.reports.pack import campaign_reports, deliver_reports
 from promolens.session import build_session, summary_frame
 from promolens.settings import MAIN_CAMPAIGN
 from promolens.sources.catalog import load_feeds, open_source
-from promolens.sources.feeds import DELIVERIES, FeedFolder
-from promolens.sources.store import TableStore
+from promolens.sources.feeds import DELIVERIES, FeedFolder, HeaderError
+from promolens.sources.store import NotPublishedError, TableStore
 from promolens.streaming import engagement, monitor, tables
 from promolens.streaming.arrivals import read_arrivals
 from promolens.warehouse.build import RELATIONS, BuildReport, build_warehouse, resume_build
@@ -217,4 +217,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except DataQualityError as error:
         log.error("%s", error)
         return 1
+    except (FileNotFoundError, HeaderError, NotPublishedError) as error:
+        log.error("%s", error)
+        return 2
     return 0

@@ -10,7 +10,7 @@ from promolens.session import PLAN_SETTINGS, apply_defaults
 from promolens.settings import RUN_CLOCK
 from promolens.sources.catalog import open_source
 from promolens.sources.feeds import FEED_COLUMNS, FeedFolder, FeedSource, feed_columns, feed_key
-from promolens.sources.store import TableStore
+from promolens.sources.store import NotPublishedError, TableStore
 
 STAGING_VIEWS = {feed: feed.replace("raw_", "stg_") for feed in FEED_COLUMNS}
 TABLES = ("dim_customer", "dim_merchant", "fact_campaign_event", "fact_transaction", "mart_campaign_conversion")
@@ -159,7 +159,7 @@ def open_warehouse(store: TableStore, staging_from_feeds: bool = False) -> Model
     table holds. With ``staging_from_feeds`` every staging view reads its feed, as data tests must.
     """
     if BUILD_NOTE not in store.notes:
-        raise LookupError(f"No warehouse has been built at {store.folder.location}")
+        raise NotPublishedError(f"No warehouse has been built at {store.folder.location}")
     build = store.notes[BUILD_NOTE]
     model = open_feeds(store.spark, build["input"], datetime.fromisoformat(build["as_of"]))
     substitute = model.use if staging_from_feeds else model.use_table

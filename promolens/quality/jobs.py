@@ -78,7 +78,7 @@ def transaction_quarantine(
     model = open_model(spark, data_dir, as_of)
     tables = {
         "transaction_quarantine": audits.quarantined(model.fact_transaction),
-        "transaction_rejects": audits.keyless(model.feeds.read("raw_transactions")),
+        "transaction_rejects": audits.keyless(model.feeds.read("raw_transactions")).hint("rebalance"),
     }
     with TableStore(spark, output).release() as release:
         run_together(spark, [partial(release.replace, *table) for table in tables.items()])

@@ -12,6 +12,6 @@ SELECT today.day, today.row_count, if(count(earlier.day) = 4, median(earlier.row
             WHEN today.row_count > 2 * baseline THEN 'high'
             WHEN baseline IS NOT NULL THEN 'normal'
             ELSE 'no_baseline' END AS status
-FROM days today
-LEFT JOIN days earlier ON today.day - earlier.day IN (7, 14, 21, 28)
+FROM (SELECT *, day - unnest([7, 14, 21, 28]) AS compared_day FROM days) today
+LEFT JOIN days earlier ON earlier.day = compared_day
 GROUP BY today.day, today.row_count

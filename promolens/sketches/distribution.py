@@ -14,18 +14,30 @@ WATCHED_KEYS = ("customer_id", "card_id", "merchant_id")
 # Size of a KLL sketch. This one misplaces a quantile by about 0.04% of the rows at most.
 _QUANTILE_SKETCH_SIZE = 8000
 
+# Every input task yields a sketch of up to a few hundred KB. They are merged in this many lanes
+# before the final merge, so that no task has to take in all of them.
+_LANES = 512
+
+
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES)
+
 
 def ticket_quantiles(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     """Estimated quantiles of valid purchase amounts per category and ``is_3_installments``.
 
     The sketch holds whole cents, so every estimate is exactly an amount that occurs.
     """
+    group = ["merchant_category", "is_3_installments"]
     sketch = F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("long"), _QUANTILE_SKETCH_SIZE)
-    cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit([*TICKET_QUANTILES.values()]))
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    cents = F.kll_sketch_get_quantile_bigint(merged, F.lit([*TICKET_QUANTILES.values()]))
     return (
-        with_category(valid_purchases(transactions), merchants)
-        .groupBy("merchant_category", "is_3_installments")
-        .agg(F.count("*").alias("purchase_count"), cents.alias("cents"))
+        _in_lanes(with_category(valid_purchases(transactions), merchants))
+        .groupBy(*group, "lane")
+        .agg(F.count("*").alias("purchases"), sketch.alias("sketch"))
+        .groupBy(*group)
+        .agg(F.sum("purchases").alias("purchase_count"), cents.alias("cents"))
         .selectExpr(
             "* EXCEPT (cents)",
             *[f"CAST(cents[{index}] * 0.01 AS decimal(18,2)) AS {name}" for index, name in enumerate(TICKET_QUANTILES)],
@@ -36,17 +48,22 @@ def ticket_quantiles(transactions: DataFrame, merchants: DataFrame) -> DataFrame
 def heavy_keys(raw_transactions: DataFrame, share: float = 0.01) -> DataFrame:
     """The customers, cards and merchants in at least ``share`` of all raw rows, and none in under half of it.
 
-    A frequent-items sketch per column replaces counting every key, so no key is shuffled. It is
+    A frequent-items sketch per column replaces counting every key, so no row is shuffled. It is
     sized to be off by under a twentieth of ``share``, and the cut lies midway between both bounds.
     """
     most, tracked = math.ceil(2 / share), math.ceil(100 / share)
     sketches = [
-        f"approx_top_k({key}, {most}, {tracked}) FILTER (WHERE {key} IS NOT NULL) AS {key}" for key in WATCHED_KEYS
+        F.expr(f"approx_top_k_accumulate({key}, {tracked}) FILTER (WHERE {key} IS NOT NULL) AS {key}")
+        for key in WATCHED_KEYS
     ]
+    merged = [f"approx_top_k_combine({key}, {tracked}) AS {key}" for key in WATCHED_KEYS]
     return (
-        cleaned(raw_transactions, "raw_transactions")
-        .selectExpr("count(*) AS total_rows", *sketches)
-        .unpivot("total_rows", [*WATCHED_KEYS], "column_name", "candidates")
-        .selectExpr("column_name", "inline(candidates) AS (key_value, approx_rows)", "total_rows")
+        _in_lanes(cleaned(raw_transactions, "raw_transactions"))
+        .groupBy("lane")
+        .agg(F.count("*").alias("lane_rows"), *sketches)
+        .selectExpr("sum(lane_rows) AS total_rows", *merged)
+        .unpivot("total_rows", [*WATCHED_KEYS], "column_name", "sketch")
+        .selectExpr("*", f"inline(approx_top_k_estimate(sketch, {most})) AS (key_value, approx_rows)")
         .where(F.col("approx_rows") >= F.col("total_rows") * (0.75 * share))
+        .select("column_name", "key_value", "approx_rows", "total_rows")
     )

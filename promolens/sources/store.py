@@ -30,6 +30,10 @@ from promolens.sources.files import Folder
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class NotPublishedError(LookupError):
+    """A location does not hold the table or the warehouse that was asked for."""
+
+
 @dataclass(frozen=True)
 class _Table:
     """The schema of a table, the date column it is partitioned by, if any, and its current folders."""
@@ -107,7 +111,7 @@ class TableStore:
 
     def _published(self, name: str) -> _Table:
         if name not in self:
-            raise LookupError(f"No table {name} has been published at {self.folder.location}")
+            raise NotPublishedError(f"No table {name} has been published at {self.folder.location}")
         return self._tables[name]
 
     def _scan(self, name: str, table: _Table) -> DataFrame:

@@ -14,7 +14,7 @@ from promolens.plans.model import BUILD_NOTE, STAGING_VIEWS, Model, find_warehou
 from promolens.session import run_together, summary_frame
 from promolens.settings import RUN_CLOCK
 from promolens.sources.catalog import open_source
-from promolens.sources.store import Release, TableStore
+from promolens.sources.store import NotPublishedError, Release, TableStore
 from promolens.warehouse.data_tests import SUITE, DataTest, grade, tally
 from promolens.warehouse.layout import write_table
 
@@ -105,7 +105,7 @@ def build_warehouse(
 def resume_build(store: TableStore) -> BuildReport:
     """Finish the latest build with its own input, clock and tests, without redoing the relations it finished."""
     if BUILD_NOTE not in store.notes:
-        raise LookupError(f"No build has been started at {store.folder.location}")
+        raise NotPublishedError(f"No build has been started at {store.folder.location}")
     build = store.notes[BUILD_NOTE]
     return _Attempt(store, build | {"attempt": build["attempt"] + 1}).run()
 
@@ -122,6 +122,16 @@ def warehouse_for(spark: SparkSession, data_dir: str, as_of: datetime | None = N
     return store
 
 
+def unfinished_tables(store: TableStore) -> list[str]:
+    """The tables that the latest build has not made, because it stopped, skipped them or left them out."""
+    return [table for table in INPUTS if not _record_of(store, table)]
+
+
+def _record_of(store: TableStore, relation: str) -> dict | None:
+    record = store.notes.get(f"finished {relation}")
+    return record if record and record["build"] == store.notes[BUILD_NOTE]["id"] else None
+
+
 class _Attempt:
     """One pass over the layers. A relation's result is published in the same release as its rows."""
 
@@ -144,7 +154,7 @@ class _Attempt:
         finally:
             for view in self.cached:
                 view.unpersist()
-        finished = {relation: self._record_of(relation) for relation in self.build["relations"]}
+        finished = {relation: _record_of(self.store, relation) for relation in self.build["relations"]}
         report = BuildReport(nodes, {relation: record["attempt"] for relation, record in finished.items() if record})
         log.log(logging.ERROR if report.failed else logging.INFO, "Build finished: %s", report.totals)
         return report
@@ -152,7 +162,7 @@ class _Attempt:
     def _step(self, relation: str) -> list[Node]:
         if self.untrusted.intersection(INPUTS.get(relation, ())):
             nodes = self._skip(relation)
-        elif record := self._record_of(relation):
+        elif record := _record_of(self.store, relation):
             nodes = self._reuse(relation, record)
         else:
             nodes = self._make(relation)
@@ -199,9 +209,5 @@ class _Attempt:
         skipped_tests = [Node(test.name, "test", "skipped", None) for test in self._tests_of(table)]
         return [Node(table, "table", "skipped", kept_rows), *skipped_tests]
 
-    def _record_of(self, relation: str) -> dict | None:
-        record = self.store.notes.get(f"finished {relation}")
-        return record if record and record["build"] == self.build["id"] else None
-
     def _tests_of(self, relation: str) -> list[DataTest]:
         return [test for test in self.tests if test.relation == relation]

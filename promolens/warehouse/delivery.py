@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from promolens.operators.checks import DataQualityError
 from promolens.operators.joins import rows_with_keys
 from promolens.operators.reshape import stack
 from promolens.plans.conversion import official_mart
@@ -11,6 +12,7 @@ from promolens.plans.model import BUILD_NOTE, open_warehouse
 from promolens.session import checkpoint
 from promolens.sources.store import TableStore
 from promolens.warehouse import merge
+from promolens.warehouse.build import unfinished_tables
 
 _FACTS = ("fact_campaign_event", "fact_transaction")
 
@@ -30,6 +32,8 @@ def apply_delivery(
     if customers is None and events is None and transactions is None:
         raise ValueError("A delivery needs customers, events or transactions")
     model, touched = open_warehouse(store), []
+    if unfinished := unfinished_tables(store):
+        raise DataQualityError(f"The latest build has not made {', '.join(unfinished)}; complete it before merging")
     with store.release() as release:
         if as_of not in (None, model.as_of):
             touched.append(_customers_in(merge.move_clock(release, model.as_of, as_of)))

@@ -50,7 +50,7 @@ def ingest_transaction_csv(spark: SparkSession, data_dir: str, output: str | Non
     parsed = parse_lines(reader.parquet(f"{data_dir}/transaction_csv_lines.parquet"), columns)
     tables = {
         "raw_transactions": parsed.where("outcome = 'loaded'").selectExpr(*columns, "file_name", "string(line_no)"),
-        "quarantined_lines": parsed.where("outcome <> 'loaded'").drop(*columns),
+        "quarantined_lines": parsed.where("outcome <> 'loaded'").drop(*columns).hint("rebalance"),
     }
     with TableStore(spark, output).release() as release:
         run_together(spark, [partial(release.replace, *table) for table in tables.items()])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.operators.changes import with_changes
-from promolens.session import shuffle_partitions
+from promolens.session import is_local
 from promolens.sources.store import Release
 
 # Per partitioned table: the date that it is partitioned by, then the order of the rows within a day.
@@ -19,16 +19,16 @@ LAYOUTS = {
     "engagement_sessions": ("session_day", "customer_id", "first_at"),
 }
 
-# Adaptive execution merges small partitions by their bytes, but a write also costs per day. Up to
-# this many are therefore kept apart: that adds few files and writes the days side by side.
-_FEW_PARTITIONS = 64
-
 
 def _clustered(rows: DataFrame, table: str) -> DataFrame:
-    """Ranges give every task the same share: quiet days become one file, a heavy day many."""
-    order, tasks = LAYOUTS[table], shuffle_partitions(rows.sparkSession)
-    ranged = rows.repartitionByRange(tasks, *order) if tasks <= _FEW_PARTITIONS else rows.repartitionByRange(*order)
-    return ranged.sortWithinPartitions(*order)
+    """Ranges give every task the same share: quiet days become one file, a heavy day many.
+
+    On a cluster, adaptive execution sizes the ranges. On one machine the cost is in the number of
+    files rather than their bytes, so there each core gets a range however small the table is.
+    """
+    order, spark = LAYOUTS[table], rows.sparkSession
+    ranges = [spark.sparkContext.defaultParallelism] if is_local(spark) else []
+    return rows.repartitionByRange(*ranges, *order).sortWithinPartitions(*order)
 
 
 def write_table(release: Release, table: str, rows: DataFrame) -> None:

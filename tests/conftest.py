@@ -5,6 +5,7 @@ from promolens.settings import RUN_CLOCK
 from promolens.warehouse.build import build_warehouse
 from tests.edge_cases import FEEDS
 from tests.support import data_dir, write_feeds
+from tests.tangled import tangled_feeds
 
 # The inputs are tiny, so compiling quickly pays more than compiling well.
 QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
@@ -22,7 +23,7 @@ def spark(tmp_path_factory):
         # Clocks change at midnight here, which exposes any step that treats local times as instants.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -57,6 +58,12 @@ def edge_dir(tmp_path_factory):
     return write_feeds(tmp_path_factory.mktemp("edge-cases"), **FEEDS)
 
 
+@pytest.fixture(scope="session")
+def tangled_dir(tmp_path_factory):
+    """A folder with random feeds that are full of ties and boundary values."""
+    return write_feeds(tmp_path_factory.mktemp("tangled"), **tangled_feeds(seed=1))
+
+
 @pytest.fixture(scope="session")
 def edge_warehouse(spark, edge_dir, tmp_path_factory):
     """The location of a warehouse built from the hand-built feeds. Tests must not change it."""
@@ -65,7 +72,7 @@ def edge_warehouse(spark, edge_dir, tmp_path_factory):
     return location
 
 
-@pytest.fixture(params=["edge", "generated"])
-def any_feeds(request, edge_dir):
-    """Run a test on the hand-built feeds and on generated ones."""
-    return edge_dir if request.param == "edge" else data_dir("sf0.01")
+@pytest.fixture(params=["edge", "tangled", "generated"])
+def any_feeds(request, edge_dir, tangled_dir):
+    """Run a test on each kind of feeds."""
+    return {"edge": edge_dir, "tangled": tangled_dir, "generated": data_dir("sf0.01")}[request.param]

@@ -19,6 +19,12 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "How many customers a campaign reached" in capsys.readouterr().out
 
 
+def test_missing_input_is_reported_without_a_traceback(spark, tmp_path, caplog):
+    assert run("report", "--warehouse", tmp_path) == 2
+    assert run("build", "--input", tmp_path, "--warehouse", tmp_path) == 2
+    assert "raw_customers.csv" in caplog.text
+
+
 def test_build_then_merge_then_report(spark, edge_dir, tmp_path, capsys):
     warehouse, reports = tmp_path / "warehouse", tmp_path / "reports"
     assert run("build", "--input", edge_dir, "--warehouse", warehouse, "--as-of", "2024-06-01", "--no-partitioned") == 0

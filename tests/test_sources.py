@@ -14,7 +14,7 @@ from tests.support import ListFeeds, assert_same_rows, merchant, rows_of
 
 # Made up for the test: values that CSV files are apt to damage.
 AWKWARD_TEXTS = [
-    *("a,b", 'say "hi"', '"', '""', '"quoted"', "back\\slash\\", '\\"', "# no comment", "null", "\ufeffmark"),
+    *("a,b", 'say "hi"', '"', '""', '"quoted"', "back\\slash\\", '\\"', "# no comment", "null", "\0", "\ufeffmark"),
     *("two\nlines", "two\r\nlines", "lone\rreturn", "\n", "\r", "  padded  ", " ", "\t", "Ñandú 🛒", "x" * 70000),
 ]
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -28,7 +28,7 @@ def test_csv_round_trip_changes_only_empty_text(spark, tmp_path):
 
 
 def test_csv_columns_are_bound_by_each_file_s_own_header(spark, tmp_path):
-    reordered = "﻿city,memo,region,merchant_category,merchant_name,merchant_id\r\n5,x,4,3,2,1\r\n"
+    reordered = "\ufeffcity,memo,region,merchant_category,merchant_name,merchant_id\r\n5,x,4,3,2,1\r\n"
     (tmp_path / "a.csv").write_bytes(reordered.encode())
     (tmp_path / "b c.csv").write_text('merchant_id,merchant_name,merchant_category,region,"city"\na,"b\nb",c,d,e\n')
     expected = [("1", "2", "3", "4", "5"), ("a", "b\nb", "c", "d", "e")]

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from promolens.operators.changes import change_kind
+from promolens.operators.checks import DataQualityError
 from promolens.plans.model import TABLES, Model, open_model, open_warehouse
 from promolens.settings import RUN_CLOCK
 from promolens.sources.feeds import DELIVERIES
@@ -53,6 +54,8 @@ def test_an_error_keeps_dependent_tables_at_their_last_good_version(spark, edge_
     assert [table for table in TABLES if store.folders(table) == before[table][0]] == [merge.MART]
     assert store.read("fact_campaign_event").count() == len(before["fact_campaign_event"][1]) + 1
     assert_same_rows(store.read("fact_transaction"), before["fact_transaction"][1])
+    with pytest.raises(DataQualityError, match=merge.MART):
+        apply_delivery(store, customers=ListFeeds(spark).read("next_customers"))
 
 
 def test_a_failed_staging_test_skips_everything_downstream(spark, edge_dir, tmp_path):
