@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.measures import count_total, money_total
-from promolens.operators.joins import flag_exists, lookup
+from promolens.operators.joins import flag_exists, lookup, rows_with_keys
 from promolens.operators.ordered import latest_match
 from promolens.operators.reshape import stack
 from promolens.plans.conversion import MART_KEY, qualifying_purchases
@@ -59,8 +59,7 @@ def refunded_purchases(transactions: DataFrame) -> DataFrame:
         .where("NOT is_invalid_amount AND NOT is_invalid_date")
         .selectExpr(*_REFUND_MATCH, "transaction_date", "transaction_id AS refund_id")
     )
-    refunded_kinds = refunds.select(*_REFUND_MATCH).distinct()
-    candidates = lookup(transactions.where("is_valid_transaction"), refunded_kinds, _REFUND_MATCH, "left_semi")
+    candidates = rows_with_keys(transactions.where("is_valid_transaction"), refunds, _REFUND_MATCH)
     matched = latest_match(refunds, candidates, _REFUND_MATCH, "transaction_date", "refund_id", "transaction_id")
     return matched.where("transaction_id IS NOT NULL").select("transaction_id").distinct()
 

@@ -4,12 +4,14 @@ None of them forces a table to be broadcast. Spark does that to a side whose siz
 ``spark.sql.autoBroadcastJoinThreshold``, and shuffles otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.times import each_between, month_of
+from promolens.operators.reshape import stack
+from promolens.session import fits_broadcast
 
 # The most 64-bit words in the bitmap of a set of keys. Ten million keys set 4% of the bits.
 _BITMAP_WORDS = 2**22
@@ -48,19 +50,51 @@ def flag_exists(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], fl
     return marked.withColumn(flag, F.expr(f"`{flag}` IS NOT NULL"))
 
 
+def flag_references(rows: DataFrame, row_key: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """:func:`flag_exists` for several ``parents`` by flag name, each a single column of unique keys.
+
+    Parents that fit a broadcast are joined directly. For the others, wide rows would be shuffled once
+    per parent; instead only ``row_key`` and the ids travel, and just the broken references come back.
+    Rows that were deduplicated on ``row_key`` already lie where that last join needs them.
+    """
+    large = {}
+    for flag, keys in parents.items():
+        if fits_broadcast(keys):
+            rows = flag_exists(rows, keys, keys.columns, flag)
+        else:
+            large[flag] = keys.columns[0]
+    if not large:
+        return rows
+    references = rows.select(row_key, F.posexplode(F.array(*large.values())).alias("_link", "_id"))
+    known = stack(parents[flag].select(F.lit(link), "*").toDF("_link", "_id") for link, flag in enumerate(large))
+    broken = lookup(references.where("_id IS NOT NULL"), known, ["_link", "_id"], "left_anti")
+    per_row = broken.groupBy(row_key).agg(F.expr("bit_or(shiftleft(1, _link)) AS _broken"))
+    flags = {
+        flag: F.expr(f"`{column}` IS NOT NULL AND bit_get(zeroifnull(_broken), {link}) = 0")
+        for link, (flag, column) in enumerate(large.items())
+    }
+    return rows.join(per_row, row_key, "left").withColumns(flags).drop("_broken")
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], words: int = _BITMAP_WORDS) -> DataFrame:
     """Semi join for picking a small part out of a large table. Both sides must type the key alike.
 
-    Once ``keys`` are too many to broadcast, a plain semi join shuffles the whole table. Here they are
-    first hashed into a bitmap of at most ``words`` rows, which can always be broadcast. It drops most
-    other rows during the scan, and only the rest are shuffled for the exact comparison.
+    Once ``keys`` are too many to broadcast, a plain semi join shuffles the whole table. They are then
+    hashed into a bitmap of at most ``words`` rows, which can always be broadcast. It drops most other
+    rows during the scan, and only the rest are shuffled for the exact comparison.
     """
-    digest = f"xxhash64({', '.join(f'`{key}`' for key in _names(on))})"
-    word, bit = f"pmod({digest} >> 6, {words:d})", f"shiftleft(1L, int({digest} & 63))"
     distinct = keys.select(*_names(on)).distinct()
-    bitmap = distinct.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    likely = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) <> 0"), "left_semi")
-    return lookup(likely, distinct, on, "left_semi")
+    if not fits_broadcast(distinct) and not fits_broadcast(rows):
+        digest = f"xxhash64({', '.join(f'`{key}`' for key in _names(on))})"
+        word, bit = f"pmod({digest} >> 6, {words:d})", f"shiftleft(1L, int({digest} & 63))"
+        bitmap = distinct.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+        rows = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) <> 0"), "left_semi")
+    return lookup(rows, distinct, on, "left_semi")
+
+
+def narrowed(table: DataFrame, few_rows: DataFrame, on: str) -> DataFrame:
+    """As much of ``table`` as a join with ``few_rows`` needs. A table that fits a broadcast is left whole."""
+    return table if fits_broadcast(table) else rows_with_keys(table, few_rows, on)
 
 
 def join_periods(rows: DataFrame, day: str, periods: DataFrame, first: Column, last: Column) -> DataFrame:

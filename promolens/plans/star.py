@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.times import day_of, local_time, year_diff
-from promolens.operators.joins import flag_exists, lookup
+from promolens.operators.joins import flag_exists, flag_references, lookup
 
 DIM_CUSTOMER_COLUMNS = (
     "customer_id",
@@ -82,9 +82,12 @@ def transaction_fact(
 
     Only the unique keys of the three parents are read.
     """
-    fact = flag_exists(transactions, merchants, "merchant_id", "merchant_exists")
-    fact = flag_exists(fact, cards, "card_id", "card_exists")
-    fact = flag_exists(fact, customers, "customer_id", "customer_exists")
+    parents = {
+        "customer_exists": customers.select("customer_id"),
+        "merchant_exists": merchants.select("merchant_id"),
+        "card_exists": cards.select("card_id"),
+    }
+    fact = flag_references(transactions, "transaction_id", parents)
     return fact.withColumn("transaction_day", day_of("transaction_date")).selectExpr(*FACT_TRANSACTION_COLUMNS)
 
 

@@ -43,7 +43,8 @@ def conversion_cube(mart: DataFrame, customers: DataFrame, as_of: datetime) -> D
 
 def conversion_by_card(audience: DataFrame, cards: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per campaign and card type, the audience's cards and those on which the owner converted."""
-    held = lookup(cards, audience.select(*MART_KEY), "customer_id").selectExpr("campaign_id", "card_type", "1 AS cards")
+    wallets = cards.groupBy("customer_id", "card_type").agg(F.count("*").alias("cards"))
+    held = lookup(wallets, audience.select(*MART_KEY), "customer_id")
     spend = qualifying_purchases(audience, transactions).groupBy(*MART_KEY, "card_id").agg(*purchase_totals())
     own_cards = cards.selectExpr("card_id", "customer_id", "card_type", "1 AS converted_cards")
     used = lookup(spend, own_cards, ["card_id", "customer_id"])

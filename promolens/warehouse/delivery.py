@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from promolens.operators.checks import DataQualityError
-from promolens.operators.joins import rows_with_keys
+from promolens.operators.joins import narrowed, rows_with_keys
 from promolens.operators.reshape import stack
 from promolens.plans.conversion import official_mart
 from promolens.plans.model import BUILD_NOTE, open_warehouse
@@ -51,7 +51,8 @@ def apply_delivery(
             touched.append(_customers_in(merge.merge_transactions(release, model, transactions)))
         affected = checkpoint(stack(touched).distinct())
         facts = [rows_with_keys(release.read(fact), affected, "customer_id") for fact in _FACTS]
-        return merge.restate_mart(release, affected, official_mart(model.stg_campaigns, model.customer_ids, *facts))
+        known = narrowed(model.customer_ids, affected, "customer_id")
+        return merge.restate_mart(release, affected, official_mart(model.stg_campaigns, known, *facts))
 
 
 def _customers_in(changes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.operators.changes import row_changes, version_changes
-from promolens.operators.joins import rows_with_keys
+from promolens.operators.joins import narrowed, rows_with_keys
 from promolens.operators.reshape import stack
 from promolens.plans.conversion import MART_KEY, official_mart
 from promolens.plans.purchases import installment_purchases
@@ -55,17 +55,19 @@ def advance_live_mart(
         arrived = customer_ids.join(release.read("known_customers"), "customer_id", "left_anti")
         touched.append(release.append("known_customers", arrived))
 
-    def mart_of(event_rows: DataFrame, transaction_rows: DataFrame) -> DataFrame:
+    def mart_of(customers: DataFrame, event_rows: DataFrame, transaction_rows: DataFrame) -> DataFrame:
         flagged = with_transaction_flags(transaction_rows, as_of)
-        return official_mart(release.read("campaigns"), release.read("known_customers"), event_rows, flagged)
+        return official_mart(release.read("campaigns"), customers, event_rows, flagged)
 
+    known = release.read("known_customers")
     if MART not in release:
-        write_table(release, MART, mart_of(event_entries, transaction_entries))
+        write_table(release, MART, mart_of(known, event_entries, transaction_entries))
         mart = release.read(MART)
         return row_changes(mart.where(F.lit(False)), mart, MART_KEY)
     affected = checkpoint(stack(rows.select("customer_id") for rows in touched).distinct())
     entries = {feed: rows_with_keys(release.read(ledger), affected, "customer_id") for feed, ledger in LEDGERS.items()}
-    return restate_mart(release, affected, mart_of(*[_standing(rows, feed) for feed, rows in entries.items()]))
+    standing = [_standing(rows, feed) for feed, rows in entries.items()]
+    return restate_mart(release, affected, mart_of(narrowed(known, affected, "customer_id"), *standing))
 
 
 def compact_ledgers(store: TableStore) -> None:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from promolens.functions.times import local_time
 from promolens.operators.changes import row_changes, version_changes
-from promolens.operators.joins import rows_with_keys
+from promolens.operators.joins import narrowed, rows_with_keys
 from promolens.plans import conversion, staging, star
 from promolens.plans.model import Model
 from promolens.session import checkpoint
+from promolens.sources.feeds import feed_key
 from promolens.sources.store import Release
 from promolens.warehouse.layout import days_in, write_changes
 
@@ -42,12 +43,15 @@ def merge_rows(release: Release, table: str, incoming: DataFrame) -> DataFrame:
     return changes
 
 
+def _parents(model: Model, parent_feed: str, delivered: DataFrame) -> DataFrame:
+    return narrowed(model.keys_of(parent_feed), delivered, feed_key(parent_feed))
+
+
 def transaction_rows(model: Model, delivery: DataFrame) -> DataFrame:
     """The fact rows that a delivery of raw transactions gives by itself."""
     transactions = staging.stage_transactions(delivery, model.as_of)
-    return star.transaction_fact(
-        transactions, model.customer_ids, model.keys_of("raw_merchants"), model.keys_of("raw_cards")
-    )
+    parents = [_parents(model, feed, transactions) for feed in ("raw_customers", "raw_merchants", "raw_cards")]
+    return star.transaction_fact(transactions, *parents)
 
 
 def merge_transactions(release: Release, model: Model, delivery: DataFrame) -> DataFrame:
@@ -57,14 +61,16 @@ def merge_transactions(release: Release, model: Model, delivery: DataFrame) -> D
 
 def merge_events(release: Release, model: Model, delivery: DataFrame) -> DataFrame:
     """Merge raw events into ``fact_campaign_event``; ``model`` supplies campaigns and customers."""
-    events = star.campaign_event_fact(staging.stage_campaign_events(delivery), model.stg_campaigns, model.customer_ids)
-    return merge_rows(release, "fact_campaign_event", events)
+    events = staging.stage_campaign_events(delivery)
+    fact = star.campaign_event_fact(events, model.stg_campaigns, _parents(model, "raw_customers", events))
+    return merge_rows(release, "fact_campaign_event", fact)
 
 
 def merge_customers(release: Release, model: Model, delivery: DataFrame) -> DataFrame:
     """Merge raw customers into ``dim_customer``; ``model`` supplies the cards and the clock."""
     customers = staging.stage_customers(delivery, model.as_of)
-    return merge_rows(release, "dim_customer", star.customer_dimension(customers, model.stg_cards, model.as_of))
+    cards = narrowed(model.stg_cards.select("customer_id"), customers, "customer_id")
+    return merge_rows(release, "dim_customer", star.customer_dimension(customers, cards, model.as_of))
 
 
 def new_customers(customer_changes: DataFrame) -> DataFrame:

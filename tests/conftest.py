@@ -52,6 +52,12 @@ def many_partitions(settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def no_broadcasts(settings):
+    """Treat every table as too large to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def edge_dir(tmp_path_factory):
     """A folder with the hand-built feeds."""

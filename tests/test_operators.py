@@ -64,15 +64,14 @@ def test_flag_exists_keeps_every_row(spark):
 
 
 @pytest.mark.parametrize("words", [1, 64])
-def test_rows_with_keys_is_exact_however_full_the_bitmap(spark, words):
+def test_rows_with_keys_is_exact_however_full_the_bitmap(spark, no_broadcasts, words):
     rows = spark.range(5000).selectExpr("string(nullif(id % 1000, 0)) AS key", "id")
     keys = spark.range(600).selectExpr("string(nullif(id % 300 * 7, 0)) AS key")
     expected = [(str(n % 1000), n) for n in range(5000) if n % 1000 and n % 1000 % 7 == 0]
     assert_same_rows(rows_with_keys(rows, keys, "key", words), expected)
 
 
-def test_rows_with_keys_thins_the_table_before_shuffling_it(spark, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def test_rows_with_keys_thins_the_table_before_shuffling_it(spark, no_broadcasts):
     plan = executed_plan(rows_with_keys(spark.range(100_000), spark.range(50), "id"))
     assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
 
