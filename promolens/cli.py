@@ -17,7 +17,8 @@ from promolens.reports.pack import campaign_reports, deliver_reports
 from promolens.session import build_session, summary_frame
 from promolens.settings import MAIN_CAMPAIGN
 from promolens.sources.catalog import load_feeds, open_source
-from promolens.sources.feeds import DELIVERIES, FeedFolder, HeaderError
+from promolens.sources.csv_files import HeaderError
+from promolens.sources.feeds import DELIVERIES, FeedFolder
 from promolens.sources.store import NotPublishedError, TableStore
 from promolens.streaming import engagement, monitor, tables
 from promolens.streaming.arrivals import read_arrivals

@@ -32,12 +32,11 @@ PROPENSITY_TERMS = CUSTOMER_TERMS | {
     "history_length": "log1p(days_on_record)",
 }
 
-# The effect of a send has a part common to everyone and a part that varies with each term.
-UPLIFT_TERMS = (
-    CUSTOMER_TERMS
-    | {"sent": "is_sent"}
-    | {f"sent_{name}": f"IF(is_sent, double({term}), 0)" for name, term in CUSTOMER_TERMS.items()}
-)
+# The effect of a send has a part common to everyone and a part that varies with each term. It is
+# split evenly between the reached and the unreached, so that the penalty treats both groups alike.
+UPLIFT_TERMS = CUSTOMER_TERMS | {
+    f"sent_{name}": f"IF(is_sent, 0.5, -0.5) * double({term})" for name, term in ({"all": "1"} | CUSTOMER_TERMS).items()
+}
 
 # Uplift is learnt at one date and applied at another, so both must look back equally far.
 UPLIFT_HISTORY_DAYS = 180

@@ -1,12 +1,10 @@
 """The raw feeds: their declared columns, and how they are read with every value still as text."""
 
 from typing import Protocol
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from promolens.operators.reshape import stack
+from promolens.sources.csv_files import read_csv
 from promolens.sources.files import Folder
 
 # The columns of each feed, in delivery order. The first is the feed's key.
@@ -48,15 +46,6 @@ DELIVERIES = {
     "next_transactions": "raw_transactions",
 }
 
-# Headered CSV with doubled quotes, in which outer spaces belong to the value.
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# On reading, values may span lines and every file's header is checked.
-CSV_READ_OPTIONS = CSV_DIALECT | {"multiLine": True, "enforceSchema": False}
-
-
-class HeaderError(ValueError):
-    """A CSV feed does not name all of its declared columns."""
-
 
 class FeedSource(Protocol):
     """Anything that hands out feeds by name."""
@@ -82,41 +71,6 @@ def feed_schema(feed: str) -> str:
     return ", ".join(f"{column} string" for column in feed_columns(feed))
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: str, mixed_headers: bool = False) -> DataFrame:
-    """Read a CSV file, or a folder of them, binding the columns of ``feed`` by header name.
-
-    Extra columns are ignored and empty fields are null. A file whose header differs from the
-    others' fails the read rather than being bound by position, unless ``mixed_headers`` allows it
-    at the price of one more pass over the text. Values may span lines, which makes the file the
-    unit of parallelism: deliver large feeds as many files.
-    """
-    groups = _files_by_header(spark, path) if mixed_headers else []
-    return stack(_read_alike(spark, files, feed) for files in groups or [[path]])
-
-
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    headers = (
-        lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"))
-    )
-    groups = headers.groupBy("header").agg(F.collect_list("file_path").alias("files"))
-    return [[*map(unquote, group.files)] for group in groups.collect()]
-
-
-def _read_alike(spark: SparkSession, paths: list[str], feed: str) -> DataFrame:
-    rows = spark.read.options(**CSV_READ_OPTIONS).csv(paths)
-    if missing := [column for column in feed_columns(feed) if column not in rows.columns]:
-        raise HeaderError(f"The header of {paths[0]} must name each of these columns once: {', '.join(missing)}")
-    return rows.selectExpr(*feed_columns(feed))
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` to the new folder ``path`` in the dialect that :func:`read_csv_feed` reads."""
-    rows.write.options(**CSV_DIALECT).csv(path)
-
-
 class FeedFolder:
     """Feeds kept in one folder, each as a file or subfolder called ``<feed>.parquet`` or ``<feed>.csv``."""
 
@@ -134,5 +88,5 @@ class FeedFolder:
         if self.folder.has(f"{feed}.parquet"):
             return self.spark.read.schema(feed_schema(feed)).parquet(self.folder.path(f"{feed}.parquet"))
         if self.folder.has(f"{feed}.csv"):
-            return read_csv_feed(self.spark, self.folder.path(f"{feed}.csv"), feed, self.mixed_headers)
+            return read_csv(self.spark, self.folder.path(f"{feed}.csv"), feed_columns(feed), self.mixed_headers)
         raise FileNotFoundError(f"{self.location} has neither {feed}.parquet nor {feed}.csv")

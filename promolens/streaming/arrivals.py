@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from promolens.operators.reshape import stack
 from promolens.session import PLAN_SETTINGS, apply_defaults
-from promolens.sources.feeds import CSV_READ_OPTIONS, feed_schema
+from promolens.sources.csv_files import CSV_READ_OPTIONS
+from promolens.sources.feeds import feed_schema
 from promolens.sources.store import Release, TableStore
 
 # State that never expires must live on disk, not on the executors' heaps.

@@ -2,9 +2,11 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from promolens.functions.text import UNKNOWN
@@ -13,6 +15,7 @@ from promolens.operators.reshape import stack
 from promolens.plans.conversion import MART_KEY
 from promolens.plans.model import STAGING_VIEWS, Model
 from promolens.plans.staging import CUSTOMER_STATUSES, RISK_SEGMENTS, TRANSACTION_STATUSES
+from promolens.session import run_together
 from promolens.sources.feeds import feed_key
 
 SEVERITIES = ("warn", "error")
@@ -92,11 +95,15 @@ def with_severities(severities: Mapping[str, str], suite: Sequence[DataTest] = S
 
 
 def grade(model: Model, tests: Sequence[DataTest] = SUITE) -> list[Grade]:
-    """Count the violations of all ``tests`` in one Spark query, which returns at most a row for each."""
-    if not tests:
-        return []
-    found = stack(test.violations(model).select(F.lit(test.name).alias("name")) for test in tests)
-    counts = dict(found.groupBy("name").count().collect())
+    """Count the violations of ``tests``, with one query per relation that returns at most a row per test."""
+
+    def count_violations(relation: str) -> list[Row]:
+        of_relation = [test for test in tests if test.relation == relation]
+        found = stack(test.violations(model).select(F.lit(test.name).alias("name")) for test in of_relation)
+        return found.groupBy("name").count().collect()
+
+    queries = [partial(count_violations, relation) for relation in {test.relation for test in tests}]
+    counts = dict(chain.from_iterable(run_together(model.spark, queries)))
     return [
         Grade(test.name, test.severity, counts.get(test.name, 0), test.severity if test.name in counts else "pass")
         for test in tests

@@ -6,8 +6,9 @@ import pytest
 from promolens.plans.model import open_model
 from promolens.session import shared_folder, summary_frame
 from promolens.sources.catalog import load_feeds
+from promolens.sources.csv_files import HeaderError, read_csv, write_csv
 from promolens.sources.csv_lines import parse_lines
-from promolens.sources.feeds import FEED_COLUMNS, FeedFolder, HeaderError, read_csv_feed, write_csv
+from promolens.sources.feeds import FEED_COLUMNS, FeedFolder
 from promolens.sources.store import TableStore
 from promolens.warehouse.control_totals import feed_totals
 from tests.support import ListFeeds, assert_same_rows, merchant, rows_of
@@ -17,6 +18,7 @@ AWKWARD_TEXTS = [
     *("a,b", 'say "hi"', '"', '""', '"quoted"', "back\\slash\\", '\\"', "# no comment", "null", "\0", "\ufeffmark"),
     *("two\nlines", "two\r\nlines", "lone\rreturn", "\n", "\r", "  padded  ", " ", "\t", "Ñandú 🛒", "x" * 70000),
 ]
+MERCHANT_COLUMNS = FEED_COLUMNS["raw_merchants"]
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 
@@ -32,16 +34,28 @@ def test_csv_columns_are_bound_by_each_file_s_own_header(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(reordered.encode())
     (tmp_path / "b c.csv").write_text('merchant_id,merchant_name,merchant_category,region,"city"\na,"b\nb",c,d,e\n')
     expected = [("1", "2", "3", "4", "5"), ("a", "b\nb", "c", "d", "e")]
-    assert_same_rows(read_csv_feed(spark, str(tmp_path), "raw_merchants", mixed_headers=True), expected)
+    assert_same_rows(read_csv(spark, str(tmp_path), MERCHANT_COLUMNS, mixed_headers=True), expected)
     with pytest.raises(Exception, match="CSV header"):
-        read_csv_feed(spark, str(tmp_path), "raw_merchants").collect()
+        read_csv(spark, str(tmp_path), MERCHANT_COLUMNS).collect()
 
 
 @pytest.mark.parametrize("ending", ["region", "region,City", "region,city,city"])
 def test_a_header_must_name_each_column_once(spark, tmp_path, ending):
     (tmp_path / "a.csv").write_text(f"merchant_id,merchant_name,merchant_category,{ending}\n")
     with pytest.raises(HeaderError, match="city"):
-        read_csv_feed(spark, str(tmp_path), "raw_merchants")
+        read_csv(spark, str(tmp_path), MERCHANT_COLUMNS)
+
+
+def test_a_large_file_is_read_in_pieces_unless_a_value_spans_lines(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    values = {"one line": ('a, ""b""', 1000), "two lines": ("a\nb", 1000), "small": ("c", 3)}
+    for name, (value, count) in values.items():
+        (tmp_path / f"{name}.csv").write_text("text,n\n" + "".join(f'"{value}",{n}\n' for n in range(count)))
+    read = read_csv(spark, str(tmp_path), ["n", "text"], large_file_bytes=5000)
+    rows = rows_of(read.selectExpr("*", "spark_partition_id()"))
+    expected = [(str(n), value.replace('""', '"')) for value, count in values.values() for n in range(count)]
+    assert_same_rows([row[:2] for row in rows], expected)
+    assert len({task for _, text, task in rows if text == 'a, "b"'}) > 5
 
 
 def test_lines_are_loaded_or_set_aside(spark):
