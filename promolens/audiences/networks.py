@@ -46,32 +46,35 @@ def lookalike_scores(
     proportion to purchases. Customers are never paired with each other, so a national chain costs
     as many rows as it has buyers, not the square of that.
     """
+    spark = mart.sparkSession
     inputs = [merchant_visits(transactions, customers, merchants), mart.select("customer_id", "is_converted")]
-    visits, outcomes = run_together(mart.sparkSession, [partial(write_through, rows, "walk") for rows in inputs])
-    buyers = visits.groupBy("customer_id").agg(F.sum("visits").alias("customer_visits"))
+    visits, outcomes = run_together(spark, [partial(write_through, rows, "walk") for rows in inputs])
+    buyers, shops = run_together(spark, [partial(_nodes, visits, kind) for kind in ("customer", "merchant")])
     buyers = buyers.join(outcomes, "customer_id", "left").selectExpr(
-        "customer_id", "customer_visits", "is_converted IS TRUE AS is_source", "is_converted IS NOT NULL AS is_reached"
+        "*", "is_converted IS TRUE AS is_source", "is_converted IS NOT NULL AS is_reached"
     )
-    buyers = write_through(buyers, "walk")
-    shops = visits.groupBy("merchant_id").agg(F.sum("visits").alias("merchant_visits"))
     edges = lookup(lookup(visits, shops, "merchant_id"), buyers, "customer_id").selectExpr(
-        "customer_id",
-        "merchant_id",
-        "is_source",
-        "is_reached",
-        "visits / customer_visits AS outward",
-        "visits / merchant_visits AS inward",
+        "customer", "merchant", "is_source", "visits / customer_visits AS outward", "visits / merchant_visits AS inward"
     )
     edges = write_through(edges, "walk")
 
     start = F.when(F.col("is_source"), 1 / max(buyers.where("is_source").count(), 1)).otherwise(0.0)
     passed_on = F.expr("sum(score * outward) AS received")
     passed_back = (damping * F.expr("sum(received * inward)") + (1 - damping) * start).alias("score")
-    scores = buyers.select("customer_id", "is_source", "is_reached", start.alias("score"))
+    scores = buyers.select("customer", start.alias("score"))
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
             scores = write_through(scores, "walk")
-        sent = lookup(edges, scores.select("customer_id", "score"), "customer_id")
-        returned = lookup(edges, sent.groupBy("merchant_id").agg(passed_on), "merchant_id")
-        scores = returned.groupBy("customer_id", "is_source", "is_reached").agg(passed_back)
-    return scores
+        at_merchants = lookup(edges, scores, "customer").groupBy("merchant").agg(passed_on)
+        returned = lookup(edges, at_merchants, "merchant")
+        scores = returned.groupBy("customer", "is_source").agg(passed_back).drop("is_source")
+    return buyers.join(scores, "customer").select("customer_id", "is_source", "is_reached", "score")
+
+
+def _nodes(visits: DataFrame, kind: str) -> DataFrame:
+    """Customers or merchants with their total visits and a number, which joins far faster than a text id.
+
+    The numbers are arbitrary, so they are written out before anything uses them.
+    """
+    totals = visits.groupBy(f"{kind}_id").agg(F.sum("visits").alias(f"{kind}_visits"))
+    return write_through(totals.withColumn(kind, F.monotonically_increasing_id()), "walk")

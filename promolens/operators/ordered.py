@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from promolens.operators.joins import lookup
 from promolens.session import checkpoint
 
+_DIGEST = "_digest"
 _GROUP = "_group"
 _SLICE = "_slice"
 
@@ -37,17 +38,19 @@ def scan_groups(
     * ``group_totals``: the sum over the whole group.
     """
     totals, previous = totals or {}, previous or {}
-    sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    group = F.struct(*keys) if keys else F.lit(True)
-    grouped = sliced.withColumn(_GROUP, group)
+    # Groups are ordered by a hash first, so that most comparisons are settled without looking at text.
+    identity = [_DIGEST, *keys]
+    digested = rows.withColumn(_DIGEST, F.xxhash64(F.lit(0), *keys))
+    sliced = checkpoint(digested.repartitionByRange(*identity, *order).withColumn(_SLICE, F.spark_partition_id()))
+    group = F.struct(*identity)
 
-    earlier_rows = Window.partitionBy(*keys, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*identity, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     in_slice = sliced.withColumns(
         {name: F.sum(source).over(earlier_rows) for name, source in totals.items()}
         | {name: F.last(source, ignorenulls=True).over(earlier_rows) for name, source in previous.items()}
     )
-    # At most two rows per slice, and no more slices than shuffle partitions.
-    carried = F.broadcast(_carried_state(grouped, order, totals, previous))
+    # About two rows per slice, and no more slices than shuffle partitions.
+    carried = F.broadcast(_carried_state(sliced.withColumn(_GROUP, group), order, totals, previous))
     scanned = (
         in_slice.withColumn(_GROUP, group)
         .join(carried, [_GROUP, _SLICE], "left")
@@ -57,9 +60,9 @@ def scan_groups(
         )
     )
     if group_totals:
-        sums = [F.sum(source).alias(name) for name, source in group_totals.items()]
-        scanned = lookup(scanned, grouped.groupBy(_GROUP).agg(*sums), _GROUP)
-    return scanned.drop(_GROUP, _SLICE, "_carried")
+        sums = sliced.groupBy(*identity).agg(*[F.sum(source).alias(name) for name, source in group_totals.items()])
+        scanned = lookup(scanned, sums.select(group.alias(_GROUP), *group_totals), _GROUP)
+    return scanned.drop(_DIGEST, _GROUP, _SLICE, "_carried")
 
 
 def _carried_state(
@@ -67,11 +70,11 @@ def _carried_state(
 ) -> DataFrame:
     """What each group that crosses a border has accumulated before each of its slices."""
     # One row per slice: only the group that opens a slice can have begun in an earlier one.
-    openers = F.broadcast(sliced.groupBy(_SLICE).agg(F.min(_GROUP).alias(_GROUP)).select(_GROUP))
+    openers = F.broadcast(sliced.groupBy(_SLICE).agg(F.min(_DIGEST).alias(_DIGEST)).select(_DIGEST))
     place = F.struct(*order)
     pieces = (
-        sliced.join(openers, _GROUP, "left_semi")
-        .groupBy(_GROUP, _SLICE)
+        sliced.join(openers, _DIGEST, "left_semi")
+        .groupBy(_DIGEST, _GROUP, _SLICE)
         .agg(
             *[F.sum(source).alias(name) for name, source in totals.items()],
             *[F.max_by(source, F.when(F.isnotnull(source), place)).alias(name) for name, source in previous.items()],

@@ -9,7 +9,7 @@ from promolens.functions.measures import count_total, money_total
 from promolens.functions.text import identifier, names_that_apply
 from promolens.functions.times import seconds_between
 from promolens.operators.checks import repeated_values
-from promolens.operators.joins import lookup
+from promolens.operators.joins import lookup, rows_with_keys
 from promolens.operators.ordered import scan_groups
 from promolens.operators.reshape import stack
 from promolens.plans.staging import VERSION_RULES, cleaned, versions, with_transaction_flags
@@ -50,7 +50,7 @@ def version_conflicts(raw_transactions: DataFrame, as_of: datetime) -> DataFrame
     """
     key, *values = feed_columns(_FEED)
     keyed = raw_transactions.withColumn(key, identifier(F.col(key)))
-    repeated = lookup(keyed, repeated_values(keyed, key), key, "left_semi")
+    repeated = rows_with_keys(keyed, repeated_values(keyed, key), key)
     distinct = versions(repeated, _FEED).groupBy(key, *values).agg(F.count("*").alias("copies"))
     contested = with_transaction_flags(checkpoint(distinct), as_of)
     differs = {name: F.expr(f"min({name}) <> max({name}) OR count({name}) NOT IN (0, count(*))") for name in values}
@@ -139,8 +139,10 @@ def double_charges(transactions: DataFrame, within_seconds: int = 120) -> DataFr
     same_charge = ["card_id", "merchant_id", "amount", "currency"]
     order = ["transaction_date", "transaction_id"]
     charges = transactions.where("is_valid_transaction AND card_id IS NOT NULL AND merchant_id IS NOT NULL")
+    # Most charges are the only one of their kind. Counting a hash sets them aside before any sorting.
+    hashed = charges.select(*same_charge, *order, F.xxhash64(*same_charge).alias("kind"))
     chained = scan_groups(
-        charges.select(*same_charge, *order),
+        rows_with_keys(hashed, repeated_values(hashed, "kind"), "kind").drop("kind"),
         same_charge,
         order,
         previous={"previous_id": "transaction_id", "previous_at": "transaction_date"},
