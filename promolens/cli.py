@@ -26,6 +26,7 @@ from promolens.warehouse.build import RELATIONS, BuildReport, build_warehouse, r
 from promolens.warehouse.control_totals import feed_totals
 from promolens.warehouse.data_tests import GRADE_SCHEMA, DataTest, grade, tally, with_severities
 from promolens.warehouse.delivery import apply_delivery
+from promolens.warehouse.live_mart import compact_ledgers
 
 log = logging.getLogger(__name__)
 
@@ -139,6 +140,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         _show(result)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compact the ledgers of a streamed mart. Stop its stream first."""
+    compact_ledgers(TableStore(spark, options.output))
+
+
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
     """List the folders that no current table uses any more."""
     for folder in TableStore(spark, options.warehouse).superseded_folders():
@@ -200,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output", metavar="PATH", help="where the job keeps its tables")
     run.add_argument("--export", metavar="PATH", help="a new folder for the whole result, instead of a preview")
 
+    command(_compact, "output")
     command(_superseded, "warehouse")
     return parser
 

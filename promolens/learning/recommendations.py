@@ -50,7 +50,7 @@ class Recommender:
     def personal(self, wanted: int = 5) -> DataFrame:
         """Merchants that are popular where the customer lives, above all in categories that they favour.
 
-        The score estimates the share of such customers who buy at the merchant.
+        The score is the share of the region's customers who buy there, scaled by this one's taste and appetite.
         """
         customers = self._history.groupBy("customer_id", "region").agg(F.count("*").alias("visited"))
         customers = write_through(customers, "customers")

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from promolens.functions.times import each_between, month_of
 from promolens.operators.reshape import stack
@@ -21,6 +22,15 @@ def _names(on: str | Sequence[str]) -> Sequence[str]:
     return [on] if isinstance(on, str) else on
 
 
+def _computed_copy(key: StructField) -> str:
+    """SQL for the value of ``key`` in a form that the optimizer does not reduce to the column itself.
+
+    The first form still lets filters and reused scans see through it, but needs a nullable key.
+    """
+    name = f"`{key.name}`"
+    return f"IF({name} IS NULL, NULL, {name})" if key.nullable else f"greatest({name}, {name})"
+
+
 def lookup(
     rows: DataFrame,
     other: DataFrame,
@@ -37,7 +47,7 @@ def lookup(
     """
     copies = {key: f"_other_{key}" for key in _names(on)}
     rekeyed = other.selectExpr(
-        *[f"IF(`{key}` IS NULL, NULL, `{key}`) AS `{copy}`" for key, copy in copies.items()],
+        *[f"{_computed_copy(other.schema[key])} AS `{copy}`" for key, copy in copies.items()],
         *[f"`{name}`" for name in other.columns if name not in copies],
     )
     matches = F.expr(" AND ".join(f"`{key}` = `{copy}`" for key, copy in copies.items()))

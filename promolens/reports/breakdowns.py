@@ -66,11 +66,12 @@ def target_product_fit(
     members = lookup(audience, campaigns.select("campaign_id", "target_product"), "campaign_id")
     products = cards.selectExpr("customer_id", "card_type AS target_product").distinct()
     reached = flag_exists(members, products, ["customer_id", "target_product"], "holds_product")
-    purchases = qualifying_purchases(members, transactions)
+    per_card = qualifying_purchases(members, transactions).groupBy(*MART_KEY, "target_product", "card_id")
+    with_product = F.expr("sum(purchase_amount) FILTER (WHERE card_type = target_product) AS product_amount")
     converters = (
-        lookup(purchases, cards.select("card_id", "card_type"), "card_id", "left")
+        lookup(per_card.agg(*purchase_totals()), cards.select("card_id", "card_type"), "card_id", "left")
         .groupBy(*MART_KEY, "target_product")
-        .agg(*purchase_totals(), F.expr("sum(amount) FILTER (WHERE card_type = target_product) AS product_amount"))
+        .agg(*summed_totals(), with_product)
     )
     return (
         stack([reached, converters])

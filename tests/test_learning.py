@@ -165,6 +165,34 @@ def test_recommendations_are_new_merchants_and_beat_popularity(spark, tmp_path):
     assert rows_of(reported) == [(model_hits, baseline_hits)] and model_hits > baseline_hits
 
 
+def test_reading_the_top_of_each_chart_equals_scoring_every_merchant(spark):
+    folder = data_dir("sf0.001")
+    history = crosscheck(
+        folder,
+        """SELECT DISTINCT customer_id, region, merchant_id, category
+           FROM valid_purchases JOIN stg_customers USING (customer_id)
+           WHERE merchant_exists AND day < DATE '2024-04-01'""",
+    )
+    homes, shops = dict(row[:2] for row in history), dict(row[2:] for row in history)
+    neighbours = Counter(homes.values())
+    tally = Counter()
+    for who, region, shop, category in history:
+        tally.update([who, shop, category, (region, shop), (who, category), (who, shop)])
+
+    def score(who: str, shop: str) -> float:
+        taste = (tally[who, shops[shop]] * len(history) / tally[shops[shop]] + 10) / (tally[who] + 10)
+        buyers = max(20 * tally[shop] / len(homes), tally[homes[who], shop] * max(taste, 1))
+        return buyers / (neighbours[homes[who]] + 20) * tally[who] * len(homes) / len(history)
+
+    expected = []
+    for who in homes:
+        scores = sorted((score(who, shop) for shop in shops if not tally[who, shop]), reverse=True)
+        expected += [(who, position, value) for position, value in enumerate(scores[:5], start=1)]
+    model = open_model(spark, folder)
+    recommender = Recommender(model.stg_customers, model.dim_merchant, model.stg_transactions, date(2024, 4, 1))
+    assert_same_rows(recommender.personal().drop("merchant_id"), expected)
+
+
 def test_a_customer_gets_what_is_left_when_few_merchants_remain(spark):
     visits = {"everywhere": range(9), "nearly": range(7), "elsewhere": [8]}
     model = model_of(

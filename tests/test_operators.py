@@ -39,7 +39,8 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_lookup_splits_a_hot_key_even_between_two_aggregations(spark, settings, how):
+@pytest.mark.parametrize("parent_key", ["abs(id)", "nullif(id, -1)"], ids=["never_null", "nullable"])
+def test_lookup_splits_a_hot_key_even_between_two_aggregations(spark, settings, how, parent_key):
     settings(
         PLAN_SETTINGS
         | {
@@ -50,7 +51,7 @@ def test_lookup_splits_a_hot_key_even_between_two_aggregations(spark, settings,
         }
     )
     rows = spark.range(0, 60000, 1, 8).selectExpr("IF(id % 3 = 0, 7, nullif(id, 1)) AS key", "md5(string(id)) AS value")
-    parents = spark.range(20000).selectExpr("nullif(id, -1) AS key").groupBy("key").count()
+    parents = spark.range(20000).selectExpr(f"{parent_key} AS key").groupBy("key").count()
     joined = lookup(rows, parents, "key", how)
     totals = joined.groupBy("key").agg(*map(F.max, joined.columns))
     assert "skew=true" in executed_plan(totals)

@@ -7,13 +7,14 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from promolens.cli import main
 from promolens.operators.changes import change_kind
 from promolens.operators.checks import DataQualityError
 from promolens.plans.model import TABLES, Model, open_model, open_warehouse
 from promolens.settings import RUN_CLOCK
 from promolens.sources.feeds import DELIVERIES
 from promolens.sources.store import TableStore
-from promolens.warehouse import build, jobs, live_mart, merge
+from promolens.warehouse import build, jobs, merge
 from promolens.warehouse.build import build_warehouse, resume_build
 from promolens.warehouse.data_tests import SUITE, DataTest, grade, with_severities
 from promolens.warehouse.delivery import apply_delivery
@@ -170,7 +171,7 @@ def test_a_delivery_can_move_the_clock(spark, edge_dir, tmp_path):
 def test_a_refresh_logs_its_changes_and_survives_compaction(spark, edge_dir, tmp_path):
     changes = jobs.conversion_mart_refresh(spark, edge_dir, output=str(tmp_path))
     assert_same_rows(changes.select("customer_id", "change"), RESTATED)
-    live_mart.compact_ledgers(TableStore(spark, tmp_path))
+    assert main(["compact", "--output", str(tmp_path)]) == 0
     assert jobs.conversion_mart_refresh(spark, edge_dir, output=str(tmp_path)).isEmpty()
     store = TableStore(spark, tmp_path)
     assert_same_rows(store.read(merge.MART), model_of(spark, **ALL_DELIVERED)[merge.MART])
