@@ -60,11 +60,11 @@ def flag_exists(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], fl
     return marked.withColumn(flag, F.expr(f"`{flag}` IS NOT NULL"))
 
 
-def flag_references(rows: DataFrame, row_key: str, parents: Mapping[str, DataFrame]) -> DataFrame:
+def flag_links(rows: DataFrame, row_key: str, parents: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`flag_exists` for several ``parents`` by flag name, each a single column of unique keys.
 
     Parents that fit a broadcast are joined directly. For the others, wide rows would be shuffled once
-    per parent; instead only ``row_key`` and the ids travel, and just the broken references come back.
+    per parent; instead only ``row_key`` and the ids travel, and just the broken links come back.
     Rows that were deduplicated on ``row_key`` already lie where that last join needs them.
     """
     large = {}
@@ -75,9 +75,9 @@ def flag_references(rows: DataFrame, row_key: str, parents: Mapping[str, DataFra
             large[flag] = keys.columns[0]
     if not large:
         return rows
-    references = rows.select(row_key, F.posexplode(F.array(*large.values())).alias("_link", "_id"))
+    links = rows.select(row_key, F.posexplode(F.array(*large.values())).alias("_link", "_id"))
     known = stack(parents[flag].select(F.lit(link), "*").toDF("_link", "_id") for link, flag in enumerate(large))
-    broken = lookup(references.where("_id IS NOT NULL"), known, ["_link", "_id"], "left_anti")
+    broken = lookup(links.where("_id IS NOT NULL"), known, ["_link", "_id"], "left_anti")
     per_row = broken.groupBy(row_key).agg(F.expr("bit_or(shiftleft(1, _link)) AS _broken"))
     flags = {
         flag: F.expr(f"`{column}` IS NOT NULL AND bit_get(zeroifnull(_broken), {link}) = 0")

@@ -1,4 +1,4 @@
-"""Dimensions and facts. A fact keeps every staged row and flags the references that do not resolve."""
+"""Dimensions and facts. A fact keeps every staged row and flags the ids that do not resolve."""
 
 from datetime import datetime
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.times import day_of, local_time, year_diff
-from promolens.operators.joins import flag_exists, flag_references, lookup
+from promolens.operators.joins import flag_exists, flag_links, lookup
 
 DIM_CUSTOMER_COLUMNS = (
     "customer_id",
@@ -87,7 +87,7 @@ def transaction_fact(
         "merchant_exists": merchants.select("merchant_id"),
         "card_exists": cards.select("card_id"),
     }
-    fact = flag_references(transactions, "transaction_id", parents)
+    fact = flag_links(transactions, "transaction_id", parents)
     return fact.withColumn("transaction_day", day_of("transaction_date")).selectExpr(*FACT_TRANSACTION_COLUMNS)
 
 

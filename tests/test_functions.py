@@ -1,3 +1,5 @@
+"""Column functions. All texts here are made up, and many are malformed on purpose."""
+
 import sys
 import unicodedata
 from datetime import date

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from promolens.jobs import all_jobs
-from promolens.operators.joins import flag_references
+from promolens.operators.joins import flag_links
 from promolens.plans.model import open_model
 from tests.support import STATEMENTS, assert_same_rows, executed_plan, run_sql
 
@@ -18,7 +18,7 @@ def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, no_broadcasts
 def test_small_and_large_parents_are_flagged_alike(spark):
     rows = spark.range(4).selectExpr("id", "nullif(id, 0) AS near", "nullif(id, 1) * 1000000 AS far")
     parents = {"has_near": spark.range(2).toDF("near"), "has_far": spark.range(2_500_000).toDF("far")}
-    flagged = flag_references(rows, "id", parents).select("id", "has_near", "has_far")
+    flagged = flag_links(rows, "id", parents).select("id", "has_near", "has_far")
     assert_same_rows(flagged, [(0, False, True), (1, True, False), (2, False, True), (3, False, False)])
 
 
