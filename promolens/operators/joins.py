@@ -16,6 +16,8 @@ from promolens.session import fits_broadcast
 
 # The most 64-bit words in the bitmap of a set of keys. Ten million keys set 4% of the bits.
 _BITMAP_WORDS = 2**22
+# The rows of one key are dealt over this many lanes, one per bit of a long.
+_LANES = 64
 
 
 def _names(on: str | Sequence[str]) -> Sequence[str]:
@@ -54,6 +56,34 @@ def lookup(
     return rows.join(rekeyed, matches if where is None else matches & where, how).drop(*copies.values())
 
 
+def _lane(spread_by: str) -> str:
+    return f"int(pmod(xxhash64(`{spread_by}`), {_LANES}))"
+
+
+def lanes_taken(spread_by: str) -> Column:
+    """The aggregate ``_lanes`` that :func:`spread_lookup` needs: the lanes in which a group has rows."""
+    return F.expr(f"bit_or(shiftleft(1L, {_lane(spread_by)})) AS _lanes")
+
+
+def spread_lookup(
+    rows: DataFrame,
+    summary: DataFrame,
+    on: str | Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    where: Column | None = None,
+) -> DataFrame:
+    """A salted :func:`lookup`, which splits a hot key however few bytes its rows take.
+
+    ``rows`` are dealt into lanes by a hash of ``spread_by``. ``summary`` carries :func:`lanes_taken`
+    per key, and its rows are copied to those lanes only, so a rare key costs nothing extra.
+    """
+    taken = F.expr(f"explode(filter(sequence(0, {_LANES - 1}), lane -> bit_get(_lanes, lane) = 1))")
+    salted = rows.withColumn("_lane", F.expr(_lane(spread_by)))
+    copied = summary.withColumn("_lane", taken).drop("_lanes")
+    return lookup(salted, copied, [*_names(on), "_lane"], how, where).drop("_lane")
+
+
 def flag_exists(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
     """Keep every row and say in ``flag`` whether it has a match in ``parents``, which are unique ``on`` the key."""
     marked = lookup(rows, parents.select(*_names(on), F.lit(True).alias(flag)), on, "left")
@@ -86,19 +116,27 @@ def flag_links(rows: DataFrame, row_key: str, parents: Mapping[str, DataFrame])
     return rows.join(per_row, row_key, "left").withColumns(flags).drop("_broken")
 
 
+def likely_rows(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], words: int = _BITMAP_WORDS) -> DataFrame:
+    """All ``rows`` that have one of ``keys``, and a few that do not. Both sides must type the key alike.
+
+    The keys are hashed into a bitmap of at most ``words`` rows, which can always be broadcast, so
+    most other rows are dropped during the scan.
+    """
+    digest = f"xxhash64({', '.join(f'`{key}`' for key in _names(on))})"
+    word, bit = f"pmod({digest} >> 6, {words:d})", f"shiftleft(1L, int({digest} & 63))"
+    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) <> 0"), "left_semi")
+
+
 def rows_with_keys(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], words: int = _BITMAP_WORDS) -> DataFrame:
     """Semi join for picking a small part out of a large table. Both sides must type the key alike.
 
-    Once ``keys`` are too many to broadcast, a plain semi join shuffles the whole table. They are then
-    hashed into a bitmap of at most ``words`` rows, which can always be broadcast. It drops most other
-    rows during the scan, and only the rest are shuffled for the exact comparison.
+    Once ``keys`` are too many to broadcast, a plain semi join shuffles the whole table. Then only
+    the :func:`likely_rows` are shuffled for the exact comparison.
     """
     distinct = keys.select(*_names(on)).distinct()
     if not fits_broadcast(distinct) and not fits_broadcast(rows):
-        digest = f"xxhash64({', '.join(f'`{key}`' for key in _names(on))})"
-        word, bit = f"pmod({digest} >> 6, {words:d})", f"shiftleft(1L, int({digest} & 63))"
-        bitmap = distinct.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-        rows = rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) <> 0"), "left_semi")
+        rows = likely_rows(rows, distinct, on, words)
     return lookup(rows, distinct, on, "left_semi")
 
 
