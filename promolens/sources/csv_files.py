@@ -1,25 +1,37 @@
 """Reading and writing headered CSV files without changing a single value."""
 
+import csv
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from promolens.functions.text import blank_to_null
 from promolens.operators.reshape import stack
-from promolens.session import estimated_bytes
+from promolens.session import run_together
+from promolens.sources.csv_lines import LENIENT_FIELD, split_fields
+from promolens.sources.files import first_line
 
 # Headered CSV with doubled quotes, in which outer spaces belong to the value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# On reading, values may span lines and every file's header is checked.
-CSV_READ_OPTIONS = CSV_DIALECT | {"multiLine": True, "enforceSchema": False}
+# On reading, values may span lines and every file's header is checked. With this separator the
+# parser ends a row at CRLF and at LF alike, instead of guessing one of them from the header.
+CSV_READ_OPTIONS = CSV_DIALECT | {"multiLine": True, "enforceSchema": False, "lineSep": "\r\n"}
 
-# A file beyond this size is too much for one task.
-LARGE_FILE_BYTES = 512 * 2**20
+_BYTE_ORDER_MARK = "﻿"
 
 
 class HeaderError(ValueError):
-    """A CSV file does not name all of the declared columns."""
+    """A file does not name all of the declared columns."""
+
+
+def require_columns(path: str, found: Sequence[str], columns: Sequence[str]) -> None:
+    """Raise :class:`HeaderError` unless each of ``columns`` is among those ``found`` at ``path`` exactly once."""
+    if missing := [column for column in columns if found.count(column) != 1]:
+        raise HeaderError(f"{path} must name each of these columns once: {', '.join(missing)}")
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -28,59 +40,50 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    mixed_headers: bool = False,
-    large_file_bytes: int = LARGE_FILE_BYTES,
+    spark: SparkSession, path: str, columns: Sequence[str], mixed_headers: bool = False, spans_lines: bool = True
 ) -> DataFrame:
     """Read a file, or a folder of them, as text, binding ``columns`` by header name.
 
-    Extra columns are ignored and empty fields are null. A file whose header differs from the
-    others' fails the read rather than being bound by position, unless ``mixed_headers`` allows it
-    at the price of one more pass over the text.
+    Rows end with LF or CRLF, extra columns are ignored and empty fields are null. A file whose
+    header differs from the others' fails the read, unless ``mixed_headers`` allows it.
 
-    Spark cannot cut a file in which values may span lines. Large files are therefore checked
-    first, and those without such a value are read in parallel pieces.
+    A file in which values may span lines cannot be cut, and is read by one task. Declare
+    ``spans_lines=False`` to have files of any size read in parallel pieces. A line that leaves a
+    quote open then fails the read, and a repetition of the header is skipped.
     """
-    parts = []
-    for paths in (mixed_headers and _files_by_header(spark.read.text(path))) or [[path]]:
-        lines = spark.read.text(paths)
-        if divisible := _divisible_files(lines, large_file_bytes):
-            parts.append(_read_alike(spark, divisible, columns, spans_lines=False))
-            paths = sorted({*map(unquote, lines.inputFiles())} - {*divisible})
-        if paths:
-            parts.append(_read_alike(spark, paths, columns, spans_lines=True))
-    return stack(parts)
-
-
-def _files_by_header(lines: DataFrame) -> list[list[str]]:
-    headers = (
-        lines.where("_metadata.file_block_start = 0")
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"))
+    if spans_lines and not mixed_headers:
+        return _read_whole_files(spark, [path], columns)
+    groups = _files_by_header(spark, path)
+    if not groups or (len(groups) > 1 and not mixed_headers):
+        raise HeaderError(f"The files of {path} must have one CSV header, but have {len(groups)}")
+    return stack(
+        _read_whole_files(spark, paths, columns) if spans_lines else _read_lines(spark, paths, header, columns)
+        for header, paths in groups.items()
     )
-    groups = headers.groupBy("header").agg(F.collect_list("file_path").alias("files"))
-    return [[*map(unquote, group.files)] for group in groups.collect()]
-
-
-def _divisible_files(lines: DataFrame, large_file_bytes: int) -> list[str]:
-    """The large files in which every line closes the quotes that it opens."""
-    if estimated_bytes(lines) <= large_file_bytes:
-        return []
-    checked = (
-        lines.where(F.col("_metadata.file_size") > large_file_bytes)
-        .selectExpr("_metadata.file_name", """regexp_count(value, '"') % 2 AS open_quotes""")
-        .groupBy("file_name")
-        .max("open_quotes")
-    )
-    names = {name for name, open_quotes in checked.collect() if not open_quotes}
-    return [unquote(file) for file in lines.inputFiles() if file.rpartition("/")[2] in names]
 
 
-def _read_alike(spark: SparkSession, paths: list[str], columns: Sequence[str], spans_lines: bool) -> DataFrame:
-    rows = spark.read.options(**CSV_READ_OPTIONS).csv(paths, multiLine=spans_lines)
-    if missing := [column for column in columns if column not in rows.columns]:
-        raise HeaderError(f"The header of {paths[0]} must name each of these columns once: {', '.join(missing)}")
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    paths, groups = [*map(unquote, spark.read.text(path).inputFiles())], defaultdict(list)
+    headers = run_together(spark, [partial(first_line, spark, file) for file in paths])
+    for file, header in zip(paths, headers, strict=True):
+        if header is not None:
+            groups[header.removeprefix(_BYTE_ORDER_MARK)].append(file)
+    return groups
+
+
+def _read_whole_files(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
+    rows = spark.read.options(**CSV_READ_OPTIONS).csv(paths)
+    require_columns(paths[0], rows.columns, columns)
     return rows.selectExpr(*[f"`{column}`" for column in columns])
+
+
+def _read_lines(spark: SparkSession, paths: list[str], header: str, columns: Sequence[str]) -> DataFrame:
+    names = next(csv.reader([header]))
+    require_columns(paths[0], names, columns)
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.regexp_replace("value", r"\r\z", "").alias("line"), "_metadata.file_path"
+    )
+    complaint = F.format_string("%s is declared to have one row per line, but has the line: %s", "file_path", "line")
+    fields = F.coalesce(split_fields(F.col("line"), LENIENT_FIELD), F.raise_error(complaint))
+    rows = lines.where(~F.col("line").isin("", header)).select(fields.alias("fields"))
+    return rows.select([blank_to_null(F.get("fields", names.index(column))).alias(column) for column in columns])

@@ -13,20 +13,21 @@ from promolens.functions.text import blank_to_null
 from promolens.operators.joins import lookup
 
 # Possessive quantifiers keep matching linear, and off the stack, on lines of any length.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+STRICT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# As Spark's reader does, this takes a quote inside an unquoted field for an ordinary character.
+LENIENT_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, or null if it breaks the quoting rule."""
+def split_fields(line: Column, pattern: str = STRICT_FIELD) -> Column:
+    """The unquoted fields of a line, or null if one of them does not match ``pattern``."""
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({pattern}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), F.transform(quoted_fields, unquote)
+        line.rlike(rf"\A{pattern}(?:,{pattern})*+\z"), F.transform(quoted_fields, unquote)
     )
 
 

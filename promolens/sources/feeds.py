@@ -1,10 +1,12 @@
 """The raw feeds: their declared columns, and how they are read with every value still as text."""
 
+import tomllib
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.sources.csv_files import read_csv
+from promolens.sources.csv_files import read_csv, require_columns
 from promolens.sources.files import Folder
 
 # The columns of each feed, in delivery order. The first is the feed's key.
@@ -46,6 +48,9 @@ DELIVERIES = {
     "next_transactions": "raw_transactions",
 }
 
+# The file in which a folder of feeds may set, per feed, the options of :func:`read_csv`.
+CSV_OPTIONS_FILE = "feeds.toml"
+
 
 class FeedSource(Protocol):
     """Anything that hands out feeds by name."""
@@ -79,14 +84,24 @@ class FeedFolder:
         self.mixed_headers = mixed_headers
         self.folder = Folder(spark, location)
         self.location = self.folder.location
+        self._checked: set[str] = set()
 
     def __contains__(self, feed: str) -> bool:
         return self.folder.has(f"{feed}.parquet") or self.folder.has(f"{feed}.csv")
 
     def read(self, feed: str) -> DataFrame:
-        """The rows of ``feed``, with its declared columns as text."""
+        """The rows of ``feed``, with its declared columns as text. A feed that lacks one is refused."""
         if self.folder.has(f"{feed}.parquet"):
-            return self.spark.read.schema(feed_schema(feed)).parquet(self.folder.path(f"{feed}.parquet"))
+            path = self.folder.path(f"{feed}.parquet")
+            if feed not in self._checked:
+                require_columns(path, self.spark.read.parquet(path).columns, feed_columns(feed))
+                self._checked.add(feed)
+            return self.spark.read.schema(feed_schema(feed)).parquet(path)
         if self.folder.has(f"{feed}.csv"):
-            return read_csv(self.spark, self.folder.path(f"{feed}.csv"), feed_columns(feed), self.mixed_headers)
+            options = {"mixed_headers": self.mixed_headers} | self._csv_options.get(feed, {})
+            return read_csv(self.spark, self.folder.path(f"{feed}.csv"), feed_columns(feed), **options)
         raise FileNotFoundError(f"{self.location} has neither {feed}.parquet nor {feed}.csv")
+
+    @cached_property
+    def _csv_options(self) -> dict[str, dict[str, bool]]:
+        return tomllib.loads(self.folder.read_text(CSV_OPTIONS_FILE)) if self.folder.has(CSV_OPTIONS_FILE) else {}

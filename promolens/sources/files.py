@@ -5,6 +5,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def first_line(spark: SparkSession, location: str) -> str | None:
+    """The first line of a text file, which may be compressed, or None if the file is empty."""
+    jvm, settings = spark.sparkContext._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    stream = path.getFileSystem(settings).open(path)
+    try:
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        return jvm.java.io.BufferedReader(text).readLine()
+    finally:
+        stream.close()
+
+
 class Folder:
     """A folder on a local, HDFS or object-store path. Nothing in it is ever removed from here."""
 

@@ -46,16 +46,40 @@ def test_a_header_must_name_each_column_once(spark, tmp_path, ending):
         read_csv(spark, str(tmp_path), MERCHANT_COLUMNS)
 
 
-def test_a_large_file_is_read_in_pieces_unless_a_value_spans_lines(spark, settings, tmp_path):
+@pytest.mark.parametrize("spans_lines", [True, False])
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_line_ends_and_stray_quotes_are_read_alike_in_both_modes(spark, tmp_path, spans_lines, header_end):
+    lines = '1,purchase\r\n2,"a,""b"""\r\n\r\n3,last\n5" disk,\r\n"lone\rreturn","\r"\r\nshort\n7,long,er'
+    (tmp_path / "a.csv").write_bytes(f"\ufeffn,text{header_end}{lines}".encode())
+    expected = [("1", "purchase"), ("2", 'a,"b"'), ("3", "last"), ('5" disk', None), ("lone\rreturn", "\r")]
+    read = read_csv(spark, str(tmp_path), ["n", "text"], spans_lines=spans_lines)
+    assert_same_rows(read, [*expected, ("short", None), ("7", "long")])
+
+
+def test_a_feed_declared_to_have_one_row_per_line_is_read_in_pieces_or_refused(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
-    values = {"one line": ('a, ""b""', 1000), "two lines": ("a\nb", 1000), "small": ("c", 3)}
-    for name, (value, count) in values.items():
-        (tmp_path / f"{name}.csv").write_text("text,n\n" + "".join(f'"{value}",{n}\n' for n in range(count)))
-    read = read_csv(spark, str(tmp_path), ["n", "text"], large_file_bytes=5000)
-    rows = rows_of(read.selectExpr("*", "spark_partition_id()"))
-    expected = [(str(n), value.replace('""', '"')) for value, count in values.values() for n in range(count)]
-    assert_same_rows([row[:2] for row in rows], expected)
-    assert len({task for _, text, task in rows if text == 'a, "b"'}) > 5
+    header, days = ",".join(MERCHANT_COLUMNS), [tmp_path / "raw_merchants.csv" / f"d={day}" for day in (1, 2)]
+    for day in days:
+        day.mkdir(parents=True)
+    (days[0] / "p.csv").write_text(header + "".join(f'\nM{n},"a, b",c,d,e' for n in range(1000)))
+    (tmp_path / "feeds.toml").write_text("[raw_merchants]\nspans_lines = false\n")
+    rows = rows_of(FeedFolder(spark, tmp_path).read("raw_merchants").selectExpr("*", "spark_partition_id()"))
+    assert_same_rows([row[:2] for row in rows], [(f"M{n}", "a, b") for n in range(1000)])
+    assert len({row[-1] for row in rows}) > 5
+
+    (days[1] / "p.csv").write_text(f'{header}\n5" disk,"x\ny",6" disk,d,e\n')
+    with pytest.raises(Exception, match="d=2/p.csv is declared to have one row per line"):
+        FeedFolder(spark, tmp_path).read("raw_merchants").collect()
+    (tmp_path / "feeds.toml").write_text("")
+    whole = rows_of(FeedFolder(spark, tmp_path).read("raw_merchants"))
+    assert len(whole) == 1001 and ('5" disk', "x\ny", '6" disk', "d", "e") in whole
+
+
+def test_a_parquet_feed_that_lacks_a_column_is_refused(spark, tmp_path):
+    incomplete = ListFeeds(spark).read("raw_transactions").drop("installments")
+    incomplete.write.parquet(str(tmp_path / "raw_transactions.parquet"))
+    with pytest.raises(HeaderError, match="installments"):
+        FeedFolder(spark, tmp_path).read("raw_transactions")
 
 
 def test_lines_are_loaded_or_set_aside(spark):
