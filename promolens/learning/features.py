@@ -9,6 +9,8 @@ from promolens.operators.reshape import stack
 from promolens.plans.purchases import valid_purchases
 
 _ACTIVITY = ("purchases", "installment_purchases", "sends", "reactions")
+# Added to every record, so that one purchase yesterday does not read as one a day.
+_QUIET_DAYS = 30
 
 # Model terms over the columns that with_history adds.
 CUSTOMER_TERMS = {name: f"log1p({name})" for name in _ACTIVITY} | {
@@ -19,13 +21,11 @@ CUSTOMER_TERMS = {name: f"log1p({name})" for name in _ACTIVITY} | {
 }
 
 
-def with_history(
-    rows: DataFrame, customers: DataFrame, events: DataFrame, transactions: DataFrame, days: int | None = None
-) -> DataFrame:
+def with_history(rows: DataFrame, customers: DataFrame, events: DataFrame, transactions: DataFrame) -> DataFrame:
     """Add attributes from the customer dimension, and activity before each row's own ``start_date``.
 
-    ``rows`` are distinct and have a ``customer_id``. Activity is counted over the last ``days``,
-    or over all time, and ``first_purchase_day`` is the earliest purchase among it.
+    ``rows`` are distinct and have a ``customer_id``. Activity is counted over all time; it begins
+    on ``first_active_day``, and the purchases among it on ``first_purchase_day``.
     """
     purchases = valid_purchases(transactions).selectExpr(
         "customer_id", "day", "1 AS purchases", "int(is_3_installments) AS installment_purchases"
@@ -38,13 +38,23 @@ def with_history(
     )
     totals = [count_total(name).alias(name) for name in _ACTIVITY]
     daily = stack([purchases, contacts]).groupBy("customer_id", "day").agg(*totals)
-    is_past = F.expr("day < start_date")
-    if days is not None:
-        is_past &= F.col("day") >= F.date_sub("start_date", days)
     attributes = customers.select("customer_id", "customer_status", "risk_segment", "num_cards")
     described = lookup(rows, attributes, "customer_id")
     return (
-        lookup(described, daily, "customer_id", "left", where=is_past)
+        lookup(described, daily, "customer_id", "left", where=F.expr("day < start_date"))
         .groupBy(*described.columns)
-        .agg(*totals, F.expr("min(day) FILTER (WHERE purchases > 0) AS first_purchase_day"))
+        .agg(
+            *totals,
+            F.min("day").alias("first_active_day"),
+            F.expr("min(day) FILTER (WHERE purchases > 0) AS first_purchase_day"),
+        )
     )
+
+
+def as_rates(history: DataFrame) -> DataFrame:
+    """Turn the counts of :func:`with_history` into yearly rates over each customer's days on record.
+
+    Unlike counts, rates can be compared between an earlier and a later date.
+    """
+    days = F.zeroifnull(F.datediff("start_date", "first_active_day")) + _QUIET_DAYS
+    return history.withColumns({name: F.col(name) * 365 / days for name in _ACTIVITY})

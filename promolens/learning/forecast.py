@@ -19,23 +19,25 @@ _SHRINKAGE = 10.0
 
 
 def daily_forecast(
-    transactions: DataFrame, merchants: DataFrame, first_day: date, days: int = COMPARISON_DAYS, memory_weeks: int = 26
+    transactions: DataFrame, merchants: DataFrame, first_day: date, days: int = COMPARISON_DAYS, half_life: int = 120
 ) -> DataFrame:
     """Forecast ``days`` from ``first_day`` for every category with an earlier purchase.
 
     Spark counts the purchases per day. Each category's series then gets a robust Poisson regression
-    on weekday, payday and trend over the last ``memory_weeks``. For comparison, ``naive`` is the mean
-    of the same weekday in the last four weeks, and ``actual`` what then happened.
+    on weekday, payday and trend over all its days, whose weight halves every ``half_life`` days back.
+    For comparison, ``naive`` is the mean of the same weekday in the last four weeks, and ``actual``
+    what then happened.
     """
 
-    def fit(design: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        coefficients = np.append(np.log(counts.mean()), np.zeros(design.shape[1] - 1))
+    def fit(design: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        coefficients = np.append(np.log(np.average(counts, weights=weights)), np.zeros(design.shape[1] - 1))
         penalty = np.diag(np.append(0, np.full(design.shape[1] - 1, _SHRINKAGE)))
         for _ in range(50):
             mean = np.exp(design @ coefficients)
             deviations = np.abs(counts - mean) / np.sqrt(mean + 1)
-            tolerated = _OUTLIER_DEVIATIONS * max(1.0, 1.4826 * np.median(deviations))
-            trust = tolerated / np.maximum(deviations, tolerated)
+            typical = np.quantile(deviations, 0.5, weights=weights, method="inverted_cdf")
+            tolerated = _OUTLIER_DEVIATIONS * max(1.0, 1.4826 * typical)
+            trust = weights * tolerated / np.maximum(deviations, tolerated)
             gradient = design.T @ (trust * (counts - mean)) - penalty @ coefficients
             step = np.linalg.solve(design.T * (trust * mean) @ design + penalty, gradient)
             coefficients += step / max(1.0, np.abs(step).max())
@@ -44,18 +46,21 @@ def daily_forecast(
     def forecast(series: pd.DataFrame) -> pd.DataFrame:
         if series["day"].min() >= first_day:
             return pd.DataFrame()
-        offsets = np.arange(-7 * max(memory_weeks, 4), days)
+        offsets = np.arange(min((series["day"].min() - first_day).days, -28), days)
         calendar = np.array([first_day + timedelta(days=int(offset)) for offset in offsets])
         counts = series.set_index("day")["n"].reindex(calendar, fill_value=0).to_numpy()
         is_payday = [day.day in _PAYDAYS for day in calendar]
-        design = np.column_stack([np.ones(len(offsets)), np.eye(7)[offsets % 7], is_payday, offsets / 365])
+        # The trend is about linear over the last year and flattens beyond, so a stray old date cannot tilt it.
+        design = np.column_stack([np.ones(len(offsets)), np.eye(7)[offsets % 7], is_payday, np.tanh(offsets / 365)])
         past, ahead = (offsets < 0) & (calendar >= series["day"].min()), offsets >= 0
+        weights = 2.0 ** (offsets[past] / half_life)
+        is_active = weights @ counts[past] > np.finfo(float).eps
         last_four_weeks = counts[offsets < 0][-28:].reshape(4, 7)
         return pd.DataFrame(
             {
                 "merchant_category": series["merchant_category"].iloc[0],
                 "day": calendar[ahead],
-                "forecast": np.exp(design[ahead] @ fit(design[past], counts[past])) if counts[past].any() else 0.0,
+                "forecast": np.exp(design[ahead] @ fit(design[past], counts[past], weights)) if is_active else 0.0,
                 "naive": last_four_weeks.mean(axis=0)[offsets[ahead] % 7],
                 "actual": counts[ahead],
             }

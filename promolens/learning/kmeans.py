@@ -1,60 +1,97 @@
-"""k-means that does not depend on a lucky start.
+"""k-means on sparse points with any number of axes, that does not depend on a lucky start.
 
 A plain run often puts two centres in one natural group and one between two others, and only many
-restarts cure that. Here MLlib first cuts the rows into many small clusters, whose centres are merged
-by Ward's criterion. A few passes of Lloyd's algorithm over all rows then settle the borders.
+restarts cure that. Here MLlib first cuts the points into many small clusters, which are merged by
+Ward's criterion. Lloyd's algorithm then settles the borders, with the centres kept as a table.
 """
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolens.operators.joins import lookup
+from promolens.session import write_through
+
 _SMALL_CLUSTERS_EACH = 8
-# The borders count as settled once no centre moves by more than this share of the centres' spread.
-_SETTLED = 0.002
-_MAX_PASSES = 100
+# Only for the start, rarer axes are hashed onto this many of the heaviest.
+_STARTING_AXES = 64
+# The borders count as settled once at most this share of the rows has a nearer centre than its own.
+_SETTLED = 0.005
+_ROUNDING = 1e-12
 
 
 def cluster(rows: DataFrame, point: str, clusters: int, seed: int) -> DataFrame:
     """Add a ``cluster`` number and the squared ``distance`` from ``point`` to that cluster's mean.
 
-    ``point`` is an array of doubles. ``rows`` must not be empty, and should be checkpointed.
+    ``point`` is a sorted, non-empty array of structs of a text ``axis`` and a ``value``. Equal points
+    share a cluster. ``rows`` must not be empty, and should be checkpointed.
     """
-    centres = _starting_centres(rows, point, clusters, seed)
-    for _ in range(_MAX_PASSES):
-        distances = F.transform(_literal(centres), lambda centre: _squared_distance(F.col(point), centre))
-        assigned = rows.withColumn("_to", distances).selectExpr(
-            "* EXCEPT (_to)", "int(array_position(_to, array_min(_to)) - 1) AS cluster"
+    distinct = rows.groupBy(F.col(point).alias("point")).agg(F.count("*").alias("weight"))
+    points = write_through(distinct.withColumn("id", F.monotonically_increasing_id()), "points")
+    assigned = write_through(_starting_clusters(points, clusters, seed), "clusters")
+    while True:
+        measured = write_through(_measure(points.join(assigned, "id"), clusters), "clusters")
+        misplaced = F.sum(F.when(F.col("nearest") != F.col("cluster"), F.col("weight")).otherwise(0)) / F.sum("weight")
+        if measured.agg(misplaced).first()[0] <= _SETTLED:
+            settled = points.join(measured, "id").select(F.col("point").alias(point), "cluster", "distance")
+            return lookup(rows, settled, point)
+        assigned = measured.selectExpr("id", "nearest AS cluster")
+
+
+def _measure(points: DataFrame, clusters: int) -> DataFrame:
+    """Each point's ``distance`` from the mean of its cluster, and the cluster whose mean is ``nearest``."""
+    sizes = dict(points.groupBy("cluster").sum("weight").collect())
+    entries = points.select("id", "weight", "cluster", F.inline("point"))
+    means = [F.expr(f"sum(IF(cluster = {n}, weight * value, 0)) / {size} AS mean_{n}") for n, size in sizes.items()]
+    centres = write_through(entries.groupBy("axis").agg(*means), "centres")
+    norms = dict(zip(sizes, centres.agg(*[F.sum(F.col(f"mean_{n}") ** 2) for n in sizes]).first(), strict=True))
+    distances = [
+        F.greatest(F.expr(f"sum(value * (value - 2 * mean_{n}))") + norms[n], F.lit(0.0)) if n in sizes else F.lit(None)
+        for n in range(clusters)
+    ]
+    return (
+        lookup(entries, centres, "axis")
+        .groupBy("id", "weight", "cluster")
+        .agg(F.array(*distances).alias("to"))
+        .selectExpr(
+            "* EXCEPT (to)",
+            "to[cluster] AS distance",
+            f"IF(array_min(to) < distance - {_ROUNDING}, int(array_position(to, array_min(to))) - 1, cluster) nearest",
         )
-        previous, centres = centres, centres.copy()
-        coordinates = assigned.select("cluster", F.posexplode(point)).groupBy("cluster", "pos").avg("col")
-        for number, axis, mean in coordinates.collect():
-            centres[number, axis] = mean
-        if np.abs(centres - previous).max() <= _SETTLED * np.ptp(centres, axis=0).max():
-            break
-    return assigned.withColumn("distance", _squared_distance(F.col(point), _literal(centres)[F.col("cluster")]))
-
-
-def _starting_centres(rows: DataFrame, point: str, clusters: int, seed: int) -> np.ndarray:
-    learner = KMeans(k=clusters * _SMALL_CLUSTERS_EACH, maxIter=5, seed=seed)
-    small = learner.fit(rows.select(array_to_vector(point).alias("features")))
-    groups = [group for group in zip(small.summary.clusterSizes, small.clusterCenters(), strict=False) if group[0]]
-    while len(groups) > clusters:
-        sizes, centres = map(np.array, zip(*groups, strict=True))
-        added_cost = ((centres[:, None] - centres) ** 2).sum(axis=2) / (1 / sizes[:, None] + 1 / sizes)
-        np.fill_diagonal(added_cost, np.inf)
-        pair = [*np.unravel_index(added_cost.argmin(), added_cost.shape)]
-        merged = sizes[pair].sum(), np.average(centres[pair], axis=0, weights=sizes[pair])
-        groups = [group for index, group in enumerate(groups) if index not in pair] + [merged]
-    return np.array([centre for _, centre in groups])
+    )
+
 
+def _starting_clusters(points: DataFrame, clusters: int, seed: int) -> DataFrame:
+    mass = points.select("weight", F.inline("point")).groupBy("axis").agg(F.expr("sum(weight * value) AS mass"))
+    axes = sorted(row.axis for row in mass.orderBy(F.desc("mass"), "axis").take(_STARTING_AXES))
+    rank = "array_position(axes, entry.axis)"
+    place = f"IF({rank} > 0, {rank}, 1 + pmod(xxhash64(entry.axis), {len(axes)}))"
+    dense = "transform(axes, (axis, at) -> aggregate(placed, 0D, (sum, it) -> sum + IF(it.place = at + 1, it.value, 0)))"
+    placed = points.withColumn("axes", F.lit(axes)).withColumn(
+        "placed", F.expr(f"transform(point, entry -> struct({place} AS place, entry.value AS value))")
+    )
+    vectors = write_through(placed.select("id", "weight", F.expr(dense).alias("features")), "points")
+    vectors = vectors.withColumn("features", array_to_vector("features"))
 
-def _literal(centres: np.ndarray) -> Column:
-    return F.from_json(F.lit(str(centres.tolist())), "array<array<double>>")
+    small = KMeans(k=clusters * _SMALL_CLUSTERS_EACH, maxIter=5, seed=seed, weightCol="weight").fit(vectors)
+    labelled = small.transform(vectors)
+    sizes = dict(labelled.groupBy("prediction").sum("weight").collect())
+    merged = _merge_by_ward(sizes, small.clusterCenters(), clusters)
+    return labelled.select("id", F.lit(merged)[F.col("prediction")].alias("cluster"))
 
 
-def _squared_distance(left: Column, right: Column) -> Column:
-    gaps = F.zip_with(left, right, lambda a, b: a - b)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+def _merge_by_ward(sizes: dict[int, int], small_centres: list[np.ndarray], clusters: int) -> list[int]:
+    """The cluster that each small one ends in, when the pair that adds least cost is merged again and again."""
+    groups = [(size, small_centres[number], [number]) for number, size in sorted(sizes.items())]
+    while len(groups) > clusters:
+        weights, centres = (np.array([group[part] for group in groups]) for part in (0, 1))
+        added_cost = ((centres[:, None] - centres) ** 2).sum(axis=2) / (1 / weights[:, None] + 1 / weights)
+        np.fill_diagonal(added_cost, np.inf)
+        pair = [*np.unravel_index(added_cost.argmin(), added_cost.shape)]
+        centre = np.average(centres[pair], axis=0, weights=weights[pair])
+        merged = weights[pair].sum(), centre, groups[pair[0]][2] + groups[pair[1]][2]
+        groups = [group for index, group in enumerate(groups) if index not in pair] + [merged]
+    ends_in = {number: index for index, (_, _, numbers) in enumerate(groups) for number in numbers}
+    return [ends_in.get(number, 0) for number in range(len(small_centres))]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from promolens.functions.measures import count_total
 from promolens.functions.times import local_day
-from promolens.learning.features import CUSTOMER_TERMS, with_history
+from promolens.learning.features import CUSTOMER_TERMS, as_rates, with_history
 from promolens.learning.logistic import LogisticModel, fit_logistic
 from promolens.operators.joins import flag_exists, lookup
 from promolens.plans.conversion import MART_KEY, conversion_outcomes, for_campaign, with_daily_spend
@@ -38,9 +38,6 @@ UPLIFT_TERMS = CUSTOMER_TERMS | {
     f"sent_{name}": f"IF(is_sent, 0.5, -0.5) * double({term})" for name, term in ({"all": "1"} | CUSTOMER_TERMS).items()
 }
 
-# Uplift is learnt at one date and applied at another, so both must look back equally far.
-UPLIFT_HISTORY_DAYS = 180
-
 
 def _campaign_dates(model: Model, campaign_id: str) -> list[Column]:
     campaign = for_campaign(model.stg_campaigns.where("is_valid_date_range"), campaign_id)
@@ -114,7 +111,7 @@ def uplift_examples(model: Model, campaign_id: str) -> DataFrame:
         "stack(2, false, start_date, true, today) AS (is_current, start_date)",
     )
     sources = model.dim_customer, model.stg_campaign_events, model.stg_transactions
-    return checkpoint(with_history(moments.where("start_date IS NOT NULL"), *sources, UPLIFT_HISTORY_DAYS))
+    return checkpoint(as_rates(with_history(moments.where("start_date IS NOT NULL"), *sources)))
 
 
 def _with_uplift(rows: DataFrame, fit: LogisticModel | None) -> DataFrame:

@@ -15,9 +15,6 @@ from promolens.plans.purchases import valid_purchases
 from promolens.session import checkpoint, summary_frame
 from promolens.settings import SEED
 
-# Each category is a dimension of the model. More than this means that the feed holds free text.
-MAX_CATEGORIES = 10_000
-
 
 def _categorised(transactions: DataFrame, merchants: DataFrame) -> DataFrame:
     return lookup(valid_purchases(transactions), merchants.select("merchant_id", "merchant_category"), "merchant_id")
@@ -42,19 +39,14 @@ def spend_segments(
         .groupBy("customer_id")
         .agg(
             F.sum("count").alias("purchase_count"),
-            F.expr("map_from_entries(collect_list(struct(merchant_category, count))) AS by_category"),
+            F.expr("sort_array(collect_list(struct(merchant_category, count))) AS by_category"),
         )
     )
-    baskets = checkpoint(baskets.where(F.col("purchase_count") >= min_purchases).join(customers, "customer_id", "semi"))
-    in_use = baskets.select(F.explode(F.map_keys("by_category"))).distinct().head(MAX_CATEGORIES + 1)
-    if len(in_use) > MAX_CATEGORIES:
-        raise ValueError(f"Cannot segment on more than {MAX_CATEGORIES} merchant categories")
-    if not in_use:
-        return baskets.selectExpr("customer_id", "purchase_count", "0 AS segment", "0D AS distance")
-
-    categories = F.lit(sorted(category for (category,) in in_use))
-    shares = F.transform(categories, lambda name: F.zeroifnull(F.col("by_category")[name]) / F.col("purchase_count"))
-    profiles = checkpoint(baskets.select("customer_id", "purchase_count", shares.alias("shares")))
+    shares = "transform(by_category, it -> struct(it.merchant_category AS axis, it.count / purchase_count AS value))"
+    regulars = baskets.where(F.col("purchase_count") >= min_purchases).join(customers, "customer_id", "semi")
+    profiles = checkpoint(regulars.selectExpr("customer_id", "purchase_count", f"{shares} AS shares"))
+    if profiles.isEmpty():
+        return profiles.selectExpr("customer_id", "purchase_count", "0 AS segment", "0D AS distance")
     return cluster(profiles, "shares", segments, seed).drop("shares").withColumnRenamed("cluster", "segment")
 
 

@@ -2,59 +2,31 @@
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.operators.joins import lookup
-from promolens.session import checkpoint, write_through
+from promolens.session import write_through
 
-# Up to this many combinations of attribute values, their counts are adjusted in memory.
-MAX_CELLS_IN_MEMORY = 100_000
 
-
-def rake(
-    rows: DataFrame,
-    attributes: Sequence[str],
-    is_target: str,
-    passes: int,
-    max_cells_in_memory: int = MAX_CELLS_IN_MEMORY,
-) -> DataFrame:
+def rake(rows: DataFrame, attributes: Sequence[str], is_target: str, passes: int) -> DataFrame:
     """The rows outside the target group, each with a ``weight``.
 
     Each pass rescales the weights, attribute by attribute, so that every value weighs as much as
     it has target rows. Rows that agree on all attributes keep equal weights, so the fitting needs
-    only the count of each combination. Should even those be too many, every step is a Spark join.
+    only the count of each combination. A pass joins one table of factors per attribute to those.
     """
     described = rows.withColumn("_cell", F.struct(*attributes))
-    cells = checkpoint(
-        described.groupBy("_cell").agg(
-            F.count_if(is_target).alias("targets"), F.count_if(~F.col(is_target)).alias("members")
-        )
+    counts = described.groupBy("_cell").agg(
+        F.count_if(is_target).alias("targets"), F.count_if(~F.col(is_target)).alias("members")
     )
-    fit = _fit_in_memory if cells.count() <= max_cells_in_memory else _fit_with_joins
-    return lookup(described.where(~F.col(is_target)), fit(cells, attributes, passes), "_cell").drop("_cell")
-
-
-def _fit_in_memory(cells: DataFrame, attributes: Sequence[str], passes: int) -> DataFrame:
-    table = cells.toArrow()
-    combinations = table["_cell"].combine_chunks()
-    targets, members = table["targets"].to_numpy(), table["members"].to_numpy()
-    codes = [combinations.field(name).dictionary_encode("encode").indices.to_numpy() for name in attributes]
-    weights = np.ones(len(table))
-    for code in codes * passes:
-        wanted, present = np.bincount(code, targets)[code], np.bincount(code, members * weights)[code]
-        weights = np.divide(weights * wanted, present, out=np.zeros_like(weights), where=present > 0)
-    return cells.sparkSession.createDataFrame(pa.table({"_cell": combinations, "weight": weights}))
-
-
-def _fit_with_joins(cells: DataFrame, attributes: Sequence[str], passes: int) -> DataFrame:
-    cells = cells.withColumn("weight", F.lit(1.0))
+    cells = write_through(counts.withColumn("weight", F.lit(1.0)), "raking")
     factor = F.expr("zeroifnull(try_divide(sum(targets), sum(members * weight))) AS factor")
-    for attribute in [*attributes] * passes:
-        # The struct lets a null value match itself in the join.
-        keyed = cells.withColumn("_value", F.struct(F.col("_cell")[attribute]))
-        adjusted = lookup(keyed, keyed.groupBy("_value").agg(factor), "_value")
-        cells = write_through(adjusted.selectExpr("_cell", "targets", "members", "weight * factor AS weight"), "raking")
-    return cells.select("_cell", "weight")
+    for _ in range(passes):
+        for attribute in attributes:
+            # The struct lets a null value match itself in the join.
+            keyed = cells.withColumn("_value", F.struct(F.col("_cell")[attribute]))
+            adjusted = lookup(keyed, keyed.groupBy("_value").agg(factor), "_value")
+            cells = adjusted.selectExpr("_cell", "targets", "members", "weight * factor AS weight")
+        cells = write_through(cells, "raking")
+    return lookup(described.where(~F.col(is_target)), cells.select("_cell", "weight"), "_cell").drop("_cell")

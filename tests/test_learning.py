@@ -133,6 +133,26 @@ def test_equal_profiles_share_a_segment(spark, kinds):
     assert Counter(row[2:] for row in result) == {(segment, 0.0): 8 // kinds for segment in range(kinds)}
 
 
+def test_segments_take_any_number_of_categories(spark):
+    shops = 10_500
+    rows = [purchase(f"T{n}", f"C{n % 3}", merchant_id=f"M{n}") for n in range(shops)]
+    model = model_of(
+        spark,
+        raw_customers=[customer(f"C{n}") for n in range(3)],
+        raw_merchants=[merchant(f"M{n}", merchant_category=f"kind {n}") for n in range(shops)],
+        raw_transactions=rows,
+    )
+    result = shopping.spend_segments(model.customer_ids, model.dim_merchant, model.stg_transactions, segments=2)
+    assert_same_rows(result.select("distance"), [(0.0,), (1.5 / shops,), (1.5 / shops,)])
+
+
+def test_uplift_and_forecast_learn_from_all_history(spark):
+    rows = [purchase(f"T{n}", "C1", "2023-01-05") for n in range(79)]
+    model = model_of(spark, raw_customers=[customer("C1")], raw_campaigns=[campaign("P1")], raw_transactions=rows)
+    assert response.uplift_examples(model, "P1").where("NOT is_current").first().purchases == 79 * 365 / (365 + 30)
+    assert forecast.daily_forecast(model.stg_transactions, model.dim_merchant, date(2023, 9, 1)).first().forecast > 0
+
+
 def test_a_set_in_exactly_one_percent_of_the_baskets_is_frequent(spark):
     buyers = {"M1": 700, "M2": 7, "M3": 6}
     rows = [purchase(f"{shop} {n}", f"C{n}", merchant_id=shop) for shop in buyers for n in range(buyers[shop])]

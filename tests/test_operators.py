@@ -161,8 +161,7 @@ def test_components_follow_chains_stars_and_cycles(spark):
     assert_same_rows(found, [(node, min(group)) for group in (chain, star, cycle) for node in sorted(group)[1:]])
 
 
-@pytest.mark.parametrize("max_cells_in_memory", [1000, 0])
-def test_raking_equals_row_by_row_fitting(spark, max_cells_in_memory):
+def test_raking_equals_row_by_row_fitting(spark):
     generator = random.Random(5)
     pick = generator.choice
     rows = [(n, pick(["x", "", None]), pick("pq"), generator.random() < 0.4) for n in range(120)]
@@ -174,7 +173,7 @@ def test_raking_equals_row_by_row_fitting(spark, max_cells_in_memory):
             present[row[attribute]] += weight
         weights = {row: w and w * wanted[row[attribute]] / present[row[attribute]] for row, w in weights.items()}
     frame = summary_frame(spark, rows, "id int, a string, b string, is_target boolean")
-    raked = rake(frame, ["a", "b"], "is_target", passes=2, max_cells_in_memory=max_cells_in_memory)
+    raked = rake(frame, ["a", "b"], "is_target", passes=2)
     assert_same_rows(raked.select("id", "weight"), [(row[0], weight) for row, weight in weights.items()])
 
 
