@@ -37,7 +37,7 @@ class Recommender:
 
     def __init__(self, customers: DataFrame, merchants: DataFrame, transactions: DataFrame, cutoff: date):
         self._held_out = valid_purchases(transactions).where(F.col("day") >= cutoff)
-        earlier = transactions.where(F.to_date("transaction_date") < cutoff)
+        earlier = valid_purchases(transactions).where(F.col("day") < cutoff).drop("day")
         visits = merchant_visits(earlier, customers, merchants, "region")
         self._history = write_through(visits.drop("visits"), "history")
         entries = self._history.selectExpr(

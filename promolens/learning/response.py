@@ -13,7 +13,7 @@ from promolens.learning.logistic import LogisticModel, fit_logistic
 from promolens.operators.joins import flag_exists, lookup
 from promolens.plans.conversion import MART_KEY, conversion_outcomes, for_campaign, with_daily_spend
 from promolens.plans.model import Model
-from promolens.plans.purchases import daily_spend, valid_purchases
+from promolens.plans.purchases import daily_spend, on_days_of, valid_purchases
 from promolens.session import checkpoint, run_together, summary_frame
 from promolens.settings import COMPARISON_DAYS, SEED
 
@@ -46,10 +46,11 @@ def _campaign_dates(model: Model, campaign_id: str) -> list[Column]:
 
 def odds_ratios(mart: DataFrame, customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """By what factor each term changes the odds of converting in one campaign, the others being equal."""
-    just_before = F.col("day").between(F.date_sub("start_date", COMPARISON_DAYS), F.date_sub("start_date", 1))
+    just_before = F.date_sub("start_date", COMPARISON_DAYS), F.date_sub("start_date", 1)
+    spend = daily_spend(valid_purchases(on_days_of(transactions, mart, *just_before)))
     members = mart.select("customer_id", "start_date", "has_opened", "has_clicked", "is_converted")
     active = (
-        with_daily_spend(members, daily_spend(valid_purchases(transactions)), just_before)
+        with_daily_spend(members, spend, F.col("day").between(*just_before))
         .groupBy(*members.columns)
         .agg(count_total("purchase_count").alias("prior_purchases"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from promolens.functions.measures import count_total, money_total
 from promolens.functions.text import UNKNOWN
+from promolens.functions.times import local_day
 from promolens.operators.joins import lookup
 
 
@@ -22,6 +23,18 @@ def installment_purchases(transactions: DataFrame) -> DataFrame:
     return valid_purchases(transactions).where("is_3_installments")
 
 
+def on_days_of(transactions: DataFrame, periods: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Skip the days of a stored fact that lie before all ``periods`` or after them.
+
+    A range condition in a join prunes nothing, so the bounds are looked up and passed as literals.
+    Staged feeds have no days to skip and are left as they are.
+    """
+    if "transaction_day" not in transactions.columns:
+        return transactions
+    bounds = periods.agg(F.min(first), F.max(last)).first()
+    return transactions.where(F.col("transaction_day").between(*map(local_day, bounds)))
+
+
 def with_category(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
     """Add ``merchant_category``, which is unknown for a null or unlisted merchant."""
     categories = merchants.select("merchant_id", "merchant_category")

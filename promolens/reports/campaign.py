@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from promolens.functions.measures import percent, rounded_ratio
 from promolens.operators.joins import lookup
 from promolens.plans.conversion import MART_KEY, qualifying_purchases
-from promolens.plans.purchases import purchase_totals
+from promolens.plans.purchases import on_days_of, purchase_totals
 
 
 def _count_where(flag: str) -> Column:
@@ -60,7 +60,8 @@ def by_segment(mart: DataFrame, customers: DataFrame, segment: str = "risk_segme
 
 def top_merchants(audience: DataFrame, transactions: DataFrame, merchants: DataFrame, limit: int = 10) -> DataFrame:
     """The known merchants at which the audience's qualifying purchases add up to most."""
-    spend = qualifying_purchases(audience, transactions).groupBy("merchant_id").agg(*purchase_totals())
+    during = on_days_of(transactions, audience, F.col("start_date"), F.col("end_date"))
+    spend = qualifying_purchases(audience, during).groupBy("merchant_id").agg(*purchase_totals())
     return (
         merchants.select("merchant_id", "merchant_name", "merchant_category")
         .join(spend, "merchant_id")

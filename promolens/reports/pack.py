@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from promolens.functions.measures import MONEY_TOTAL
-from promolens.functions.times import local_day
 from promolens.operators.reshape import stack
 from promolens.plans.conversion import for_campaign
 from promolens.reports import campaign
@@ -27,9 +26,7 @@ _RANKED_BY = {
 def campaign_reports(warehouse: TableStore, campaign_id: str = MAIN_CAMPAIGN) -> dict[str, DataFrame]:
     """The reports by name. Of the transaction fact, only the campaign's own days are read."""
     mart = for_campaign(warehouse.read("mart_campaign_conversion"), campaign_id)
-    dates = mart.select("start_date", "end_date").first()
-    in_campaign = F.col("transaction_day").between(*map(local_day, dates)) if dates else F.lit(False)
-    transactions = warehouse.read("fact_transaction").where(in_campaign)
+    transactions = warehouse.read("fact_transaction")
     events = for_campaign(warehouse.read("fact_campaign_event"), campaign_id)
     return {
         "campaign_summary": campaign.summary(mart),
