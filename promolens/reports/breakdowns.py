@@ -59,7 +59,7 @@ def conversion_by_card(audience: DataFrame, cards: DataFrame, transactions: Data
 def target_product_fit(
     audience: DataFrame, campaigns: DataFrame, cards: DataFrame, transactions: DataFrame
 ) -> DataFrame:
-    """Per campaign, how many of the reached hold the type of card that it promotes, and convert with one.
+    """Per campaign, how many of the reached hold the type of card that it promotes, and convert with theirs.
 
     The official rule ignores the card, so a credit card offer can look successful on debit purchases.
     """
@@ -68,8 +68,9 @@ def target_product_fit(
     reached = flag_exists(members, products, ["customer_id", "target_product"], "holds_product")
     per_card = qualifying_purchases(members, transactions).groupBy(*MART_KEY, "target_product", "card_id")
     with_product = F.expr("sum(purchase_amount) FILTER (WHERE card_type = target_product) AS product_amount")
+    own_card = ["card_id", "customer_id"]
     converters = (
-        lookup(per_card.agg(*purchase_totals()), cards.select("card_id", "card_type"), "card_id", "left")
+        lookup(per_card.agg(*purchase_totals()), cards.select(*own_card, "card_type"), own_card, "left")
         .groupBy(*MART_KEY, "target_product")
         .agg(*summed_totals(), with_product)
     )

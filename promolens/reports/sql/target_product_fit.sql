@@ -8,5 +8,5 @@ FROM mart_campaign_conversion m
 JOIN stg_campaigns USING (campaign_id)
 LEFT JOIN (SELECT customer_id, list(card_type) AS held FROM stg_cards GROUP BY customer_id) USING (customer_id)
 LEFT JOIN qualifying_purchases USING (campaign_id, customer_id)
-LEFT JOIN (SELECT card_id, card_type FROM stg_cards) USING (card_id)
+LEFT JOIN (SELECT card_id, customer_id, card_type FROM stg_cards) USING (card_id, customer_id)
 GROUP BY ALL
