@@ -39,9 +39,9 @@ def organic_buyers(
 ) -> DataFrame:
     """Known customers who bought in three installments during a campaign that was never sent to them."""
     periods = campaigns.where("is_valid_date_range").select("campaign_id", "start_date", "end_date")
-    spend = _known_installment_spend(transactions, customers)
+    spend, today = _known_installment_spend(transactions, customers), F.lit(as_of.date())
     return (
-        join_periods(spend, "day", periods, F.col("start_date"), F.least("end_date", F.lit(as_of.date())))
+        join_periods(spend, "day", periods, F.col("start_date"), F.least("end_date", today), "customer_id")
         .groupBy(*MART_KEY)
         .agg(*summed_totals(), F.min("first_purchase_at").alias("first_purchase_at"))
         .join(audience.select(*MART_KEY), [*MART_KEY], "left_anti")
@@ -68,7 +68,7 @@ def lift(
     daily_during = money_total(F.when(~is_before, amount)).cast("double") / (F.datediff("end_date", "start_date") + 1)
     daily_before = money_total(F.when(is_before, amount)).cast("double") / days
     changes = (
-        join_periods(spend, "day", groups, F.date_sub("start_date", days), F.col("end_date"))
+        join_periods(spend, "day", groups, F.date_sub("start_date", days), F.col("end_date"), "customer_id")
         .groupBy(*MART_KEY, "start_date", "end_date")
         .agg((daily_during - daily_before).alias("change"))
     )

@@ -1,22 +1,37 @@
 """The order and the pace in which reached customers move from a send to a purchase."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.times import seconds_between
-from promolens.operators.joins import lookup
+from promolens.operators.joins import salted_lookup
 from promolens.operators.ordered import describe_groups
 from promolens.operators.reshape import stack
-from promolens.plans.conversion import MART_KEY, qualifying_purchases
+from promolens.plans.conversion import MART_KEY
+from promolens.plans.purchases import installment_purchases
 from promolens.session import checkpoint
 
 STEPS = ("sent_at", "opened_at", "clicked_at", "purchased_at")
 
 
-def _first_after(journeys: DataFrame, candidates: DataFrame, time: str, previous_step: str, step: str) -> DataFrame:
-    """The journeys that go one ``step`` further, given ``candidates`` for it that are joined to them."""
-    in_order = candidates.where(f"{time} >= {previous_step}")
-    return in_order.groupBy(*journeys.columns).agg(F.min(time).alias(step))
+def _next_step(
+    journeys: DataFrame, instants: DataFrame, previous_step: str, step: str, counts: Column | None = None
+) -> DataFrame:
+    """The journeys that go one ``step`` further: to the first of their ``instants`` from the previous step on.
+
+    ``instants`` has the journeys' key and a time ``at``. They are made distinct and dealt into lanes
+    by that time, so those of a busy customer are spread over many tasks.
+    """
+    in_order = F.col("at") >= F.col(previous_step)
+    where = in_order if counts is None else in_order & counts
+    joined = salted_lookup(instants.dropna().distinct(), journeys, instants.drop("at").columns, "at", where)
+    return joined.groupBy(*journeys.columns).agg(F.min("at").alias(step))
+
+
+def _next_purchase(journeys: DataFrame, transactions: DataFrame, previous_step: str) -> DataFrame:
+    purchases = installment_purchases(transactions).selectExpr("customer_id", "transaction_date AS at")
+    qualifies = F.expr("to_date(at) BETWEEN start_date AND end_date")
+    return _next_step(journeys, purchases, previous_step, "purchased_at", qualifies)
 
 
 def ordered_funnel(audience: DataFrame, events: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -27,13 +42,12 @@ def ordered_funnel(audience: DataFrame, events: DataFrame, transactions: DataFra
     """
     sent = checkpoint(audience.selectExpr(*MART_KEY, "start_date", "end_date", "first_sent_at AS sent_at"))
 
-    def reactions(journeys: DataFrame, event_type: str) -> DataFrame:
-        return lookup(events.where(F.col("event_type") == event_type), journeys, MART_KEY)
+    def reactions(event_type: str) -> DataFrame:
+        return events.where(F.col("event_type") == event_type).selectExpr(*MART_KEY, "event_date AS at")
 
-    opened = _first_after(sent, reactions(sent, "opened"), "event_date", "sent_at", "opened_at")
-    clicked = _first_after(opened, reactions(opened, "clicked"), "event_date", "opened_at", "clicked_at")
-    purchases = qualifying_purchases(clicked, transactions)
-    purchased = _first_after(clicked, purchases, "transaction_date", "clicked_at", "purchased_at")
+    opened = _next_step(sent, reactions("opened"), "sent_at", "opened_at")
+    clicked = _next_step(opened, reactions("clicked"), "opened_at", "clicked_at")
+    purchased = _next_purchase(clicked, transactions, "clicked_at")
     return (
         stack([sent, opened, clicked, purchased])
         .groupBy(*MART_KEY)
@@ -45,8 +59,7 @@ def ordered_funnel(audience: DataFrame, events: DataFrame, transactions: DataFra
 def time_to_convert(audience: DataFrame, events: DataFrame, transactions: DataFrame) -> DataFrame:
     """Hours from the first send to the first qualifying purchase after it, per campaign and that send's channel."""
     sent = audience.select(*MART_KEY, "start_date", "end_date", "first_sent_at")
-    purchases = qualifying_purchases(sent, transactions)
-    purchased = _first_after(sent, purchases, "transaction_date", "first_sent_at", "purchased_at")
+    purchased = _next_purchase(sent, transactions, "first_sent_at")
     first_channels = (
         events.where("event_type = 'sent' AND event_date IS NOT NULL")
         .groupBy(*MART_KEY)

@@ -84,6 +84,14 @@ def spread_lookup(
     return lookup(salted, copied, [*_names(on), "_lane"], how, where).drop("_lane")
 
 
+def salted_lookup(
+    rows: DataFrame, other: DataFrame, on: str | Sequence[str], spread_by: str, where: Column | None = None
+) -> DataFrame:
+    """An inner :func:`spread_lookup` for any ``other``, at the price of one aggregate over ``rows``."""
+    lanes = rows.groupBy(*_names(on)).agg(lanes_taken(spread_by))
+    return spread_lookup(rows, lookup(other, lanes, on), on, spread_by, where=where)
+
+
 def flag_exists(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
     """Keep every row and say in ``flag`` whether it has a match in ``parents``, which are unique ``on`` the key."""
     marked = lookup(rows, parents.select(*_names(on), F.lit(True).alias(flag)), on, "left")
@@ -145,17 +153,17 @@ def narrowed(table: DataFrame, few_rows: DataFrame, on: str) -> DataFrame:
     return table if fits_broadcast(table) else rows_with_keys(table, few_rows, on)
 
 
-def join_periods(rows: DataFrame, day: str, periods: DataFrame, first: Column, last: Column) -> DataFrame:
+def join_periods(
+    rows: DataFrame, day: str, periods: DataFrame, first: Column, last: Column, spread_by: str
+) -> DataFrame:
     """Pair each row with every period whose inclusive bounds ``first`` and ``last`` hold its ``day``.
 
-    The sides share no key, so each period is listed under the months it touches and the month
-    serves as one. A row is compared only with the periods of its own month.
+    The sides share no key, so each period is listed under the months it touches, and a row is
+    compared only with the periods of its own month. Months are few, so the rows of each are also
+    dealt into lanes by a hash of ``spread_by``.
     """
     months = each_between(month_of(first), month_of(last), F.expr("INTERVAL 1 MONTH"))
-    paired = lookup(
-        rows.withColumn("_month", month_of(day)),
-        periods.withColumn("_month", months),
-        "_month",
-        where=F.col(day).between(first, last),
-    )
+    in_all_lanes = periods.withColumn("_month", months).withColumn("_lanes", F.lit(-1).cast("long"))
+    holds = F.col(day).between(first, last)
+    paired = spread_lookup(rows.withColumn("_month", month_of(day)), in_all_lanes, "_month", spread_by, where=holds)
     return paired.drop("_month")

@@ -54,12 +54,19 @@ def rolling_buyers(
 ) -> DataFrame:
     """Three-installment purchases and estimated buyers per category in the ``days`` up to each day.
 
-    Purchases are sketched once per day; it is the sketches that are repeated for every window.
+    Purchases are sketched once per merchant and day, so the busiest merchant brings no more rows to
+    the join than the calendar has days. It is the sketches that are repeated for every window.
     """
+    per_merchant = (
+        installment_purchases(transactions)
+        .where("customer_id IS NOT NULL")
+        .groupBy("merchant_id", "day")
+        .agg(F.count("*").alias("purchase_count"), _customer_sketch())
+    )
     daily = (
-        with_category(installment_purchases(transactions).where("customer_id IS NOT NULL"), merchants)
+        with_category(per_merchant, merchants)
         .groupBy("merchant_category", "day")
-        .agg(F.count("*").alias("purchase_count"), _customer_sketch())
+        .agg(F.sum("purchase_count").alias("purchase_count"), F.hll_union_agg("customers").alias("customers"))
     )
     last_window = F.least(F.date_add("day", days - 1), F.lit(as_of.date()))
     return (

@@ -86,6 +86,7 @@ def test_join_periods_equals_a_nested_loop(spark):
         summary_frame(spark, periods, "first date, last date"),
         F.col("first"),
         F.col("last"),
+        spread_by="day",
     )
     assert_same_rows(joined, [(day, a, b) for day in days for a, b in periods if a and a <= day <= b])
 
