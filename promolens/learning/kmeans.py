@@ -68,14 +68,16 @@ def _starting_clusters(points: DataFrame, clusters: int, seed: int) -> DataFrame
     axes = sorted(row.axis for row in mass.orderBy(F.desc("mass"), "axis").take(_STARTING_AXES))
     rank = "array_position(axes, entry.axis)"
     place = f"IF({rank} > 0, {rank}, 1 + pmod(xxhash64(entry.axis), {len(axes)}))"
-    dense = "transform(axes, (axis, at) -> aggregate(placed, 0D, (sum, it) -> sum + IF(it.place = at + 1, it.value, 0)))"
+    dense = "transform(axes, (axis, n) -> aggregate(placed, 0D, (sum, it) -> sum + IF(it.place = n + 1, it.value, 0)))"
     placed = points.withColumn("axes", F.lit(axes)).withColumn(
         "placed", F.expr(f"transform(point, entry -> struct({place} AS place, entry.value AS value))")
     )
     vectors = write_through(placed.select("id", "weight", F.expr(dense).alias("features")), "points")
     vectors = vectors.withColumn("features", array_to_vector("features"))
 
-    small = KMeans(k=clusters * _SMALL_CLUSTERS_EACH, maxIter=5, seed=seed, weightCol="weight").fit(vectors)
+    # The other solver fails when there are fewer points than clusters.
+    learner = KMeans(k=clusters * _SMALL_CLUSTERS_EACH, maxIter=5, seed=seed, weightCol="weight", solver="row")
+    small = learner.fit(vectors)
     labelled = small.transform(vectors)
     sizes = dict(labelled.groupBy("prediction").sum("weight").collect())
     merged = _merge_by_ward(sizes, small.clusterCenters(), clusters)
