@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.functions.text import blank_to_null
@@ -17,11 +17,8 @@ from promolens.sources.files import first_line
 
 # Headered CSV with doubled quotes, in which outer spaces belong to the value.
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# On reading, values may span lines and every file's header is checked. With this separator the
-# parser ends a row at CRLF and at LF alike, instead of guessing one of them from the header.
-CSV_READ_OPTIONS = CSV_DIALECT | {"multiLine": True, "enforceSchema": False, "lineSep": "\r\n"}
-
-_BYTE_ORDER_MARK = "﻿"
+# On reading, values may span lines and every file's header is checked.
+CSV_READ_OPTIONS = CSV_DIALECT | {"multiLine": True, "enforceSchema": False}
 
 
 class HeaderError(ValueError):
@@ -36,7 +33,7 @@ def require_columns(path: str, found: Sequence[str], columns: Sequence[str]) ->
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write ``rows`` to the new folder ``path`` in the dialect that :func:`read_csv` reads."""
-    rows.write.options(**CSV_DIALECT).csv(path)
+    rows.write.options(**CSV_DIALECT).csv(path, lineSep="\r\n")
 
 
 def read_csv(
@@ -44,22 +41,28 @@ def read_csv(
 ) -> DataFrame:
     """Read a file, or a folder of them, as text, binding ``columns`` by header name.
 
-    Rows end with LF or CRLF, extra columns are ignored and empty fields are null. A file whose
-    header differs from the others' fails the read, unless ``mixed_headers`` allows it.
+    Extra columns are ignored and empty fields are null. A file whose header differs from the others'
+    fails the read, unless ``mixed_headers`` allows it. Rows end with LF or CRLF.
+
+    A file in which values may span lines cannot be cut, and is read by one task. If its header ends
+    with LF, a CR that ends the last column counts as part of the line end, even inside quotes. If
+    it ends with CRLF, so must the rows.
 
-    A file in which values may span lines cannot be cut, and is read by one task. Declare
-    ``spans_lines=False`` to have files of any size read in parallel pieces. A line that leaves a
-    quote open then fails the read, and a repetition of the header is skipped.
+    Declare ``spans_lines=False`` to have files of any size read in parallel pieces. A line that
+    leaves a quote open then fails the read, and a repetition of the header is skipped.
     """
-    if spans_lines and not mixed_headers:
-        return _read_whole_files(spark, [path], columns)
     groups = _files_by_header(spark, path)
-    if not groups or (len(groups) > 1 and not mixed_headers):
-        raise HeaderError(f"The files of {path} must have one CSV header, but have {len(groups)}")
-    return stack(
-        _read_whole_files(spark, paths, columns) if spans_lines else _read_lines(spark, paths, header, columns)
-        for header, paths in groups.items()
-    )
+    layouts = {tuple(_names(header)) for header in groups}
+    if not layouts or (len(layouts) > 1 and not mixed_headers):
+        raise HeaderError(f"The files of {path} must have one CSV header, but have {len(layouts)}")
+    for header, paths in groups.items():
+        require_columns(paths[0], _names(header), columns)
+    read = _read_whole_files if spans_lines else _read_lines
+    return stack(read(spark, paths, header, columns) for header, paths in groups.items())
+
+
+def _names(header: str) -> list[str]:
+    return next(csv.reader([header.removesuffix("\r")]))
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
@@ -67,23 +70,34 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     headers = run_together(spark, [partial(first_line, spark, file) for file in paths])
     for file, header in zip(paths, headers, strict=True):
         if header is not None:
-            groups[header.removeprefix(_BYTE_ORDER_MARK)].append(file)
+            groups[header.removeprefix("\ufeff")].append(file)
     return groups
 
 
-def _read_whole_files(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
-    rows = spark.read.options(**CSV_READ_OPTIONS).csv(paths)
-    require_columns(paths[0], rows.columns, columns)
-    return rows.selectExpr(*[f"`{column}`" for column in columns])
+def _without_return(text: str) -> Column:
+    return F.expr(f"IF(endswith(`{text}`, '\\r'), left(`{text}`, length(`{text}`) - 1), `{text}`)")
+
+
+def _read_whole_files(spark: SparkSession, paths: list[str], header: str, columns: Sequence[str]) -> DataFrame:
+    """The parser takes the line end from the header, so rows that end otherwise need care."""
+    names = _names(header)
+    # The fields beyond the header's catch run-on rows. One stays unread, which spares the parser a check per row.
+    fields = [f"field_{place}" for place in range(2 * len(names) + 1)]
+    schema = ", ".join(f"{field} string" for field in fields)
+    rows, last = spark.read.options(**CSV_READ_OPTIONS).csv(paths, schema, enforceSchema=True), fields[len(names) - 1]
+    if header.endswith("\r"):
+        runs_on = F.col(last).contains("\n") & F.coalesce(*fields[len(names) : -1]).isNotNull()
+        complaint = F.format_string("%s ends its header with CRLF but a row with LF", "_metadata.file_path")
+        rows = rows.where(F.when(runs_on, F.raise_error(complaint)).isNull())
+    else:
+        rows = rows.withColumn(last, blank_to_null(_without_return(last)))
+    return rows.select([F.col(fields[names.index(column)]).alias(column) for column in columns])
 
 
 def _read_lines(spark: SparkSession, paths: list[str], header: str, columns: Sequence[str]) -> DataFrame:
-    names = next(csv.reader([header]))
-    require_columns(paths[0], names, columns)
-    lines = spark.read.text(paths, lineSep="\n").select(
-        F.regexp_replace("value", r"\r\z", "").alias("line"), "_metadata.file_path"
-    )
+    names, text = _names(header), spark.read.text(paths, lineSep="\n")
+    lines = text.select(_without_return("value").alias("line"), "_metadata.file_path")
     complaint = F.format_string("%s is declared to have one row per line, but has the line: %s", "file_path", "line")
     fields = F.coalesce(split_fields(F.col("line"), LENIENT_FIELD), F.raise_error(complaint))
-    rows = lines.where(~F.col("line").isin("", header)).select(fields.alias("fields"))
+    rows = lines.where(~F.col("line").isin("", header.removesuffix("\r"))).select(fields.alias("fields"))
     return rows.select([blank_to_null(F.get("fields", names.index(column))).alias(column) for column in columns])

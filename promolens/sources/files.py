@@ -6,14 +6,15 @@ from pyspark.sql import SparkSession
 
 
 def first_line(spark: SparkSession, location: str) -> str | None:
-    """The first line of a text file, which may be compressed, or None if the file is empty."""
-    jvm, settings = spark.sparkContext._jvm, spark._jsparkSession.sessionState().newHadoopConf()
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
+    """What comes before the first LF of a text file, which may be compressed, or None if the file is empty."""
+    hadoop, settings = spark.sparkContext._jvm.org.apache.hadoop, spark._jsparkSession.sessionState().newHadoopConf()
+    path = hadoop.fs.Path(location)
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(path)
     stream = path.getFileSystem(settings).open(path)
     try:
-        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
-        return jvm.java.io.BufferedReader(text).readLine()
+        lines = hadoop.util.LineReader(codec.createInputStream(stream) if codec else stream, b"\n")
+        line = hadoop.io.Text()
+        return line.toString() if lines.readLine(line) else None
     finally:
         stream.close()
 

@@ -49,13 +49,20 @@ def test_a_header_must_name_each_column_once(spark, tmp_path, ending):
 @pytest.mark.parametrize("spans_lines", [True, False])
 @pytest.mark.parametrize("header_end", ["\n", "\r\n"])
 def test_line_ends_and_stray_quotes_are_read_alike_in_both_modes(spark, tmp_path, spans_lines, header_end):
-    lines = '1,purchase\r\n2,"a,""b"""\r\n\r\n3,last\n5" disk,\r\n"lone\rreturn","\r"\r\nshort\n7,long,er'
+    lines = f'1,purchase\r\n2,"a,""b"""\r\nshort{header_end * 2}5" disk,\r\n4,"lone\rreturn"\r\n7,long,er\r\n3,last'
     (tmp_path / "a.csv").write_bytes(f"\ufeffn,text{header_end}{lines}".encode())
-    expected = [("1", "purchase"), ("2", 'a,"b"'), ("3", "last"), ('5" disk', None), ("lone\rreturn", "\r")]
+    expected = [("1", "purchase"), ("2", 'a,"b"'), ("3", "last"), ('5" disk', None), ("4", "lone\rreturn")]
     read = read_csv(spark, str(tmp_path), ["n", "text"], spans_lines=spans_lines)
     assert_same_rows(read, [*expected, ("short", None), ("7", "long")])
 
 
+def test_rows_that_end_unlike_a_crlf_header_never_run_together(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"n,text\r\n1,a\n2,b\r\n")
+    assert_same_rows(read_csv(spark, str(tmp_path), ["n"], spans_lines=False), [("1",), ("2",)])
+    with pytest.raises(Exception, match="but a row with LF"):
+        read_csv(spark, str(tmp_path), ["n"]).collect()
+
+
 def test_a_feed_declared_to_have_one_row_per_line_is_read_in_pieces_or_refused(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     header, days = ",".join(MERCHANT_COLUMNS), [tmp_path / "raw_merchants.csv" / f"d={day}" for day in (1, 2)]
