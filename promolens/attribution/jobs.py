@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.attribution import credit, incrementality, journeys, markov, rules, uncertainty
+from promolens.attribution import credit, incrementality, journeys, markov, rules, trials, uncertainty
 from promolens.plans.conversion import for_campaign
 from promolens.plans.model import open_model
 from promolens.settings import MAIN_CAMPAIGN, SEED
@@ -73,6 +73,13 @@ def campaign_lift(spark: SparkSession, data_dir: str, as_of: datetime | None = N
     return incrementality.lift(model.audience, model.customer_ids, model.stg_transactions, model.as_of)
 
 
+def holdout_trial_readout(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Whether each randomised trial was sent as assigned, and how many buyers its campaign caused."""
+    model = open_model(spark, data_dir, as_of)
+    arms = model.feeds.read("campaign_trial_arms")
+    return trials.trial_readout(arms, model.stg_campaigns, model.customer_ids, model.audience, model.stg_transactions)
+
+
 def converter_retention(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Converters and non-converters followed week by week after each campaign."""
     model = open_model(spark, data_dir, as_of)

@@ -1,10 +1,11 @@
-"""The command line. A command exits with 1 when an error-level check fails, and with 2 when input is missing."""
+"""The command line. A command exits with 1 when an error-level check fails, and with 2 when input is unusable."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,9 +25,20 @@ from promolens.streaming import engagement, monitor, tables
 from promolens.streaming.arrivals import read_arrivals
 from promolens.warehouse.build import RELATIONS, BuildReport, build_warehouse, resume_build
 from promolens.warehouse.control_totals import feed_totals
-from promolens.warehouse.data_tests import GRADE_SCHEMA, DataTest, grade, tally, with_severities
+from promolens.warehouse.data_tests import (
+    GRADE_SCHEMA,
+    SUITE,
+    DataTest,
+    DeclarationError,
+    Grade,
+    declared_tests,
+    grade,
+    require_passing,
+    tally,
+    with_severities,
+)
 from promolens.warehouse.delivery import apply_delivery
-from promolens.warehouse.live_mart import compact_ledgers
+from promolens.warehouse.names import DATABASE_NOTE, DEFAULT_DATABASE, publish_names
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +62,8 @@ def _show(rows: DataFrame) -> None:
     rows.show(_PREVIEW_ROWS, truncate=70)
 
 
-def _tests(options: argparse.Namespace) -> list[DataTest]:
-    return with_severities(dict(choice.partition("=")[::2] for choice in options.severity))
+def _tests(options: argparse.Namespace, suite: Sequence[DataTest] = SUITE) -> list[DataTest]:
+    return with_severities(dict(choice.partition("=")[::2] for choice in options.severity), suite)
 
 
 def _finish_build(spark: SparkSession, report: BuildReport) -> None:
@@ -66,7 +78,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.require_fresh:
         require_fresh(open_source(spark, options.input), options.as_of)
     store = TableStore(spark, options.warehouse)
-    report = build_warehouse(store, options.input, options.as_of, _tests(options), options.select, options.partitioned)
+    report = build_warehouse(store, options.input, options.as_of, _tests(options), options.select, options.database)
     _finish_build(spark, report)
 
 
@@ -77,7 +89,8 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _test(spark: SparkSession, options: argparse.Namespace) -> None:
     """Test a built warehouse without rebuilding it."""
-    model, tests = open_warehouse(TableStore(spark, options.warehouse), staging_from_feeds=True), _tests(options)
+    tests = _tests(options, declared_tests(Path(options.tests).read_text(encoding="utf-8")) if options.tests else SUITE)
+    model = open_warehouse(TableStore(spark, options.warehouse))
     grades = grade(model, tests)
     _show(summary_frame(spark, grades, GRADE_SCHEMA))
     print(tally(result.status for result in grades))
@@ -85,8 +98,7 @@ def _test(spark: SparkSession, options: argparse.Namespace) -> None:
         for test, result in zip(tests, grades, strict=True):
             if result.violations:
                 test.violations(model).write.parquet(f"{options.violations}/{test.name}")
-    if failed := [result.check_name for result in grades if result.status == "error"]:
-        raise DataQualityError(f"Failed tests: {', '.join(failed)}")
+    require_passing(grades)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -129,7 +141,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the jobs that 'jobs' lists."""
     job = all_jobs()[options.job]
-    given = {name: vars(options)[name] for name in ("campaign_id", "as_of", "cutoff", "seed", "output")}
+    given = {name: vars(options)[name] for name in ("campaign_id", "as_of", "cutoff", "seed", "output", "tests")}
     arguments = {name: value for name, value in given.items() if value is not None}
     if unknown := arguments.keys() - inspect.signature(job).parameters.keys():
         raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unknown))}")
@@ -138,11 +150,17 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.write.parquet(options.export)
     else:
         _show(result)
+    if tuple(result.columns) == Grade._fields:
+        require_passing(result.collect())
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Compact the ledgers of a streamed mart. Stop its stream first."""
-    compact_ledgers(TableStore(spark, options.output))
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish a built warehouse by name in another catalog or database, where later merges keep it current."""
+    store = TableStore(spark, options.warehouse)
+    open_warehouse(store)
+    with store.release() as release:
+        release.notes[DATABASE_NOTE] = options.database
+    publish_names(store, options.database)
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -165,17 +183,20 @@ def _parser() -> argparse.ArgumentParser:
 
     clock = {"type": datetime.fromisoformat, "metavar": "TIME"}
     severity = {"action": "append", "default": [], "metavar": "TEST=LEVEL", "help": "set a test to warn or error"}
+    database = {"default": DEFAULT_DATABASE, "help": "where in the catalog to publish the relations"}
+    declarations = {"metavar": "FILE", "help": "a TOML file that declares the tests to run"}
 
     build = command(_build, "input", "warehouse")
     build.add_argument("--as-of", **clock, default=datetime.now(), help="the run clock (default: now)")
     build.add_argument("--severity", **severity)
     build.add_argument("--select", nargs="+", default=RELATIONS, choices=RELATIONS, metavar="RELATION")
     build.add_argument("--require-fresh", action="store_true", help="publish nothing if a feed is stale")
-    build.add_argument("--partitioned", action=argparse.BooleanOptionalAction, default=True)
+    build.add_argument("--database", **database)
 
     command(_resume, "warehouse")
 
     test = command(_test, "warehouse")
+    test.add_argument("--tests", **declarations)
     test.add_argument("--severity", **severity)
     test.add_argument("--violations", metavar="PATH", help="a new folder for the violating rows of each test")
 
@@ -188,25 +209,27 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--mixed-headers", action="store_true", help="the files of a feed may differ in their columns")
 
     merge = command(_merge, "warehouse", "delivery")
-    merge.add_argument("--as-of", **clock, help="move the warehouse's clock to this time (default: keep it)")
+    merge.add_argument("--as-of", **clock, help="move the warehouse's clock to this time (default: now)")
 
     stream = command(_stream, "inbox", "output")
     stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--as-of", **clock, required=True, help="rows dated after this count as future")
+    timing = stream.add_mutually_exclusive_group()
+    timing.add_argument("--as-of", **clock, help="the clock of a single pass (default: now)")
+    timing.add_argument("--every", help="keep running at this interval, such as '5 minutes', and follow the present")
     stream.add_argument("--data", metavar="PATH", help="the feeds that are not streamed")
     stream.add_argument("--format", default="parquet", choices=["parquet", "csv"])
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     run = command(_run, "data")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--campaign", dest="campaign_id")
     run.add_argument("--as-of", **clock)
     run.add_argument("--cutoff", type=date.fromisoformat, metavar="DAY", help="a model learns from earlier days")
+    run.add_argument("--tests", **declarations)
     run.add_argument("--seed", type=int)
     run.add_argument("--output", metavar="PATH", help="where the job keeps its tables")
     run.add_argument("--export", metavar="PATH", help="a new folder for the whole result, instead of a preview")
 
-    command(_compact, "output")
+    command(_publish, "warehouse").add_argument("--database", **database)
     command(_superseded, "warehouse")
     return parser
 
@@ -225,7 +248,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except DataQualityError as error:
         log.error("%s", error)
         return 1
-    except (FileNotFoundError, HeaderError, NotPublishedError) as error:
+    except (DeclarationError, FileNotFoundError, HeaderError, NotPublishedError) as error:
         log.error("%s", error)
         return 2
     return 0

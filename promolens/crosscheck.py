@@ -1,7 +1,7 @@
 """Plain DuckDB statements of what the jobs compute, for checking their results on a second engine.
 
 Each lies in a ``sql`` folder beside its job, in a file named for what it computes, and uses the
-project's default clock and campaigns. They are written for clarity, not for scale. One may select
+clock and campaigns of the sample feeds. They are written for clarity, not for scale. One may select
 from another by its name, or from ``merged_<name>``: the same with the follow-up delivery appended
 to the feeds.
 """

@@ -21,17 +21,16 @@ def count_total(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
-def rounded_ratio(numerator: Column, denominator: Column, digits: int = 0) -> Column:
-    """The ratio of two non-negative exact numbers, rounded half up; null for a zero denominator.
+def rounded_ratio(numerator: str, denominator: str, digits: int = 0) -> str:
+    """SQL for the ratio of two non-negative exact numbers, rounded half up; null for a zero denominator.
 
     The rounding is done by integer division, so a ratio that lies exactly on a half is never
     tipped the wrong way by binary floating point.
     """
     scale = 10**digits
-    steps = F.call_function("div", numerator * (2 * scale) + denominator, F.nullifzero(denominator * 2))
-    return steps / float(scale)
+    return f"div(({numerator}) * {2 * scale} + ({denominator}), nullifzero(({denominator}) * 2)) / {scale}D"
 
 
-def percent(part: Column, whole: Column) -> Column:
-    """``part`` as a percentage of ``whole``, to two decimals."""
-    return rounded_ratio(part * 100, whole, digits=2)
+def percent(part: str, whole: str) -> str:
+    """SQL for ``part`` as a percentage of ``whole``, to two decimals."""
+    return rounded_ratio(f"({part}) * 100", whole, digits=2)

@@ -6,8 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def local_time(moment: datetime) -> Column:
-    """``moment`` as a literal without a zone."""
+def run_clock(as_of: datetime | None) -> datetime:
+    """The one moment by which a run judges what is in the future: ``as_of``, or else the present."""
+    return as_of or datetime.now()
+
+
+def local_time(moment: datetime | None) -> Column:
+    """``moment`` as a literal without a zone. None is the present, which in a stream moves with each batch."""
+    if moment is None:
+        return F.localtimestamp()
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 

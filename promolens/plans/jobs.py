@@ -1,7 +1,7 @@
 """Jobs that produce one relation of the model from the feeds in ``data_dir``.
 
 Staging jobs publish a view. Table jobs replace their table under ``output``, by default a new
-place in the shared folder, and return it as read back.
+place in the shared folder, and return it as read back. Facts and mart are stored by day.
 """
 
 from datetime import datetime
@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promolens.operators.checks import require_key
 from promolens.plans.conversion import MART_KEY, ConversionRule, mart_under_rule
-from promolens.plans.model import open_feeds, open_model
+from promolens.plans.model import MART, open_feeds, open_model
 from promolens.settings import COMPARISON_DAYS
 from promolens.sources.store import TableStore
+from promolens.warehouse.names import updating
+from promolens.warehouse.tables import store_relations
 
 # Only installment offers ask for installments, and purchases count for three more weeks.
 RULE_BY_CAMPAIGN_TYPE = ConversionRule(
@@ -56,7 +58,12 @@ def stg_transactions(spark: SparkSession, data_dir: str, as_of: datetime | None
 
 
 def _store(spark: SparkSession, data_dir: str, table: str, as_of: datetime | None, output: str | None) -> DataFrame:
-    return TableStore(spark, output).save(table, open_feeds(spark, data_dir, as_of)[table])
+    with updating(TableStore(spark, output)) as release:
+        store_relations(release, open_feeds(spark, data_dir, as_of), [table])
+        rows = release.read(table)
+        if table == MART:
+            require_key(rows, MART_KEY)
+    return rows
 
 
 def dim_customer(
@@ -87,12 +94,7 @@ def mart_campaign_conversion(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Store reach, engagement and conversion per campaign and customer, once its key is verified."""
-    table = "mart_campaign_conversion"
-    with TableStore(spark, output).release() as release:
-        release.replace(table, open_feeds(spark, data_dir, as_of)[table])
-        mart = release.read(table)
-        require_key(mart, MART_KEY)
-    return mart
+    return _store(spark, data_dir, MART, as_of, output)
 
 
 def configurable_conversion(

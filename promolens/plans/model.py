@@ -1,81 +1,140 @@
 """The whole data model behind one object, over raw feeds or a built warehouse."""
 
+from collections.abc import Callable, Container
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.functions.times import run_clock
 from promolens.plans import conversion, staging, star
 from promolens.session import PLAN_SETTINGS, apply_defaults
-from promolens.settings import RUN_CLOCK
 from promolens.sources.catalog import open_source
 from promolens.sources.feeds import FEED_COLUMNS, FeedFolder, FeedSource, feed_columns, feed_key
-from promolens.sources.store import NotPublishedError, TableStore
+from promolens.sources.store import NotPublishedError, Release, TableStore
 
+MART = "mart_campaign_conversion"
 STAGING_VIEWS = {feed: feed.replace("raw_", "stg_") for feed in FEED_COLUMNS}
-TABLES = ("dim_customer", "dim_merchant", "fact_campaign_event", "fact_transaction", "mart_campaign_conversion")
+TABLES = ("dim_customer", "dim_merchant", "fact_campaign_event", "fact_transaction", MART)
+
+# The tables that hold all rows and columns of a staged relation.
+HOLDERS = {
+    "stg_customers": "dim_customer",
+    "stg_merchants": "dim_merchant",
+    "stg_campaign_events": "fact_campaign_event",
+    "stg_transactions": "fact_transaction",
+}
+
+# The columns that staging adds to those of the feed.
+_STAGING_FLAGS = {
+    "stg_customers": ("is_future_created",),
+    "stg_campaigns": ("is_valid_date_range",),
+    "stg_campaign_events": ("is_valid_event_type",),
+    "stg_transactions": ("is_invalid_amount", "is_invalid_date", "is_3_installments", "is_valid_transaction"),
+}
 
 # The note in which a warehouse records the input and the clock of its latest build.
 BUILD_NOTE = "build"
 
 
+def holder_of(relation: str, tables: Container[str]) -> str:
+    """The table that holds ``relation`` among the stored ``tables``: its dimension or fact, or else its own."""
+    return HOLDERS[relation] if HOLDERS.get(relation) in tables else relation
+
+
+def staged_columns(view: str, holder: str) -> list[str]:
+    """SQL for the columns of a staging ``view`` over the table ``holder``."""
+    renamed = {"created_at": "customer_created_at AS created_at"} if holder == "dim_customer" else {}
+    columns = [*feed_columns(view.replace("stg_", "raw_")), *_STAGING_FLAGS.get(view, ())]
+    return [renamed.get(column, column) for column in columns]
+
+
+def delivered_table(feed: str) -> str:
+    """The table in which a warehouse keeps the raw rows of ``feed`` that were merged since its build."""
+    return f"delivered_{feed}"
+
+
+def _relation(compute: Callable[["Model"], DataFrame]) -> cached_property:
+    """A relation that is read from the model's stored tables if they hold it, and computed otherwise."""
+
+    @wraps(compute)
+    def read(model: "Model") -> DataFrame:
+        relation = compute.__name__
+        holder = holder_of(relation, model.tables)
+        if holder not in model.tables:
+            return compute(model)
+        if holder == relation:
+            return model.tables.read(holder)
+        # The day comes along, so that filters on it skip the other days' files.
+        days = [column for column in model[holder].columns if column.endswith("_day")]
+        return model[holder].selectExpr(*staged_columns(relation, holder), *days)
+
+    return cached_property(read)
+
+
 class Model:
-    """Every relation as a lazy DataFrame, declared on first use. Only the feeds in use are read.
+    """Every relation as a lazy DataFrame, declared on first use. Only the feeds and tables in use are read.
 
-    :meth:`use` substitutes a stored or cached copy for a relation; whatever is declared afterwards
-    builds on that copy.
+    What the stored ``tables`` hold is taken from there, and the rest is computed from the ``feeds``
+    under the clock ``as_of``, by default the present.
     """
 
-    def __init__(self, feeds: FeedSource, as_of: datetime = RUN_CLOCK):
+    def __init__(self, feeds: FeedSource, as_of: datetime | None = None, tables: TableStore | Release | None = None):
         self.feeds = feeds
-        self.as_of = as_of
+        self.as_of = run_clock(as_of)
+        self.tables = () if tables is None else tables
         self.spark = apply_defaults(feeds.spark, PLAN_SETTINGS)
         self._substituted: set[str] = set()
 
     def __getitem__(self, relation: str) -> DataFrame:
         return getattr(self, relation)
 
+    def over(self, tables: TableStore | Release) -> "Model":
+        """A model with the same feeds and clock that answers from ``tables`` as they are now."""
+        return Model(self.feeds, self.as_of, tables)
+
     def use(self, relation: str, rows: DataFrame) -> None:
         """Read ``rows`` wherever ``relation`` is needed from now on."""
         setattr(self, relation, rows)
         self._substituted.add(relation)
 
     def publish_view(self, relation: str) -> DataFrame:
-        """Make ``relation`` available to SQL under its name, without storing it, and return the view."""
+        """Make ``relation`` available to this session's SQL under its name, without storing it, and return it."""
         self[relation].createOrReplaceTempView(relation)
-        return self.spark.table(relation)
+        return self[relation]
 
     def keys_of(self, feed: str) -> DataFrame:
         """The unique keys of a staged feed, from the cheapest place that has them."""
-        if STAGING_VIEWS[feed] in self._substituted:
-            return self[STAGING_VIEWS[feed]].select(feed_key(feed))
+        view = STAGING_VIEWS[feed]
+        if view in self._substituted or holder_of(view, self.tables) in self.tables:
+            return self[view].select(feed_key(feed))
         return staging.staged_keys(self.feeds.read(feed), feed)
 
-    @cached_property
+    @_relation
     def stg_customers(self) -> DataFrame:
         return staging.stage_customers(self.feeds.read("raw_customers"), self.as_of)
 
-    @cached_property
+    @_relation
     def stg_accounts(self) -> DataFrame:
         return staging.stage_accounts(self.feeds.read("raw_accounts"))
 
-    @cached_property
+    @_relation
     def stg_cards(self) -> DataFrame:
         return staging.stage_cards(self.feeds.read("raw_cards"))
 
-    @cached_property
+    @_relation
     def stg_merchants(self) -> DataFrame:
         return staging.stage_merchants(self.feeds.read("raw_merchants"))
 
-    @cached_property
+    @_relation
     def stg_campaigns(self) -> DataFrame:
         return staging.stage_campaigns(self.feeds.read("raw_campaigns"))
 
-    @cached_property
+    @_relation
     def stg_campaign_events(self) -> DataFrame:
         return staging.stage_campaign_events(self.feeds.read("raw_campaign_events"))
 
-    @cached_property
+    @_relation
     def stg_transactions(self) -> DataFrame:
         return staging.stage_transactions(self.feeds.read("raw_transactions"), self.as_of)
 
@@ -84,59 +143,61 @@ class Model:
         """The known customers, for the many jobs that need nothing else about them."""
         return self.keys_of("raw_customers")
 
-    @cached_property
+    @_relation
     def dim_customer(self) -> DataFrame:
         return star.customer_dimension(self.stg_customers, self.stg_cards, self.as_of)
 
-    @cached_property
+    @_relation
     def dim_merchant(self) -> DataFrame:
         return self.stg_merchants
 
-    @cached_property
+    @_relation
     def fact_transaction(self) -> DataFrame:
         return star.transaction_fact(
             self.stg_transactions, self.customer_ids, self.keys_of("raw_merchants"), self.keys_of("raw_cards")
         )
 
-    @cached_property
+    @_relation
     def fact_campaign_event(self) -> DataFrame:
         return star.campaign_event_fact(self.stg_campaign_events, self.stg_campaigns, self.customer_ids)
 
     @cached_property
     def audience(self) -> DataFrame:
         """The mart's rows without their purchases, which can be had without reading transactions."""
+        if MART in self.tables:
+            return self[MART].selectExpr(*conversion.AUDIENCE_COLUMNS)
         return conversion.campaign_audience(self.stg_campaigns, self.stg_campaign_events, self.customer_ids)
 
     @cached_property
     def conversions(self) -> DataFrame:
         """The mart's rows and measures without its labels."""
+        if MART in self.tables:
+            return self[MART].drop("campaign_name", "is_impacted")
         return conversion.conversion_outcomes(self.audience, self.stg_transactions).drop("first_purchase_at")
 
-    @cached_property
+    @_relation
     def mart_campaign_conversion(self) -> DataFrame:
         return conversion.conversion_mart(self.conversions, self.stg_campaigns)
 
-    def use_table(self, table: str, rows: DataFrame) -> None:
-        """Substitute a stored table, also for the earlier relations whose rows it holds in full."""
-        self.use(table, rows)
-        match table:
-            case "dim_customer":
-                staged = rows.withColumnRenamed("customer_created_at", "created_at")
-                self.use("stg_customers", staged.selectExpr(*feed_columns("raw_customers"), "is_future_created"))
-            case "dim_merchant":
-                self.use("stg_merchants", rows)
-            case "fact_campaign_event":
-                self.use("stg_campaign_events", rows.drop("campaign_exists", "customer_exists", "in_campaign_window"))
-            case "fact_transaction":
-                self.use("stg_transactions", rows.drop("customer_exists", "merchant_exists", "card_exists"))
-            case "mart_campaign_conversion":
-                self.use("conversions", rows.drop("campaign_name", "is_impacted"))
-                self.use("audience", rows.selectExpr(*conversion.AUDIENCE_COLUMNS))
+
+class _MergedFeeds:
+    """The feeds that a warehouse was built from, each with the deliveries that were merged since."""
+
+    def __init__(self, store: TableStore):
+        self.spark = store.spark
+        self._store = store
+        self._built_from = open_source(store.spark, store.notes[BUILD_NOTE]["input"])
+
+    def read(self, feed: str) -> DataFrame:
+        rows = self._built_from.read(feed)
+        if self._store.notes.get(delivered_table(feed)):
+            return rows.unionByName(self._store.read(delivered_table(feed)))
+        return rows
 
 
 def open_feeds(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> Model:
     """The model over a folder of Parquet or CSV feeds, or over the raw tables of ``catalog:<database>``."""
-    return Model(open_source(spark, data_dir), as_of or RUN_CLOCK)
+    return Model(open_source(spark, data_dir), as_of)
 
 
 def find_warehouse(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> TableStore | None:
@@ -152,21 +213,11 @@ def find_warehouse(spark: SparkSession, data_dir: str, as_of: datetime | None =
     return store
 
 
-def open_warehouse(store: TableStore, staging_from_feeds: bool = False) -> Model:
-    """The model over a built warehouse, under the clock that it was built with.
-
-    It answers from the stored tables and goes back to the feeds of the build only for what no
-    table holds. With ``staging_from_feeds`` every staging view reads its feed, as data tests must.
-    """
+def open_warehouse(store: TableStore) -> Model:
+    """The model over a built warehouse, under the clock of its latest build or merge."""
     if BUILD_NOTE not in store.notes:
         raise NotPublishedError(f"No warehouse has been built at {store.folder.location}")
-    build = store.notes[BUILD_NOTE]
-    model = open_feeds(store.spark, build["input"], datetime.fromisoformat(build["as_of"]))
-    substitute = model.use if staging_from_feeds else model.use_table
-    for table in TABLES:
-        if table in store:
-            substitute(table, store.read(table))
-    return model
+    return Model(_MergedFeeds(store), datetime.fromisoformat(store.notes[BUILD_NOTE]["as_of"]), store)
 
 
 def open_model(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> Model:

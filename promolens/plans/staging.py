@@ -108,7 +108,7 @@ def _winners(raw: DataFrame, feed: str) -> DataFrame:
     return VERSION_RULES[feed].winners(versions(raw, feed))
 
 
-def with_transaction_flags(transactions: DataFrame, as_of: datetime) -> DataFrame:
+def with_transaction_flags(transactions: DataFrame, as_of: datetime | None) -> DataFrame:
     """Add the quality flags and the one definition of a valid purchase to cleaned transactions."""
     flagged = transactions.withColumns(
         {

@@ -11,24 +11,23 @@ from promolens.operators.joins import lookup
 from promolens.plans.conversion import MART_KEY, qualifying_purchases
 from promolens.plans.purchases import on_days_of, purchase_totals
 
-
-def _count_where(flag: str) -> Column:
-    """Unlike ``count_if`` this is null over no rows, which tells an unknown campaign from a failed one."""
-    return F.sum(F.col(flag).cast("long"))
+# Aggregates over mart rows. Every report, and the shared view, takes its figures from these. The
+# sums are null over no rows, which tells an unknown campaign from a failed one.
+_DEFINITIONS = {
+    "reached": "count(*)",
+    "interacted": "sum(bigint(has_interacted))",
+    "converted": "sum(bigint(is_converted))",
+    "conversion_pct": percent("sum(bigint(is_converted))", "count(*)"),
+    "purchase_count": "sum(purchase_count)",
+    "purchase_amount": "sum(purchase_amount)",
+    "average_purchase": rounded_ratio("sum(purchase_amount)", "sum(purchase_count)"),
+}
+_OFFICIAL = ("reached", "interacted", "converted", "conversion_pct", "purchase_amount", "average_purchase")
 
 
 def official_metrics(*names: str) -> list[Column]:
-    """Aggregates over mart rows, by name. Every report takes its figures from these definitions."""
-    definitions = {
-        "reached": lambda: F.count("*"),
-        "interacted": lambda: _count_where("has_interacted"),
-        "converted": lambda: _count_where("is_converted"),
-        "conversion_pct": lambda: percent(_count_where("is_converted"), F.count("*")),
-        "purchase_count": lambda: F.sum("purchase_count"),
-        "purchase_amount": lambda: F.sum("purchase_amount"),
-        "average_purchase": lambda: rounded_ratio(F.sum("purchase_amount"), F.sum("purchase_count")),
-    }
-    return [definitions[name]().alias(name) for name in names]
+    """Aggregates over mart rows, by name."""
+    return [F.expr(_DEFINITIONS[name]).alias(name) for name in names]
 
 
 def best_first(measure: str, label: str) -> list[Column]:
@@ -38,9 +37,13 @@ def best_first(measure: str, label: str) -> list[Column]:
 
 def metrics_by_campaign(mart: DataFrame) -> DataFrame:
     """The six official metrics of every campaign."""
-    return mart.groupBy("campaign_id").agg(
-        *official_metrics("reached", "interacted", "converted", "conversion_pct", "purchase_amount", "average_purchase")
-    )
+    return mart.groupBy("campaign_id").agg(*official_metrics(*_OFFICIAL))
+
+
+def metrics_query(mart: str) -> str:
+    """:func:`metrics_by_campaign` as SQL over the table ``mart``, for a view in the catalog."""
+    metrics = ", ".join(f"{_DEFINITIONS[name]} AS {name}" for name in _OFFICIAL)
+    return f"SELECT campaign_id, {metrics} FROM {mart} GROUP BY campaign_id"
 
 
 def summary(mart: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def top_merchants(audience: DataFrame, transactions: DataFrame, merchants: DataF
     return (
         merchants.select("merchant_id", "merchant_name", "merchant_category")
         .join(spend, "merchant_id")
-        .withColumn("average_purchase", rounded_ratio(F.col("purchase_amount"), F.col("purchase_count")))
+        .withColumn("average_purchase", F.expr(rounded_ratio("purchase_amount", "purchase_count")))
         .orderBy(*best_first("purchase_amount", "merchant_id"))
         .limit(limit)
     )

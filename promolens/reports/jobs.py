@@ -5,11 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.plans.conversion import for_campaign
-from promolens.plans.model import open_model
+from promolens.plans.model import MART, find_warehouse, open_feeds, open_model
 from promolens.reports import breakdowns, campaign, merchants, pack
-from promolens.settings import COMPANION_CAMPAIGN, MAIN_CAMPAIGN
+from promolens.settings import MAIN_CAMPAIGN
 from promolens.sources.store import TableStore
 from promolens.warehouse.build import warehouse_for
+from promolens.warehouse.names import DATABASE_NOTE, DEFAULT_DATABASE, publish_names
 
 
 def campaign_summary(
@@ -54,7 +55,7 @@ def funnel_by_channel(
 def campaign_report_pack(
     spark: SparkSession,
     data_dir: str,
-    campaign_id: str = COMPANION_CAMPAIGN,
+    campaign_id: str = MAIN_CAMPAIGN,
     as_of: datetime | None = None,
     output: str | None = None,
 ) -> DataFrame:
@@ -63,11 +64,19 @@ def campaign_report_pack(
     return pack.as_figures(pack.deliver_reports(reports, TableStore(spark, output)))
 
 
-def campaign_metrics(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
-    """Publish the six official metrics of every campaign as the view ``campaign_metrics``."""
-    metrics = campaign.metrics_by_campaign(open_model(spark, data_dir, as_of).conversions)
-    metrics.createOrReplaceTempView("campaign_metrics")
-    return spark.table("campaign_metrics")
+def campaign_metrics(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, database: str | None = None
+) -> DataFrame:
+    """Publish the six official metrics of every campaign in the catalog, as a view over the stored mart.
+
+    Given feeds instead of a warehouse, it stores their mart in the shared folder first.
+    """
+    store = find_warehouse(spark, data_dir, as_of)
+    if store is None:
+        store = TableStore(spark)
+        store.save(MART, open_feeds(spark, data_dir, as_of)[MART])
+    publish_names(store, database or store.notes.get(DATABASE_NOTE) or DEFAULT_DATABASE)
+    return campaign.metrics_by_campaign(store.read(MART))
 
 
 def conversion_cube(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:

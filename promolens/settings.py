@@ -1,13 +1,7 @@
 """Project defaults. Every job accepts an argument that overrides them."""
 
-from datetime import datetime
-
-# Close of the current reporting period, in local time. Anything later counts as "in the future".
-RUN_CLOCK = datetime(2024, 6, 1)
-
-# The campaign that reports describe unless told otherwise, and the one that ran alongside it.
+# The campaign that reports describe unless told otherwise.
 MAIN_CAMPAIGN = "PR2404A"
-COMPANION_CAMPAIGN = "PR2404B"
 
 # Length of the periods before and after a campaign that it is compared with.
 COMPARISON_DAYS = 21

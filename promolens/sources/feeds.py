@@ -48,6 +48,9 @@ DELIVERIES = {
     "next_transactions": "raw_transactions",
 }
 
+# Lists that lie beside the feeds and are used as they are, without staging.
+LIST_COLUMNS = {"campaign_trial_arms": ("campaign_id", "customer_id", "arm")}
+
 # The file in which a folder of feeds may set, per feed, the options of :func:`read_csv`.
 CSV_OPTIONS_FILE = "feeds.toml"
 
@@ -62,8 +65,8 @@ class FeedSource(Protocol):
 
 
 def feed_columns(feed: str) -> tuple[str, ...]:
-    """The declared columns of a feed or of a follow-up delivery."""
-    return FEED_COLUMNS[DELIVERIES.get(feed, feed)]
+    """The declared columns of a feed, a follow-up delivery or a list."""
+    return LIST_COLUMNS.get(feed) or FEED_COLUMNS[DELIVERIES.get(feed, feed)]
 
 
 def feed_key(feed: str) -> str:

@@ -11,6 +11,7 @@ A location has one writing application at a time. Earlier folders are never remo
 :meth:`TableStore.superseded_folders` lists them for the site's retention job.
 """
 
+import hashlib
 import json
 import threading
 import uuid
@@ -42,6 +43,10 @@ class _Table:
     day_column: str | None
     folders: list[str]
 
+    @property
+    def version(self) -> str:
+        return hashlib.sha256(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()[:16]
+
     def folders_of(self, days: Iterable[date | None]) -> list[str]:
         if self.day_column is None:
             raise ValueError("The table is not partitioned by day")
@@ -78,6 +83,23 @@ class TableStore:
         """The full paths of the folders that make up the table, for readers outside this library."""
         return [self.folder.path(f"tables/{name}/{folder}") for folder in self._published(name).folders]
 
+    def days(self, name: str) -> dict[str | None, str]:
+        """The full path of each day of a partitioned table, by the day as text."""
+        paths = {folder.rpartition("=")[2]: folder for folder in self.folders(name)}
+        return {None if day == _NULL_PARTITION else day: path for day, path in paths.items()}
+
+    def day_column(self, name: str) -> str | None:
+        """The column that the table is partitioned by, if any."""
+        return self._published(name).day_column
+
+    def schema(self, name: str) -> StructType:
+        """The columns of the table."""
+        return StructType.fromJson(self._published(name).schema)
+
+    def version(self, name: str) -> str:
+        """A short text that changes whenever the table is written."""
+        return self._published(name).version
+
     def save(self, name: str, rows: DataFrame, day_column: str | None = None) -> DataFrame:
         """Replace one table in full and return it as read back."""
         with self.release() as release:
@@ -154,6 +176,14 @@ class Release:
         """The column that the table is partitioned by, if any."""
         return self._current(name).day_column
 
+    def version(self, name: str) -> str:
+        """A short text that changes whenever the table is written."""
+        return self._current(name).version
+
+    def note(self, name: str) -> Any:
+        """The note ``name`` as this release would leave it, or None."""
+        return self.notes.get(name, self.store.notes.get(name))
+
     def replace(self, name: str, rows: DataFrame, day_column: str | None = None) -> None:
         """Replace the whole table, optionally partitioned by the date column ``day_column``."""
         self.tables[name] = self.store._write(name, rows, day_column)

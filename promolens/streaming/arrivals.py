@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from promolens.operators.reshape import stack
+from promolens.plans.model import Model, holder_of
 from promolens.session import PLAN_SETTINGS, apply_defaults
 from promolens.sources.csv_files import CSV_READ_OPTIONS
 from promolens.sources.feeds import feed_schema
 from promolens.sources.store import Release, TableStore
+from promolens.warehouse.names import updating
+from promolens.warehouse.tables import store_relations
 
 # State that never expires must live on disk, not on the executors' heaps.
 STATE_SETTINGS = {
@@ -51,6 +54,18 @@ def without_resends(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()
 
 
+def batch_model(model: Model, every: str | None) -> Model:
+    """``model`` for one micro-batch. A single pass keeps its clock; a stream that runs on follows the present."""
+    return Model(model.feeds) if every else model
+
+
+def store_missing(store: TableStore, model: Model, *views: str) -> None:
+    """Stage once, beside a stream's tables, those ``views`` that the location does not hold yet."""
+    if missing := [view for view in views if holder_of(view, store) not in store]:
+        with updating(store) as release:
+            store_relations(release, model, missing)
+
+
 def start_query(writer: DataStreamWriter, store: TableStore, name: str, every: str | None) -> StreamingQuery:
     """Start ``writer`` with its progress saved beside the tables, so that a restart carries on from there.
 
@@ -83,7 +98,7 @@ def publish_batches(
             return
         if number < store.notes.get(note, 0):
             raise RuntimeError(f"The saved progress of {name} is older than its tables")
-        with store.release() as release:
+        with updating(store) as release:
             # The batch's own session may have adaptive execution off; the union moves it to the store's.
             apply(release, stack([store.spark.range(0).drop("id"), batch]))
             release.notes[note] = number

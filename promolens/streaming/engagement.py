@@ -1,4 +1,8 @@
-"""Live views of engagement. Each row is judged by itself: resends count once, and nothing is retracted."""
+"""Live views of engagement. Each row is judged by itself: resends count once, and nothing is retracted.
+
+Rows dated after ``as_of`` are dropped for good. None stands for the time of each micro-batch, and
+is the only clock that a stream may have if it keeps running.
+"""
 
 from datetime import datetime, timedelta
 
@@ -6,19 +10,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from promolens.functions.times import hour_of, local_time, time_slot
+from promolens.functions.times import day_of, each_between, hour_of, local_time, time_slot
 from promolens.operators.changes import row_changes
 from promolens.operators.joins import rows_with_keys
 from promolens.plans.staging import EVENT_TYPES, versions, with_transaction_flags
 from promolens.session import checkpoint
 from promolens.sources.store import Release, TableStore
 from promolens.streaming.arrivals import publish_batches, start_query, without_resends
-from promolens.warehouse.layout import write_changes, write_table
+from promolens.warehouse.layout import days_in, write_changes, write_table
 
 HOURLY_COUNTS = "hourly_engagement"
 SESSIONS = "engagement_sessions"
 CLICK_PURCHASES = "click_purchases"
 
+# The note of how many midnights the longest stored session spans.
+_LONGEST_SESSION = "longest session"
+
 _CLICK_PURCHASE_TYPES = {
     "event_id": "string",
     "transaction_id": "string",
@@ -30,12 +37,17 @@ _CLICK_PURCHASE_TYPES = {
 }
 
 
-def _events_so_far(raw_events: DataFrame, as_of: datetime, *types: str) -> DataFrame:
+def _require_moving_clock(as_of: datetime | None, every: str | None) -> None:
+    if as_of and every:
+        raise ValueError("A stream that keeps running would drop every row after a fixed clock; leave as_of out")
+
+
+def _events_so_far(raw_events: DataFrame, as_of: datetime | None, *types: str) -> DataFrame:
     events = versions(raw_events, "raw_campaign_events")
     return events.where(F.col("event_type").isin(*types) & (F.col("event_date") <= local_time(as_of)))
 
 
-def hourly_counts(raw_events: DataFrame, as_of: datetime) -> DataFrame:
+def hourly_counts(raw_events: DataFrame, as_of: datetime | None) -> DataFrame:
     """Sends, opens and clicks per campaign, channel and clock hour, of a stream or of a batch."""
     return (
         _events_so_far(raw_events, as_of, *EVENT_TYPES)
@@ -47,9 +59,10 @@ def hourly_counts(raw_events: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def maintain_hourly_counts(
-    raw_events: DataFrame, as_of: datetime, store: TableStore, every: str | None = None
+    raw_events: DataFrame, as_of: datetime | None, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep :func:`hourly_counts` in the table ``hourly_engagement``, whose size does not grow with traffic."""
+    _require_moving_clock(as_of, every)
     hour = F.struct("campaign_id", "channel", "hour_start").alias("_hour")
 
     def upsert(release: Release, updated: DataFrame) -> None:
@@ -100,7 +113,7 @@ def join_sessions(spans: DataFrame, gap: timedelta) -> DataFrame:
 
 def maintain_sessions(
     raw_events: DataFrame,
-    as_of: datetime,
+    as_of: datetime | None,
     store: TableStore,
     every: str | None = None,
     gap: timedelta = timedelta(minutes=30),
@@ -110,6 +123,7 @@ def maintain_sessions(
     Spark's state only filters out resends. The sessions themselves are merged in the table, where a
     late event can still join two of them; its own session windows would need a watermark for that.
     """
+    _require_moving_clock(as_of, every)
     reactions = (
         _events_so_far(raw_events, as_of, "opened", "clicked")
         .where("customer_id IS NOT NULL")
@@ -120,18 +134,26 @@ def maintain_sessions(
 
     def merge(release: Release, batch: DataFrame) -> None:
         arrived = checkpoint(bursts(batch, gap))
-        if SESSIONS not in release:
-            write_table(release, SESSIONS, join_sessions(arrived, gap))
-            return
-        stored = checkpoint(rows_with_keys(release.read(SESSIONS), arrived, "customer_id"))
-        merged = join_sessions(stored.drop("session_day").unionByName(arrived), gap)
-        write_changes(release, SESSIONS, checkpoint(row_changes(stored, merged, key)), key)
+        longest = release.note(_LONGEST_SESSION) or 0
+        if SESSIONS in release:
+            # A session is stored under its first day, so only these days can hold one that touches a burst.
+            earliest = F.date_sub(day_of(F.col("first_at") - F.lit(gap)), longest)
+            near = arrived.select(each_between(earliest, day_of(F.col("last_at") + F.lit(gap))).alias("day"))
+            in_reach = release.read_days(SESSIONS, days_in(near, "day"))
+            stored = checkpoint(rows_with_keys(in_reach, arrived, "customer_id"))
+            merged = checkpoint(join_sessions(stored.drop("session_day").unionByName(arrived), gap))
+            write_changes(release, SESSIONS, checkpoint(row_changes(stored, merged, key)), key)
+        else:
+            merged = checkpoint(join_sessions(arrived, gap))
+            write_table(release, SESSIONS, merged)
+        (spanned,) = merged.agg(F.max(F.datediff(day_of("last_at"), "session_day"))).first()
+        release.notes[_LONGEST_SESSION] = max(longest, spanned or 0)
 
     return publish_batches(reactions, store, SESSIONS, merge, every)
 
 
 def click_purchases(
-    raw_events: DataFrame, raw_transactions: DataFrame, as_of: datetime, within: timedelta = timedelta(days=1)
+    raw_events: DataFrame, raw_transactions: DataFrame, as_of: datetime | None, within: timedelta = timedelta(days=1)
 ) -> DataFrame:
     """Each distinct click with each three-installment purchase of that customer ``within`` the time after it.
 
@@ -159,9 +181,14 @@ def click_purchases(
 
 
 def append_click_purchases(
-    raw_events: DataFrame, raw_transactions: DataFrame, as_of: datetime, store: TableStore, every: str | None = None
+    raw_events: DataFrame,
+    raw_transactions: DataFrame,
+    as_of: datetime | None,
+    store: TableStore,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append each pair of :func:`click_purchases` once, through Spark's own transactional file sink."""
+    _require_moving_clock(as_of, every)
     writer = click_purchases(raw_events, raw_transactions, as_of).writeStream.format("parquet")
     return start_query(writer.option("path", store.folder.path(CLICK_PURCHASES)), store, CLICK_PURCHASES, every)
 

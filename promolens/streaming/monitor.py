@@ -10,7 +10,7 @@ from promolens.plans.model import Model
 from promolens.plans.staging import cleaned, with_transaction_flags
 from promolens.session import checkpoint
 from promolens.sources.store import Release, TableStore
-from promolens.streaming.arrivals import publish_batches
+from promolens.streaming.arrivals import batch_model, publish_batches, store_missing
 
 DAILY_QUALITY = "daily_transaction_quality"
 QUARANTINE = "arrival_quarantine"
@@ -45,11 +45,13 @@ def monitor_transactions(
     """Count defects per transaction day and quarantine the defective rows as they arrived.
 
     A day gets an ``alert`` when more than ``alert_percent`` of its rows are defective. Counts and
-    quarantine are published together, so they always agree. ``model`` supplies customers and clock.
+    quarantine are published together, so they always agree. The known customers are those that
+    ``store`` holds, or else those of ``model`` at the first start.
     """
+    store_missing(store, model, "stg_customers")
 
     def record(release: Release, batch: DataFrame) -> None:
-        rows = checkpoint(_inspected(batch, model))
+        rows = checkpoint(_inspected(batch, batch_model(model, every).over(release)))
         release.append(QUARANTINE, rows.where("defective = 1").select("original.*").hint("rebalance"))
         earlier = [release.read(DAILY_QUALITY)] if DAILY_QUALITY in release else []
         days = stack([rows, *earlier]).groupBy("transaction_day").agg(*[F.sum(name).alias(name) for name in _COUNTS])

@@ -5,24 +5,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from promolens.operators.reshape import stack
-from promolens.plans.model import Model
-from promolens.sources.feeds import feed_columns
+from promolens.plans import staging
+from promolens.plans.model import MART, Model
+from promolens.session import summary_frame
+from promolens.sources.feeds import feed_columns, feed_schema
 from promolens.sources.store import Release, TableStore
-from promolens.streaming.arrivals import publish_batches
-from promolens.warehouse import live_mart, merge
+from promolens.streaming.arrivals import batch_model, publish_batches, store_missing
+from promolens.warehouse import merge
+from promolens.warehouse.delivery import merge_delivery, prepare_mart
 from promolens.warehouse.layout import write_table
+from promolens.warehouse.tables import note_clock
 
 
 def maintain_transaction_fact(
     transactions: DataFrame, model: Model, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert a stream of raw transactions into ``fact_transaction``; ``model`` supplies parents and clock."""
+    """Upsert a stream of raw transactions into ``fact_transaction``.
+
+    The parents are those that ``store`` holds, or else those of ``model`` at the first start.
+    """
+    store_missing(store, model, "stg_customers", "stg_merchants", "stg_cards")
 
     def upsert(release: Release, batch: DataFrame) -> None:
+        current = batch_model(model, every).over(release)
+        merge.move_clock(release, current.as_of)
+        if "fact_transaction" not in release and "stg_transactions" in release:
+            write_table(release, "fact_transaction", current.fact_transaction)
         if "fact_transaction" in release:
-            merge.merge_transactions(release, model, batch)
+            merge.merge_transactions(release, current, batch)
         else:
-            write_table(release, "fact_transaction", merge.transaction_rows(model, batch))
+            write_table(release, "fact_transaction", merge.transaction_rows(current, batch))
+        note_clock(release, "fact_transaction", current.as_of)
 
     return publish_batches(transactions, store, "fact_transaction", upsert, every)
 
@@ -32,17 +45,22 @@ def maintain_conversion_mart(
 ) -> StreamingQuery:
     """Keep ``mart_campaign_conversion`` current from streams of raw events and raw transactions.
 
-    Campaigns, customers and clock are those of ``model`` at the first start. Both feeds run through
-    one query, so the mart has a single writer and never shows one feed ahead of the other.
+    It carries on from the mart and the history that ``store`` holds, or else starts from nothing
+    with the campaigns and customers of ``model``. Both feeds run through one query, so the mart has
+    a single writer and never shows one feed ahead of the other.
     """
-    if not live_mart.is_started(store):
-        with store.release() as release:
-            live_mart.start_live_mart(release, model.stg_campaigns, model.customer_ids, model.as_of)
     feeds = {"raw_campaign_events": events, "raw_transactions": transactions}
+    if MART not in store:
+        no_events, no_transactions = (summary_frame(store.spark, [], feed_schema(feed)) for feed in feeds)
+        beginning = Model(model.feeds, model.as_of)
+        beginning.use("stg_campaign_events", staging.stage_campaign_events(no_events))
+        beginning.use("stg_transactions", staging.stage_transactions(no_transactions, model.as_of))
+        store_missing(store, beginning, "stg_campaign_events", "stg_transactions")
+    prepare_mart(store, model)
 
     def advance(release: Release, batch: DataFrame) -> None:
         parts = [batch.where(F.col("feed") == feed).selectExpr(*feed_columns(feed)) for feed in feeds]
-        live_mart.advance_live_mart(release, *parts)
+        merge_delivery(release, batch_model(model, every), None, *parts)
 
     both = stack(rows.withColumn("feed", F.lit(feed)) for feed, rows in feeds.items())
-    return publish_batches(both, store, merge.MART, advance, every)
+    return publish_batches(both, store, MART, advance, every)

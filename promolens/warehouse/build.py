@@ -10,13 +10,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from promolens.plans.model import BUILD_NOTE, STAGING_VIEWS, Model, find_warehouse, open_feeds
-from promolens.session import run_together, summary_frame
-from promolens.settings import RUN_CLOCK
+from promolens.functions.times import run_clock
+from promolens.plans.model import BUILD_NOTE, HOLDERS, MART, STAGING_VIEWS, delivered_table, find_warehouse, open_feeds
+from promolens.session import run_together, summary_frame, write_through
 from promolens.sources.catalog import open_source
 from promolens.sources.store import NotPublishedError, Release, TableStore
-from promolens.warehouse.data_tests import SUITE, DataTest, grade, tally
+from promolens.warehouse.data_tests import FAILING, SUITE, DataTest, grade, tally
 from promolens.warehouse.layout import write_table
+from promolens.warehouse.names import DATABASE_NOTE, DEFAULT_DATABASE, publish_names
+from promolens.warehouse.tables import note_clock, note_mart_in_step
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +60,7 @@ class BuildReport:
     @property
     def failed(self) -> bool:
         """Only a failed error-level test fails the build; warnings do not."""
-        return any(node.status == "error" for node in self.nodes)
+        return any(node.status in FAILING for node in self.nodes)
 
     @property
     def totals(self) -> str:
@@ -73,16 +75,18 @@ class BuildReport:
 def build_warehouse(
     store: TableStore,
     input_dir: str,
-    as_of: datetime,
+    as_of: datetime | None = None,
     tests: Sequence[DataTest] = SUITE,
     targets: Collection[str] = RELATIONS,
+    database: str | None = DEFAULT_DATABASE,
     partitioned: bool = True,
 ) -> BuildReport:
-    """Build ``targets`` and all they depend on from the feeds in ``input_dir``, under the clock ``as_of``.
+    """Build ``targets`` and all they depend on from the feeds in ``input_dir``, as of ``as_of`` or the present.
 
     Each table is replaced in full. When an error-level test fails, the relations that depend on the
-    tested one are skipped and keep their previous contents; everything else still runs. Facts and mart
-    are ``partitioned`` by day unless the warehouse is too small for a file per day to pay.
+    tested one are skipped and keep their previous contents; everything else still runs. At the end,
+    the relations are published by name in ``database``, if there is one. Only tables that serve a
+    single job should not be ``partitioned`` by day.
     """
     if unknown := set(targets) - set(RELATIONS):
         raise ValueError(f"Unknown relations: {', '.join(sorted(unknown))}")
@@ -94,7 +98,8 @@ def build_warehouse(
         "id": uuid.uuid4().hex,
         "attempt": 1,
         "input": open_source(store.spark, input_dir).location,
-        "as_of": as_of.isoformat(),
+        "as_of": run_clock(as_of).isoformat(),
+        "database": database,
         "relations": sorted(needed),
         "partitioned": partitioned,
         "tests": [asdict(test) for test in tests],
@@ -113,12 +118,12 @@ def resume_build(store: TableStore) -> BuildReport:
 def warehouse_for(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> TableStore:
     """The warehouse at ``data_dir``; if that is a folder of feeds, their five tables in the shared folder.
 
-    Tables made here serve a single job, so they are neither tested nor partitioned.
+    Tables made here serve a single job, so they are not tested, partitioned or published by name.
     """
     store = find_warehouse(spark, data_dir, as_of)
     if store is None:
         store = TableStore(spark)
-        build_warehouse(store, data_dir, as_of or RUN_CLOCK, tests=(), targets=INPUTS, partitioned=False)
+        build_warehouse(store, data_dir, as_of, tests=(), targets=INPUTS, database=None, partitioned=False)
     return store
 
 
@@ -139,21 +144,20 @@ class _Attempt:
         self.store = store
         self.build = build
         self.tests = [DataTest(**test) for test in build["tests"]]
-        self.model: Model = open_feeds(store.spark, build["input"], datetime.fromisoformat(build["as_of"]))
+        self.model = open_feeds(store.spark, build["input"], datetime.fromisoformat(build["as_of"]))
         self.untrusted: set[str] = set()
-        self.cached: list[DataFrame] = []
 
     def run(self) -> BuildReport:
         with self.store.release() as release:
-            release.notes[BUILD_NOTE] = self.build
+            release.notes |= {BUILD_NOTE: self.build, DATABASE_NOTE: self.build["database"]}
+            # A build starts again from its input, without the deliveries that were merged before.
+            release.notes |= {delivered_table(feed): [] for feed in STAGING_VIEWS}
         nodes = []
-        try:
-            for layer in LAYERS:
-                steps = [partial(self._step, relation) for relation in layer if relation in self.build["relations"]]
-                nodes += [node for step in run_together(self.store.spark, steps) for node in step]
-        finally:
-            for view in self.cached:
-                view.unpersist()
+        for layer in LAYERS:
+            steps = [partial(self._step, relation) for relation in layer if relation in self.build["relations"]]
+            nodes += [node for step in run_together(self.store.spark, steps) for node in step]
+        if self.build["database"]:
+            publish_names(self.store, self.build["database"])
         finished = {relation: _record_of(self.store, relation) for relation in self.build["relations"]}
         report = BuildReport(nodes, {relation: record["attempt"] for relation, record in finished.items() if record})
         log.log(logging.ERROR if report.failed else logging.INFO, "Build finished: %s", report.totals)
@@ -166,13 +170,13 @@ class _Attempt:
             nodes = self._reuse(relation, record)
         else:
             nodes = self._make(relation)
-        if any(node.status in ("error", "skipped") for node in nodes):
+        if any(node.status in (*FAILING, "skipped") for node in nodes):
             self.untrusted.add(relation)
         return nodes
 
     def _make(self, relation: str) -> list[Node]:
         with self.store.release() as release:
-            nodes = [self._store_table(release, relation) if relation in INPUTS else self._publish_view(relation)]
+            nodes = [(self._store_table if relation in INPUTS else self._stage)(release, relation)]
             for result in grade(self.model, self._tests_of(relation)):
                 nodes.append(Node(result.check_name, "test", result.status, result.violations))
             record = {"build": self.build["id"], "attempt": self.build["attempt"], "nodes": nodes}
@@ -184,24 +188,27 @@ class _Attempt:
             write_table(release, table, self.model[table])
         else:
             release.replace(table, self.model[table])
-        self.model.use_table(table, release.read(table))
+        note_clock(release, table, self.model.as_of)
+        if table == MART:
+            note_mart_in_step(release)
+        self.model.use(table, release.read(table))
         return Node(table, "table", "success", self.model[table].count())
 
-    def _publish_view(self, view: str) -> Node:
-        """A view with tests is cached, so that they and the tables share one parse. Others are not even counted."""
-        rows = self.model[view]
-        self.model.publish_view(view)
-        if not self._tests_of(view):
-            return Node(view, "view", "success", None)
-        self.model.use(view, rows.persist())
-        self.cached.append(rows)
-        return Node(view, "view", "success", rows.count())
+    def _stage(self, release: Release, view: str) -> Node:
+        """Clean a feed once, as Parquet, for its tests and for all tables that are built from it.
 
-    def _reuse(self, relation: str, record: dict) -> list[Node]:
-        if relation in INPUTS:
-            self.model.use_table(relation, self.store.read(relation))
+        Rows that a table will hold in full go to the shared folder; the others stay in the warehouse.
+        """
+        if view in HOLDERS:
+            self.model.use(view, write_through(self.model[view], view))
         else:
-            self.model.publish_view(relation)
+            release.replace(view, self.model[view])
+            self.model.use(view, release.read(view))
+        return Node(view, "view", "success", self.model[view].count())
+
+    def _reuse(self, relation: str, record: dict) -> list[Node]:
+        if _record_of(self.store, HOLDERS.get(relation, relation)):
+            self.model.use(relation, self.model.over(self.store)[relation])
         return [Node(*node) for node in record["nodes"]]
 
     def _skip(self, table: str) -> list[Node]:

@@ -1,44 +1,71 @@
 """The data tests that guard the warehouse, and how their results are graded."""
 
+import logging
+import re
+import tomllib
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.functions.text import UNKNOWN
 from promolens.operators import checks
+from promolens.operators.joins import lookup
 from promolens.operators.reshape import stack
 from promolens.plans.conversion import MART_KEY
-from promolens.plans.model import STAGING_VIEWS, Model
+from promolens.plans.model import STAGING_VIEWS, TABLES, Model
 from promolens.plans.staging import CUSTOMER_STATUSES, RISK_SEGMENTS, TRANSACTION_STATUSES
 from promolens.session import run_together
 from promolens.sources.feeds import feed_key
 
+log = logging.getLogger(__name__)
+
 SEVERITIES = ("warn", "error")
+FAILING = ("error", "invalid")
+
+_RELATIONS = (*STAGING_VIEWS.values(), *TABLES)
+# What the declaration of each rule must give.
+_REQUIRED = {
+    "unique": {"relation", "column"},
+    "not_null": {"relation", "column"},
+    "accepted_values": {"relation", "column", "allowed"},
+    "relationship": {"relation", "column", "parent"},
+    "query": {"query"},
+}
+
+
+class DeclarationError(ValueError):
+    """Tests or severities are declared in a way that cannot be understood."""
 
 
 @dataclass(frozen=True)
 class DataTest:
-    """A rule on some columns of a relation. A violation is reported (warn) or fails the run (error)."""
+    """A rule on some columns of a relation, or a query. A violation is reported (warn) or fails the run (error)."""
 
-    relation: str
-    columns: tuple[str, ...]
+    relation: str | None
+    columns: Sequence[str]
     rule: str
     severity: str = "error"
-    allowed: tuple[str, ...] = ()
+    allowed: Sequence[object] = ()
     parent: str | None = None
+    parent_column: str | None = None
+    query: str | None = None
+    label: str | None = None
 
     @property
     def name(self) -> str:
         """The name under which the test is reported and configured."""
-        return f"{self.relation}.{'+'.join(self.columns)}.{self.rule}"
+        return self.label or f"{self.relation}.{'+'.join(self.columns)}.{self.rule}"
 
     def violations(self, model: Model) -> DataFrame:
         """The rows or values that break the rule."""
+        if self.rule == "query":
+            return _run_query(model, self.query)
         rows, column = model[self.relation], self.columns[0]
         match self.rule:
             case "unique" if len(self.columns) > 1:
@@ -50,16 +77,41 @@ class DataTest:
             case "accepted_values":
                 return checks.unlisted_values(rows, column, self.allowed)
             case "relationship":
-                return checks.orphan_rows(rows, column, model[self.parent])
-        raise ValueError(f"Unknown rule {self.rule}")
+                return checks.orphan_rows(rows, column, model[self.parent], self.parent_column)
+        raise DeclarationError(f"Unknown rule {self.rule}")
+
+    def flaw(self, model: Model) -> str | None:
+        """Why the test cannot run, if it names something that does not exist."""
+        if self.rule == "query":
+            try:
+                _run_query(model, self.query)
+            except AnalysisException as error:
+                return str(error).partition(";")[0]
+            return None
+        named = [(self.relation, column) for column in self.columns]
+        named += [(self.parent, self.parent_column or self.columns[0])] if self.parent else []
+        for relation, column in named:
+            if relation not in _RELATIONS or column not in model[relation].columns:
+                return f"There is no {relation}.{column}"
+        return None
+
+
+def _run_query(model: Model, query: str) -> DataFrame:
+    """A user's query, in which the names of relations stand for those of ``model`` whatever the catalog holds."""
+    named = {relation: model[relation] for relation in _RELATIONS if re.search(rf"(?i)\b{relation}\b", query)}
+    body = query.strip().removesuffix(";")
+    if not named:
+        return model.spark.sql(f"SELECT * FROM ({body}\n)")
+    bound = ", ".join(f"{relation} AS (SELECT * FROM {{{relation}}})" for relation in named)
+    return model.spark.sql(f"WITH {bound} SELECT * FROM ({body.replace('{', '{{').replace('}', '}}')}\n)", **named)
 
 
 class Grade(NamedTuple):
-    """The result of one data test."""
+    """The result of one data test. An invalid test has no count."""
 
     check_name: str
     severity: str
-    violations: int
+    violations: int | None
     status: str
 
 
@@ -90,27 +142,97 @@ def with_severities(severities: Mapping[str, str], suite: Sequence[DataTest] = S
     """The suite with another severity for the named tests. A misspelt name or severity is refused."""
     unknown = (severities.keys() - {test.name for test in suite}) | (set(severities.values()) - set(SEVERITIES))
     if unknown:
-        raise ValueError(f"Unknown tests or severities: {', '.join(sorted(unknown))}")
+        raise DeclarationError(f"Unknown tests or severities: {', '.join(sorted(unknown))}")
     return [replace(test, severity=severities.get(test.name, test.severity)) for test in suite]
 
 
-def grade(model: Model, tests: Sequence[DataTest] = SUITE) -> list[Grade]:
-    """Count the violations of ``tests``, with one query per relation that returns at most a row per test."""
+def declared_tests(text: str) -> list[DataTest]:
+    """The tests of a TOML file like ``example_tests.toml``. A misspelt rule, key or severity is refused."""
+    try:
+        declarations = tomllib.loads(text)
+    except tomllib.TOMLDecodeError as error:
+        raise DeclarationError(f"The tests are not valid TOML: {error}") from error
+    return [_declared_test(name, declared) for name, declared in declarations.items()]
+
+
+def _declared_test(name: str, declared: object) -> DataTest:
+    given = {"rule": "query", "severity": "error"} | (declared if isinstance(declared, dict) else {})
+    if given["rule"] not in _REQUIRED or given["severity"] not in SEVERITIES:
+        raise DeclarationError(f"{name} has an unknown rule or severity")
+    if given.keys() - {"rule", "severity", "parent_column"} != _REQUIRED[given["rule"]]:
+        raise DeclarationError(f"{name} must declare just {', '.join(sorted(_REQUIRED[given['rule']]))}")
+    column = given.pop("column", [])
+    columns = [column] if isinstance(column, str) else column
+    if given["rule"] != "query" and len(columns) != 1 and not (columns and given["rule"] == "unique"):
+        raise DeclarationError(f"{name} must name one column")
+    return DataTest(given.pop("relation", None), columns, label=name, **given)
 
-    def count_violations(relation: str) -> list[Row]:
-        of_relation = [test for test in tests if test.relation == relation]
-        found = stack(test.violations(model).select(F.lit(test.name).alias("name")) for test in of_relation)
-        return found.groupBy("name").count().collect()
 
-    queries = [partial(count_violations, relation) for relation in {test.relation for test in tests}]
-    counts = dict(chain.from_iterable(run_together(model.spark, queries)))
+def grade(model: Model, tests: Sequence[DataTest] = SUITE) -> list[Grade]:
+    """Count the violations of ``tests``, with one scan of each relation for all its rules."""
+    by_relation, actions = defaultdict(list), []
+    for test in tests:
+        if flaw := test.flaw(model):
+            log.error("%s is invalid: %s", test.name, flaw)
+        elif test.rule == "query":
+            actions.append(lambda test=test: [(test.name, test.violations(model).count())])
+        else:
+            by_relation[test.relation].append(test)
+    actions += [lambda rules=rules: count_violations(model, rules).collect() for rules in by_relation.values()]
+    counts = {test.name: 0 for test in chain(*by_relation.values())} | dict(chain(*run_together(model.spark, actions)))
+    statuses = {None: "invalid", 0: "pass"}
     return [
-        Grade(test.name, test.severity, counts.get(test.name, 0), test.severity if test.name in counts else "pass")
+        Grade(test.name, test.severity, counts.get(test.name), statuses.get(counts.get(test.name), test.severity))
         for test in tests
     ]
 
 
+def count_violations(model: Model, tests: Sequence[DataTest]) -> DataFrame:
+    """The name and the number of violations of those rules of one relation that have any.
+
+    Each row hands every rule the value that it must look at, if there is one. The values are
+    counted first, so that a relationship joins each id once, however many rows carry it.
+    """
+
+    def is_rule(*rules: str) -> Column:
+        return F.col("test").isin([number for number, test in enumerate(tests) if test.rule in rules])
+
+    values = model[tests[0].relation].select(F.posexplode(F.array(*map(_suspect, tests))).alias("test", "value"))
+    suspects = values.dropna().groupBy("test", "value").count().where(~is_rule("unique") | (F.col("count") > 1))
+    parents = [
+        model[test.parent].select(F.lit(number), F.col(test.parent_column or test.columns[0]).cast("string"))
+        for number, test in enumerate(tests)
+        if test.rule == "relationship"
+    ]
+    if parents:
+        known = stack(keys.toDF("test", "value") for keys in parents)
+        suspects = lookup(suspects, known, known.columns, "left_anti")
+    violations = F.when(is_rule("not_null", "relationship"), F.col("count")).otherwise(1)
+    name = F.lit([test.name for test in tests])[F.col("test")]
+    return suspects.groupBy(name.alias("check_name")).agg(F.sum(violations).alias("violations"))
+
+
+def _suspect(test: DataTest) -> Column:
+    value, *more = (F.col(column) for column in test.columns)
+    match test.rule:
+        case "not_null":
+            return F.when(value.isNull(), "")
+        case "accepted_values":
+            return F.when(~value.isin(*test.allowed), value.cast("string"))
+        case "unique" if more:
+            return F.to_json(F.array(*[part.cast("string") for part in (value, *more)]))
+        case "unique" | "relationship":
+            return value.cast("string")
+    raise DeclarationError(f"Unknown rule {test.rule}")
+
+
+def require_passing(grades: Iterable[Grade]) -> None:
+    """Raise :class:`DataQualityError` if an error-level test failed or a test is invalid."""
+    if failed := [result.check_name for result in grades if result.status in FAILING]:
+        raise checks.DataQualityError(f"Failed tests: {', '.join(failed)}")
+
+
 def tally(statuses: Iterable[str]) -> str:
-    """One line with the totals of a run. A relation that was built counts as a pass."""
-    statuses = ["pass" if status == "success" else status for status in statuses]
+    """One line with the totals of a run. A relation that was built counts as a pass, an invalid test as an error."""
+    statuses = [{"success": "pass", "invalid": "error"}.get(status, status) for status in statuses]
     return ", ".join(f"{statuses.count(status)} {status}" for status in ("pass", "warn", "error", "skipped"))

@@ -1,20 +1,31 @@
-"""Applying a follow-up delivery to every table of a built warehouse at once."""
+"""Applying a follow-up delivery to all tables of a location at once, and restating the mart from them."""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from promolens.operators.changes import row_changes
 from promolens.operators.checks import DataQualityError
 from promolens.operators.joins import narrowed, rows_with_keys
 from promolens.operators.reshape import stack
-from promolens.plans.conversion import official_mart
-from promolens.plans.model import BUILD_NOTE, open_warehouse
+from promolens.plans.conversion import MART_KEY, official_mart
+from promolens.plans.model import BUILD_NOTE, MART, Model, delivered_table, holder_of, open_warehouse
+from promolens.plans.purchases import installment_purchases, on_days_of
 from promolens.session import checkpoint
-from promolens.sources.store import TableStore
+from promolens.sources.feeds import DELIVERIES
+from promolens.sources.store import Release, TableStore
 from promolens.warehouse import merge
 from promolens.warehouse.build import unfinished_tables
-
-_FACTS = ("fact_campaign_event", "fact_transaction")
+from promolens.warehouse.names import updating
+from promolens.warehouse.tables import (
+    MART_HISTORY,
+    clock_of,
+    is_mart_in_step,
+    note_clock,
+    note_mart_in_step,
+    store_relations,
+)
 
 
 def apply_delivery(
@@ -24,37 +35,94 @@ def apply_delivery(
     transactions: DataFrame | None = None,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Merge raw rows into the dimension and the facts, restate the mart and return the mart's change set.
+    """Merge raw rows into a built warehouse and return the mart's change set.
 
-    The tables then equal a full rebuild under the clock ``as_of``, by default the warehouse's own.
-    Readers see all of them before the delivery or all of them after it.
+    The tables then equal a full rebuild under the clock ``as_of``, by default the present. Readers
+    see all of them before the delivery or all of them after it.
     """
     if customers is None and events is None and transactions is None:
         raise ValueError("A delivery needs customers, events or transactions")
-    model, touched = open_warehouse(store), []
+    model = Model(open_warehouse(store).feeds, as_of)
     if unfinished := unfinished_tables(store):
         raise DataQualityError(f"The latest build has not made {', '.join(unfinished)}; complete it before merging")
-    with store.release() as release:
-        if as_of not in (None, model.as_of):
-            touched.append(_customers_in(merge.move_clock(release, model.as_of, as_of)))
-            release.notes[BUILD_NOTE] = store.notes[BUILD_NOTE] | {"as_of": as_of.isoformat()}
-            model.as_of = as_of
-        if customers is not None:
-            arrived = merge.new_customers(merge.merge_customers(release, model, customers))
-            model.use_table("dim_customer", release.read("dim_customer"))
-            for fact in _FACTS:
-                merge.adopt_orphans(release, fact, arrived)
-            touched.append(arrived)
-        if events is not None:
-            touched.append(_customers_in(merge.merge_events(release, model, events)))
-        if transactions is not None:
-            touched.append(_customers_in(merge.merge_transactions(release, model, transactions)))
-        affected = checkpoint(stack(touched).distinct())
-        facts = [rows_with_keys(release.read(fact), affected, "customer_id") for fact in _FACTS]
-        known = narrowed(model.customer_ids, affected, "customer_id")
-        return merge.restate_mart(release, affected, official_mart(model.stg_campaigns, known, *facts))
-
-
-def _customers_in(changes: DataFrame) -> DataFrame:
-    """Both sides count: a correction can move a row from one customer to another."""
-    return changes.selectExpr("explode(array(before.customer_id, after.customer_id)) AS customer_id")
+    with updating(store) as release:
+        release.notes[BUILD_NOTE] = store.notes[BUILD_NOTE] | {"as_of": model.as_of.isoformat()}
+        for feed, rows in zip(DELIVERIES.values(), (customers, events, transactions), strict=True):
+            if rows is not None:
+                _keep_raw_rows(release, feed, rows)
+        return merge_delivery(release, model, customers, events, transactions)
+
+
+def _keep_raw_rows(release: Release, feed: str, rows: DataFrame) -> None:
+    """Keep a delivery for the audits of the raw feeds, once however often it is applied."""
+    digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+    fingerprint = str(tuple(rows.agg(F.count("*"), F.sum(digest).cast("string")).first()))
+    table = delivered_table(feed)
+    kept = release.note(table) or []
+    if fingerprint not in kept:
+        (release.append if kept else release.replace)(table, rows)
+        release.notes[table] = [*kept, fingerprint]
+
+
+def prepare_mart(store: TableStore, model: Model) -> None:
+    """Store from ``model`` whatever ``store`` lacks of the mart and of the history that it is restated from.
+
+    A mart that was stored by itself gets its history from the feeds only if they reproduce it.
+    Restating it from any other history would delete good rows.
+    """
+    missing = [relation for relation in MART_HISTORY if holder_of(relation, store) not in store]
+    if MART not in store:
+        with updating(store) as release:
+            merge.move_clock(release, model.as_of)
+            store_relations(release, model, missing)
+            store_relations(release, model.over(release), [MART])
+            note_mart_in_step(release)
+    elif missing:
+        with updating(store) as release:
+            original = Model(model.feeds, clock_of(release, MART) or model.as_of)
+            if not row_changes(store.read(MART), original[MART], MART_KEY).isEmpty():
+                raise DataQualityError(f"The mart at {store.folder.location} was not built from these feeds")
+            store_relations(release, original, missing)
+            if len(missing) == len(MART_HISTORY):
+                note_mart_in_step(release)
+
+
+def merge_delivery(
+    release: Release,
+    model: Model,
+    customers: DataFrame | None = None,
+    events: DataFrame | None = None,
+    transactions: DataFrame | None = None,
+) -> DataFrame:
+    """Merge raw rows under the clock of ``model``, restate the mart and return its change set.
+
+    Only customers who are new, or who gain or lose an event or a qualifying kind of purchase, are
+    recomputed. If other jobs have written the mart or its history in the meantime, everyone is.
+    """
+    was_in_step = is_mart_in_step(release)
+    purchase_changes, touched = merge.move_clock(release, model.as_of), []
+    if customers is not None:
+        touched.append(merge.new_customers(merge.merge_customers(release, model, customers)))
+        merge.adopt_orphans(release, touched[-1])
+    if events is not None:
+        touched.append(_both_sides(merge.merge_events(release, model, events)))
+    if transactions is not None:
+        purchase_changes.append(merge.merge_transactions(release, model, transactions))
+    touched += [installment_purchases(_both_sides(changes)) for changes in purchase_changes]
+
+    stored = model.over(release)
+    campaigns, known, contacts = stored.stg_campaigns, stored.customer_ids, stored.stg_campaign_events
+    purchases, affected = on_days_of(stored.stg_transactions, campaigns, F.col("start_date"), F.col("end_date")), None
+    if was_in_step:
+        affected = checkpoint(stack(rows.select("customer_id") for rows in touched).distinct())
+        known = narrowed(known, affected, "customer_id")
+        contacts, purchases = (rows_with_keys(rows, affected, "customer_id") for rows in (contacts, purchases))
+    changes = merge.restate_mart(release, affected, official_mart(campaigns, known, contacts, purchases))
+    note_clock(release, MART, model.as_of)
+    note_mart_in_step(release)
+    return changes
+
+
+def _both_sides(changes: DataFrame) -> DataFrame:
+    """The rows before and after: a correction can move one from a customer to another."""
+    return changes.select(F.inline(F.array_compact(F.array("before", "after"))))

@@ -1,42 +1,41 @@
 """Jobs that store, test and update tables under ``output``, by default a new place in the shared folder.
 
 The merge jobs first store their tables from the ``raw_`` feeds of ``data_dir``, unless ``output``
-already holds them, and then apply the ``next_`` delivery found there.
+already holds them, and then apply the ``next_`` delivery found there. They leave the tables as of
+``as_of``, by default the present.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
+from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.operators.changes import change_kind
 from promolens.operators.reshape import stack
-from promolens.plans.model import BUILD_NOTE, TABLES, Model, open_feeds, open_warehouse
-from promolens.plans.staging import staged_keys
+from promolens.plans.model import BUILD_NOTE, Model, open_feeds, open_model, open_warehouse
 from promolens.session import run_together, summary_frame
-from promolens.settings import RUN_CLOCK
 from promolens.sources.csv_lines import parse_lines
 from promolens.sources.feeds import DELIVERIES, feed_columns
 from promolens.sources.store import TableStore
-from promolens.warehouse import live_mart, merge
+from promolens.warehouse import merge
 from promolens.warehouse.build import build_warehouse, warehouse_for
 from promolens.warehouse.control_totals import daily_fact_totals, table_totals
-from promolens.warehouse.data_tests import GRADE_SCHEMA, grade
-from promolens.warehouse.delivery import apply_delivery
+from promolens.warehouse.data_tests import GRADE_SCHEMA, declared_tests, grade
+from promolens.warehouse.delivery import apply_delivery, merge_delivery, prepare_mart
 from promolens.warehouse.history import customer_history
-from promolens.warehouse.layout import write_table
+from promolens.warehouse.names import DEFAULT_DATABASE, catalog_contents, updating
+from promolens.warehouse.tables import store_relations
 
 
-def _publish(store: TableStore, model: Model, tables: Sequence[str]) -> None:
-    if tables:
-        with store.release() as release:
-            run_together(store.spark, [partial(write_table, release, table, model[table]) for table in tables])
-
-
-def _publish_missing(store: TableStore, model: Model, *tables: str) -> None:
-    _publish(store, model, [table for table in tables if table not in store])
+def _prepare(store: TableStore, model: Model, *tables: str) -> None:
+    """Bring what is stored to the model's clock, and store those ``tables`` that are missing."""
+    with updating(store) as release:
+        merge.move_clock(release, model.as_of)
+        store_relations(release, model.over(release), [table for table in tables if table not in store])
 
 
 def _with_action(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
@@ -62,8 +61,33 @@ def ingest_transaction_csv(spark: SparkSession, data_dir: str, output: str | Non
 
 def data_test_suite(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Grade the data tests of a built warehouse. Given feeds instead, store their tables first."""
-    model = open_warehouse(warehouse_for(spark, data_dir, as_of), staging_from_feeds=True)
-    return summary_frame(spark, grade(model), GRADE_SCHEMA)
+    return summary_frame(spark, grade(open_warehouse(warehouse_for(spark, data_dir, as_of))), GRADE_SCHEMA)
+
+
+def declared_data_tests(
+    spark: SparkSession, data_dir: str, tests: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Grade the tests that the file ``tests`` declares, by default those of ``example_tests.toml``."""
+    file = Path(tests) if tests else files(__package__) / "example_tests.toml"
+    grades = grade(open_model(spark, data_dir, as_of), declared_tests(file.read_text(encoding="utf-8")))
+    return summary_frame(spark, grades, GRADE_SCHEMA)
+
+
+def warehouse_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    clocks: Sequence[datetime | None] = (None,),
+    output: str | None = None,
+    database: str = DEFAULT_DATABASE,
+) -> DataFrame:
+    """Build and publish the warehouse, and list what a new session finds under its names.
+
+    There is one build for each of ``clocks``, all into the same place. None stands for the present.
+    """
+    store = TableStore(spark, output)
+    for as_of in clocks:
+        build_warehouse(store, data_dir, as_of, database=database)
+    return catalog_contents(spark.newSession(), database)
 
 
 def publish_partitioned_facts(
@@ -71,7 +95,8 @@ def publish_partitioned_facts(
 ) -> DataFrame:
     """Store both facts by day, transactions clustered by customer and merchant, and total each day."""
     store = TableStore(spark, output)
-    _publish(store, open_feeds(spark, data_dir, as_of), ["fact_transaction", "fact_campaign_event"])
+    with updating(store) as release:
+        store_relations(release, open_feeds(spark, data_dir, as_of), ["fact_transaction", "fact_campaign_event"])
     return daily_fact_totals(store)
 
 
@@ -80,8 +105,8 @@ def fact_transaction_upsert(
 ) -> DataFrame:
     """Merge new, late and corrected transactions into the fact; say what happened to each row."""
     model, store = open_feeds(spark, data_dir, as_of), TableStore(spark, output)
-    _publish_missing(store, model, "fact_transaction")
-    with store.release() as release:
+    _prepare(store, model, "fact_transaction")
+    with updating(store) as release:
         changes = merge.merge_transactions(release, model, model.feeds.read("next_transactions"))
     return _with_action(store.read("fact_transaction"), changes, "transaction_id")
 
@@ -91,10 +116,10 @@ def dim_customer_upsert(
 ) -> DataFrame:
     """Merge changed and late customers into the dimension and repair their orphaned transactions."""
     model, store = open_feeds(spark, data_dir, as_of), TableStore(spark, output)
-    _publish_missing(store, model, "dim_customer", "fact_transaction")
-    with store.release() as release:
+    _prepare(store, model, "dim_customer", "fact_transaction")
+    with updating(store) as release:
         changes = merge.merge_customers(release, model, model.feeds.read("next_customers"))
-        repairs = merge.adopt_orphans(release, "fact_transaction", merge.new_customers(changes))
+        repairs = merge.adopt_orphans(release, merge.new_customers(changes))["fact_transaction"]
     repaired = repairs.groupBy("after.customer_id").agg(F.count("*").alias("repaired_transactions"))
     customers = _with_action(store.read("dim_customer"), changes, "customer_id")
     return customers.join(repaired, "customer_id", "left").fillna({"repaired_transactions": 0})
@@ -105,17 +130,9 @@ def conversion_mart_refresh(
 ) -> DataFrame:
     """Bring the stored mart up to date after a late delivery and list the restated rows."""
     model, store = open_feeds(spark, data_dir, as_of), TableStore(spark, output)
-    read = model.feeds.read
-    if not live_mart.is_started(store):
-        with store.release() as release:
-            live_mart.start_live_mart(release, model.stg_campaigns, model.customer_ids, model.as_of)
-    if merge.MART not in store:
-        with store.release() as release:
-            live_mart.advance_live_mart(release, read("raw_campaign_events"), read("raw_transactions"))
-    with store.release() as release:
-        customers = staged_keys(read("next_customers"), "raw_customers")
-        events, transactions = read("next_campaign_events"), read("next_transactions")
-        changes = live_mart.advance_live_mart(release, events, transactions, customers)
+    prepare_mart(store, model)
+    with updating(store) as release:
+        changes = merge_delivery(release, model, *map(model.feeds.read, DELIVERIES))
     outcomes = [
         F.col(f"{side}.{column}").alias(f"{prefix}_{column}")
         for column in ("has_interacted", "is_converted", "purchase_amount")
@@ -128,10 +145,10 @@ def warehouse_apply_delivery(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, output: str | None = None
 ) -> DataFrame:
     """Apply a delivery to the dimension, both facts and the mart in one step, and total each table."""
-    feeds, store = open_feeds(spark, data_dir).feeds, TableStore(spark, output)
+    model, store = open_feeds(spark, data_dir, as_of), TableStore(spark, output)
     if BUILD_NOTE not in store.notes:
-        build_warehouse(store, data_dir, as_of or RUN_CLOCK, tests=(), targets=TABLES)
-    apply_delivery(store, *map(feeds.read, DELIVERIES))
+        build_warehouse(store, data_dir, model.as_of, tests=(), database=output and DEFAULT_DATABASE)
+    apply_delivery(store, *map(model.feeds.read, DELIVERIES), as_of=model.as_of)
     return table_totals(store)
 
 

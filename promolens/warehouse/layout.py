@@ -6,8 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from promolens.functions.times import day_of
 from promolens.operators.changes import with_changes
-from promolens.session import is_local
 from promolens.sources.store import Release
 
 # Per partitioned table: the date that it is partitioned by, then the order of the rows within a day.
@@ -18,23 +18,26 @@ LAYOUTS = {
     "mart_campaign_conversion": ("start_date", "campaign_id", "customer_id"),
     "engagement_sessions": ("session_day", "customer_id", "first_at"),
 }
+LAYOUTS |= {"stg_transactions": LAYOUTS["fact_transaction"], "stg_campaign_events": LAYOUTS["fact_campaign_event"]}
+
+# Staged rows have no day of their own; they are stored under that of this time.
+_TIMES = {"stg_transactions": "transaction_date", "stg_campaign_events": "event_date"}
 
 
 def _clustered(rows: DataFrame, table: str) -> DataFrame:
-    """Ranges give every task the same share: quiet days become one file, a heavy day many.
+    """Ranges give every task the same share: quiet days become one file, a heavy day many."""
+    return rows.repartitionByRange(*LAYOUTS[table]).sortWithinPartitions(*LAYOUTS[table])
+
 
-    On a cluster, adaptive execution sizes the ranges. On one machine the cost is in the number of
-    files rather than their bytes, so there each core gets a range however small the table is.
-    """
-    order, spark = LAYOUTS[table], rows.sparkSession
-    ranges = [spark.sparkContext.defaultParallelism] if is_local(spark) else []
-    return rows.repartitionByRange(*ranges, *order).sortWithinPartitions(*order)
+def with_day(rows: DataFrame, table: str) -> DataFrame:
+    """``rows`` with the column that ``table`` is partitioned by."""
+    return rows.withColumn(LAYOUTS[table][0], day_of(_TIMES[table])) if table in _TIMES else rows
 
 
 def write_table(release: Release, table: str, rows: DataFrame) -> None:
     """Replace ``table`` in full, partitioned and clustered if it has a layout."""
     if table in LAYOUTS:
-        release.replace(table, _clustered(rows, table), LAYOUTS[table][0])
+        release.replace(table, _clustered(with_day(rows, table), table), LAYOUTS[table][0])
     else:
         release.replace(table, rows)
 
@@ -49,7 +52,7 @@ def write_changes(release: Release, table: str, changes: DataFrame, keys: Sequen
     day = release.day_column(table)
     if day is None:
         if not changes.isEmpty():
-            release.replace(table, with_changes(release.read(table), changes, keys))
+            write_table(release, table, with_changes(release.read(table), changes, keys))
         return
     sides = changes.select(F.inline(F.array_compact(F.array("before", "after"))))
     if days := days_in(sides, day):

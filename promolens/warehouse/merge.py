@@ -1,11 +1,15 @@
 """Merging a follow-up delivery into stored tables, with the result that a full rebuild would give.
 
 The version rule of staging decides, not the order of delivery. The stored row holds every column
-that the rule compares, so earlier feeds are never read again.
+that the rule compares, so earlier feeds are never read again. Rows go to the dimension or fact where
+the location has one, and otherwise to the staged table. Parents come from the location too; ``model``
+supplies the clock, and the feeds of any parent that is not stored.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,25 +18,25 @@ from promolens.functions.times import local_time
 from promolens.operators.changes import row_changes, version_changes
 from promolens.operators.joins import narrowed, rows_with_keys
 from promolens.plans import conversion, staging, star
-from promolens.plans.model import Model
+from promolens.plans.model import MART, STAGING_VIEWS, Model, holder_of
 from promolens.session import checkpoint
 from promolens.sources.feeds import feed_key
 from promolens.sources.store import Release
-from promolens.warehouse.layout import days_in, write_changes
+from promolens.warehouse.layout import days_in, with_day, write_changes
+from promolens.warehouse.tables import clock_of, note_clock
 
-MART = "mart_campaign_conversion"
 MART_CHANGES = "mart_campaign_conversion_changes"
 
 _VERSION_RULES = {
     "dim_customer": replace(staging.VERSION_RULES["raw_customers"], by="customer_created_at"),
     "fact_campaign_event": staging.VERSION_RULES["raw_campaign_events"],
     "fact_transaction": staging.VERSION_RULES["raw_transactions"],
-}
+} | {view: staging.VERSION_RULES[feed] for feed, view in STAGING_VIEWS.items()}
 
 
 def merge_rows(release: Release, table: str, incoming: DataFrame) -> DataFrame:
     """Merge rows that have the table's columns, one per key, and return the change set."""
-    rule, incoming = _VERSION_RULES[table], checkpoint(incoming)
+    rule, incoming = _VERSION_RULES[table], checkpoint(with_day(incoming, table))
     stored = release.read(table)
     if day := release.day_column(table):
         # A key can be on any day. Two narrow columns find out which; only those days are read in full.
@@ -55,22 +59,27 @@ def transaction_rows(model: Model, delivery: DataFrame) -> DataFrame:
 
 
 def merge_transactions(release: Release, model: Model, delivery: DataFrame) -> DataFrame:
-    """Merge raw transactions into ``fact_transaction``; ``model`` supplies the parents and the clock."""
-    return merge_rows(release, "fact_transaction", transaction_rows(model, delivery))
+    """Merge raw transactions and return the change set."""
+    if "fact_transaction" not in release:
+        return merge_rows(release, "stg_transactions", staging.stage_transactions(delivery, model.as_of))
+    return merge_rows(release, "fact_transaction", transaction_rows(model.over(release), delivery))
 
 
 def merge_events(release: Release, model: Model, delivery: DataFrame) -> DataFrame:
-    """Merge raw events into ``fact_campaign_event``; ``model`` supplies campaigns and customers."""
-    events = staging.stage_campaign_events(delivery)
-    fact = star.campaign_event_fact(events, model.stg_campaigns, _parents(model, "raw_customers", events))
-    return merge_rows(release, "fact_campaign_event", fact)
+    """Merge raw events and return the change set."""
+    events, stored = staging.stage_campaign_events(delivery), model.over(release)
+    if "fact_campaign_event" in release:
+        events = star.campaign_event_fact(events, stored.stg_campaigns, _parents(stored, "raw_customers", events))
+    return merge_rows(release, holder_of("stg_campaign_events", release), events)
 
 
 def merge_customers(release: Release, model: Model, delivery: DataFrame) -> DataFrame:
-    """Merge raw customers into ``dim_customer``; ``model`` supplies the cards and the clock."""
+    """Merge raw customers and return the change set."""
     customers = staging.stage_customers(delivery, model.as_of)
-    cards = narrowed(model.stg_cards.select("customer_id"), customers, "customer_id")
-    return merge_rows(release, "dim_customer", star.customer_dimension(customers, cards, model.as_of))
+    if "dim_customer" in release:
+        cards = narrowed(model.over(release).stg_cards.select("customer_id"), customers, "customer_id")
+        customers = star.customer_dimension(customers, cards, model.as_of)
+    return merge_rows(release, holder_of("stg_customers", release), customers)
 
 
 def new_customers(customer_changes: DataFrame) -> DataFrame:
@@ -78,37 +87,53 @@ def new_customers(customer_changes: DataFrame) -> DataFrame:
     return customer_changes.where("before IS NULL").select("customer_id")
 
 
-def adopt_orphans(release: Release, fact: str, customers: DataFrame) -> DataFrame:
-    """Set ``customer_exists`` on the rows of ``fact`` that were waiting for ``customers``."""
-    key = _VERSION_RULES[fact].key
-    orphans = rows_with_keys(release.read(fact).where("NOT customer_exists"), customers, "customer_id")
-    before = F.struct(*orphans.drop(key).columns)
-    after = before.withField("customer_exists", F.lit(True))
-    changes = checkpoint(orphans.select(key, before.alias("before"), after.alias("after")))
-    write_changes(release, fact, changes, [key])
-    return changes
+def adopt_orphans(release: Release, customers: DataFrame) -> dict[str, DataFrame]:
+    """Set ``customer_exists`` on the rows that were waiting for ``customers``; return each stored fact's change set."""
+    adopted, known = {}, {"customer_exists": F.lit(True)}
+    for fact in ("fact_campaign_event", "fact_transaction"):
+        if fact in release:
+            orphans = rows_with_keys(release.read(fact).where("NOT customer_exists"), customers, "customer_id")
+            adopted[fact] = _update(release, fact, orphans, lambda rows: rows.withColumns(known))
+    return adopted
 
 
-def move_clock(release: Release, previous: datetime, as_of: datetime) -> DataFrame:
-    """Bring ages and "future" flags from the clock ``previous`` to ``as_of``; return the fact's change set.
+def move_clock(release: Release, as_of: datetime) -> list[DataFrame]:
+    """Bring the stored ages and "future" flags to ``as_of``; return the transactions' change set, if there is one.
 
     Only the days between the two clocks can hold a transaction whose flags change.
     """
-    aged = {"age_years": star.age_years(as_of), "is_future_created": F.col("customer_created_at") > local_time(as_of)}
-    release.replace("dim_customer", release.read("dim_customer").withColumns(aged))
-    days = sorted([previous.date(), as_of.date()])
-    due = release.read("fact_transaction").where(F.col("transaction_day").between(*days))
-    changes = checkpoint(row_changes(due, staging.with_transaction_flags(due, as_of), ["transaction_id"]))
-    write_changes(release, "fact_transaction", changes, ["transaction_id"])
+    customers, transactions = (holder_of(view, release) for view in ("stg_customers", "stg_transactions"))
+    if customers in release and clock_of(release, customers) != as_of:
+        flags = {"is_future_created": F.col(_VERSION_RULES[customers].by) > local_time(as_of)}
+        if customers == "dim_customer":
+            flags["age_years"] = star.age_years(as_of)
+        _update(release, customers, release.read(customers), lambda rows: rows.withColumns(flags))
+        note_clock(release, customers, as_of)
+    if transactions not in release or clock_of(release, transactions) == as_of:
+        return []
+    due = release.read(transactions)
+    if previous := clock_of(release, transactions):
+        due = due.where(F.col("transaction_day").between(*sorted([previous.date(), as_of.date()])))
+    note_clock(release, transactions, as_of)
+    return [_update(release, transactions, due, partial(staging.with_transaction_flags, as_of=as_of))]
+
+
+def _update(release: Release, table: str, rows: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store what ``revise`` changes in some ``rows`` of ``table``, and return that change set."""
+    key = _VERSION_RULES[table].key
+    values = F.struct(*rows.drop(key).columns)
+    revised = revise(rows.withColumn("before", values)).select(key, "before", values.alias("after"))
+    changes = checkpoint(revised.where("before IS DISTINCT FROM after"))
+    write_changes(release, table, changes, [key])
     return changes
 
 
-def restate_mart(release: Release, affected: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Replace the mart rows of the ``affected`` customers by ``recomputed`` and return the change set.
+def restate_mart(release: Release, affected: DataFrame | None, recomputed: DataFrame) -> DataFrame:
+    """Replace the mart rows of the ``affected`` customers, or of all, by ``recomputed`` and return the change set.
 
     The changes are also added to a log table, numbered by ``restatement``.
     """
-    stored = rows_with_keys(release.read(MART), affected, "customer_id")
+    stored = release.read(MART) if affected is None else rows_with_keys(release.read(MART), affected, "customer_id")
     number = release.store.notes.get("restatements", 0) + 1
     changes = row_changes(stored, recomputed, conversion.MART_KEY).withColumn("restatement", F.lit(number))
     changes = release.append(MART_CHANGES, changes)

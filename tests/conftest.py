@@ -1,10 +1,9 @@
 import pytest
 
 from promolens import TableStore, build_session
-from promolens.settings import RUN_CLOCK
 from promolens.warehouse.build import build_warehouse
 from tests.edge_cases import FEEDS
-from tests.support import data_dir, write_feeds
+from tests.support import RUN_CLOCK, data_dir, write_feeds
 from tests.tangled import tangled_feeds
 
 # The inputs are tiny, so compiling quickly pays more than compiling well.

@@ -1,5 +1,6 @@
 """Helpers shared by the tests: hand-built feeds, the second engine, and comparison of results."""
 
+import inspect
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -9,21 +10,35 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.crosscheck import Statements
+from promolens.jobs import all_jobs
 from promolens.plans.model import Model
 from promolens.session import summary_frame
-from promolens.sources.feeds import DELIVERIES, FEED_COLUMNS, feed_columns, feed_schema
+from promolens.sources.feeds import DELIVERIES, FEED_COLUMNS, LIST_COLUMNS, feed_columns, feed_schema
 
 STATEMENTS = Statements()
 
+# The moment at which the sample feeds end.
+RUN_CLOCK = datetime(2024, 6, 1)
+
 
 def data_dir(scale: str) -> str:
     """The folder of generated feeds at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def run_job(name: str, spark: SparkSession, folder: str, **options) -> DataFrame:
+    """Run a job under the clock of the sample feeds, unless it has none or is given another."""
+    job = all_jobs()[name]
+    clock = {"as_of": RUN_CLOCK} if "as_of" in inspect.signature(job).parameters else {}
+    return job(spark, folder, **clock | options)
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
@@ -76,7 +91,7 @@ class ListFeeds:
 
 
 def model_of(spark: SparkSession, **feeds: Sequence[tuple]) -> Model:
-    return Model(ListFeeds(spark, **feeds))
+    return Model(ListFeeds(spark, **feeds), RUN_CLOCK)
 
 
 def write_feed(path: Path, feed: str, rows: Sequence[tuple]) -> None:
@@ -90,7 +105,7 @@ def write_feeds(folder: Path, **feeds: Sequence[tuple]) -> str:
 
     The follow-up transactions are also written as the lines of a CSV file.
     """
-    for feed in (*FEED_COLUMNS, *DELIVERIES):
+    for feed in (*FEED_COLUMNS, *DELIVERIES, *LIST_COLUMNS):
         write_feed(folder / f"{feed}.parquet", feed, feeds.get(feed, []))
     records = [feed_columns("raw_transactions"), *feeds.get("next_transactions", [])]
     lines = [

@@ -73,4 +73,6 @@ def tangled_feeds(seed: int) -> dict[str, list[tuple]]:
         ("PR2404A", "Main", "2024-04-08", "2024-04-28", "split_pay", "credit"),
         ("PR2404B", None, "2024-04-07", "2024-05-31", "points", "debit"),
     ]
+    members = sorted({(row[1], row[2]) for row in feeds["raw_campaign_events"] if row[1] and row[2]})
+    feeds["campaign_trial_arms"] = [(*member, generator.choice(["target", "holdout", "other"])) for member in members]
     return feeds

@@ -10,7 +10,7 @@ import pytest
 from promolens.attribution import jobs
 from promolens.attribution.uncertainty import bootstrap_average_purchase
 from promolens.session import summary_frame
-from tests.support import assert_same_rows, crosscheck, rows_of
+from tests.support import RUN_CLOCK, assert_same_rows, crosscheck, rows_of
 
 
 def chance_to_win(paths: list[list], removed=None) -> float:
@@ -45,7 +45,7 @@ def test_markov_attribution_equals_value_iteration(spark, any_feeds):
             effects = {channel: 1 - chance_to_win(paths, channel) / chance_to_win(paths) for channel in channels}
             expected += [(campaign_id, name, e, won * e / sum(effects.values())) for name, e in effects.items()]
     assert expected
-    assert_same_rows(jobs.markov_channel_attribution(spark, any_feeds), expected)
+    assert_same_rows(jobs.markov_channel_attribution(spark, any_feeds, as_of=RUN_CLOCK), expected)
 
 
 def test_control_weights_equal_row_by_row_raking(spark, any_feeds):

@@ -8,7 +8,7 @@ from promolens.audiences import jobs
 from promolens.audiences.targeting import holdout_sample
 from promolens.plans.model import open_model
 from promolens.sources.store import TableStore
-from tests.support import assert_same_rows, crosscheck, data_dir, rows_of
+from tests.support import RUN_CLOCK, assert_same_rows, crosscheck, data_dir, rows_of
 
 MAIN_AUDIENCE = "SELECT customer_id, is_converted FROM mart_campaign_conversion WHERE campaign_id = 'PR2404A'"
 
@@ -44,7 +44,7 @@ def test_lookalike_scores_equal_a_plain_random_walk(spark, any_feeds):
         scores = {who: 0.85 * returned[who] + 0.15 * start[who] for who in start}
     assert sum(scores.values()) == pytest.approx(1)
     expected = [(who, who in sources, who in outcomes, score) for who, score in scores.items()]
-    assert_same_rows(jobs.lookalike_scores(spark, any_feeds), expected)
+    assert_same_rows(jobs.lookalike_scores(spark, any_feeds, as_of=RUN_CLOCK), expected)
 
 
 def test_the_holdout_is_an_exact_tenth_of_each_stratum(spark, tmp_path):
@@ -63,7 +63,7 @@ def test_the_holdout_is_an_exact_tenth_of_each_stratum(spark, tmp_path):
 
 
 def test_the_holdout_depends_on_the_seed_alone(spark, many_partitions):
-    model = open_model(spark, data_dir("sf0.01"))
+    model = open_model(spark, data_dir("sf0.01"), RUN_CLOCK)
     customers, cards = model.stg_customers, model.stg_cards
     arms = set(rows_of(holdout_sample(customers, cards)))
     assert set(rows_of(holdout_sample(customers.repartition(3), cards.union(cards)))) == arms

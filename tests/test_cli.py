@@ -27,10 +27,10 @@ def test_missing_input_is_reported_without_a_traceback(spark, tmp_path, caplog):
 
 def test_build_then_merge_then_report(spark, edge_dir, tmp_path, capsys):
     warehouse, reports = tmp_path / "warehouse", tmp_path / "reports"
-    assert run("build", "--input", edge_dir, "--warehouse", warehouse, "--as-of", "2024-06-01", "--no-partitioned") == 0
+    assert run("build", "--input", edge_dir, "--warehouse", warehouse, "--as-of", "2024-06-01") == 0
     assert "40 pass, 3 warn, 0 error" in capsys.readouterr().out
     write_feed(tmp_path / "delivery" / "next_customers.parquet", "next_customers", FEEDS["next_customers"])
-    assert run("merge", "--warehouse", warehouse, "--delivery", tmp_path / "delivery") == 0
+    assert run("merge", "--warehouse", warehouse, "--delivery", tmp_path / "delivery", "--as-of", "2024-06-01") == 0
     assert run("report", "--warehouse", warehouse, "--output", reports) == 0
     assert rows_of(TableStore(spark, reports).read("campaign_summary")) == [(16, 2, 11, 68.75)]
     capsys.readouterr()
@@ -45,6 +45,15 @@ def test_only_an_error_fails_a_test_run(spark, edge_warehouse, tmp_path):
     assert run("test", "--warehouse", edge_warehouse, "--severity", STRICT) == 1
 
 
+def test_a_failing_test_fails_the_run_however_it_is_started(spark, edge_warehouse, tmp_path, capsys):
+    file = tmp_path / "tests.toml"
+    for severity, exit_code in (("warn", 0), ("error", 1)):
+        file.write_text(f"[has_rows]\nquery = 'SELECT * FROM dim_customer'\nseverity = '{severity}'")
+        assert run("test", "--warehouse", edge_warehouse, "--tests", file) == exit_code
+        assert run("run", "declared_data_tests", "--data", edge_warehouse, "--tests", file) == exit_code
+        assert capsys.readouterr().out.count("has_rows") == 2
+
+
 def test_a_failed_build_still_prints_its_report(spark, edge_dir, tmp_path, capsys):
     assert run("build", "--input", edge_dir, "--warehouse", tmp_path, "--severity", STRICT) == 1
     assert "1 error, 4 skipped" in capsys.readouterr().out

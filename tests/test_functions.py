@@ -107,7 +107,7 @@ def test_decimals_agree_with_exact_arithmetic(spark, texts):
 def test_percentages_round_exact_halves_up(spark):
     pairs = [(part, whole) for whole in (8, 160, 800, 20000) for part in range(250)]
     frame = summary_frame(spark, [*pairs, (1, 0)], "part long, whole long")
-    results = rows_of(frame.select(measures.percent(F.col("part"), F.col("whole"))))
+    results = rows_of(frame.selectExpr(measures.percent("part", "whole")))
     expected = [(int(Fraction(10000 * part, whole) + Fraction(1, 2)) / 100,) for part, whole in pairs]
     assert results == [*expected, (None,)]
 

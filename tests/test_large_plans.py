@@ -1,18 +1,34 @@
 """The plans that large tables get, tried out on small ones."""
 
 import re
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from promolens.jobs import all_jobs
-from promolens.operators.joins import flag_links
+from promolens.attribution import journeys
+from promolens.learning import recommendations, response
+from promolens.operators.joins import flag_links, salted_lookup
 from promolens.plans.model import open_model
-from tests.support import STATEMENTS, assert_same_rows, executed_plan, run_sql
+from promolens.warehouse.data_tests import SUITE, count_violations
+from tests.support import (
+    STATEMENTS,
+    assert_same_rows,
+    at,
+    campaign,
+    customer,
+    event,
+    executed_plan,
+    model_of,
+    purchase,
+    run_job,
+    run_sql,
+)
 
 
 @pytest.mark.parametrize("name", ["fact_transaction_upsert", "dim_customer_upsert", "conversion_mart_refresh"])
 def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, no_broadcasts, tangled_dir, name):
-    assert_same_rows(all_jobs()[name](spark, tangled_dir), run_sql(tangled_dir, STATEMENTS[name]))
+    assert_same_rows(run_job(name, spark, tangled_dir), run_sql(tangled_dir, STATEMENTS[name]))
 
 
 def test_small_and_large_parents_are_flagged_alike(spark):
@@ -32,6 +48,68 @@ def test_whole_transactions_are_scanned_and_shuffled_once_on_their_way_to_the_fa
 
 
 def test_a_report_on_a_warehouse_reads_only_the_mart_with_its_filter_pushed_down(spark, edge_warehouse):
-    plan = executed_plan(all_jobs()["campaign_summary"](spark, edge_warehouse))
+    plan = executed_plan(run_job("campaign_summary", spark, edge_warehouse))
     assert plan.count("FileScan") == 1 and "EqualTo(campaign_id,PR2404A)" in plan
     assert "ReadSchema: struct<campaign_id:string,has_interacted:boolean,is_converted:boolean>" in plan
+
+
+def fact_days_read(frame) -> int:
+    """The day partitions of the transaction fact that are left to scan after pruning."""
+    leaves = frame._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(number) for number in range(leaves.size())]
+    (fact,) = (scan for scan in scans if "transaction_day" in scan.schema().fieldNames())
+    return fact.selectedPartitions().partitionCount()
+
+
+@pytest.mark.parametrize(
+    ("name", "module", "consumer", "days"),
+    [
+        ("top_merchants", None, None, "BETWEEN '2024-01-05' AND '2024-01-25'"),
+        ("conversion_drivers", response, "fit_logistic", "BETWEEN '2023-12-15' AND '2024-01-04'"),
+        ("merchant_recommendations", recommendations, "write_through", "< '2024-04-01'"),
+    ],
+)
+def test_jobs_on_a_warehouse_read_only_their_days(spark, edge_warehouse, monkeypatch, name, module, consumer, days):
+    def intercept(frame, *_, **__):
+        raise InterruptedError(frame)
+
+    if module:
+        monkeypatch.setattr(module, consumer, intercept)
+    try:
+        frame = run_job(name, spark, edge_warehouse)
+    except InterruptedError as intercepted:
+        (frame,) = intercepted.args
+    stored = open_model(spark, edge_warehouse).fact_transaction.select("transaction_day").distinct()
+    assert 0 < fact_days_read(frame) == stored.where(f"transaction_day {days}").count() < stored.count()
+
+
+@pytest.mark.parametrize(("relation", "parents"), [("stg_transactions", 0), ("fact_transaction", 2)])
+def test_all_data_tests_of_a_relation_share_one_scan(spark, edge_warehouse, relation, parents):
+    tests = [test for test in SUITE if test.relation == relation]
+    plan = count_violations(open_model(spark, edge_warehouse), tests)._jdf.queryExecution().sparkPlan()
+    assert len(tests) > 2 and plan.collectLeaves().size() == 1 + parents
+
+
+def test_the_instants_of_a_hot_customer_meet_their_journey_in_even_tasks(
+    spark, no_broadcasts, many_partitions, monkeypatch
+):
+    times = [str(at("2024-01-10") + timedelta(seconds=n)) for n in range(3000)]
+    model = model_of(
+        spark,
+        raw_customers=[customer("firm")],
+        raw_campaigns=[campaign("P1")],
+        raw_campaign_events=[event("E1", "firm")],
+        raw_transactions=[purchase(time, "firm", time) for time in times],
+    )
+    joins = []
+    monkeypatch.setattr(journeys, "salted_lookup", lambda *given: joins.append(salted_lookup(*given)) or joins[-1])
+    journeys.time_to_convert(model.audience, model.stg_campaign_events, model.stg_transactions)
+    per_task = [count for _, count in joins[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 and max(per_task) < 3000 / 4
+
+
+@pytest.mark.parametrize("name", ["campaign_lift", "organic_buyers"])
+def test_no_plan_shuffles_on_the_month_alone(spark, no_broadcasts, tangled_dir, name):
+    plan = executed_plan(run_job(name, spark, tangled_dir))
+    assert re.search(r"hashpartitioning\(_month#\d+, _lane#", plan)
+    assert not re.search(r"hashpartitioning\(_month#\d+, \d+\)", plan)

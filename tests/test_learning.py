@@ -12,6 +12,7 @@ from promolens.learning.recommendations import Recommender
 from promolens.plans.model import open_model
 from promolens.sources.store import TableStore
 from tests.support import (
+    RUN_CLOCK,
     assert_same_rows,
     campaign,
     crosscheck,
@@ -43,17 +44,17 @@ def test_odds_ratios_equal_newton_s_method(spark, any_feeds):
         gradient = terms.T @ (chance - outcome) / len(table) + penalty @ coefficients
         coefficients -= np.linalg.solve(terms.T * (chance * (1 - chance)) @ terms / len(table) + penalty, gradient)
     expected = zip(["intercept", *response.ODDS_TERMS], np.exp(coefficients).tolist(), strict=True)
-    assert_same_rows(jobs.conversion_drivers(spark, any_feeds), expected, tolerance=1e-8)
+    assert_same_rows(jobs.conversion_drivers(spark, any_feeds, as_of=RUN_CLOCK), expected, tolerance=1e-8)
 
 
 def test_models_fall_back_when_there_is_nothing_to_learn_from(spark, edge_dir):
-    assert jobs.conversion_drivers(spark, edge_dir, "PR2404B").isEmpty()
-    assert set(rows_of(jobs.conversion_propensity(spark, edge_dir), "score")) == {(0.5,)}
+    assert jobs.conversion_drivers(spark, edge_dir, "PR2404B", as_of=RUN_CLOCK).isEmpty()
+    assert set(rows_of(jobs.conversion_propensity(spark, edge_dir, as_of=RUN_CLOCK), "score")) == {(0.5,)}
 
 
 def test_propensity_ranks_as_well_as_past_purchases_without_seeing_the_outcome(spark, tmp_path):
     folder = data_dir("sf0.01")
-    scored = sorted(rows_of(jobs.conversion_propensity(spark, folder, output=str(tmp_path))))
+    scored = sorted(rows_of(jobs.conversion_propensity(spark, folder, output=str(tmp_path), as_of=RUN_CLOCK)))
     members = """SELECT customer_id, is_converted,
                         (SELECT count(*) FROM valid_purchases p
                          WHERE p.customer_id = m.customer_id AND installments = 3 AND day < start_date)
@@ -66,7 +67,7 @@ def test_propensity_ranks_as_well_as_past_purchases_without_seeing_the_outcome(s
     reported = TableStore(spark, tmp_path).read("conversion_propensity_evaluation").first()
     assert [reported.model_auc, reported.baseline_auc] == pytest.approx(areas) and areas[0] >= areas[1] - 0.01
 
-    blind = open_model(spark, folder)
+    blind = open_model(spark, folder, RUN_CLOCK)
     blind.use("stg_transactions", blind.stg_transactions.where("transaction_date < TIMESTAMP_NTZ '2024-04-08'"))
     known_then = "event_type = 'sent' OR event_date < TIMESTAMP_NTZ '2024-04-08'"
     blind.use("stg_campaign_events", blind.stg_campaign_events.where(known_then))
@@ -99,7 +100,7 @@ def test_segments_are_about_as_tight_as_the_best_of_ten_k_means_runs(spark, scal
     shoppers = """SELECT customer_id, count(*), histogram(category) FROM valid_purchases
                   WHERE customer_exists AND merchant_exists GROUP BY customer_id HAVING count(*) >= 5"""
     expected = sorted(crosscheck(folder, shoppers))
-    result = sorted(rows_of(jobs.customer_spend_segments(spark, folder)))
+    result = sorted(rows_of(jobs.customer_spend_segments(spark, folder, as_of=RUN_CLOCK)))
     assert [row[:2] for row in result] == [row[:2] for row in expected]
     categories = sorted({category for row in expected for category in row[2]})
     shares = np.array([[counts.get(name, 0) / total for name in categories] for _, total, counts in expected])
@@ -171,7 +172,8 @@ def test_recommendations_are_new_merchants_and_beat_popularity(spark, tmp_path):
     buyers = Counter(shop for shops in visited.values() for shop in shops)
     by_popularity = sorted(buyers, key=lambda shop: (-buyers[shop], shop))
     offers = defaultdict(list)
-    for who, *offer in sorted(rows_of(jobs.merchant_recommendations(spark, folder, output=str(tmp_path)))):
+    recommended = jobs.merchant_recommendations(spark, folder, output=str(tmp_path), as_of=RUN_CLOCK)
+    for who, *offer in sorted(rows_of(recommended)):
         offers[who].append(offer)
     assert offers.keys() == visited.keys()
     model_hits = baseline_hits = 0
@@ -208,7 +210,7 @@ def test_reading_the_top_of_each_chart_equals_scoring_every_merchant(spark):
     for who in homes:
         scores = sorted((score(who, shop) for shop in shops if not tally[who, shop]), reverse=True)
         expected += [(who, position, value) for position, value in enumerate(scores[:5], start=1)]
-    model = open_model(spark, folder)
+    model = open_model(spark, folder, RUN_CLOCK)
     recommender = Recommender(model.stg_customers, model.dim_merchant, model.stg_transactions, date(2024, 4, 1))
     assert_same_rows(recommender.personal().drop("merchant_id"), expected)
 
@@ -240,7 +242,7 @@ def test_the_forecast_beats_the_naive_one_on_held_out_days(spark, tmp_path):
         for name in {category for category, day in counts if day < first_day}
         for n in range(21)
     ]
-    result = jobs.purchase_volume_forecast(spark, folder, output=str(tmp_path))
+    result = jobs.purchase_volume_forecast(spark, folder, output=str(tmp_path), as_of=RUN_CLOCK)
     assert_same_rows(result.drop("forecast"), expected)
     reported = TableStore(spark, tmp_path).read("purchase_volume_forecast_evaluation").first()
     assert reported.forecast_error == pytest.approx(sum(abs(a - b) for a, b in rows_of(result, "forecast", "actual")))

@@ -1,6 +1,7 @@
 """The business rules, against answers worked out by hand."""
 
 import random
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -11,7 +12,18 @@ from promolens.plans.model import STAGING_VIEWS, open_model
 from promolens.reports.pack import campaign_reports
 from promolens.sources.store import TableStore
 from tests.edge_cases import FEEDS, MAIN, OTHER
-from tests.support import assert_same_rows, at, model_of, rows_of
+from tests.support import (
+    RUN_CLOCK,
+    assert_same_rows,
+    at,
+    campaign,
+    customer,
+    event,
+    model_of,
+    purchase,
+    rows_of,
+    write_feeds,
+)
 
 
 @pytest.fixture(scope="module")
@@ -104,15 +116,35 @@ def test_the_clock_decides_what_is_future(spark, edge_dir, edge_warehouse):
         open_model(spark, edge_warehouse, at("2024-01-06"))
 
 
+def test_the_clock_is_the_present_unless_given(spark, tmp_path):
+    yesterday, tomorrow = (str(date.today() + timedelta(days=days)) for days in (-1, 2))
+    folder = write_feeds(
+        tmp_path,
+        raw_customers=[customer("C1")],
+        raw_campaigns=[campaign("P1", yesterday, tomorrow)],
+        raw_campaign_events=[event("E1", "C1")],
+        raw_transactions=[purchase("T1", "C1", yesterday), purchase("T2", "C1", tomorrow)],
+    )
+    assert rows_of(jobs.mart_campaign_conversion(spark, folder), "purchase_count") == [(1,)]
+
+
+def test_a_published_view_keeps_its_own_rows(spark):
+    first = model_of(spark, raw_customers=[customer("C1")]).publish_view("stg_customers")
+    model_of(spark, raw_customers=[customer("C2")]).publish_view("stg_customers")
+    assert rows_of(first, "customer_id") == [("C1",)]
+    assert "View" not in first._jdf.queryExecution().analyzed().toString()
+
+
 def test_repeating_and_reordering_rows_changes_nothing(spark, edge_dir):
     generator = random.Random(6)
     shuffled = model_of(spark, **{feed: generator.sample(rows * 2, 2 * len(rows)) for feed, rows in FEEDS.items()})
     for view in STAGING_VIEWS.values():
-        assert_same_rows(shuffled[view], open_model(spark, edge_dir)[view])
+        assert_same_rows(shuffled[view], open_model(spark, edge_dir, RUN_CLOCK)[view])
 
 
 def test_the_default_rule_gives_the_official_mart(spark, edge_dir, model):
-    assert_same_rows(jobs.configurable_conversion(spark, edge_dir, ConversionRule()), model.mart_campaign_conversion)
+    under_default = jobs.configurable_conversion(spark, edge_dir, ConversionRule(), RUN_CLOCK)
+    assert_same_rows(under_default, model.mart_campaign_conversion)
 
 
 def test_reports_and_their_order(spark, edge_warehouse):

@@ -7,7 +7,7 @@ from promolens.sketches.distinct import reach_rollup, reach_summaries
 from promolens.sketches.distribution import heavy_keys, ticket_quantiles
 from promolens.sources.feeds import feed_columns
 from promolens.sources.store import TableStore
-from tests.support import assert_same_rows, crosscheck, rows_of
+from tests.support import RUN_CLOCK, assert_same_rows, crosscheck, rows_of
 
 
 def assert_close_counts(estimated: list[tuple], exact: list[tuple]) -> None:
@@ -48,13 +48,14 @@ def test_rolling_buyers(spark, any_feeds):
     exact = """SELECT category, day + later::INT AS last_day, count(*), count(DISTINCT customer_id)
                FROM valid_purchases, range(21) offsets (later)
                WHERE installments = 3 AND customer_id IS NOT NULL AND last_day <= DATE '2024-06-01' GROUP BY ALL"""
-    assert_close_counts(rows_of(jobs.approx_rolling_buyers(spark, any_feeds)), crosscheck(any_feeds, exact))
+    estimates = jobs.approx_rolling_buyers(spark, any_feeds, as_of=RUN_CLOCK)
+    assert_close_counts(rows_of(estimates), crosscheck(any_feeds, exact))
 
 
 def test_ticket_quantiles(spark, any_feeds):
     exact = "SELECT category, is_3_installments, list(amount ORDER BY amount) FROM valid_purchases GROUP BY ALL"
     groups = {row[:2]: row[2] for row in crosscheck(any_feeds, exact)}
-    result = rows_of(jobs.approx_ticket_quantiles(spark, any_feeds))
+    result = rows_of(jobs.approx_ticket_quantiles(spark, any_feeds, as_of=RUN_CLOCK))
     assert_same_rows([row[:3] for row in result], [(*group, len(amounts)) for group, amounts in groups.items()])
     for row in result:
         amounts, slack = groups[row[:2]], 0.002 * row[2] + 1

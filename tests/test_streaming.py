@@ -1,17 +1,29 @@
 """Each stream is fed by hand, stopped after every delivery, and made to repeat a batch."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
 
 import pytest
 
-from promolens.settings import RUN_CLOCK
+from promolens.plans.model import open_feeds
 from promolens.sources.feeds import feed_columns
-from promolens.sources.store import TableStore
+from promolens.sources.store import Release, TableStore
 from promolens.streaming import engagement, monitor, tables
 from promolens.streaming.arrivals import read_arrivals
-from tests.support import assert_same_rows, at, campaign, customer, event, model_of, purchase, write_feed
+from tests.support import (
+    RUN_CLOCK,
+    assert_same_rows,
+    at,
+    campaign,
+    customer,
+    event,
+    model_of,
+    purchase,
+    run_job,
+    write_feed,
+    write_feeds,
+)
 
 EVENTS, TRANSACTIONS = "raw_campaign_events", "raw_transactions"
 STATIC = {"raw_customers": [customer("C1"), customer("C2")], "raw_campaigns": [campaign("P1")]}
@@ -93,6 +105,48 @@ def test_the_mart_takes_back_what_a_superseded_row_caused(spark, tmp_path, model
     assert_same_rows(after([bounced], [moved_back]), [("C1", 1)])
 
 
+def test_a_stream_carries_on_from_a_stored_mart_without_reading_a_feed_again(spark, tmp_path, monkeypatch):
+    earlier = STATIC | {EVENTS: [event("E1", "C1"), event("E2", "C2")], TRANSACTIONS: [purchase("T1", "C1")]}
+    folder = write_feeds(tmp_path / "feeds", **earlier)
+    run_job("mart_campaign_conversion", spark, folder, output=str(tmp_path / "store"))
+    model = open_feeds(spark, folder, RUN_CLOCK)
+    stream = Stream(spark, tmp_path, partial(tables.maintain_conversion_mart, model=model), EVENTS, TRANSACTIONS)
+    stream.deliver([], [purchase("T2", "C1")])
+    monkeypatch.setattr(model.feeds, "read", None)
+    stream.deliver([], [purchase("T3", "C2")])
+    mart = stream.store.read("mart_campaign_conversion")
+    assert_same_rows(mart.select("customer_id", "purchase_count"), [("C1", 2), ("C2", 1)])
+
+
+def test_a_running_stream_follows_the_present(spark, tmp_path):
+    store = TableStore(spark, tmp_path / "store")
+    write_feed(tmp_path / "inbox" / "0.parquet", EVENTS, [])
+    arrivals = read_arrivals(spark, str(tmp_path / "inbox"), EVENTS)
+    with pytest.raises(ValueError, match="fixed clock"):
+        engagement.maintain_hourly_counts(arrivals, RUN_CLOCK, store, every="1 second")
+    query = engagement.maintain_hourly_counts(arrivals, None, store, every="1 second")
+    try:
+        query.processAllAvailable()
+        (now,) = spark.sql("SELECT string(localtimestamp())").first()
+        write_feed(tmp_path / "1.parquet", EVENTS, [event("E1", "C1", when=now), event("E2", "C1", when="2999-01-01")])
+        (tmp_path / "inbox" / "1.parquet").hardlink_to(tmp_path / "1.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(store.read(engagement.HOURLY_COUNTS).select("sent"), [(1,)])
+
+
+def test_a_batch_reads_only_the_session_days_that_it_can_touch(spark, tmp_path, monkeypatch):
+    start = partial(engagement.maintain_sessions, as_of=RUN_CLOCK, gap=timedelta(days=1))
+    stream, days_read, read_days = Stream(spark, tmp_path, start, EVENTS), set(), Release.read_days
+    stream.deliver([event(f"E{day}", "C1", "opened", f"2024-01-{day}") for day in (10, 20, 21, 22, 30)])
+    monkeypatch.setattr(Release, "read", None)
+    monkeypatch.setattr(Release, "read_days", lambda *given: days_read.update(given[2]) or read_days(*given))
+    stream.deliver([event("E23", "C1", "opened", "2024-01-23")])
+    assert {day.day for day in days_read} == {20, 21, 22, 23, 24}
+    assert_same_rows(stream.store.read(engagement.SESSIONS).select("opens"), [(1,), (4,), (1,)])
+
+
 def test_hourly_counts_ignore_resends_but_not_late_rows(spark, tmp_path):
     stream = Stream(spark, tmp_path, partial(engagement.maintain_hourly_counts, as_of=RUN_CLOCK), EVENTS)
     latest, future = event("E2", "C1", when="2024-05-31 23:59"), event("E3", "C1", when="2099-01-01")

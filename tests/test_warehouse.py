@@ -7,21 +7,32 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
-from promolens.cli import main
 from promolens.operators.changes import change_kind
 from promolens.operators.checks import DataQualityError
 from promolens.plans.model import TABLES, Model, open_model, open_warehouse
-from promolens.settings import RUN_CLOCK
+from promolens.reports.campaign import metrics_by_campaign
 from promolens.sources.feeds import DELIVERIES
 from promolens.sources.store import TableStore
 from promolens.warehouse import build, jobs, merge
 from promolens.warehouse.build import build_warehouse, resume_build
-from promolens.warehouse.data_tests import SUITE, DataTest, grade, with_severities
+from promolens.warehouse.data_tests import SUITE, DataTest, DeclarationError, declared_tests, grade, with_severities
 from promolens.warehouse.delivery import apply_delivery
 from promolens.warehouse.history import customer_history
 from promolens.warehouse.layout import write_table
+from promolens.warehouse.names import PUBLISHED
 from tests.edge_cases import FEEDS, MAIN
-from tests.support import ListFeeds, assert_same_rows, at, customer, model_of, purchase, rows_of, write_feeds
+from tests.support import (
+    RUN_CLOCK,
+    ListFeeds,
+    assert_same_rows,
+    at,
+    customer,
+    model_of,
+    purchase,
+    rows_of,
+    run_job,
+    write_feeds,
+)
 
 ALL_DELIVERED = FEEDS | {feed: FEEDS[feed] + FEEDS[delivery] for delivery, feed in DELIVERIES.items()}
 RESTATED = [
@@ -88,7 +99,8 @@ def test_a_resumed_build_reuses_finished_tables_and_the_first_clock(spark, edge_
 
 
 def test_data_tests_read_the_relation_they_name(spark, edge_warehouse):
-    model = open_warehouse(TableStore(spark, edge_warehouse), staging_from_feeds=True)
+    model = open_warehouse(TableStore(spark, edge_warehouse))
+    model.use("stg_merchants", model.stg_merchants)
     model.use("dim_merchant", model.dim_merchant.union(model.dim_merchant.where("merchant_id = 'M2'")))
     failed = [result for result in grade(model) if result.status == "error"]
     assert failed == [("dim_merchant.merchant_id.unique", "error", 1, "error")]
@@ -102,7 +114,7 @@ def test_misspelt_severities_are_refused(severities):
         with_severities(severities)
 
 
-def test_a_heavy_day_is_spread_over_files_in_customer_order(spark, tmp_path):
+def test_a_heavy_day_is_spread_over_files_in_customer_order(spark, many_partitions, tmp_path):
     rows = [purchase(f"T{n}", "firm" if n % 2 else f"C{n % 97}", merchant_id=f"M{n % 7}") for n in range(2000)]
     store = TableStore(spark, tmp_path)
     with store.release() as release:
@@ -122,18 +134,18 @@ def test_a_date_range_reads_only_its_days(spark, edge_warehouse):
 
 
 def test_an_upsert_rewrites_only_changed_days_and_only_once(spark, edge_dir, tmp_path):
-    jobs.publish_partitioned_facts(spark, edge_dir, output=str(tmp_path))
+    jobs.publish_partitioned_facts(spark, edge_dir, output=str(tmp_path), as_of=RUN_CLOCK)
     before = set(TableStore(spark, tmp_path).folders("fact_transaction"))
     without_history = write_feeds(tmp_path / "feeds", **FEEDS | {"raw_transactions": []})
 
-    merged = jobs.fact_transaction_upsert(spark, without_history, output=str(tmp_path))
+    merged = jobs.fact_transaction_upsert(spark, without_history, output=str(tmp_path), as_of=RUN_CLOCK)
     expected = model_of(spark, **FEEDS | {"raw_transactions": ALL_DELIVERED["raw_transactions"]}).fact_transaction
     assert_same_rows(merged.drop("action"), expected)
     after = set(TableStore(spark, tmp_path).folders("fact_transaction"))
     assert days_of(after - before) == {"2024-01-06", "2024-01-10", "2024-01-26"}
     assert days_of(before) - days_of(after) == {"2024-01-05", "2024-01-25", "__HIVE_DEFAULT_PARTITION__"}
 
-    again = jobs.fact_transaction_upsert(spark, without_history, output=str(tmp_path))
+    again = jobs.fact_transaction_upsert(spark, without_history, output=str(tmp_path), as_of=RUN_CLOCK)
     assert set(rows_of(again, "action")) == {("unchanged",)}
     assert set(TableStore(spark, tmp_path).folders("fact_transaction")) == after
 
@@ -148,35 +160,108 @@ def test_a_delivery_equals_a_rebuild_even_after_a_stop(spark, edge_dir, tmp_path
     before = published()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(merge, "restate_mart", stop)
-        apply_delivery(TableStore(spark, tmp_path), *delivery)
+        apply_delivery(TableStore(spark, tmp_path), *delivery, RUN_CLOCK)
     assert published() == before
 
     store = TableStore(spark, tmp_path)
-    assert_same_rows(apply_delivery(store, *delivery).select("customer_id", change_kind()), RESTATED)
+    assert_same_rows(apply_delivery(store, *delivery, RUN_CLOCK).select("customer_id", change_kind()), RESTATED)
     for table in TABLES:
         assert_same_rows(store.read(table), model_of(spark, **ALL_DELIVERED)[table])
     after = published()
-    assert apply_delivery(store, *delivery).isEmpty() and published() == after
+    assert apply_delivery(store, *delivery, RUN_CLOCK).isEmpty() and published() == after
 
 
-def test_a_delivery_can_move_the_clock(spark, edge_dir, tmp_path):
-    store, later = TableStore(spark, tmp_path), at("2099-06-01")
-    build_warehouse(store, edge_dir, at("2024-01-10 11:00"), tests=())
-    apply_delivery(store, *map(ListFeeds(spark, **FEEDS).read, DELIVERIES), as_of=later)
+def test_the_nightly_delivery_moves_the_clock_and_reaches_names_and_raw_checks(spark, edge_dir, tmp_path):
+    later = at("2099-06-01")
+    build_warehouse(TableStore(spark, tmp_path), edge_dir, at("2024-01-10 11:00"), tests=(), database="nightly")
+    for _ in range(2):
+        jobs.warehouse_apply_delivery(spark, edge_dir, later, str(tmp_path))
     reopened, rebuilt = open_model(spark, tmp_path, later), Model(ListFeeds(spark, **ALL_DELIVERED), later)
     for table in TABLES:
         assert_same_rows(reopened[table], rebuilt[table])
-
-
-def test_a_refresh_logs_its_changes_and_survives_compaction(spark, edge_dir, tmp_path):
-    changes = jobs.conversion_mart_refresh(spark, edge_dir, output=str(tmp_path))
+    assert_same_rows(spark.newSession().table("nightly.stg_transactions"), rebuilt.stg_transactions)
+    assert_same_rows(reopened.feeds.read("raw_transactions"), ALL_DELIVERED["raw_transactions"])
+
+
+@pytest.mark.parametrize("earlier", [["mart_campaign_conversion"], ["build"], ["build", "fact_transaction_upsert"]])
+def test_a_refresh_of_a_stored_mart_equals_a_rebuild(spark, edge_dir, tmp_path, earlier):
+    for name in earlier:
+        if name == "build":
+            build_warehouse(TableStore(spark, tmp_path), edge_dir, RUN_CLOCK, tests=(), database=None)
+        else:
+            run_job(name, spark, edge_dir, output=str(tmp_path))
+    changes = run_job("conversion_mart_refresh", spark, edge_dir, output=str(tmp_path))
     assert_same_rows(changes.select("customer_id", "change"), RESTATED)
-    assert main(["compact", "--output", str(tmp_path)]) == 0
-    assert jobs.conversion_mart_refresh(spark, edge_dir, output=str(tmp_path)).isEmpty()
+    assert run_job("conversion_mart_refresh", spark, edge_dir, output=str(tmp_path)).isEmpty()
     store = TableStore(spark, tmp_path)
     assert_same_rows(store.read(merge.MART), model_of(spark, **ALL_DELIVERED)[merge.MART])
     assert rows_of(store.read(merge.MART_CHANGES), "campaign_id", "restatement") == [(MAIN, 1)] * len(RESTATED)
-    assert store.read("transaction_ledger").where("is_retracted").isEmpty()
+
+
+def test_a_mart_is_not_refreshed_without_its_history(spark, edge_dir, tmp_path):
+    before = rows_of(run_job("mart_campaign_conversion", spark, edge_dir, output=str(tmp_path)))
+    delivery_only = write_feeds(tmp_path / "feeds", **FEEDS | {"raw_campaign_events": [], "raw_transactions": []})
+    with pytest.raises(DataQualityError, match="not built from these feeds"):
+        run_job("conversion_mart_refresh", spark, delivery_only, output=str(tmp_path))
+    assert_same_rows(TableStore(spark, tmp_path).read(merge.MART), before)
+
+
+def test_upserts_on_one_location_take_their_parents_from_it(spark, tmp_path):
+    feeds = {
+        "raw_transactions": [purchase("T0", "other", "2024-01-01"), purchase("T1", "late", "2024-01-02")],
+        "next_customers": [customer("late")],
+        "next_transactions": [purchase("T2", "late", "2024-01-03")],
+    }
+    folder, output = write_feeds(tmp_path / "feeds", **feeds), str(tmp_path / "tables")
+    run_job("fact_transaction", spark, folder, output=output)
+    before = set(TableStore(spark, output).folders("fact_transaction"))
+    run_job("dim_customer_upsert", spark, folder, output=output)
+    merged = run_job("fact_transaction_upsert", spark, folder, output=output)
+    assert_same_rows(merged.select("transaction_id", "customer_exists"), [("T0", False), ("T1", True), ("T2", True)])
+    assert days_of(before & set(TableStore(spark, output).folders("fact_transaction"))) == {"2024-01-01"}
+
+
+def test_another_session_reads_the_latest_build_by_name(spark, edge_dir, tmp_path):
+    location, reader = str(tmp_path / "it's a warehouse"), spark.newSession()
+    build_warehouse(TableStore(spark, location), edge_dir, at("2024-01-06"), tests=())
+    assert rows_of(reader.sql("SELECT count_if(is_valid_transaction) < 5 FROM fact_transaction")) == [(True,)]
+    listed = rows_of(jobs.warehouse_catalog(spark, edge_dir, output=location))
+    present, expected = Model(ListFeeds(spark, **FEEDS)), []
+    for name in PUBLISHED:
+        frame = metrics_by_campaign(present.conversions) if name == "campaign_metrics" else present[name]
+        rows = rows_of(frame)
+        assert_same_rows(reader.sql(f"SELECT * FROM {name}"), rows)
+        for place, (column, kind) in enumerate(frame.dtypes):
+            values = [row[place] for row in rows]
+            true_count = values.count(True) if kind == "boolean" else None
+            expected.append((name, column, kind, len(rows), values.count(None), true_count))
+    assert_same_rows(listed, expected)
+    assert len(listed) == 120
+    assert reader.table("campaign_metrics")._jdf.queryExecution().sparkPlan().collectLeaves().size() == 1
+
+
+def test_declared_tests_run_even_if_others_are_invalid(spark):
+    people = [customer("C1", region=""), customer("C2", region=""), customer("C3", region=None)]
+    model = model_of(spark, raw_customers=people, raw_transactions=[purchase(f"T{n}", f"C{n % 2}") for n in range(5)])
+    declarations = """
+        listed = {rule = "accepted_values", relation = "stg_customers", column = "region", allowed = ["North"]}
+        pair = {rule = "unique", relation = "stg_customers", column = ["region", "city"], severity = "warn"}
+        known = {rule = "relationship", relation = "stg_transactions", column = "customer_id", parent = "dim_customer"}
+        shaped = {query = "WITH t AS (FROM stg_customers) SELECT * FROM t WHERE customer_id NOT RLIKE '^C.{1}$';"}
+        no_table = {rule = "not_null", relation = "feeds", column = "region"}
+        no_query = {query = "DROP VIEW stg_customers"}
+    """
+    assert grade(model, declared_tests(declarations)) == [
+        ("listed", "error", 1, "error"),
+        ("pair", "warn", 1, "warn"),
+        ("known", "error", 3, "error"),
+        ("shaped", "error", 0, "pass"),
+        ("no_table", "error", None, "invalid"),
+        ("no_query", "error", None, "invalid"),
+    ]
+    for broken in ("t = 1", "t = {rule = 'uniq'}", "t = {query = 'SELECT 1', severty = 'warn'}", "t = {"):
+        with pytest.raises(DeclarationError):
+            declared_tests(broken)
 
 
 def test_history_starts_a_version_only_when_a_tracked_value_changes(spark, many_partitions):
