@@ -66,8 +66,9 @@ def _cap_height(dimensions: int, share: float) -> float:
     return float(heights[np.searchsorted(area, share * area[-1])])
 
 
-def _chance_to_meet(code: ProductCode, dimensions: int, cosine: float, generator: np.random.Generator) -> float:
+def _chance_to_meet(dimensions: int, directions: float, cosine: float, generator: np.random.Generator) -> float:
     """How often two vectors at ``cosine`` share a filter. The random rotation makes this the same for any data."""
+    code = ProductCode(dimensions, directions, generator)
     first, aside = generator.standard_normal((2, _TRIAL_PAIRS, dimensions))
     first /= np.linalg.norm(first, axis=1, keepdims=True)
     aside -= first * np.sum(first * aside, axis=1, keepdims=True)
@@ -81,8 +82,8 @@ def plan_codes(dimensions: int, population: int, cosine: float, miss_rate: float
     """Codes fine enough for ``population`` vectors, and enough of them to miss at most ``miss_rate`` at ``cosine``."""
     generator = np.random.default_rng([seed, dimensions])
     padded, directions = max(dimensions, _LEAST_DIMENSIONS), max(population * _LIST_SIZE / _LOAD, _LEAST_DIRECTIONS)
-    # A loose threshold needs wider caps, and so fuller filters.
-    while (chance := _chance_to_meet(ProductCode(padded, directions, generator), padded, cosine, generator)) < _LEAST_CHANCE:
+    while (chance := _chance_to_meet(padded, directions, cosine, generator)) < _LEAST_CHANCE:
+        # A loose threshold needs wider caps, and so fuller filters.
         directions = max(directions / 4, 4)
     count = math.ceil(math.log(miss_rate) / math.log1p(-chance))
     return [ProductCode(dimensions, directions, generator) for _ in range(count)]

@@ -3,8 +3,12 @@
 Equal vectors are folded into one point. Points that pass a common filter are compared tile by
 tile, and a pair counts only under the first filter that it shares. A tile reports one count and
 one spanning link per point, so the pairs of a dense group are never written out.
+
+A crowd of near copies is not compared pair by pair at all. Its points lie within half the linking
+angle of their centre, which proves that every two of them are linked.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -16,13 +20,15 @@ from pyspark.sql import functions as F
 from promolens.llm.arrays import Ragged
 from promolens.llm.cap_filters import ProductCode, passed_filters, plan_codes
 from promolens.llm.tasks import Batches, map_batches
-from promolens.llm.tiles import Tile, compare_tiles, deal_tiles
+from promolens.llm.tiles import Tile, compare_tiles, deal_tiles, minority_probes, shared_buckets, with_labels
 from promolens.operators.components import connected_components
 from promolens.operators.joins import lanes_taken, spread_lookup
 from promolens.session import write_through
 
 COSINE = 0.95
 _DECODED_AT_ONCE = 1024
+# A filter that this many points pass is searched for a crowd.
+_CROWD_POINTS = 64
 
 
 def find_near_vectors(
@@ -59,9 +65,12 @@ def find_near_vectors(
     decoded = map_batches(distinct, partial(_list_decode, codes), schema)
     points = write_through(decoded.withColumn("id", F.monotonically_increasing_id()), "points")
 
-    tiles = deal_tiles(points.select("id", F.explode("filters").alias("bucket"), F.lit(True).alias("probe")), block_rows)
-    found = compare_tiles(tiles, points.drop("_lanes"), partial(_link, cosine), "id long, node long, links long, root long")
-    found = write_through(found.groupBy("id", "node", "root").agg(F.sum("links").alias("links")), "links")
+    members = shared_buckets(points, "filters")
+    crowds = write_through(_crowds(points, members, cosine), "crowds")
+    tiles, details = deal_tiles(minority_probes(members, crowds), block_rows), with_labels(points, crowds)
+    compared = compare_tiles(tiles, details, partial(_link, cosine), "id long, node long, links long, root long")
+    found = compared.unionByName(crowds.drop("label")).groupBy("id", "node", "root").agg(F.sum("links").alias("links"))
+    found = write_through(found, "links")
     components = connected_components(found, "node", "root").withColumnRenamed("node", "first_id")
 
     linked = (
@@ -78,6 +87,37 @@ def find_near_vectors(
     )
 
 
+def _crowds(points: DataFrame, members: DataFrame, cosine: float) -> DataFrame:
+    """The points that lie close to the centre of their fullest filter, with their ``links`` within that crowd."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), lanes_taken("id"))
+    crowded = spread_lookup(members, sizes.where(F.col("size") >= _CROWD_POINTS), "bucket", "id")
+    fullest = crowded.groupBy("id").agg(F.expr("max(struct(size, bucket)).bucket AS bucket"))
+    norm = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))")
+    measured = points.join(fullest, "id").withColumn("norm", norm).where("norm BETWEEN 1e-100 AND 1e100")
+    units = measured.selectExpr("id", "bucket", "first_id", "copies", "transform(vector, x -> x / norm) AS unit")
+    units = write_through(units, "crowds")
+
+    # Whole numbers add up to the same centre in any order, so a task that runs again agrees with the first.
+    sums = (
+        units.select("id", "bucket", F.posexplode("unit"))
+        .groupBy("bucket", "pos")
+        .agg(F.expr("double(sum(bigint(col * 1e6))) AS value"), lanes_taken("id"))
+    )
+    centres = sums.groupBy("bucket").agg(
+        F.expr("sort_array(collect_list(struct(pos, value))).value AS centre"),
+        F.expr("sqrt(sum(value * value)) AS length"),
+        F.bit_or("_lanes").alias("_lanes"),
+    )
+    projection = F.expr("aggregate(zip_with(unit, centre, (x, y) -> x * y), 0D, (sum, x) -> sum + x)")
+    is_close = projection > F.col("length") * (math.sqrt((1 + cosine) / 2) + 1e-9)
+    inside = spread_lookup(units, centres, "bucket", "id", where=is_close).select("id", "bucket", "first_id", "copies")
+    totals = inside.groupBy("bucket").agg(
+        F.min("id").alias("label"), F.min("first_id").alias("root"), F.sum("copies").alias("rows"), lanes_taken("id")
+    )
+    counted = spread_lookup(inside, totals, "bucket", "id")
+    return counted.selectExpr("id", "label", "first_id AS node", "root", "rows - copies AS links")
+
+
 def _unit_rows(vectors: Ragged) -> np.ndarray:
     """Vectors of one length at norm one, in double precision. One without a direction becomes NaN."""
     matrix = vectors.values.astype(np.float64).reshape(len(vectors), -1)
@@ -102,13 +142,13 @@ def _list_decode(codes: Callable[[int], list[ProductCode]], batches: Batches) ->
 
 def _link(cosine: float, batch: pa.RecordBatch, tiles: list[Tile]) -> Iterator[pa.RecordBatch]:
     vectors, filters = Ragged.from_lists(batch["vector"]), Ragged.from_lists(batch["filters"])
-    buckets, nodes, copies = (batch[name].to_numpy() for name in ("bucket", "first_id", "copies"))
+    buckets, labels, nodes, copies = (batch[name].to_numpy() for name in ("bucket", "label", "first_id", "copies"))
     links, roots = np.zeros(len(batch), np.int64), nodes.copy()
     for tile in tiles:
         start, stop = tile.left.start, tile.right.stop
         left, right = slice(tile.left.stop - start), slice(tile.right.start - start, None)
         units = _unit_rows(vectors.rows(start, stop))
-        near = tile.once(units[left] @ units[right].T >= cosine)
+        near = tile.once((units[left] @ units[right].T >= cosine) & (labels[tile.left, None] != labels[tile.right]))
         if near.any():
             earlier = _earlier_filters(filters.rows(start, stop), buckets[start])
             counted = near & (earlier[left] @ earlier[right].T == 0)

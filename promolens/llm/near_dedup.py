@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from promolens.llm import darts, shingles
 from promolens.llm.arrays import Ragged, mix
 from promolens.llm.tasks import Batches, map_batches, small_batches, text_of
-from promolens.llm.tiles import Tile, compare_tiles, deal_tiles
+from promolens.llm.tiles import Tile, compare_tiles, deal_tiles, minority_probes, shared_buckets, with_labels
 from promolens.operators.components import connected_components
 from promolens.operators.joins import lanes_taken, likely_rows, lookup, spread_lookup
 from promolens.session import write_through
@@ -60,9 +60,7 @@ def find_near_copies(
     """
     classes = _classes(docs, rule, id_col, text_col)
     rows = lookup(docs.select(F.col(id_col).alias("node")), classes, "node", "left")
-    return rows.select(
-        F.col("node").alias(id_col), F.coalesce("component", "node").alias("class_id"), F.isnull("component").alias("kept")
-    )
+    return rows.selectExpr(f"node AS `{id_col}`", "coalesce(component, node) AS class_id", "component IS NULL AS kept")
 
 
 def drop_near_copies(
@@ -86,7 +84,7 @@ def _classes(docs: DataFrame, rule: NearRule, id_col: str, text_col: str) -> Dat
     copies = spread_lookup(signed.select("id", "content"), contents.where("second < last"), "content", "id")
     copies = write_through(copies.where("id > second").selectExpr("id AS first", "second"), "copies")
     distinct = signed.select("id", "buckets").join(copies.selectExpr("first AS id"), "id", "left_anti")
-    members = write_through(_shared_buckets(distinct), "buckets")
+    members = shared_buckets(distinct, "buckets")
     sketches = likely_rows(signed.select("id", "weight", "parity"), members, "id", _BITMAP_WORDS).dropDuplicates(["id"])
 
     classes = connected_components(_verified(_pivot_pairs(members, sketches, rule), texts, rule), "first", "second")
@@ -113,40 +111,19 @@ def _sign(rule: NearRule, batches: Batches) -> Batches:
         )
 
 
-def _shared_buckets(signed: DataFrame) -> DataFrame:
-    """``bucket`` and ``id`` wherever a bucket has several members. One random member of each is its ``pivot``."""
-    entries = signed.select("id", F.explode("buckets").alias("bucket"))
-    draw = F.xxhash64("id", "bucket")
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min(draw).alias("lowest"), lanes_taken("id"))
-    shared = spread_lookup(entries, buckets.where("size > 1"), "bucket", "id")
-    return shared.select("bucket", "id", (draw == F.col("lowest")).alias("pivot")).distinct()
-
-
 def _pivot_pairs(members: DataFrame, sketches: DataFrame, rule: NearRule) -> DataFrame:
     """Two pairs per text out of those with its pivots: the most promising, and one at random."""
-    pairs = _plausible_pairs(members.withColumnRenamed("pivot", "probe"), sketches.withColumn("label", F.col("id")), rule)
-    choices = [F.min(F.struct(by.alias("by"), "first"))["first"] for by in (F.col("gap"), F.xxhash64("first", "second"))]
+    unlabelled = sketches.withColumn("label", F.col("id"))
+    pairs = _plausible_pairs(members.withColumnRenamed("pivot", "probe"), unlabelled, rule)
+    choices = [F.expr(f"min(struct({rank} AS rank, first)).first") for rank in ("gap", "xxhash64(first, second)")]
     chosen = pairs.groupBy("second").agg(F.array(*choices).alias("pivots"))
     return chosen.select(F.explode("pivots").alias("first"), "second")
 
 
 def _remaining_pairs(members: DataFrame, sketches: DataFrame, classes: DataFrame, rule: NearRule) -> DataFrame:
     """Every pair of a bucket that is not yet in one class and that the bitmaps cannot rule out."""
-
-    def labelled(rows: DataFrame) -> DataFrame:
-        known = lookup(rows, classes.selectExpr("node AS id", "component AS label"), "id", "left")
-        return known.withColumn("label", F.coalesce("label", "id"))
-
-    members = labelled(members.select("bucket", "id"))
-    sizes = members.groupBy("bucket", "label").agg(F.count("*").alias("size"), lanes_taken("id"))
-    mixed = sizes.groupBy("bucket").agg(
-        F.max(F.struct("size", "label"))["label"].alias("largest"),
-        F.count("*").alias("labels"),
-        F.bit_or("_lanes").alias("_lanes"),
-    )
-    unsettled = spread_lookup(members, mixed.where("labels > 1"), "bucket", "id")
-    probes = write_through(unsettled.selectExpr("bucket", "id", "label <> largest AS probe"), "buckets")
-    return _plausible_pairs(probes, labelled(sketches), rule)
+    labels = classes.selectExpr("node AS id", "component AS label")
+    return _plausible_pairs(minority_probes(members, labels), with_labels(sketches, labels), rule)
 
 
 def _plausible_pairs(members: DataFrame, sketches: DataFrame, rule: NearRule) -> DataFrame:
@@ -162,8 +139,8 @@ def _bound_pairs(threshold: float, batch: pa.RecordBatch, tiles: list[Tile]) ->
     waiting, count = [], 0
     for tile in tiles:
         left, right = weights[tile.left, None], weights[tile.right]
-        open_pairs = (labels[tile.left, None] != labels[tile.right]) & (abs(left - right) <= widest_gap * (left + right))
-        rows, columns = np.nonzero(tile.once(open_pairs))
+        alike_in_size = abs(left - right) <= widest_gap * (left + right)
+        rows, columns = np.nonzero(tile.once(alike_in_size & (labels[tile.left, None] != labels[tile.right])))
         waiting.append((rows + tile.left.start, columns + tile.right.start))
         count += len(rows)
         if count >= _PAIRS_AT_ONCE or tile is tiles[-1]:

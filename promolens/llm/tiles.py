@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from promolens.llm.tasks import Batches, map_batches, whole_runs
 from promolens.operators.joins import lanes_taken, lookup, spread_lookup
+from promolens.session import write_through
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,39 @@ class Tile:
         return np.triu(pairs, 1) if self.left == self.right else pairs
 
 
+def shared_buckets(rows: DataFrame, buckets: str) -> DataFrame:
+    """``bucket`` and ``id`` for each entry of the lists ``buckets`` that several rows have.
+
+    One member of each bucket, chosen by a hash, is its ``pivot``.
+    """
+    entries = rows.select("id", F.explode(buckets).alias("bucket"))
+    draw = F.xxhash64("id", "bucket")
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min(draw).alias("lowest"), lanes_taken("id"))
+    shared = spread_lookup(entries, sizes.where("size > 1"), "bucket", "id")
+    return write_through(shared.select("bucket", "id", (draw == F.col("lowest")).alias("pivot")).distinct(), "buckets")
+
+
+def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add the ``label`` that ``labels`` has for each ``id``, or else the id itself."""
+    return lookup(rows, labels.select("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
+
+
+def minority_probes(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """The members of buckets that hold several labels. Those outside the commonest label are the probes.
+
+    Members with one label need no comparing, so a bucket that one group fills costs nothing.
+    """
+    labelled = with_labels(members.select("bucket", "id"), labels)
+    sizes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("size"), lanes_taken("id"))
+    mixed = sizes.groupBy("bucket").agg(
+        F.max(F.struct("size", "label"))["label"].alias("commonest"),
+        F.count("*").alias("labels"),
+        F.bit_or("_lanes").alias("_lanes"),
+    )
+    unsettled = spread_lookup(labelled, mixed.where("labels > 1"), "bucket", "id")
+    return write_through(unsettled.selectExpr("bucket", "id", "label <> commonest AS probe"), "buckets")
+
+
 def deal_tiles(members: DataFrame, block_rows: int) -> DataFrame:
     """Copy ``members`` (``bucket``, ``id``, ``probe``) so that each probe meets each other member in one tile.
 

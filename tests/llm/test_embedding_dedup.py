@@ -3,6 +3,7 @@ from functools import reduce
 import numpy as np
 import pytest
 
+from promolens.llm import embedding_dedup
 from promolens.llm.cap_filters import ProductCode, passed_filters, plan_codes
 from promolens.llm.embedding_dedup import find_near_vectors
 from tests.llm.corpus import documents, smallest_reachable
@@ -46,8 +47,9 @@ def test_links_and_components_equal_those_of_all_pairs(spark, scattered):
     for _ in range(12):
         chain.append(turned(chain[-1], 0.96, generator))
     crowd = turned(np.tile(loose[1], (70, 1)), 0.975, generator)
+    tight = [turned(np.tile(loose[1], (80, 1)), cosine, generator) for cosine in (0.999, 0.987)]
     borderline = [turned(loose[2:12], 0.9501, generator), turned(loose[12:22], 0.9499, generator)]
-    matrix = np.vstack([loose, *chain, crowd, *borderline, np.tile(crowd[0], (40, 1)), 7 * loose[30]])
+    matrix = np.vstack([loose, *chain, crowd, *tight, *borderline, np.tile(crowd[0], (40, 1)), 7 * loose[30]])
     matrix = generator.permutation(matrix).astype(np.float32).astype(np.float64)
     near = (units(matrix) @ units(matrix).T >= 0.95) & ~np.eye(len(matrix), dtype=bool)
     components = smallest_reachable(range(len(matrix)), np.argwhere(near).tolist())
@@ -57,6 +59,14 @@ def test_links_and_components_equal_those_of_all_pairs(spark, scattered):
     assert_same_rows(find_near_vectors(vectors, miss_rate=1e-6, block_rows=16), expected)
 
 
+def test_a_crowd_of_near_copies_is_linked_without_comparing_its_pairs(spark, monkeypatch):
+    generator = np.random.default_rng(4)
+    crowd = turned(np.tile(units(generator.standard_normal(64)), (2000, 1)), 0.9999, generator)
+    monkeypatch.setattr(embedding_dedup, "_link", lambda *_: 1 / 0)
+    found = find_near_vectors(documents(spark, list(enumerate(crowd.tolist())), "vec_id long, embedding array<float>"))
+    assert_same_rows(found, [(key, 1999, 0, key == 0) for key in range(2000)])
+
+
 def test_vectors_without_a_direction_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     usable = [(20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1.0, 2.0, 0.0]), (None, [1.0, 2.0])]
