@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promolens.llm.tasks import Batches, map_batches, text_of, type_of
+from promolens.llm.tasks import Batches, map_batches, type_of
 from promolens.operators.joins import lookup
 from promolens.session import write_through
 
@@ -63,7 +63,7 @@ def find_copies(
 
     members = marked.where("leads IS NOT NULL").drop("border")
     # A content has at most one run per partition, and its earliest run begins with the id to keep.
-    borders = marked.where("leads IS NULL").select("run", F.min("run").over(Window.partitionBy("border")).alias("first"))
+    borders = marked.where("leads IS NULL").selectExpr("run", "min(run) OVER (PARTITION BY border) AS first")
     runs = members.groupBy("run").agg(F.count("*").alias("rows"), F.expr("max(IF(leads, id, NULL)) AS leader"))
     runs = runs.join(borders, "run", "left").withColumn("first", F.coalesce("first", "run"))
     group = Window.partitionBy("first")
@@ -95,7 +95,7 @@ def drop_copies(
 
 
 def _content(normalise: Normaliser, text_col: str) -> Column:
-    return F.coalesce(normalise(text_of(text_col)), F.lit("")).cast("binary")
+    return F.coalesce(normalise(F.col(text_col).cast("string")), F.lit("")).cast("binary")
 
 
 def _digest(content: Column) -> Column:

@@ -107,7 +107,9 @@ def document_shards(spark: SparkSession, data: str, shards: int = SHARDS) -> Dat
     )
 
 
-def token_matrices(spark: SparkSession, data: str, output: str | None = None, tokenizers: str | None = None) -> DataFrame:
+def token_matrices(
+    spark: SparkSession, data: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
     """Write the documents as packed id matrices under ``output``, and list where each segment lies."""
     docs, location = read_table(spark, data, "documents"), output or scratch_folder(spark, "token-matrices")
     return write_packed(docs, location, tokenizer_file(BYTE_BPE, tokenizers), BYTE_BPE_END).drop("path")
@@ -116,3 +118,17 @@ def token_matrices(spark: SparkSession, data: str, output: str | None = None, to
 def near_duplicates(spark: SparkSession, data: str) -> DataFrame:
     """Each document's class of near copies, by five-word shingles at a similarity of 0.8 or more."""
     return find_near_copies(read_table(spark, data, "documents"))
+
+
+JOBS = (
+    embedding_duplicates,
+    document_languages,
+    archived_pages,
+    bpe_round_trip,
+    packed_pieces,
+    exact_duplicates,
+    token_lengths,
+    document_shards,
+    token_matrices,
+    near_duplicates,
+)

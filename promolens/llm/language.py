@@ -13,7 +13,7 @@ from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promolens.llm.arrays import GOLDEN, mix, offsets_of
@@ -100,11 +100,13 @@ def train_filters(
     """Learn the filters from the rows with a language and a text, of which there may be none.
 
     A language with more than ``docs_per_language`` rows is learnt from about that many whole texts,
-    chosen by a hash of the id. Equal texts count once.
+    chosen by a hash. Equal texts count once.
     """
-    labelled = docs.select(
-        F.xxhash64(id_col).alias("draw"), F.col(language_col).cast("string").alias("name"), F.col(text_col).alias("text")
-    ).dropna()
+    labelled = docs.dropna(subset=[language_col, text_col]).select(
+        F.xxhash64(id_col, text_col).alias("draw"),
+        F.col(language_col).cast("string").alias("name"),
+        text_of(text_col).alias("text"),
+    )
     sizes = labelled.groupBy("name").count().orderBy(F.desc("count"), "name").take(MOST_LANGUAGES + 1)
     if len(sizes) > MOST_LANGUAGES:
         raise ValueError(f"{language_col} has more than {MOST_LANGUAGES} values.")
@@ -135,7 +137,7 @@ def _filter_cells(sample: DataFrame) -> DataFrame:
     counts = write_through(partial.groupBy("language", "ngram").agg(F.sum("uses").alias("uses")), "ngrams")
     totals = counts.groupBy("language").agg(F.sum("uses").alias("total"))
     rates = counts.join(F.broadcast(totals), "language").withColumn("rate", F.expr("uses / total"))
-    common = rates.where(F.col("rate") >= _LEAST_RATE).withColumn("top", F.max("rate").over(Window.partitionBy("ngram")))
+    common = rates.where(F.col("rate") >= _LEAST_RATE).selectExpr("*", "max(rate) OVER (PARTITION BY ngram) AS top")
     slots = [F.expr(f"int(shiftright(ngram, {_SLOT_BITS * probe}) & {2**_SLOT_BITS - 1})") for probe in range(_PROBES)]
     return (
         common.where(F.col("rate") >= _LEAST_RELATIVE_RATE * F.col("top"))

@@ -64,6 +64,7 @@ def write_packed(
         heads, values, lengths = [], [], []
         for batch in small_batches(batches, "text", 8 << 20, rows=1 << 16):
             ids = encoder().encode(batch["text"], end_id)
+            # A copy, since a view would keep the batch's texts in memory.
             heads.append(batch.drop_columns("text").take(np.arange(len(batch))))
             values.append(ids.values.astype(encoder().id_type(end_id)))
             lengths.append(ids.lengths)

@@ -1,6 +1,7 @@
 """Running numpy code over Arrow batches of bounded size on the executors."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
@@ -21,22 +22,28 @@ type Batches = Iterable[pa.RecordBatch]
 # Documents vary in length by a factor of thousands, so a limit on rows alone does not bound a batch.
 _BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 _PACKAGE = Path(__file__).parents[1]
+_SENDING = threading.Lock()
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Bound the Arrow batches and, unless ``--py-files`` has done so, send this package to the executors."""
     archive = f"{_PACKAGE.name}.zip"
-    if _PACKAGE.is_dir() and not any(path.endswith(f"/{archive}") for path in spark.sparkContext.listFiles):
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as bundle:
-            for module in _PACKAGE.rglob("*.py"):
-                bundle.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, scratch_folder(spark, "code"))
-        folder.create_file(archive, content.getvalue())
-        spark.sparkContext.addPyFile(folder.path(archive))
+    with _SENDING:
+        if _PACKAGE.is_dir() and not any(path.endswith(f"/{archive}") for path in spark.sparkContext.listFiles):
+            folder = Folder(spark, scratch_folder(spark, "code"))
+            folder.create_file(archive, _zipped_package())
+            spark.sparkContext.addPyFile(folder.path(archive))
     return apply_defaults(spark, PLAN_SETTINGS | _BATCH_SETTINGS)
 
 
+def _zipped_package() -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as bundle:
+        for module in _PACKAGE.rglob("*.py"):
+            bundle.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+    return content.getvalue()
+
+
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` in a prepared session. ``task`` is given no empty batch."""
     prepare(rows.sparkSession)
@@ -44,8 +51,8 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
 
 
 def text_of(column: str) -> Column:
-    """The text in ``column``, with null as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """The text in ``column``, with null as the empty text and U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def type_of(rows: DataFrame, column: str) -> str:

@@ -21,7 +21,9 @@ from tokenizers import Tokenizer
 
 from promolens.llm.arrays import Ragged
 
+# Between batches an encoder keeps the ids of the first words that it met, of up to this size.
 _REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_WORD_BYTES = 32
 # Short words in scripts that every Unicode version classes, composes and lower-cases alike:
 # ASCII, Latin without the dotted capital I, Greek, Cyrillic, common punctuation and Han.
 PLAIN_CHARACTERS = "!-~¡-įı-ɏΑ-ΡΣ-ώЀ-џ‐-‧一-龥"
@@ -96,7 +98,8 @@ class Encoder:
         model, added = spec["model"], spec["added_tokens"]
         self._word_end = model.get("end_of_word_suffix")
         plain_specials = not any(
-            token["single_word"] or token["lstrip"] or token["rstrip"] or regex.search(r"\s", token["content"])
+            any(token[flag] for flag in ("single_word", "lstrip", "rstrip"))
+            or regex.search(r"\s", token["content"])
             or (token["normalized"] and self._word_end)
             for token in added
         )
@@ -139,8 +142,8 @@ class Encoder:
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
         """Merges by the rank of the result, which for a trained vocabulary is the rank of the pair."""
-        special = set(self.special_tokens.values())
-        ranks = {token: rank for rank, token in enumerate(self.token_bytes.to_pylist()) if token and rank not in special}
+        tokens, special = self.token_bytes.to_pylist(), set(self.special_tokens.values())
+        ranks = {token: rank for rank, token in enumerate(tokens) if token and rank not in special}
         pattern = "[^ ]+ " if self._word_end else _BYTE_LEVEL_PIECES
         return tiktoken.Encoding("plain-words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
@@ -156,7 +159,9 @@ class Encoder:
         coded = pa.concat_arrays([self._words, Ragged(text.values, cuts).to_bytes().view(pa.string())])
         coded = coded.dictionary_encode()
         table = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
-        self._words, self._ids = coded.dictionary[:_REMEMBERED_WORDS], table[:_REMEMBERED_WORDS]
+        if known < _REMEMBERED_WORDS:
+            short = pc.less_equal(pc.binary_length(coded.dictionary), _REMEMBERED_WORD_BYTES)
+            self._words, self._ids = (each.filter(short)[:_REMEMBERED_WORDS] for each in (coded.dictionary, table))
 
         by_word = table.take(coded.indices[known:])
         values = by_word.values.to_numpy()

@@ -15,7 +15,8 @@ ALPHABETS = {f"l{number}": "abcdefghijklmnopqrstuvwxyz"[number : number + 12] fo
 @pytest.fixture(scope="module")
 def filters(spark):
     rows = [(key, prose(key, 300, ALPHABETS[f"l{key % 10}"]), f"l{key % 10}") for key in range(400)]
-    odd = [(None, None, "l0"), (1, "", "l0"), (2, "unlabelled", None), rows[0], (3, prose(3, 300, ALPHABETS["l9"]), "l0")]
+    mislabelled = (3, prose(3, 300, ALPHABETS["l9"]), "l0")
+    odd = [(None, None, "l0"), (1, "", "l0"), (2, "unlabelled", None), rows[0], mislabelled]
     return train_filters(documents(spark, rows + odd, SCHEMA), docs_per_language=20)
 
 

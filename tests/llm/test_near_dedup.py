@@ -68,7 +68,8 @@ def test_similarity_is_exact_and_the_bitmaps_never_overstate_a_difference():
     texts = near_copies()[50:]
     hashed, sets = shingles.shingle_hashes(pa.array(texts), 5), [counted(text) for text in texts]
     first, second = np.triu_indices(len(texts), 1)
-    bounds = shingles.least_differences(shingles.parity_bitmaps(hashed, shingles.weighted_sets(hashed)[1]), first, second)
+    bitmaps = shingles.parity_bitmaps(hashed, shingles.weighted_sets(hashed)[1])
+    bounds = shingles.least_differences(bitmaps, first, second)
     for left, right, bound in zip(first, second, bounds, strict=True):
         assert shingles.similarity(hashed[left], hashed[right]) == jaccard(sets[left], sets[right])
         assert bound <= sets[left].total() + sets[right].total() - 2 * (sets[left] & sets[right]).total()

@@ -87,12 +87,13 @@ def test_the_files_hold_every_document_and_describe_their_segments(spark, scatte
             positions = [place for length in np.diff([*bounds, 100]) for place in range(length)]
             assert position_ids(shard["position_resets"][row], 100).tolist() == positions
     whole = [(key, [*library_ids(BYTE_BPE, text), 50256]) for key, text in rows]
-    assert_same_rows(segments, [(key, at, len(ids), ids[at : at + 100]) for key, ids in whole for at in range(0, len(ids), 100)])
+    expected = [(key, at, len(ids), ids[at : at + 100]) for key, ids in whole for at in range(0, len(ids), 100)]
+    assert_same_rows(segments, expected)
     assert cells < 1.01 * sum(len(ids) for _, ids in whole)
 
     write_packed(documents(spark, rows[::-1]).repartition(5), str(tmp_path / "second"), **options)
-    first, second = ([file.read_bytes() for file in sorted(tmp_path.glob(f"{run}/*/*.npy"))] for run in ("first", "second"))
-    assert len(first) > 4 and first == second
+    first, second = (sorted(tmp_path.glob(f"{run}/*/*.npy")) for run in ("first", "second"))
+    assert len(first) > 4 and [*map(Path.read_bytes, first)] == [*map(Path.read_bytes, second)]
     with pytest.raises(FileExistsError):
         write_packed(documents(spark, rows), str(tmp_path / "first"), **options)
 

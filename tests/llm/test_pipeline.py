@@ -11,7 +11,8 @@ SCHEMA = "doc_id long, text string, lang string"
 
 
 def test_each_stage_takes_effect_and_the_rest_is_packed(spark, tmp_path):
-    clean = [(key, prose(key, 120), "aa" if key % 2 else None) for key in range(10, 30)] + [(None, prose(0, 9000), "aa")]
+    clean = [(key, prose(key, 120), "aa" if key % 2 else None) for key in range(10, 30)]
+    clean.append((None, prose(0, 9000), "aa"))
     rejected = [(40, None, "aa"), (41, "", None), (42, "12 34 !!", "aa"), (43, "привет мир", None)]
     copies = [clean[0], (1, clean[1][1], "aa"), (50, f"{clean[2][1]} more", "aa")]
     documents(spark, clean + rejected + copies, SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))

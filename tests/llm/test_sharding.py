@@ -28,7 +28,8 @@ def test_the_matrix_has_exact_margins_and_the_right_spread_beyond_a_billion_rows
 def test_every_row_gets_one_slot_however_the_input_lies(spark, scattered, tmp_path):
     rows = awkward_rows() + [(7, f"hot id {number}") for number in range(100)] + [(key, "copy") for key in range(200)]
     docs = documents(spark, rows)
-    sharded = shuffle_into_shards(docs.withColumns({"slot": F.lit("old"), "tags": F.create_map()}), 4, blocks=9).drop("tags")
+    tagged = docs.withColumns({"slot": F.lit("old"), "tags": F.create_map()})
+    sharded = shuffle_into_shards(tagged, 4, blocks=9).drop("tags")
     assert_same_rows(sharded.drop("shard", "slot"), docs)
     placed = rows_of(sharded, "shard", "slot", "doc_id", "text")
     assert_same_rows([row[:2] for row in placed], [(number % 4, number // 4) for number in range(len(rows))])
@@ -59,4 +60,5 @@ def test_the_job_runs_no_python_on_the_executors(spark):
 
 def test_fewer_rows_than_shards(spark):
     assert rows_of(shuffle_into_shards(documents(spark, []), 40)) == []
-    assert_same_rows(shuffle_into_shards(documents(spark, [(1, "a"), (2, None)]), 40).select("shard", "slot"), [(0, 0), (1, 0)])
+    two_rows = documents(spark, [(1, "a"), (2, None)])
+    assert_same_rows(shuffle_into_shards(two_rows, 40).select("shard", "slot"), [(0, 0), (1, 0)])

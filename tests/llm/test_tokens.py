@@ -45,7 +45,8 @@ def test_every_plain_character_and_every_token_gets_the_ids_of_the_library(name,
     monkeypatch.setattr(tokenizer, "_REMEMBERED_WORDS", 100)
     characters = regex.findall(f"[{PLAIN_CHARACTERS}]", "".join(map(chr, range(0xD000))))
     assert_encodes_like_the_library(name, [f"a{each}1{each}!{each}" for each in characters])
-    assert_encodes_like_the_library(name, [token.decode(errors="ignore") for token in encoder(name).token_bytes.tolist()])
+    tokens = encoder(name).token_bytes.to_pylist()
+    assert_encodes_like_the_library(name, [token.decode(errors="ignore") for token in tokens])
 
 
 def test_a_vocabulary_of_another_kind_is_refused():
@@ -61,7 +62,9 @@ def test_joined_leaves_equal_the_whole_encoding(text, repeats, leaf_bytes):
     assert bpe.join_tree(encoder(BYTE_BPE), leaves).tolist() == library_ids(BYTE_BPE, text * repeats)
 
 
-@pytest.mark.parametrize("text", ["a" * 5001, "ab" * 2001, "0" * 3333, " " * 999, "数据" * 777, prose(3, 900).replace(" ", "")])
+@pytest.mark.parametrize(
+    "text", ["a" * 5001, "ab" * 2001, "0" * 3333, " " * 999, "数据" * 777, prose(3, 900).replace(" ", "")]
+)
 def test_windows_grow_until_unsplit_text_agrees(text):
     leaves = [encoder(BYTE_BPE).encode_one(leaf) for leaf in bpe.halve(text, 700)]
     assert bpe.join_tree(encoder(BYTE_BPE), leaves).tolist() == library_ids(BYTE_BPE, text)
