@@ -12,7 +12,7 @@ share a bucket. Buckets are never capped, and never expanded into all their pair
 Before any text is fetched for the exact comparison, parity bitmaps rule out most pairs that fall short.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,6 +30,7 @@ from promolens.operators.components import connected_components
 from promolens.operators.joins import lanes_taken, likely_rows, lookup, spread_lookup
 from promolens.session import write_through
 
+_SIDES = ("left", "right")
 _PAIRS_AT_ONCE = 1 << 18
 _BITMAP_WORDS = 1 << 18
 
@@ -38,12 +39,14 @@ _BITMAP_WORDS = 1 << 18
 class NearRule:
     """When texts are linked, and how they are found.
 
-    A pair of similarity ``s`` is missed with chance ``(1 - s ** band_rows) ** bands``: by default
-    once in 14,000 at the threshold, and once in a million at 0.85.
+    ``weigh`` turns a shingle's count in a text into its weight. A pair of similarity ``s`` is missed
+    with chance ``(1 - s ** band_rows) ** bands``: by default once in 14,000 at the threshold, and
+    once in a million at 0.85.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    weigh: Callable[[np.ndarray], np.ndarray] = shingles.damped
     bands: int = 24
     band_rows: int = 5
     block_rows: int = 1024
@@ -94,18 +97,17 @@ def _classes(docs: DataFrame, rule: NearRule, id_col: str, text_col: str) -> Dat
 
 def _sign(rule: NearRule, batches: Batches) -> Batches:
     for batch in small_batches(batches, "text", 1 << 20, rows=512):
-        hashed = shingles.shingle_hashes(batch["text"], rule.shingle_words)
-        elements, counts = shingles.weighted_sets(hashed)
-        signature = darts.signatures(elements, counts, rule.bands * rule.band_rows)
+        sets = shingles.weighted_shingles(batch["text"], rule.shingle_words, rule.weigh)
+        signature = darts.signatures(sets.elements, sets.weights, rule.bands * rule.band_rows)
         buckets = np.arange(rule.bands, dtype=np.uint64)
         for coordinates in np.split(signature, rule.band_rows, axis=1):
             buckets = mix(buckets) ^ coordinates
         yield pa.record_batch(
             {
                 "id": batch["id"],
-                "content": [xxhash.xxh3_128_digest(row) for row in hashed],
-                "weight": hashed.lengths,
-                "parity": shingles.parity_bitmaps(hashed, counts).to_bytes(),
+                "content": [xxhash.xxh3_128_digest(b"".join(weighted_set)) for weighted_set in sets],
+                "weight": sets.totals,
+                "parity": shingles.parity_bitmaps(sets).to_bytes(),
                 "buckets": Ragged(buckets.view(np.int64).ravel(), np.arange(len(batch) + 1) * rule.bands).to_lists(),
             }
         )
@@ -168,7 +170,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
 
     def verify(batches: Batches) -> Batches:
         for batch in batches:
-            sides = (shingles.shingle_hashes(batch[side], rule.shingle_words) for side in ("left", "right"))
+            sides = (shingles.weighted_shingles(batch[side], rule.shingle_words, rule.weigh) for side in _SIDES)
             near = [shingles.similarity(left, right) >= rule.threshold for left, right in zip(*sides, strict=True)]
             yield batch.select(["first", "second"]).filter(pa.array(near))
 

@@ -1,4 +1,7 @@
-"""Word shingles weighted by their counts, and two ways to compare them: exactly, and by a bound."""
+"""Texts as weighted sets of word shingles, and two ways to compare them: exactly, and by a bound."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +14,42 @@ from promolens.llm.arrays import GOLDEN, Ragged, mix, offsets_of, spans
 _LEAST_WORDS, _MOST_WORDS = 8, 512
 
 
-def shingle_hashes(texts: pa.Array, words_per_shingle: int) -> Ragged:
+@dataclass(frozen=True)
+class WeightedSets:
+    """Per text its sorted, distinct ``elements``, and for each of those a whole, positive weight."""
+
+    elements: Ragged
+    weights: np.ndarray
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        return zip(self.elements, Ragged(self.weights, self.elements.offsets), strict=True)
+
+    @property
+    def totals(self) -> np.ndarray:
+        return np.add.reduceat(self.weights, self.elements.offsets[:-1])
+
+
+def damped(counts: np.ndarray) -> np.ndarray:
+    """One plus the whole part of the natural logarithm: 1 for up to two uses, 2 for up to seven, 3 for up to twenty.
+
+    Under plain counts, two unrelated pages that repeat the same menu line would be near copies.
+    """
+    return 1 + np.log(counts).astype(np.int64)
+
+
+def weighted_shingles(
+    texts: pa.Array, words_per_shingle: int, weigh: Callable[[np.ndarray], np.ndarray]
+) -> WeightedSets:
+    """The shingles of each text, with the weights that ``weigh`` gives to how often they occur in it."""
+    shingles = _shingle_hashes(texts, words_per_shingle)
+    new = np.concatenate([[True], shingles.values[1:] != shingles.values[:-1], [True]])
+    new[shingles.offsets] = True
+    starts = np.flatnonzero(new)
+    distinct = Ragged(shingles.values[starts[:-1]], np.searchsorted(starts, shingles.offsets))
+    return WeightedSets(distinct, weigh(np.diff(starts)))
+
+
+def _shingle_hashes(texts: pa.Array, words_per_shingle: int) -> Ragged:
     """The sorted 64-bit hashes of all runs of words of each text, repeats included.
 
     Words are split at white space and lower-cased. A text with too few words, or none, is one shingle.
@@ -37,37 +75,31 @@ def shingle_hashes(texts: pa.Array, words_per_shingle: int) -> Ragged:
     return shingles
 
 
-def weighted_sets(shingles: Ragged) -> tuple[Ragged, np.ndarray]:
-    """The distinct values of each sorted row, and how often each occurs there."""
-    new = np.concatenate([[True], shingles.values[1:] != shingles.values[:-1], [True]])
-    new[shingles.offsets] = True
-    starts = np.flatnonzero(new)
-    return Ragged(shingles.values[starts[:-1]], np.searchsorted(starts, shingles.offsets)), np.diff(starts)
-
-
-def similarity(left: np.ndarray, right: np.ndarray) -> float:
-    """The weighted Jaccard similarity of two sorted rows: the sum of the smaller counts over that of the larger."""
-    occurrence = np.arange(len(left)) - np.searchsorted(left, left)
-    shared = np.count_nonzero(occurrence < np.searchsorted(right, left, "right") - np.searchsorted(right, left))
-    return shared / (len(left) + len(right) - shared)
+def similarity(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
+    """The weighted Jaccard similarity of two sets: the sum of the smaller weights over that of the larger."""
+    (left_elements, left_weights), (right_elements, right_weights) = left, right
+    _, in_left, in_right = np.intersect1d(left_elements, right_elements, assume_unique=True, return_indices=True)
+    shared = np.minimum(left_weights[in_left], right_weights[in_right]).sum()
+    return shared / (left_weights.sum() + right_weights.sum() - shared)
 
 
-def parity_bitmaps(shingles: Ragged, counts: np.ndarray) -> Ragged:
-    """A bitmap per row, in which every occurrence of a shingle flips one bit.
+def parity_bitmaps(sets: WeightedSets) -> Ragged:
+    """A bitmap per set, in which every unit of an element's weight flips one bit.
 
-    Occurrences that two texts share cancel out, so their bitmaps differ in at most as many bits as
-    the texts do in shingles. After Sandes et al., "Bitmap filter" (2020).
+    Units that two sets share cancel out, so their bitmaps differ in at most as many bits as the
+    sets do in weight. After Sandes et al., "Bitmap filter" (2020).
     """
-    words = np.clip(1 << np.ceil(np.log2(shingles.lengths)).astype(np.int64) >> 4, _LEAST_WORDS, _MOST_WORDS)
+    totals = sets.totals
+    words = np.clip(1 << np.ceil(np.log2(totals)).astype(np.int64) >> 4, _LEAST_WORDS, _MOST_WORDS)
     offsets = offsets_of(words)
-    occurrences = mix(shingles.values + spans(0, counts).astype(np.uint64) * GOLDEN).view(np.int64)
-    bits = np.repeat(offsets[:-1] * 64, shingles.lengths) + (occurrences & np.repeat(words * 64 - 1, shingles.lengths))
+    units = np.repeat(sets.elements.values, sets.weights) + spans(0, sets.weights).astype(np.uint64) * GOLDEN
+    bits = np.repeat(offsets[:-1] * 64, totals) + (mix(units).view(np.int64) & np.repeat(words * 64 - 1, totals))
     flipped = np.bincount(bits, minlength=offsets[-1] * 64).astype(np.uint8) & 1
     return Ragged(np.packbits(flipped).view(np.uint64), offsets)
 
 
 def least_differences(bitmaps: Ragged, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For pairs of rows of :func:`parity_bitmaps`, a lower bound on the shingles that only one of the two has."""
+    """For pairs of rows of :func:`parity_bitmaps`, a lower bound on the weight that only one of the two has."""
     lengths, result = bitmaps.lengths, np.zeros(len(first), np.int64)
     widths = np.minimum(lengths[first], lengths[second])
     for width in np.flatnonzero(np.bincount(widths)):

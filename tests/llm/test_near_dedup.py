@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -15,9 +16,10 @@ from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, smallest_reachable
 from tests.support import assert_same_rows, rows_of
 
 
-def counted(text):
+def weighed(text):
     words = (text or "").lower().split()
-    return Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+    counts = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1)))
+    return Counter({shingle: 1 + int(math.log(count)) for shingle, count in counts.items()})
 
 
 def jaccard(left, right):
@@ -42,7 +44,8 @@ def near_copies():
         *[edited(prose(1, 200), seed, 1 + seed % 5) for seed in range(60)],
         *chain,
         *[f"{prose(3, 150)} {prose(100 + seed, 40)}" for seed in range(25)],
-        *[f"{prose(4, 30)} {'and the same line again ' * repeats}" for repeats in (2, 20, 21)],
+        *[f"{prose(4, 30)} {'and the same line again ' * repeats}" for repeats in (2, 20, 60)],
+        f"{prose(8, 30)} {'and the same line again ' * 60}",
         *[" ".join(words) for words in (exact, exact[:84], exact[21:])],
         *[prose(6, 50)] * 20,
         prose(6, 50).upper().replace(" ", "\n "),
@@ -66,12 +69,12 @@ def test_signatures_agree_as_often_as_the_weighted_similarity(size, scale):
 
 def test_similarity_is_exact_and_the_bitmaps_never_overstate_a_difference():
     texts = near_copies()[50:]
-    hashed, sets = shingles.shingle_hashes(pa.array(texts), 5), [counted(text) for text in texts]
+    hashed = shingles.weighted_shingles(pa.array(texts), 5, shingles.damped)
+    rows, sets = list(hashed), [weighed(text) for text in texts]
     first, second = np.triu_indices(len(texts), 1)
-    bitmaps = shingles.parity_bitmaps(hashed, shingles.weighted_sets(hashed)[1])
-    bounds = shingles.least_differences(bitmaps, first, second)
+    bounds = shingles.least_differences(shingles.parity_bitmaps(hashed), first, second)
     for left, right, bound in zip(first, second, bounds, strict=True):
-        assert shingles.similarity(hashed[left], hashed[right]) == jaccard(sets[left], sets[right])
+        assert shingles.similarity(rows[left], rows[right]) == jaccard(sets[left], sets[right])
         assert bound <= sets[left].total() + sets[right].total() - 2 * (sets[left] & sets[right]).total()
 
 
@@ -93,7 +96,7 @@ def test_classes_equal_those_of_all_pairs(spark, scattered, monkeypatch, pivots)
         monkeypatch.setattr(near_dedup, "_pivot_pairs", lambda *_: summary_frame(spark, [], "first long, second long"))
     texts = near_copies()
     random.Random(0).shuffle(texts)
-    sets = [counted(text) for text in texts]
+    sets = [weighed(text) for text in texts]
     pairs = combinations(sorted(range(len(texts)), key=lambda key: len(sets[key])), 2)
     classes = smallest_reachable(range(len(texts)), [(a, b) for a, b in pairs if jaccard(sets[a], sets[b]) >= 0.8])
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
