@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promolens.functions.times import run_clock
 from promolens.jobs import all_jobs
 from promolens.operators.changes import change_kind
 from promolens.operators.checks import DataQualityError
@@ -131,7 +132,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if "model" not in inspect.signature(start).parameters:
         context = options.as_of
     elif options.data:
-        context = open_model(spark, options.data, options.as_of)
+        context = open_model(spark, options.data)
+        context.as_of = run_clock(options.as_of)
     else:
         raise SystemExit(f"{options.name} needs --data for the feeds that are not streamed")
     streams = [read_arrivals(spark, f"{options.inbox}/{feed}", feed, options.format) for feed in feeds]

@@ -198,7 +198,10 @@ class _Attempt:
         """Clean a feed once, as Parquet, for its tests and for all tables that are built from it.
 
         Rows that a table will hold in full go to the shared folder; the others stay in the warehouse.
+        Rows that would be read only once are not stored, nor counted.
         """
+        if view in HOLDERS and not self._tests_of(view) and not self.build["partitioned"]:
+            return Node(view, "view", "success", None)
         if view in HOLDERS:
             self.model.use(view, write_through(self.model[view], view))
         else:

@@ -10,10 +10,9 @@ from promolens.operators.checks import DataQualityError
 from promolens.operators.joins import narrowed, rows_with_keys
 from promolens.operators.reshape import stack
 from promolens.plans.conversion import MART_KEY, official_mart
-from promolens.plans.model import BUILD_NOTE, MART, Model, delivered_table, holder_of, open_warehouse
+from promolens.plans.model import BUILD_NOTE, MART, Model, holder_of, open_warehouse
 from promolens.plans.purchases import installment_purchases, on_days_of
 from promolens.session import checkpoint
-from promolens.sources.feeds import DELIVERIES
 from promolens.sources.store import Release, TableStore
 from promolens.warehouse import merge
 from promolens.warehouse.build import unfinished_tables
@@ -43,25 +42,14 @@ def apply_delivery(
     if customers is None and events is None and transactions is None:
         raise ValueError("A delivery needs customers, events or transactions")
     model = Model(open_warehouse(store).feeds, as_of)
-    if unfinished := unfinished_tables(store):
-        raise DataQualityError(f"The latest build has not made {', '.join(unfinished)}; complete it before merging")
+    _require_finished_build(store)
     with updating(store) as release:
-        release.notes[BUILD_NOTE] = store.notes[BUILD_NOTE] | {"as_of": model.as_of.isoformat()}
-        for feed, rows in zip(DELIVERIES.values(), (customers, events, transactions), strict=True):
-            if rows is not None:
-                _keep_raw_rows(release, feed, rows)
         return merge_delivery(release, model, customers, events, transactions)
 
 
-def _keep_raw_rows(release: Release, feed: str, rows: DataFrame) -> None:
-    """Keep a delivery for the audits of the raw feeds, once however often it is applied."""
-    digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
-    fingerprint = str(tuple(rows.agg(F.count("*"), F.sum(digest).cast("string")).first()))
-    table = delivered_table(feed)
-    kept = release.note(table) or []
-    if fingerprint not in kept:
-        (release.append if kept else release.replace)(table, rows)
-        release.notes[table] = [*kept, fingerprint]
+def _require_finished_build(store: TableStore) -> None:
+    if BUILD_NOTE in store.notes and (unfinished := unfinished_tables(store)):
+        raise DataQualityError(f"The latest build has not made {', '.join(unfinished)}; complete it before merging")
 
 
 def prepare_mart(store: TableStore, model: Model) -> None:
@@ -70,6 +58,7 @@ def prepare_mart(store: TableStore, model: Model) -> None:
     A mart that was stored by itself gets its history from the feeds only if they reproduce it.
     Restating it from any other history would delete good rows.
     """
+    _require_finished_build(store)
     missing = [relation for relation in MART_HISTORY if holder_of(relation, store) not in store]
     if MART not in store:
         with updating(store) as release:

@@ -18,7 +18,7 @@ from promolens.functions.times import local_time
 from promolens.operators.changes import row_changes, version_changes
 from promolens.operators.joins import narrowed, rows_with_keys
 from promolens.plans import conversion, staging, star
-from promolens.plans.model import MART, STAGING_VIEWS, Model, holder_of
+from promolens.plans.model import BUILD_NOTE, MART, STAGING_VIEWS, Model, delivered_table, holder_of
 from promolens.session import checkpoint
 from promolens.sources.feeds import feed_key
 from promolens.sources.store import Release
@@ -47,6 +47,18 @@ def merge_rows(release: Release, table: str, incoming: DataFrame) -> DataFrame:
     return changes
 
 
+def _keep_raw_rows(release: Release, feed: str, rows: DataFrame) -> None:
+    """In a built warehouse, keep a delivery for the audits of the raw feeds, once however often it is applied."""
+    if release.note(BUILD_NOTE):
+        digest = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38,0)")
+        (fingerprint,) = rows.agg(F.sum(digest).cast("string")).first()
+        table = delivered_table(feed)
+        kept = release.note(table) or []
+        if fingerprint not in [None, *kept]:
+            (release.append if kept else release.replace)(table, rows)
+            release.notes[table] = [*kept, fingerprint]
+
+
 def _parents(model: Model, parent_feed: str, delivered: DataFrame) -> DataFrame:
     return narrowed(model.keys_of(parent_feed), delivered, feed_key(parent_feed))
 
@@ -60,6 +72,7 @@ def transaction_rows(model: Model, delivery: DataFrame) -> DataFrame:
 
 def merge_transactions(release: Release, model: Model, delivery: DataFrame) -> DataFrame:
     """Merge raw transactions and return the change set."""
+    _keep_raw_rows(release, "raw_transactions", delivery)
     if "fact_transaction" not in release:
         return merge_rows(release, "stg_transactions", staging.stage_transactions(delivery, model.as_of))
     return merge_rows(release, "fact_transaction", transaction_rows(model.over(release), delivery))
@@ -67,6 +80,7 @@ def merge_transactions(release: Release, model: Model, delivery: DataFrame) -> D
 
 def merge_events(release: Release, model: Model, delivery: DataFrame) -> DataFrame:
     """Merge raw events and return the change set."""
+    _keep_raw_rows(release, "raw_campaign_events", delivery)
     events, stored = staging.stage_campaign_events(delivery), model.over(release)
     if "fact_campaign_event" in release:
         events = star.campaign_event_fact(events, stored.stg_campaigns, _parents(stored, "raw_customers", events))
@@ -75,6 +89,7 @@ def merge_events(release: Release, model: Model, delivery: DataFrame) -> DataFra
 
 def merge_customers(release: Release, model: Model, delivery: DataFrame) -> DataFrame:
     """Merge raw customers and return the change set."""
+    _keep_raw_rows(release, "raw_customers", delivery)
     customers = staging.stage_customers(delivery, model.as_of)
     if "dim_customer" in release:
         cards = narrowed(model.over(release).stg_cards.select("customer_id"), customers, "customer_id")
@@ -102,6 +117,8 @@ def move_clock(release: Release, as_of: datetime) -> list[DataFrame]:
 
     Only the days between the two clocks can hold a transaction whose flags change.
     """
+    if build := release.note(BUILD_NOTE):
+        release.notes[BUILD_NOTE] = build | {"as_of": as_of.isoformat()}
     customers, transactions = (holder_of(view, release) for view in ("stg_customers", "stg_transactions"))
     if customers in release and clock_of(release, customers) != as_of:
         flags = {"is_future_created": F.col(_VERSION_RULES[customers].by) > local_time(as_of)}

@@ -68,6 +68,8 @@ def test_an_error_keeps_dependent_tables_at_their_last_good_version(spark, edge_
     assert_same_rows(store.read("fact_transaction"), before["fact_transaction"][1])
     with pytest.raises(DataQualityError, match=merge.MART):
         apply_delivery(store, customers=ListFeeds(spark).read("next_customers"))
+    with pytest.raises(DataQualityError, match=merge.MART):
+        run_job("conversion_mart_refresh", spark, edge_dir, output=store.folder.location)
 
 
 def test_a_failed_staging_test_skips_everything_downstream(spark, edge_dir, tmp_path):
