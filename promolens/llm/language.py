@@ -22,7 +22,7 @@ from promolens.session import write_through
 
 UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 10_000
-MOST_LANGUAGES = 512
+MOST_LANGUAGES = 256
 LEAST_SCORE = 0.2
 
 _ORDERS = (1, 3, 5)

@@ -57,9 +57,9 @@ def find_near_copies(
 ) -> DataFrame:
     """One row per input row: ``id_col``, ``class_id`` (the smallest id of its class) and ``kept`` (it has that id).
 
-    Ids are integers. Rows with one id are one document and must have one text. A row with a null id
-    links with nothing and is kept. Null, empty and blank texts are all alike, and a text shorter
-    than a shingle is near only to texts of the same words.
+    Ids are integers. Rows with one id are one document, and share a class even if their texts
+    differ. A row with a null id links with nothing and is kept. Null, empty and blank texts are all
+    alike, and a text shorter than a shingle is near only to texts of the same words.
     """
     classes = _classes(docs, rule, id_col, text_col)
     rows = lookup(docs.select(F.col(id_col).alias("node")), classes, "node", "left")
@@ -69,10 +69,10 @@ def find_near_copies(
 def drop_near_copies(
     docs: DataFrame, rule: NearRule = NearRule(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows of ``docs`` that :func:`find_near_copies` keeps, with all their columns and one row per id."""
+    """The rows of ``docs`` that :func:`find_near_copies` keeps, with all their columns, once per id and text."""
     dropped = _classes(docs, rule, id_col, text_col).select("node")
-    rows = docs.select(F.col(id_col).alias("node"), F.struct("*").alias("row"))
-    once = F.row_number().over(Window.partitionBy("node").orderBy(F.lit(0)))
+    rows = docs.select(F.col(id_col).alias("node"), F.xxhash64(text_col).alias("hash"), F.struct("*").alias("row"))
+    once = F.row_number().over(Window.partitionBy("node", "hash").orderBy(F.lit(0)))
     kept = rows.where("node IS NOT NULL").join(dropped, "node", "left_anti").withColumn("once", once).where("once = 1")
     return kept.select("row.*").union(docs.where(F.isnull(id_col)))
 

@@ -106,7 +106,8 @@ def test_classes_equal_those_of_all_pairs(spark, scattered, monkeypatch, pivots)
 
 def test_dropping_near_copies_keeps_whole_rows_once(spark):
     rows = [(2, prose(1, 99)), (2, prose(1, 99)), (3, prose(1, 100)), (4, None), (5, ""), (None, prose(1, 99))]
-    assert_same_rows(drop_near_copies(documents(spark, rows)), documents(spark, [rows[0], rows[3], rows[5]]))
+    rows += [(6, "one id"), (6, "two texts")]
+    assert_same_rows(drop_near_copies(documents(spark, rows)), documents(spark, [rows[0], rows[3], *rows[5:]]))
 
 
 def test_an_empty_table_has_no_classes(spark):
