@@ -34,9 +34,9 @@ def shuffle_into_shards(
     if not 0 < shards <= MATRIX_CELLS:
         raise ValueError(f"The number of shards must lie between 1 and {MATRIX_CELLS}.")
     draw = F.xxhash64(F.lit(seed), *key).alias("draw")
-    carried = [f"`{name}`" for name in rows.drop("shard", "slot").columns]
-    # Rows with equal keys are told apart by whatever else can be ordered.
-    ties = [f"row.`{name}`" for name, kind in rows.select(carried).dtypes if "map<" not in kind and "variant" not in kind]
+    # The columns travel under numbers, and those that can be ordered tell rows with equal keys apart.
+    carried = {f"column_{number}": field for number, field in enumerate(rows.drop("shard", "slot").dtypes)}
+    ties = [column for column, (_, kind) in carried.items() if "map<" not in kind and "variant" not in kind]
     blocks = min(blocks or max(_LEAST_BLOCKS, rows.count() // _BLOCK_ROWS), MATRIX_CELLS // shards)
     block = F.pmod("draw", F.lit(blocks)).cast("int")
     draws = rows.select(draw).withColumn("block", block)
@@ -51,13 +51,14 @@ def shuffle_into_shards(
     earlier = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     first_slots = sizes.select("shard", "range", F.zeroifnull(F.sum("count").over(earlier)).alias("first_slot"))
 
-    whole = rows.select(F.struct(*carried).alias("row"), draw).withColumn("block", block)
+    whole = rows.select(*[F.col(f"`{name}`").alias(column) for column, (name, _) in carried.items()], draw)
     in_range = F.row_number().over(Window.partitionBy("shard", "range").orderBy("redraw", "block", "rank"))
     return (
-        _deal(whole, ties, plan, blocks, seed)
+        _deal(whole.withColumn("block", block), ties, plan, blocks, seed)
         .withColumn("in_range", in_range)
         .join(F.broadcast(first_slots), ["shard", "range"])
-        .selectExpr("row.*", "shard", "first_slot + in_range - 1 AS slot")
+        .selectExpr(*carried, "shard", "first_slot + in_range - 1")
+        .toDF(*[name for name, _ in carried.values()], "shard", "slot")
     )
 
 
