@@ -43,18 +43,16 @@ def shuffle_into_shards(
 
     counted = dict(draws.groupBy("block").count().collect())
     matrix = communication_matrix([counted.get(number, 0) for number in range(blocks)], shards, seed)
-    literal = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
-    plan = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(literal).alias("block", "bounds"))
 
     # A shard is too large for one task, so its second permutation is sorted in ranges of the new draw.
-    sizes = _deal(draws, [], plan, blocks, seed).groupBy("shard", "range").count()
+    sizes = _deal(draws, [], matrix, seed).groupBy("shard", "range").count()
     earlier = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     first_slots = sizes.select("shard", "range", F.zeroifnull(F.sum("count").over(earlier)).alias("first_slot"))
 
     whole = rows.select(*[F.col(f"`{name}`").alias(column) for column, (name, _) in carried.items()], draw)
     in_range = F.row_number().over(Window.partitionBy("shard", "range").orderBy("redraw", "block", "rank"))
     return (
-        _deal(whole.withColumn("block", block), ties, plan, blocks, seed)
+        _deal(whole.withColumn("block", block), ties, matrix, seed)
         .withColumn("in_range", in_range)
         .join(F.broadcast(first_slots), ["shard", "range"])
         .selectExpr(*carried, "shard", "first_slot + in_range - 1")
@@ -62,15 +60,18 @@ def shuffle_into_shards(
     )
 
 
-def _deal(rows: DataFrame, ties: Sequence[str], plan: DataFrame, ranges: int, seed: int) -> DataFrame:
+def _deal(rows: DataFrame, ties: Sequence[str], matrix: np.ndarray, seed: int) -> DataFrame:
     """Permute each block, send its rows to the shards by their rank, and draw their order there."""
-    return (
-        rows.withColumn("rank", F.row_number().over(Window.partitionBy("block").orderBy("draw", *ties)))
-        .join(F.broadcast(plan), "block")
-        .withColumn("shard", F.expr("size(filter(bounds, bound -> bound < rank))"))
-        .withColumn("redraw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "block", "rank"), 1))
-        .withColumn("range", F.expr(f"redraw DIV {(2**63 - 1) // ranges}L"))
-    )
+    ranges, shards = matrix.shape
+    literal = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<bigint>>")
+    bounds = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(literal).alias("block", "bounds"))
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy("block").orderBy("draw", *ties)))
+    dealt = ranked.join(F.broadcast(bounds), "block").withColumn("shard", F.lit(0))
+    # A binary search for the rank among the block's cumulative counts.
+    for step in (1 << bit for bit in reversed(range(shards.bit_length()))):
+        dealt = dealt.withColumn("shard", F.expr(f"shard + IF(get(bounds, shard + {step - 1}) < rank, {step}, 0)"))
+    redrawn = dealt.withColumn("redraw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "block", "rank"), 1))
+    return redrawn.withColumn("range", F.expr(f"redraw DIV {(2**63 - 1) // ranges}L"))
 
 
 def write_shards(sharded: DataFrame, location: str) -> None:
