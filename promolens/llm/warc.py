@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import count
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -121,9 +120,10 @@ def _transaction(page: dict, date: str) -> Iterator[tuple[dict, bytes]]:
 
 
 def _write_files(folder: str, date: str, archive_bytes: int, level: int, batches: Batches) -> Batches:
-    pages = (page for batch in batches for page in batch.to_pylist())
-    for number, page in zip(count(), pages):
-        name = f"part-{TaskContext.get().partitionId():06d}-{number:04d}.warc.gz"
+    """Each attempt of a task writes its own files. A lost one can leave repeated records, but never hide any."""
+    pages, task = (page for batch in batches for page in batch.to_pylist()), TaskContext.get()
+    for number, page in enumerate(pages):
+        name = f"part-{task.partitionId():06d}-{task.taskAttemptId()}-{number:04d}.warc.gz"
         info = {"WARC-Type": "warcinfo", "WARC-Record-ID": _record_id(date, folder, name), "WARC-Date": date}
         info |= {"WARC-Filename": name, "Content-Type": "application/warc-fields"}
         written = 0
