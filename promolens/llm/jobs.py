@@ -49,8 +49,8 @@ def archived_pages(spark: SparkSession, data: str, output: str | None = None) ->
     archives = warc.write_archives(read_table(spark, data, "pages"), output or scratch_folder(spark, "archives"))
     return warc.assemble_captures(warc.read_records(archives)).select(
         _page_id("metadata").alias("page_id"),
-        "content.payload_bytes",
-        F.col("content.payload_sha1").alias("payload_digest"),
+        "payload_bytes",
+        F.col("payload_sha1").alias("payload_digest"),
         "record.record_type",
         _page_id("original.metadata").alias("refers_to"),
         F.size("requests").alias("n_requests"),

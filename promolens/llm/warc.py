@@ -34,6 +34,8 @@ RECORD_SCHEMA = (
 )
 
 _CAPTURE_TYPES = ("response", "revisit", "resource")
+_COMPANION_LISTS = {"request": "requests", "metadata": "metadata"}
+_CONTENT = ("payload", "payload_bytes", "payload_sha1")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # The characters that a URI may hold besides letters and digits.
 _URI_MARKS = "-._~:/?#[]@!$&'()*+,;=%"
@@ -172,15 +174,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     * ``record``: the capture's own record;
     * ``requests``, ``metadata``: the records of those types that are concurrent to it, whichever of
       the two names the other, or that name one of those; empty if there are none;
-    * ``content``: the payload with its size and SHA-1, for a revisit that of the capture it refers to;
-    * ``original``: for a revisit, the ``record_id``, ``target_uri`` and ``metadata`` of that capture.
+    * ``original``: for a revisit, the ``record_id``, ``target_uri`` and ``metadata`` of what it refers to;
+    * ``payload``, ``payload_bytes``, ``payload_sha1``: its own, or for a revisit those of the original.
 
-    The last two are null for a revisit whose original is absent. A repeated record counts once.
+    A revisit whose original is absent has nulls for those. A repeated record counts once.
     Records without an id, and requests and metadata that belong to no capture, are left out.
     """
     stored = write_through(records.select(StructType.fromDDL(RECORD_SCHEMA).names), "warc-records")
     stored = stored.where("record_id IS NOT NULL")
-    is_capture, is_companion = F.col("record_type").isin(*_CAPTURE_TYPES), F.expr("record_type IN ('request', 'metadata')")
+    is_capture, is_companion = (F.col("record_type").isin(*kinds) for kinds in (_CAPTURE_TYPES, _COMPANION_LISTS))
 
     named = stored.select("record_id", "record_type", F.explode("concurrent_to").alias("other"))
     outward = named.where(is_companion).selectExpr("record_id", "other AS capture_id")
@@ -193,28 +195,29 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     companion = F.struct("record_id", "date", "content_type", "http_headers", "payload")
     lists = {
         name: F.sort_array(F.collect_set(F.when(F.col("record_type") == kind, companion))).alias(name)
-        for name, kind in (("requests", "request"), ("metadata", "metadata"))
+        for kind, name in _COMPANION_LISTS.items()
     }
     companions = stored.where(is_companion).dropDuplicates(["record_id"])
     attached = companions.join(ties, "record_id").groupBy("capture_id").agg(*lists.values())
 
     captures = stored.where(is_capture).dropDuplicates(["record_id"])
-    captures = captures.join(attached, F.expr("record_id = capture_id"), "left").select(
-        F.struct(*[name for name in stored.columns if not name.startswith("payload")]).alias("record"),
-        *[F.coalesce(name, F.array()).alias(name) for name in lists],
-        F.expr("IF(record_type = 'revisit', NULL, struct(payload, payload_bytes, payload_sha1)) AS content"),
-        "record_id",
-        F.expr("IF(record_type = 'revisit', refers_to, NULL) AS refers_to"),
+    captures = captures.join(attached, F.expr("record_id = capture_id"), "left")
+    captures = captures.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    # The payload is a column of its own, so that Spark shuffles none for a reader who does not ask for it.
+    content = [F.expr(f"IF(record_type = 'revisit', original_{name}, {name}) AS {name}") for name in _CONTENT]
+    return _with_originals(captures, stored.where("record_type = 'revisit'")).select(
+        F.struct(*stored.drop(*_CONTENT).columns).alias("record"), *lists, "original", *content
     )
-    return _resolve_revisits(captures, stored.where("record_type = 'revisit'"))
 
 
-def _resolve_revisits(captures: DataFrame, revisits: DataFrame) -> DataFrame:
+def _with_originals(captures: DataFrame, revisits: DataFrame) -> DataFrame:
     referred = revisits.groupBy(F.col("refers_to").alias("source")).agg(lanes_taken("record_id"))
-    originals = captures.join(referred, F.expr("record_id = source")).selectExpr(
-        "source", "_lanes", "content AS borrowed", "struct(record_id, record.target_uri, metadata) AS original"
+    originals = captures.join(referred, F.expr("record_id = source AND record_type <> 'revisit'")).selectExpr(
+        "source",
+        "_lanes",
+        "struct(record_id, target_uri, metadata) AS original",
+        *[f"{name} AS original_{name}" for name in _CONTENT],
     )
     # The other captures go by their own id, so that they do not all meet under a null key.
     keyed = captures.withColumn("source", F.coalesce("refers_to", "record_id"))
-    resolved = spread_lookup(keyed, originals, "source", "record_id", "left", where=F.isnotnull("refers_to"))
-    return resolved.selectExpr("record", "requests", "metadata", "coalesce(content, borrowed) AS content", "original")
+    return spread_lookup(keyed, originals, "source", "record_id", "left", where=F.expr("record_type = 'revisit'"))

@@ -19,7 +19,8 @@ def test_pages_come_back_from_their_archives(spark, scattered, tmp_path):
     lookalike = "é\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n" * 40
     rows = [(key, f"http://example.com/{key}", lookalike) for key in range(10, 50)]
     rows += [(1, None, None), (2, "http://example.com/a b\r\nWARC-Type: x", ""), (3, "", "long " * 400_000)]
-    rows += [(4, "u", "x" * 999), (5, "u", "x" * 999), (6, "u", "é" * 500), (7, None, "é" * 500), (None, "u", "é" * 500)]
+    rows += [(4, "u", "x" * 999), (5, "u", "x" * 999)]
+    rows += [(6, "u", "é" * 500), (7, None, "é" * 500), (None, "u", "é" * 500)]
     pages = documents(spark, [*rows, rows[0], rows[39]], SCHEMA)
     index = warc.write_archives(pages, str(tmp_path / "archives"), archive_bytes=4000)
     records = warc.read_records(warc.list_archives(spark, str(tmp_path / "archives")))
@@ -29,12 +30,13 @@ def test_pages_come_back_from_their_archives(spark, scattered, tmp_path):
         return int(metadata[0].payload.split()[1]) if metadata[0].payload else None
 
     found = [
-        (page_id(row.metadata), *row.content, row.original and page_id(row.original.metadata), len(row.requests))
-        for row in warc.assemble_captures(records).collect()
+        (page_id(metadata), *content, original and page_id(original.metadata), len(requests))
+        for _, requests, metadata, original, *content in warc.assemble_captures(records).collect()
     ]
     originals = dict.fromkeys(range(10, 49), 49) | {6: 7, None: 7}
     payloads = [(key, (html or "").encode()) for key, _, html in rows]
-    assert_same_rows(found, [(key, raw, len(raw), hashlib.sha1(raw).hexdigest(), originals.get(key), 1) for key, raw in payloads])
+    expected = [(key, raw, len(raw), hashlib.sha1(raw).hexdigest(), originals.get(key), 1) for key, raw in payloads]
+    assert_same_rows(found, expected)
 
     first_member = zlib.decompressobj(wbits=31).decompress(next(tmp_path.glob("archives/*.warc.gz")).read_bytes())
     assert first_member.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") and first_member.count(b"WARC-Type") == 1
@@ -42,9 +44,10 @@ def test_pages_come_back_from_their_archives(spark, scattered, tmp_path):
 
 def test_transactions_are_assembled_across_files_whichever_way_they_point(spark, tmp_path):
     http = "Content-Type: application/http; msgtype=response"
+    folded = "WARC-Concurrent-To:\r\n <m2>"
     first = [
         record("request", "q1", "WARC-Concurrent-To: <r1>"),
-        record("response", "r2", http, "WARC-Concurrent-To: <q2>", "WARC-Concurrent-To:", " <m2>", block=b"H\r\n\r\ntwo"),
+        record("response", "r2", http, "WARC-Concurrent-To: <q2>", folded, block=b"H\r\n\r\ntwo"),
         record("metadata", "m1", "WARC-Concurrent-To: <q1>"),
         record("request", "stray", "WARC-Concurrent-To: <nowhere>"),
         record("revisit", "r3", "WARC-Refers-To: <r1>"),
@@ -63,7 +66,7 @@ def test_transactions_are_assembled_across_files_whichever_way_they_point(spark,
         (
             row.record.record_id,
             "".join(companion.record_id for companion in row.requests + row.metadata),
-            row.content and row.content.payload,
+            row.payload,
             row.original and row.original.record_id,
         )
         for row in warc.assemble_captures(warc.read_records(warc.list_archives(spark, str(tmp_path)))).collect()
@@ -98,7 +101,8 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
         ("<torn>", "cut short"),
         *[(None, "broken compression")] * 2,
     ]
-    assert_same_rows(warc.read_records(warc.list_archives(spark, str(tmp_path))).select("record_id", "problem"), expected)
+    records = warc.read_records(warc.list_archives(spark, str(tmp_path)))
+    assert_same_rows(records.select("record_id", "problem"), expected)
 
 
 def test_no_pages_give_no_captures(spark, tmp_path):
@@ -106,6 +110,9 @@ def test_no_pages_give_no_captures(spark, tmp_path):
     assert rows_of(warc.assemble_captures(warc.read_records(archives))) == []
 
 
-def test_the_job_agrees_with_sql(spark):
+def test_the_job_agrees_with_sql_and_reads_back_no_response_payload(spark):
     folder = data_dir("sf0.01")
-    assert_same_rows(jobs.archived_pages(spark, folder), run_sql(folder, crosscheck.ARCHIVED_PAGES))
+    pages = jobs.archived_pages(spark, folder)
+    assert_same_rows(pages, run_sql(folder, crosscheck.ARCHIVED_PAGES))
+    scans = [line for line in pages._jdf.queryExecution().sparkPlan().toString().splitlines() if "FileScan" in line]
+    assert all("IN (request,metadata)" in scan for scan in scans if "payload#" in scan)
