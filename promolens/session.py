@@ -31,6 +31,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Intermediate tables are compressed as hard as costs next to no time.
+_SCRATCH_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under ``spark-submit``."""
@@ -96,7 +99,7 @@ def write_through(rows: DataFrame, label: str) -> DataFrame:
     Loops need this: a checkpoint inherits the size estimate of its plan, which every pass multiplies.
     """
     folder = scratch_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
