@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from promolens.sources.csv_files import read_csv, require_columns
-from promolens.sources.files import Folder
+from promolens.sources.files import Folder, parquet_columns
 
 # The columns of each feed, in delivery order. The first is the feed's key.
 FEED_COLUMNS = {
@@ -87,7 +87,6 @@ class FeedFolder:
         self.mixed_headers = mixed_headers
         self.folder = Folder(spark, location)
         self.location = self.folder.location
-        self._checked: set[str] = set()
 
     def __contains__(self, feed: str) -> bool:
         return self.folder.has(f"{feed}.parquet") or self.folder.has(f"{feed}.csv")
@@ -96,10 +95,10 @@ class FeedFolder:
         """The rows of ``feed``, with its declared columns as text. A feed that lacks one is refused."""
         if self.folder.has(f"{feed}.parquet"):
             path = self.folder.path(f"{feed}.parquet")
-            if feed not in self._checked:
-                require_columns(path, self.spark.read.parquet(path).columns, feed_columns(feed))
-                self._checked.add(feed)
-            return self.spark.read.schema(feed_schema(feed)).parquet(path)
+            rows = self.spark.read.schema(feed_schema(feed)).parquet(path)
+            if found := parquet_columns(rows):
+                require_columns(path, found, feed_columns(feed))
+            return rows
         if self.folder.has(f"{feed}.csv"):
             options = {"mixed_headers": self.mixed_headers} | self._csv_options.get(feed, {})
             return read_csv(self.spark, self.folder.path(f"{feed}.csv"), feed_columns(feed), **options)

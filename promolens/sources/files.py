@@ -1,8 +1,10 @@
 """Small control files and folder listings on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def first_line(spark: SparkSession, location: str) -> str | None:
@@ -19,6 +21,17 @@ def first_line(spark: SparkSession, location: str) -> str | None:
         stream.close()
 
 
+def parquet_columns(scan: DataFrame) -> list[str] | None:
+    """The columns in the footer of the first file of a Parquet ``scan``, if it has files. This runs no job."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return None
+    apache, settings = spark.sparkContext._jvm.org.apache, spark._jsparkSession.sessionState().newHadoopConf()
+    file = apache.parquet.hadoop.util.HadoopInputFile.fromPath(apache.hadoop.fs.Path(unquote(files[0])), settings)
+    with closing(apache.parquet.hadoop.ParquetFileReader.open(file)) as reader:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields().toArray()]
+
+
 class Folder:
     """A folder on a local, HDFS or object-store path. Nothing in it is ever removed from here."""
 
