@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.llm.arrays import Ragged, mix
-from promolens.llm.tasks import Batches, map_batches, small_batches, text_of, type_of
+from promolens.llm.tasks import Batches, map_batches, text_of, type_of
 from promolens.llm.tokenizer import Encoder, share_encoder
 from promolens.operators.ordered import scan_groups
 from promolens.session import write_through
@@ -23,6 +23,7 @@ SEQUENCE_TOKENS = 4096
 _FEATURES = 1024
 _DIMENSIONS = 4
 _BITS = 15
+_DOCS_AT_ONCE = 64
 
 
 def pack_along_curve(
@@ -95,16 +96,18 @@ def _encode_and_locate(encoder: Callable[[], Encoder], end_id: int, seed: int, b
     all_ids = np.arange(max(encoder().size, end_id + 1), dtype=np.uint64)
     feature_of = (mix(all_ids) % _FEATURES).astype(np.int16)
     projection = np.random.default_rng(seed).standard_normal((_FEATURES, _DIMENSIONS))
-    for batch in small_batches(batches, "text", 8 << 20, rows=4096):
+
+    def project(ids: Ragged) -> np.ndarray:
+        counts = np.bincount(ids.owners * _FEATURES + feature_of[ids.values], minlength=len(ids) * _FEATURES)
+        return np.sqrt(counts.reshape(len(ids), _FEATURES) / ids.lengths[:, None]) @ projection
+
+    for batch in batches:
         ids = encoder().encode(batch["text"], end_id)
-        cells = ids.owners * _FEATURES + feature_of[ids.values]
-        counts = np.bincount(cells, minlength=len(ids) * _FEATURES).reshape(len(ids), _FEATURES)
+        points = np.vstack([project(ids.rows(row, row + _DOCS_AT_ONCE)) for row in range(0, len(ids), _DOCS_AT_ONCE)])
         # The roots of the shares form a unit vector, so each coordinate is about standard normal,
         # and the logistic function spreads it evenly over the grid.
-        points = np.sqrt(counts / ids.lengths[:, None]) @ projection
-        grid = ((2**_BITS - 1) / (1 + np.exp(-1.7 * points))).astype(np.int64)
+        keys = hilbert_keys(((2**_BITS - 1) / (1 + np.exp(-1.7 * points))).astype(np.int64), _BITS)
         stored = Ragged(ids.values.astype(encoder().id_type(end_id)), ids.offsets).to_bytes()
-        keys = hilbert_keys(grid, _BITS)
         yield pa.record_batch({"id": batch["id"], "curve_key": keys, "doc_tokens": ids.lengths, "ids": stored})
 
 

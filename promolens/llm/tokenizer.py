@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from promolens.llm.arrays import Ragged
 
 # Between batches an encoder keeps the ids of the first words that it met, of up to this size.
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_WORDS = 1 << 18
 _REMEMBERED_WORD_BYTES = 32
 # Short words in scripts that every Unicode version classes, composes and lower-cases alike:
 # ASCII, Latin without the dotted capital I, Greek, Cyrillic, common punctuation and Han.
