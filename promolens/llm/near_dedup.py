@@ -57,8 +57,8 @@ def find_near_copies(
 ) -> DataFrame:
     """One row per input row: ``id_col``, ``class_id`` (the smallest id of its class) and ``kept`` (it has that id).
 
-    Ids are integers. Rows with one id are one document, and share a class even if their texts
-    differ. A row with a null id links with nothing and is kept. Null, empty and blank texts are all
+    Ids are integers. Rows with one id are one document, which has the links of all its texts.
+    A row with a null id links with nothing and is kept. Null, empty and blank texts are all
     alike, and a text shorter than a shingle is near only to texts of the same words.
     """
     classes = _classes(docs, rule, id_col, text_col)
@@ -78,21 +78,38 @@ def drop_near_copies(
 
 
 def _classes(docs: DataFrame, rule: NearRule, id_col: str, text_col: str) -> DataFrame:
-    """The ``component`` of each ``node`` that is not the smallest of its class."""
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text")).where("id IS NOT NULL")
-    schema = "id long, content binary, weight long, parity binary, buckets array<long>"
+    """The ``component`` of each document ``node`` that is not the smallest of its class.
+
+    The search goes by an ``id`` per text, since a document may have several. A link joins the
+    documents whose texts were compared, so ids that collide cannot make a false one.
+    """
+    texts = docs.select(F.col(id_col).cast("long").alias("node"), text_of(text_col).alias("text"))
+    texts = texts.where("node IS NOT NULL").withColumn("id", F.xxhash64("node", "text"))
+    schema = "id long, node long, content binary, weight long, parity binary, buckets array<long>"
     signed = write_through(map_batches(texts, partial(_sign, rule), schema), "signatures")
 
-    contents = signed.groupBy("content").agg(F.min("id").alias("second"), F.max("id").alias("last"), lanes_taken("id"))
-    copies = spread_lookup(signed.select("id", "content"), contents.where("second < last"), "content", "id")
-    copies = write_through(copies.where("id > second").selectExpr("id AS first", "second"), "copies")
-    distinct = signed.select("id", "buckets").join(copies.selectExpr("first AS id"), "id", "left_anti")
-    members = shared_buckets(distinct, "buckets")
+    copies = _copies(signed)
+    members = shared_buckets(signed.select("id", "buckets").join(copies, "id", "left_anti"), "buckets")
     sketches = likely_rows(signed.select("id", "weight", "parity"), members, "id", _BITMAP_WORDS).dropDuplicates(["id"])
 
     classes = connected_components(_verified(_pivot_pairs(members, sketches, rule), texts, rule), "first", "second")
-    late_links = _verified(_remaining_pairs(members, sketches, classes, rule), texts, rule)
-    return connected_components(copies.union(late_links).union(classes), "first", "second")
+    late_links = _verified(_remaining_pairs(members, sketches, _labels(signed, classes), rule), texts, rule)
+    return connected_components(copies.drop("id").union(late_links).union(classes), "first", "second")
+
+
+def _copies(signed: DataFrame) -> DataFrame:
+    """Each text ``id`` that another with the same shingles stands for, and the documents of the two."""
+    contents = signed.groupBy("content").agg(
+        F.min("id").alias("lead"), F.max("id").alias("last"), F.min_by("node", "id").alias("second"), lanes_taken("id")
+    )
+    copies = spread_lookup(signed.select("id", "node", "content"), contents.where("lead < last"), "content", "id")
+    return write_through(copies.where("id > lead").selectExpr("id", "node AS first", "second"), "copies")
+
+
+def _labels(signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """The class, as ``label``, of each text ``id`` whose document is linked."""
+    linked = classes.selectExpr("explode(array(node, component)) AS node", "component AS label").distinct()
+    return write_through(lookup(signed.select("id", "node"), linked, "node").select("id", "label").distinct(), "labels")
 
 
 def _sign(rule: NearRule, batches: Batches) -> Batches:
@@ -105,6 +122,7 @@ def _sign(rule: NearRule, batches: Batches) -> Batches:
         yield pa.record_batch(
             {
                 "id": batch["id"],
+                "node": batch["node"],
                 "content": [xxhash.xxh3_128_digest(b"".join(weighted_set)) for weighted_set in sets],
                 "weight": sets.totals,
                 "parity": shingles.parity_bitmaps(sets).to_bytes(),
@@ -122,9 +140,8 @@ def _pivot_pairs(members: DataFrame, sketches: DataFrame, rule: NearRule) -> Dat
     return chosen.select(F.explode("pivots").alias("first"), "second")
 
 
-def _remaining_pairs(members: DataFrame, sketches: DataFrame, classes: DataFrame, rule: NearRule) -> DataFrame:
+def _remaining_pairs(members: DataFrame, sketches: DataFrame, labels: DataFrame, rule: NearRule) -> DataFrame:
     """Every pair of a bucket that is not yet in one class and that the bitmaps cannot rule out."""
-    labels = classes.selectExpr("node AS id", "component AS label")
     return _plausible_pairs(minority_probes(members, labels), with_labels(sketches, labels), rule)
 
 
@@ -154,7 +171,7 @@ def _bound_pairs(threshold: float, batch: pa.RecordBatch, tiles: list[Tile]) ->
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
-    """Those ``pairs`` whose whole texts reach the threshold."""
+    """The documents of those ``pairs`` whose whole texts reach the threshold."""
     ordered = pairs.selectExpr("least(first, second) AS first", "greatest(first, second) AS second")
     pairs = write_through(ordered.distinct(), "pairs")
     if pairs.isEmpty():
@@ -162,10 +179,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: NearRule) -> DataFrame:
     ends = pairs.selectExpr("stack(2, first, second, second, first) AS (id, partner)")
     wanted = ends.groupBy("id").agg(lanes_taken("partner"))
     fetched = likely_rows(texts, wanted, "id", _BITMAP_WORDS).join(wanted, "id")
+    left, right = (F.expr(f"max(IF(id {order} partner, struct(node, text), NULL))") for order in "<>")
     both = (
         spread_lookup(ends, fetched, "id", "partner")
-        .groupBy(F.least("id", "partner").alias("first"), F.greatest("id", "partner").alias("second"))
-        .agg(F.expr("max(IF(id < partner, text, NULL)) AS left"), F.expr("max(IF(id > partner, text, NULL)) AS right"))
+        .groupBy(F.least("id", "partner"), F.greatest("id", "partner"))
+        .agg(left.alias("one"), right.alias("other"))
+        .selectExpr("one.node AS first", "other.node AS second", "one.text AS left", "other.text AS right")
     )
 
     def verify(batches: Batches) -> Batches:

@@ -104,6 +104,13 @@ def test_classes_equal_those_of_all_pairs(spark, scattered, monkeypatch, pivots)
     assert_same_rows(found, [(key, classes.get(key), classes.get(key) == key) for key, _ in rows])
 
 
+def test_a_document_has_the_links_of_all_its_texts(spark):
+    several = [(5, prose(seed, 200)) for seed in range(4)]
+    linked = [(1, prose(0, 200)), *[(10 + seed, edited(prose(seed, 200), seed, 1)) for seed in (1, 2, 3)]]
+    found = find_near_copies(documents(spark, [*several, *linked, (20, prose(9, 200))]))
+    assert_same_rows(found, [*[(key, 1, key == 1) for key, _ in several + linked], (20, 20, True)])
+
+
 def test_dropping_near_copies_keeps_whole_rows_once(spark):
     rows = [(2, prose(1, 99)), (2, prose(1, 99)), (3, prose(1, 100)), (4, None), (5, ""), (None, prose(1, 99))]
     rows += [(6, "one id"), (6, "two texts")]
