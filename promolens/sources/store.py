@@ -5,7 +5,7 @@ then names the folders that are current. A job that stops before that file appea
 nothing, and a job that changes several tables changes all of them at once::
 
     <location>/tables/fact_transaction/write=<id>/transaction_day=2024-04-08/part-*.parquet
-    <location>/releases/0000000007.json
+    <location>/releases/r0000/000/007.json
 
 A location has one writing application at a time. Earlier folders are never removed from here;
 :meth:`TableStore.superseded_folders` lists them for the site's retention job.
@@ -54,6 +54,19 @@ class _Table:
         return [folder for folder in self.folders if folder.partition("/")[2] in partitions]
 
 
+def _release_file(number: int) -> str:
+    """A stream adds a release per batch, so they are filed by the million and by the thousand."""
+    return f"releases/r{number // 10**6:04d}/{number // 1000 % 1000:03d}/{number % 1000:03d}.json"
+
+
+def _latest_release(folder: Folder, name: str = "releases") -> str | None:
+    """The last release file under ``name``. A writer that stopped early may have left a folder without one."""
+    if name.endswith(".json"):
+        return name
+    found = (_latest_release(folder, f"{name}/{entry}") for entry in reversed(folder.names_in(name)))
+    return next(filter(None, found), None)
+
+
 class TableStore:
     """The tables published at one location, and the notes that jobs keep with them."""
 
@@ -67,8 +80,8 @@ class TableStore:
         self._tables: dict[str, _Table] = {}
         self._number = 0
         self._lock = threading.Lock()
-        if releases := self.folder.names_in("releases"):
-            latest = json.loads(self.folder.read_text(f"releases/{releases[-1]}"))
+        if file := _latest_release(self.folder):
+            latest = json.loads(self.folder.read_text(file))
             self._number, self.notes = latest["number"], latest["notes"]
             self._tables = {name: _Table(**table) for name, table in latest["tables"].items()}
 
@@ -114,7 +127,7 @@ class TableStore:
         with self._lock:
             number, tables, notes = self._number + 1, self._tables | release.tables, self.notes | release.notes
             contents = {"number": number, "notes": notes, "tables": {name: asdict(t) for name, t in tables.items()}}
-            self.folder.create_text(f"releases/{number:010d}.json", json.dumps(contents))
+            self.folder.create_text(_release_file(number), json.dumps(contents))
             self._number, self._tables, self.notes = number, tables, notes
 
     def superseded_folders(self) -> list[str]:

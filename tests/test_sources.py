@@ -1,3 +1,4 @@
+import json
 from datetime import date
 from types import SimpleNamespace
 
@@ -165,6 +166,20 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     assert table.dtypes == [("day", "date"), ("value", "string")] and table.count() == 0
 
 
+@pytest.mark.parametrize("number", [998, 999_998])
+def test_the_latest_release_is_found_without_one_long_listing(spark, tmp_path, number):
+    releases = tmp_path / "releases"
+    (releases / "r0002" / "000").mkdir(parents=True)
+    (releases / f"{number:010d}.json").write_text(json.dumps({"number": number, "notes": {"batch": 0}, "tables": {}}))
+    for batch in range(3):
+        store = TableStore(spark, tmp_path)
+        assert store.notes == {"batch": batch}
+        with store.release() as release:
+            release.notes["batch"] = batch + 1
+    assert TableStore(spark, tmp_path).notes == {"batch": 3}
+    assert len({file.parent for file in releases.glob("r*/*/*.json")}) == 2
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = TableStore(spark, tmp_path), TableStore(spark, tmp_path)
     first.save("t", days_frame(spark))
