@@ -1,16 +1,18 @@
 """Reading arriving files, and applying each micro-batch to stored tables exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from promolens.operators.reshape import stack
 from promolens.plans.model import Model, holder_of
 from promolens.session import PLAN_SETTINGS, apply_defaults
 from promolens.sources.csv_files import CSV_READ_OPTIONS
-from promolens.sources.feeds import feed_schema
+from promolens.sources.feeds import feed_columns, feed_schema
 from promolens.sources.store import Release, TableStore
 from promolens.warehouse.names import updating
 from promolens.warehouse.tables import store_relations
@@ -23,6 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# What Spark is told to read, in place of null, from a Parquet file that lacks a column.
+_ABSENT = "promolens: this column is absent from its file"
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, feed: str, file_format: str = "parquet", files_per_batch: int | None = None
@@ -30,14 +35,27 @@ def read_arrivals(
     """The files of ``feed`` that arrive anywhere under ``folder``, as a stream with the all-text schema.
 
     CSV files must have the declared columns in the declared order; any other header stops the stream.
+    So does a Parquet file that lacks one of them.
     """
     apply_defaults(spark, PLAN_SETTINGS | STATE_SETTINGS)
-    reader = spark.readStream.format(file_format).schema(feed_schema(feed)).option("recursiveFileLookup", True)
+    reader = spark.readStream.format(file_format).option("recursiveFileLookup", True)
     if file_format == "csv":
         reader = reader.options(**CSV_READ_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    if file_format == "parquet":
+        return _complete_parquet(reader, folder, feed_columns(feed))
+    return reader.schema(feed_schema(feed)).load(folder)
+
+
+def _complete_parquet(reader: DataStreamReader, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Files that are yet to come cannot be inspected beforehand, so the tasks check them as they read."""
+    fields = [StructField(column, StringType(), metadata={"EXISTS_DEFAULT": f"'{_ABSENT}'"}) for column in columns]
+    absent = F.coalesce(*[F.when(F.col(column) == _ABSENT, F.lit(column)) for column in columns])
+    complaint = F.format_string("%s lacks the column %s", "_metadata.file_path", absent)
+    rows = reader.schema(StructType(fields)).load(folder)
+    checked = rows.where(F.when(absent.isNotNull(), F.raise_error(complaint)).isNull())
+    return checked.select([F.col(column).alias(column, metadata={}) for column in columns])
 
 
 def without_resends(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from promolens.streaming import engagement, monitor, tables
 from promolens.streaming.arrivals import read_arrivals
 from tests.support import (
     RUN_CLOCK,
+    ListFeeds,
     assert_same_rows,
     at,
     campaign,
@@ -63,6 +64,17 @@ def model(spark):
     return model_of(spark, **STATIC)
 
 
+def test_an_arriving_parquet_file_that_lacks_a_column_stops_the_stream(spark, tmp_path):
+    stream = Stream(spark, tmp_path, partial(engagement.maintain_hourly_counts, as_of=RUN_CLOCK), EVENTS)
+    stream.deliver([event("E1", "C1", channel=None)])
+    later = ListFeeds(spark, raw_campaign_events=[event("E2", "C1")]).read(EVENTS)
+    assert read_arrivals(spark, str(tmp_path / EVENTS), EVENTS).schema == later.schema
+    later.drop("event_type").write.parquet(str(tmp_path / EVENTS / "later"))
+    with pytest.raises(Exception, match="later/.* lacks the column event_type"):
+        stream.run()
+    assert_same_rows(stream.store.read(engagement.HOURLY_COUNTS).select("sent"), [(1,)])
+
+
 def test_the_fact_follows_versions_not_arrival_order(spark, tmp_path, model):
     deliveries = [
         [purchase("T1", "C1"), purchase("T2", "C1"), purchase("T3", "C9", amount="9"), purchase("T4", "C1", None)],
