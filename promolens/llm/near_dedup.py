@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from promolens.llm import darts, shingles
 from promolens.llm.arrays import Ragged, mix
 from promolens.llm.tasks import Batches, map_batches, small_batches, text_of
-from promolens.llm.tiles import Tile, compare_tiles, deal_tiles, minority_probes, shared_buckets, with_labels
+from promolens.llm.tiles import Tile, compare_tiles, deal_tiles, minority_probes, shared_buckets
 from promolens.operators.components import connected_components
 from promolens.operators.joins import lanes_taken, likely_rows, lookup, spread_lookup
 from promolens.session import write_through
@@ -90,26 +90,19 @@ def _classes(docs: DataFrame, rule: NearRule, id_col: str, text_col: str) -> Dat
 
     copies = _copies(signed)
     members = shared_buckets(signed.select("id", "buckets").join(copies, "id", "left_anti"), "buckets")
-    sketches = likely_rows(signed.select("id", "weight", "parity"), members, "id", _BITMAP_WORDS).dropDuplicates(["id"])
+    sketches = likely_rows(signed.drop("content", "buckets"), members, "id", _BITMAP_WORDS).dropDuplicates(["id"])
 
     classes = connected_components(_verified(_pivot_pairs(members, sketches, rule), texts, rule), "first", "second")
-    late_links = _verified(_remaining_pairs(members, sketches, _labels(signed, classes), rule), texts, rule)
+    late_links = _verified(_remaining_pairs(members, sketches, classes, rule), texts, rule)
     return connected_components(copies.drop("id").union(late_links).union(classes), "first", "second")
 
 
 def _copies(signed: DataFrame) -> DataFrame:
-    """Each text ``id`` that another with the same shingles stands for, and the documents of the two."""
-    contents = signed.groupBy("content").agg(
-        F.min("id").alias("lead"), F.max("id").alias("last"), F.min_by("node", "id").alias("second"), lanes_taken("id")
-    )
-    copies = spread_lookup(signed.select("id", "node", "content"), contents.where("lead < last"), "content", "id")
-    return write_through(copies.where("id > lead").selectExpr("id", "node AS first", "second"), "copies")
-
-
-def _labels(signed: DataFrame, classes: DataFrame) -> DataFrame:
-    """The class, as ``label``, of each text ``id`` whose document is linked."""
-    linked = classes.selectExpr("explode(array(node, component)) AS node", "component AS label").distinct()
-    return write_through(lookup(signed.select("id", "node"), linked, "node").select("id", "label").distinct(), "labels")
+    """Each text ``id`` whose shingles a smaller document has too, with its own document and the smallest."""
+    bounds = F.min("node").alias("second"), F.max("node").alias("last")
+    contents = signed.groupBy("content").agg(*bounds, lanes_taken("id")).where("second < last")
+    copies = spread_lookup(signed.select("id", "node", "content"), contents, "content", "id")
+    return write_through(copies.where("node > second").selectExpr("id", "node AS first", "second"), "copies")
 
 
 def _sign(rule: NearRule, batches: Batches) -> Batches:
@@ -133,16 +126,18 @@ def _sign(rule: NearRule, batches: Batches) -> Batches:
 
 def _pivot_pairs(members: DataFrame, sketches: DataFrame, rule: NearRule) -> DataFrame:
     """Two pairs per text out of those with its pivots: the most promising, and one at random."""
-    unlabelled = sketches.withColumn("label", F.col("id"))
+    unlabelled = sketches.withColumnRenamed("node", "label")
     pairs = _plausible_pairs(members.withColumnRenamed("pivot", "probe"), unlabelled, rule)
     choices = [F.expr(f"min(struct({rank} AS rank, first)).first") for rank in ("gap", "xxhash64(first, second)")]
     chosen = pairs.groupBy("second").agg(F.array(*choices).alias("pivots"))
     return chosen.select(F.explode("pivots").alias("first"), "second")
 
 
-def _remaining_pairs(members: DataFrame, sketches: DataFrame, labels: DataFrame, rule: NearRule) -> DataFrame:
+def _remaining_pairs(members: DataFrame, sketches: DataFrame, classes: DataFrame, rule: NearRule) -> DataFrame:
     """Every pair of a bucket that is not yet in one class and that the bitmaps cannot rule out."""
-    return _plausible_pairs(minority_probes(members, labels), with_labels(sketches, labels), rule)
+    labelled = lookup(sketches, classes, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    labelled = write_through(labelled.drop("node", "component"), "labels")
+    return _plausible_pairs(minority_probes(members, labelled), labelled, rule)
 
 
 def _plausible_pairs(members: DataFrame, sketches: DataFrame, rule: NearRule) -> DataFrame:
