@@ -17,10 +17,31 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     downward = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("smaller"))
     edges = write_through(downward.where("node > smaller").distinct(), "components")
-    while True:
-        edges = write_through(_join_siblings(_skip_ahead(edges.select("node", "smaller"))), "components")
-        if edges.where("moved").isEmpty():
-            return edges.selectExpr("node", "smaller AS component")
+    while not _are_stars(edges):
+        edges = write_through(_join_siblings(_skip_ahead(edges)), "components")
+    return edges.withColumnRenamed("smaller", "component")
+
+
+def extend_components(components: DataFrame, links: DataFrame, left: str, right: str) -> DataFrame:
+    """Add ``links`` to a result of :func:`connected_components`.
+
+    Each known component takes part as a single node, so the passes go over the new links only.
+    """
+    between = relabel(relabel(links.select(left, right), left, components), right, components)
+    merged = connected_components(between, left, right)
+    return relabel(components, "component", merged).unionByName(merged)
+
+
+def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` with its component. A node that ``components`` does not list stays."""
+    targets = components.select(F.col("node").alias(column), F.col("component").alias("_component"))
+    return lookup(rows, targets, column, "left").withColumn(column, F.coalesce("_component", column)).drop("_component")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node with a downward edge has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, smaller, false) AS (node, downward)")
+    return ends.groupBy("node").agg(F.expr("any(downward) AND count(*) > 1 AS midway")).where("midway").isEmpty()
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
@@ -29,15 +50,10 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _skip_ahead(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge to that end's own smallest neighbour."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("node", "smaller")
-    return lookup(edges, onward, "smaller", "left").selectExpr(
-        "node", "coalesce(smallest, smaller) AS smaller", "smallest IS NOT NULL AS moved"
-    )
+    return relabel(edges, "smaller", _smallest_neighbours(edges).withColumnRenamed("smallest", "component"))
 
 
 def _join_siblings(edges: DataFrame) -> DataFrame:
     """Leave each node one downward edge, and tie its other smaller neighbours to that edge's end."""
-    rewired = lookup(edges, _smallest_neighbours(edges), "node").selectExpr(
-        "IF(smaller = smallest, node, smaller) AS node", "smallest AS smaller", "moved OR smaller <> smallest AS moved"
-    )
-    return rewired.groupBy("node", "smaller").agg(F.max("moved").alias("moved"))
+    with_smallest = lookup(edges, _smallest_neighbours(edges), "node")
+    return with_smallest.selectExpr("IF(smaller = smallest, node, smaller) AS node", "smallest AS smaller").distinct()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from promolens.operators import checks
 from promolens.operators.changes import change_kind, row_changes, version_changes, with_changes
-from promolens.operators.components import connected_components
+from promolens.operators.components import connected_components, extend_components
 from promolens.operators.dedup import VersionRule
 from promolens.operators.joins import flag_exists, join_periods, lookup, rows_with_keys
 from promolens.operators.ordered import describe_groups, latest_match, number_rows, scan_groups
@@ -162,6 +162,19 @@ def test_components_follow_chains_stars_and_cycles(spark):
     assert_same_rows(found, [(node, min(group)) for group in (chain, star, cycle) for node in sorted(group)[1:]])
 
 
+@pytest.mark.parametrize("known", [0, 90, 130])
+def test_extended_components_equal_those_of_all_links(spark, known):
+    generator = random.Random(6)
+    links = [(generator.randrange(200), generator.randrange(200)) for _ in range(129)] + [(7, None)]
+    groups = {node: {node} for node in range(200)}
+    for a, b in links[:-1]:
+        joined = groups[a] | groups[b]
+        groups |= dict.fromkeys(joined, joined)
+    old, new = (summary_frame(spark, part, "a int, b int") for part in (links[:known], links[known:]))
+    found = extend_components(connected_components(old, "a", "b"), new, "a", "b")
+    assert_same_rows(found, [(node, min(group)) for node, group in groups.items() if node > min(group)])
+
+
 def test_raking_equals_row_by_row_fitting(spark):
     generator = random.Random(5)
     pick = generator.choice
