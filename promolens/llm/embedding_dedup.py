@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from promolens.llm.arrays import Ragged
 from promolens.llm.cap_filters import ProductCode, passed_filters, plan_codes
 from promolens.llm.tasks import Batches, map_batches
-from promolens.llm.tiles import Tile, compare_tiles, deal_tiles, minority_probes, shared_buckets, with_labels
+from promolens.llm.tiles import Tile, compare_tiles, deal_tiles, minority_probes, shared_buckets
 from promolens.operators.components import connected_components
 from promolens.operators.joins import lanes_taken, spread_lookup
 from promolens.session import write_through
@@ -65,10 +65,10 @@ def find_near_vectors(
     decoded = map_batches(distinct, partial(_list_decode, codes), schema)
     points = write_through(decoded.withColumn("id", F.monotonically_increasing_id()), "points")
 
-    members = shared_buckets(points, "filters")
+    members = shared_buckets(points, "filters", label="id")
     crowds = write_through(_crowds(points, members, cosine), "crowds")
-    tiles, details = deal_tiles(minority_probes(members, crowds), block_rows), with_labels(points, crowds)
-    compared = compare_tiles(tiles, details, partial(_link, cosine), "id long, node long, links long, root long")
+    tiles = deal_tiles(minority_probes(members, crowds.selectExpr("id AS node", "label AS component")), block_rows)
+    compared = compare_tiles(tiles, points, partial(_link, cosine), "id long, node long, links long, root long")
     found = compared.unionByName(crowds.drop("label")).groupBy("id", "node", "root").agg(F.sum("links").alias("links"))
     found = write_through(found, "links")
     components = connected_components(found, "node", "root").withColumnRenamed("node", "first_id")
@@ -89,8 +89,7 @@ def find_near_vectors(
 
 def _crowds(points: DataFrame, members: DataFrame, cosine: float) -> DataFrame:
     """The points that lie close to the centre of their fullest filter, with their ``links`` within that crowd."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), lanes_taken("id"))
-    crowded = spread_lookup(members, sizes.where(F.col("size") >= _CROWD_POINTS), "bucket", "id")
+    crowded = members.where(F.col("size") >= _CROWD_POINTS)
     fullest = crowded.groupBy("id").agg(F.expr("max(struct(size, bucket)).bucket AS bucket"))
     norm = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x))")
     measured = points.join(fullest, "id").withColumn("norm", norm).where("norm BETWEEN 1e-100 AND 1e100")

@@ -26,7 +26,7 @@ from promolens.llm import darts, shingles
 from promolens.llm.arrays import Ragged, mix
 from promolens.llm.tasks import Batches, map_batches, small_batches, text_of
 from promolens.llm.tiles import Tile, compare_tiles, deal_tiles, minority_probes, shared_buckets
-from promolens.operators.components import connected_components
+from promolens.operators.components import connected_components, extend_components
 from promolens.operators.joins import lanes_taken, likely_rows, lookup, spread_lookup
 from promolens.session import write_through
 
@@ -88,21 +88,22 @@ def _classes(docs: DataFrame, rule: NearRule, id_col: str, text_col: str) -> Dat
     schema = "id long, node long, content binary, weight long, parity binary, buckets array<long>"
     signed = write_through(map_batches(texts, partial(_sign, rule), schema), "signatures")
 
-    copies = _copies(signed)
-    members = shared_buckets(signed.select("id", "buckets").join(copies, "id", "left_anti"), "buckets")
-    sketches = likely_rows(signed.drop("content", "buckets"), members, "id", _BITMAP_WORDS).dropDuplicates(["id"])
+    originals, copies = _fold_copies(signed)
+    members = shared_buckets(originals, "buckets", label="node")
+    classes = connected_components(_verified(_pivot_pairs(members, signed, rule), texts, rule), "first", "second")
+    late_links = _verified(_plausible_pairs(minority_probes(members, classes), signed, rule), texts, rule)
+    return extend_components(classes, copies.union(late_links), "first", "second")
 
-    classes = connected_components(_verified(_pivot_pairs(members, sketches, rule), texts, rule), "first", "second")
-    late_links = _verified(_remaining_pairs(members, sketches, classes, rule), texts, rule)
-    return connected_components(copies.drop("id").union(late_links).union(classes), "first", "second")
 
-
-def _copies(signed: DataFrame) -> DataFrame:
-    """Each text ``id`` whose shingles a smaller document has too, with its own document and the smallest."""
-    bounds = F.min("node").alias("second"), F.max("node").alias("last")
-    contents = signed.groupBy("content").agg(*bounds, lanes_taken("id")).where("second < last")
-    copies = spread_lookup(signed.select("id", "node", "content"), contents, "content", "id")
-    return write_through(copies.where("node > second").selectExpr("id", "node AS first", "second"), "copies")
+def _fold_copies(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each set of shingles the text of its smallest document, and links to that from the other documents."""
+    folded = signed.groupBy("content").agg(
+        F.min(F.struct("node", "id", "buckets")).alias("original"), F.max("node").alias("last"), lanes_taken("node")
+    )
+    originals = write_through(folded.select("content", "original.*", "last", "_lanes"), "originals")
+    copied = originals.where("node < last").selectExpr("content", "node AS second", "_lanes")
+    copies = spread_lookup(signed.select("content", "node"), copied, "content", "node")
+    return originals, copies.selectExpr("node AS first", "second")
 
 
 def _sign(rule: NearRule, batches: Batches) -> Batches:
@@ -124,23 +125,16 @@ def _sign(rule: NearRule, batches: Batches) -> Batches:
         )
 
 
-def _pivot_pairs(members: DataFrame, sketches: DataFrame, rule: NearRule) -> DataFrame:
+def _pivot_pairs(members: DataFrame, signed: DataFrame, rule: NearRule) -> DataFrame:
     """Two pairs per text out of those with its pivots: the most promising, and one at random."""
-    unlabelled = sketches.withColumnRenamed("node", "label")
-    pairs = _plausible_pairs(members.withColumnRenamed("pivot", "probe"), unlabelled, rule)
     choices = [F.expr(f"min(struct({rank} AS rank, first)).first") for rank in ("gap", "xxhash64(first, second)")]
-    chosen = pairs.groupBy("second").agg(F.array(*choices).alias("pivots"))
+    chosen = _plausible_pairs(members, signed, rule).groupBy("second").agg(F.array(*choices).alias("pivots"))
     return chosen.select(F.explode("pivots").alias("first"), "second")
 
 
-def _remaining_pairs(members: DataFrame, sketches: DataFrame, classes: DataFrame, rule: NearRule) -> DataFrame:
-    """Every pair of a bucket that is not yet in one class and that the bitmaps cannot rule out."""
-    labelled = lookup(sketches, classes, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    labelled = write_through(labelled.drop("node", "component"), "labels")
-    return _plausible_pairs(minority_probes(members, labelled), labelled, rule)
-
-
-def _plausible_pairs(members: DataFrame, sketches: DataFrame, rule: NearRule) -> DataFrame:
+def _plausible_pairs(members: DataFrame, signed: DataFrame, rule: NearRule) -> DataFrame:
+    """Every pair of a probe and a member of another label that the bitmaps cannot rule out."""
+    sketches = likely_rows(signed.select("id", "weight", "parity"), members, "id", _BITMAP_WORDS).dropDuplicates(["id"])
     tiles = deal_tiles(members, rule.block_rows)
     return compare_tiles(tiles, sketches, partial(_bound_pairs, rule.threshold), "first long, second long, gap double")
 

@@ -2,6 +2,10 @@
 
 A bucket is dealt into blocks, and a tile is one block against itself or against another. Tiles
 spread over the cluster like any other key, so a hot bucket is neither capped nor held by one task.
+
+A table of members has a row per ``bucket`` and ``id``. Members with the same ``label`` are known to
+belong together, and a ``probe`` is to be compared with all others. Each row also carries its bucket's
+``size`` and number of ``probes``, so that it can be dealt into tiles without a look at any other row.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promolens.llm.tasks import Batches, map_batches, whole_runs
+from promolens.operators.components import relabel
 from promolens.operators.joins import lanes_taken, lookup, spread_lookup
 from promolens.session import write_through
 
@@ -30,50 +35,45 @@ class Tile:
         return np.triu(pairs, 1) if self.left == self.right else pairs
 
 
-def shared_buckets(rows: DataFrame, buckets: str) -> DataFrame:
-    """``bucket`` and ``id`` for each entry of the lists ``buckets`` that several rows have.
+def shared_buckets(rows: DataFrame, buckets: str, label: str) -> DataFrame:
+    """The members of those entries of the lists ``buckets`` that several ``rows``, one per ``id``, have.
 
-    One member of each bucket, chosen by a hash, is its ``pivot``.
+    One member of each bucket, chosen by a hash, is its probe.
     """
-    entries = rows.select("id", F.explode(buckets).alias("bucket"))
-    draw = F.xxhash64("id", "bucket")
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.min(draw).alias("lowest"), lanes_taken("id"))
+    entries = rows.select("id", F.col(label).alias("label"), F.explode(buckets).alias("bucket"))
+    draw = "xxhash64(id, bucket)"
+    sizes = entries.groupBy("bucket").agg(F.expr("count(*) AS size"), F.expr(f"min({draw}) AS low"), lanes_taken("id"))
     shared = spread_lookup(entries, sizes.where("size > 1"), "bucket", "id")
-    return write_through(shared.select("bucket", "id", (draw == F.col("lowest")).alias("pivot")).distinct(), "buckets")
-
+    members = shared.selectExpr("bucket", "id", "label", f"{draw} = low AS probe", "size", "1L AS probes")
+    return write_through(members, "buckets")
 
-def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add the ``label`` that ``labels`` has for each ``id``, or else the id itself."""
-    return lookup(rows, labels.select("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
 
+def minority_probes(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several labels, once each label is replaced with its component.
 
-def minority_probes(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets that hold several labels. Those outside the commonest label are the probes.
-
-    Members with one label need no comparing, so a bucket that one group fills costs nothing.
+    Those outside a bucket's commonest label are its probes, so a bucket that one group fills costs nothing.
     """
-    labelled = with_labels(members.select("bucket", "id"), labels)
-    sizes = labelled.groupBy("bucket", "label").agg(F.count("*").alias("size"), lanes_taken("id"))
-    mixed = sizes.groupBy("bucket").agg(
-        F.max(F.struct("size", "label"))["label"].alias("commonest"),
-        F.count("*").alias("labels"),
-        F.bit_or("_lanes").alias("_lanes"),
+    labelled = relabel(members.select("bucket", "id", "label"), "label", components)
+    counts = labelled.groupBy("bucket", "label").agg(F.count("*").alias("rows"), lanes_taken("id"))
+    sizes = counts.groupBy("bucket").agg(
+        F.expr("max(struct(rows, label)).label AS commonest"),
+        F.expr("sum(rows) AS size"),
+        F.expr("sum(rows) - max(rows) AS probes"),
+        F.expr("bit_or(_lanes) AS _lanes"),
     )
-    unsettled = spread_lookup(labelled, mixed.where("labels > 1"), "bucket", "id")
-    return write_through(unsettled.selectExpr("bucket", "id", "label <> commonest AS probe"), "buckets")
+    mixed = spread_lookup(labelled, sizes.where("probes > 0"), "bucket", "id")
+    unsettled = mixed.selectExpr("bucket", "id", "label", "label <> commonest AS probe", "size", "probes")
+    return write_through(unsettled, "buckets")
 
 
 def deal_tiles(members: DataFrame, block_rows: int) -> DataFrame:
-    """Copy ``members`` (``bucket``, ``id``, ``probe``) so that each probe meets each other member in one tile.
+    """Copy ``members`` so that each probe meets each other member of its bucket in one tile.
 
     Members that are not probes do not meet each other, so a bucket with few probes costs linear work.
     """
-    sizes = members.groupBy("bucket").agg(
-        F.count_if("probe").alias("probes"), F.count("*").alias("size"), lanes_taken("id")
-    )
     draw = "xxhash64(bucket, id)"
     return (
-        spread_lookup(members, sizes.where("probes > 0 AND size > 1"), "bucket", "id")
+        members.where("probes > 0")
         .withColumn("probing", F.expr(f"ceil(probes / {block_rows:d})"))
         .withColumn("waiting", F.expr(f"ceil((size - probes) / {block_rows:d})"))
         .withColumn("block", F.expr(f"IF(probe, pmod({draw}, probing), probing + pmod({draw}, waiting))"))
@@ -82,6 +82,7 @@ def deal_tiles(members: DataFrame, block_rows: int) -> DataFrame:
         .selectExpr(
             "bucket",
             "id",
+            "label",
             "concat_ws(' ', hex(bucket), least(block, partner), greatest(block, partner)) AS tile",
             "block = partner AS alone",
             "block > partner AS on_right",

@@ -79,8 +79,10 @@ def test_similarity_is_exact_and_the_bitmaps_never_overstate_a_difference():
 
 
 def test_tiles_are_small_and_bring_each_probe_to_each_member_once(spark):
-    members = [(1, key, key < 30) for key in range(100)] + [(2, 0, True), (3, 0, False), (3, 1, False)]
-    tiles = deal_tiles(summary_frame(spark, members, "bucket long, id long, probe boolean"), block_rows=10).collect()
+    members = [(1, key, key, key < 30, 100, 30) for key in range(100)]
+    members += [(2, 0, 0, True, 1, 1), (3, 0, 0, False, 2, 0), (3, 1, 1, False, 2, 0)]
+    schema = "bucket long, id long, label long, probe boolean, size long, probes long"
+    tiles = deal_tiles(summary_frame(spark, members, schema), block_rows=10).collect()
     met = Counter(
         frozenset((left.id, right.id))
         for left, right in combinations(tiles, 2)
