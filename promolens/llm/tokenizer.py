@@ -6,8 +6,9 @@ cross, encodes only the words that are new to it and looks the others up.
 
 import json
 import os
+import re
 from collections.abc import Callable
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,20 +20,25 @@ import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from promolens.llm.arrays import Ragged
+from promolens.llm.arrays import Ragged, offsets_of
+from promolens.llm.word_memory import WordMemory
 
-# Between batches an encoder keeps the ids of the first words that it met, of up to this size.
-_REMEMBERED_WORDS = 1 << 18
-_REMEMBERED_WORD_BYTES = 32
+# Between batches an encoder keeps the ids of up to this many recent words.
+_REMEMBERED_WORDS = 1 << 20
+# The working arrays for this many words stay in the processor's cache.
+_WORDS_AT_ONCE = 1 << 16
 # Short words in scripts that every Unicode version classes, composes and lower-cases alike:
 # ASCII, Latin without the dotted capital I, Greek, Cyrillic, common punctuation and Han.
 PLAIN_CHARACTERS = "!-~¡-įı-ɏΑ-ΡΣ-ώЀ-џ‐-‧一-龥"
 _PLAIN_WORD = f"^[ \n]?[{PLAIN_CHARACTERS}]+$"
 _PLAIN_WORD_BYTES = 128
+_ID_LISTS = pa.list_(pa.int32())
 
 # How the two supported kinds of vocabulary split a plain word before merging.
 _BYTE_LEVEL_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 _WORD_END_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
+_SYMBOL, _LETTER, _SINGLE = range(3)
 # The normalising and splitting steps by which a file declares each kind.
 _BYTE_LEVEL_STEPS = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
 _WORD_END_STEPS = [
@@ -87,6 +93,28 @@ def _word_cuts(text: Ragged) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+@cache
+def _character_kinds() -> np.ndarray:
+    """For each 16-bit code point, whether it runs on with letters, with symbols, or stands alone."""
+    kinds, characters = np.full(1 << 16, _SYMBOL, np.uint8), "".join(map(chr, range(1 << 16)))
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_SINGLE, r"[\p{N}\t]+")):
+        for run in regex.finditer(pattern, characters):
+            kinds[run.start() : run.end()] = kind
+    return kinds
+
+
+def _with_word_ends(words: str) -> str:
+    """Plain ``words`` with a tab after each, given a space after every tab and match of ``_WORD_END_PIECES``."""
+    points = np.frombuffer(words.encode("utf-16-le"), "<u2")
+    kinds = _character_kinds().take(points)
+    ends = kinds == _SINGLE
+    ends[:-1] |= kinds[:-1] != kinds[1:]
+    for start, stop in map(re.Match.span, _CONTRACTION.finditer(words)):
+        if kinds[start - 1] != _SYMBOL:
+            ends[start], ends[stop - 1] = False, True
+    return np.insert(points, np.flatnonzero(ends) + 1, 32).tobytes().decode("utf-16-le")
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` without truncation or padding.
 
@@ -115,7 +143,7 @@ class Encoder:
         self.lossless = not self._word_end
         self.special_tokens = {token["content"]: token["id"] for token in added}
         self.size = 1 + max(*model["vocab"].values(), *self.special_tokens.values())
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._memory = WordMemory(_REMEMBERED_WORDS, self.id_type(), self._encode_words)
 
     def id_type(self, *extra_ids: int) -> str:
         """The narrowest little-endian numpy type for the ids of the vocabulary and ``extra_ids``."""
@@ -155,17 +183,13 @@ class Encoder:
         """The ids of each text, followed by ``end_id`` if there is one. Null is the empty text."""
         text = Ragged.from_bytes(texts)
         cuts = _word_cuts(text)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, Ragged(text.values, cuts).to_bytes().view(pa.string())])
-        coded = coded.dictionary_encode()
-        table = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:])])
-        if known < _REMEMBERED_WORDS:
-            short = pc.less_equal(pc.binary_length(coded.dictionary), _REMEMBERED_WORD_BYTES)
-            self._words, self._ids = (each.filter(short)[:_REMEMBERED_WORDS] for each in (coded.dictionary, table))
-
-        by_word = table.take(coded.indices[known:])
-        values = by_word.values.to_numpy()
-        offsets = by_word.offsets.to_numpy()[np.searchsorted(cuts, text.offsets)].astype(np.int64)
+        words, ids, counts = Ragged(text.values, cuts), [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            by_word = self._memory.ids_of(words.rows(start, start + _WORDS_AT_ONCE))
+            ids.append(by_word.values)
+            counts.append(by_word.lengths.astype(np.int32))
+        values = np.concatenate(ids, dtype=np.int32)
+        offsets = offsets_of(np.concatenate(counts))[np.searchsorted(cuts, text.offsets)]
         if end_id is None:
             return Ragged(values, offsets)
         return Ragged(np.insert(values, offsets[1:], end_id), offsets + np.arange(len(offsets)))
@@ -177,17 +201,17 @@ class Encoder:
         for token in self.special_tokens:
             plain = pc.and_not(plain, pc.match_substring(words, token))
         others = [self.encode_one(word) for word in words.filter(pc.invert(plain)).to_pylist()]
-        encoded = pa.concat_arrays([pa.array(others, self._ids.type), self._encode_plain(words.filter(plain))])
+        encoded = pa.concat_arrays([pa.array(others, _ID_LISTS), self._encode_plain(words.filter(plain))])
         return encoded.take(np.argsort(pc.sort_indices(plain).to_numpy(), kind="stable"))
 
     def _encode_plain(self, words: pa.Array) -> pa.Array:
         """Encode all ``words`` in one call, with a tab after each to tell where its ids end."""
         if not len(words):
-            return self._ids[:0]
-        spelt = Ragged.from_bytes(pc.utf8_lower(words) if self._word_end else words)
+            return pa.array([], _ID_LISTS)
+        spelt = Ragged.from_bytes(pc.utf8_lower(pc.ascii_ltrim_whitespace(words)) if self._word_end else words)
         joined, tab = np.insert(spelt.values, spelt.offsets[1:], 9).tobytes().decode(), "\t"
         if self._word_end:
-            joined, tab = " ".join(regex.findall(_WORD_END_PIECES + "|\t", joined)) + " ", "\t "
+            joined, tab = _with_word_ends(joined), "\t "
         ids = self._merger.encode_to_numpy(joined, disallowed_special=()).astype(np.int32)
         is_tab = ids == self._merger.encode_single_token(tab)
         ends = np.flatnonzero(is_tab) - np.arange(len(words))
