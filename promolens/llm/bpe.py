@@ -10,13 +10,14 @@ shares a token with a side, well clear of the seam and of its own edge, everythi
 token is right as it stands.
 """
 
+import hashlib
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.llm.arrays import Ragged, offsets_of
@@ -73,6 +74,27 @@ def decode_ids(rows: DataFrame, tokenizer: str, ids_col: str = "token_ids", text
     return rows.withColumn(text_col, decode(ids_col))
 
 
+def ids_digest(ids_col: str = "token_ids") -> Column:
+    """The SHA-256, in hex, of each list of :func:`encode_texts` as decimal ids joined by commas.
+
+    Spark's own functions would make a string object of every id, which costs more than encoding does.
+    """
+
+    @F.arrow_udf("string")
+    def digest(ids: pa.Array) -> pa.Array:
+        tokens = Ragged.from_lists(ids)
+        spelt = Ragged.from_bytes(_decimals(int(tokens.values.max(initial=0)).bit_length()).take(tokens.values))
+        lists = Ragged(spelt.values, spelt.offsets[tokens.offsets])
+        return pa.array([hashlib.sha256(each[:-1]).hexdigest() for each in lists], pa.string())
+
+    return digest(ids_col)
+
+
+@lru_cache(maxsize=2)
+def _decimals(bits: int) -> pa.Array:
+    return pa.array([b"%d," % number for number in range(1 << bits)], pa.large_binary())
+
+
 def _lossless(encoder: Encoder) -> Encoder:
     if not encoder.lossless:
         raise ValueError("This needs a byte-level vocabulary, whose tokens spell the text exactly.")
@@ -82,6 +104,8 @@ def _lossless(encoder: Encoder) -> Encoder:
 def _spell(encoder: Encoder, ids: np.ndarray) -> Ragged:
     """The bytes of each id."""
     known = (ids >= 0) & (ids < encoder.size)
+    if known.all():
+        return Ragged.from_bytes(encoder.token_bytes.take(ids.astype(np.int32, copy=False)))
     return Ragged.from_bytes(encoder.token_bytes.take(pa.array(np.where(known, ids, 0).astype(np.int32), mask=~known)))
 
 

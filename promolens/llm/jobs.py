@@ -64,7 +64,7 @@ def bpe_round_trip(spark: SparkSession, data: str, tokenizers: str | None = None
     return bpe.decode_ids(encoded, tokenizer).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
+        bpe.ids_digest().alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
 

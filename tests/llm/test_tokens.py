@@ -15,7 +15,7 @@ from promolens.llm import bpe, jobs, token_counts, tokenizer
 from promolens.llm.jobs import BYTE_BPE, WORD_BPE
 from promolens.llm.tokenizer import PLAIN_CHARACTERS, Encoder, tokenizer_file
 from tests.llm.corpus import AWKWARD_TEXTS, awkward_rows, documents, library_ids, library_text, prose
-from tests.support import assert_same_rows, data_dir, rows_of
+from tests.support import assert_same_rows, data_dir, executed_plan, rows_of
 
 FRAGMENTS = [" ", "  ", "\n", "\t", " ", " ", "'", "'s", "'re", "a", "the", "É", "é", "7", "!", "数", "🙂"]
 FRAGMENTS += ["<|endoftext|>", "<|", "́", "aaaaaaaaaaaaaaaaaaaaaaaaa", "=" * 40, " " * 30]
@@ -118,3 +118,13 @@ def test_an_empty_table_has_no_ids_and_no_lengths(spark):
     empty, path = documents(spark, []), tokenizer_file(BYTE_BPE)
     assert rows_of(bpe.decode_ids(bpe.encode_texts(empty, path), path)) == []
     assert rows_of(token_counts.suffix_sums(token_counts.length_histogram(empty, path))) == []
+
+
+def test_ids_are_digested_a_batch_at_a_time_in_the_same_pass_as_decoding(spark):
+    rows, path = awkward_rows(), tokenizer_file(BYTE_BPE)
+    decoded = bpe.decode_ids(bpe.encode_texts(documents(spark, rows), path), path)
+    digests = decoded.select("text", bpe.ids_digest())
+    listed = [(text or "", ",".join(map(str, library_ids(BYTE_BPE, text)))) for _, text in rows]
+    assert_same_rows(digests, [(text, hashlib.sha256(ids.encode()).hexdigest()) for text, ids in listed])
+    passes = [line for line in executed_plan(digests).splitlines() if "ArrowEvalPython" in line]
+    assert passes and all("decode(" in line and "digest(" in line for line in passes)
