@@ -192,3 +192,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_delivery_is_appended_to_a_csv_feed_without_rewriting_it(spark, tmp_path):
+    folder = tmp_path / "feed.csv"
+    write_csv(spark.range(3), str(folder))
+    written = set(folder.glob("*.csv"))
+    write_csv(spark.range(2, 4), str(folder), append=True)
+    assert written < set(folder.glob("*.csv"))
+    assert_same_rows(read_csv(spark, str(folder), ["id"]), [(key,) for key in "01223"])
