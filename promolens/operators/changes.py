@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promolens.operators.dedup import VersionRule
+from promolens.operators.joins import rows_without_keys
 
 
 def _packed(rows: DataFrame, keys: Sequence[str]) -> str:
@@ -47,6 +48,6 @@ def change_kind() -> Column:
 
 
 def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` after applying a change set."""
-    untouched = rows.join(changes.select(*keys), [*keys], "left_anti")
+    """``rows`` after applying a change set that was worked out from them."""
+    untouched = rows_without_keys(rows, changes.where("before IS NOT NULL"), keys)
     return untouched.unionByName(changes.where("after IS NOT NULL").select(*keys, "after.*")).select(*rows.columns)

@@ -130,10 +130,31 @@ def likely_rows(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], words
     The keys are hashed into a bitmap of at most ``words`` rows, which can always be broadcast, so
     most other rows are dropped during the scan.
     """
+    return rows.join(*_key_bitmap(keys, on, words), "left_semi")
+
+
+def _key_bitmap(keys: DataFrame, on: str | Sequence[str], words: int) -> tuple[DataFrame, Column]:
+    """The bitmap of ``keys``, and the join condition under which a row's bit is set."""
     digest = f"xxhash64({', '.join(f'`{key}`' for key in _names(on))})"
     word, bit = f"pmod({digest} >> 6, {words:d})", f"shiftleft(1L, int({digest} & 63))"
     bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) <> 0"), "left_semi")
+    return F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) <> 0")
+
+
+def rows_without_keys(
+    rows: DataFrame, keys: DataFrame, on: str | Sequence[str], words: int = _BITMAP_WORDS
+) -> DataFrame:
+    """Anti join for dropping a small part of a large table. Both sides must type the key alike.
+
+    Only the :func:`likely_rows` are shuffled, at the price of a second scan for all others.
+    """
+    names = [*_names(on)]
+    keys = keys.select(*names)
+    if fits_broadcast(keys) or fits_broadcast(rows):
+        return rows.join(keys, names, "left_anti")
+    bitmap, is_set = _key_bitmap(keys, on, words)
+    compared = rows.join(bitmap, is_set, "left_semi").join(keys, names, "left_anti")
+    return compared.unionByName(rows.join(bitmap, is_set, "left_anti"))
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], words: int = _BITMAP_WORDS) -> DataFrame:

@@ -10,7 +10,7 @@ from promolens.operators import checks
 from promolens.operators.changes import change_kind, row_changes, version_changes, with_changes
 from promolens.operators.components import connected_components, extend_components
 from promolens.operators.dedup import VersionRule
-from promolens.operators.joins import flag_exists, join_periods, lookup, rows_with_keys
+from promolens.operators.joins import flag_exists, join_periods, lookup, rows_with_keys, rows_without_keys
 from promolens.operators.ordered import describe_groups, latest_match, number_rows, scan_groups
 from promolens.operators.raking import rake
 from promolens.session import PLAN_SETTINGS, summary_frame
@@ -225,3 +225,17 @@ def test_require_key_refuses_repeats_and_nulls(spark, extra):
     checks.require_key(summary_frame(spark, rows, "x string, y int"), ["x", "y"])
     with pytest.raises(checks.DataQualityError):
         checks.require_key(summary_frame(spark, [*rows, extra], "x string, y int"), ["x", "y"])
+
+
+def test_rows_that_no_change_touches_are_not_shuffled(spark, no_broadcasts):
+    rows = spark.range(1000).selectExpr("id", "id AS value")
+    listed = [(1, {"value": 1}, {"value": -1}), (2, {"value": 2}, None), (1000, None, {"value": 1000})]
+    changes = summary_frame(spark, listed, "id long, before struct<value: long>, after struct<value: long>")
+    changed = with_changes(rows, changes, ["id"])
+    assert_same_rows(changed, [(n, -1 if n == 1 else n) for n in range(1001) if n != 2])
+    assert any("BroadcastHashJoin" in step and "LeftAnti" in step for step in executed_plan(changed).splitlines())
+
+
+def test_a_crowded_bitmap_drops_no_row_of_another_key(spark, no_broadcasts):
+    rows, keys = (spark.range(size).selectExpr("nullif(id, 0) AS id") for size in (500, 40))
+    assert_same_rows(rows_without_keys(rows, keys, "id", words=1), [(None,), *[(n,) for n in range(40, 500)]])
