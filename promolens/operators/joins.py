@@ -92,9 +92,17 @@ def salted_lookup(
     return spread_lookup(rows, lookup(other, lanes, on), on, spread_by, where=where)
 
 
+def _hashed(unique: DataFrame) -> DataFrame:
+    """Have a side that is too large to broadcast hashed per partition, so that the other side is not sorted.
+
+    It must be narrow and unique on the join key, which keeps its partitions small and even.
+    """
+    return unique if fits_broadcast(unique) else unique.hint("shuffle_hash")
+
+
 def flag_exists(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], flag: str) -> DataFrame:
     """Keep every row and say in ``flag`` whether it has a match in ``parents``, which are unique ``on`` the key."""
-    marked = lookup(rows, parents.select(*_names(on), F.lit(True).alias(flag)), on, "left")
+    marked = lookup(rows, _hashed(parents.select(*_names(on), F.lit(True).alias(flag))), on, "left")
     return marked.withColumn(flag, F.expr(f"`{flag}` IS NOT NULL"))
 
 

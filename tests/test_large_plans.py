@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from promolens.attribution import journeys
 from promolens.learning import recommendations, response
-from promolens.operators.joins import flag_links, salted_lookup
+from promolens.operators.joins import flag_exists, flag_links, salted_lookup
 from promolens.plans.model import open_model
 from promolens.warehouse.data_tests import SUITE, count_violations
 from tests.support import (
@@ -113,3 +113,9 @@ def test_no_plan_shuffles_on_the_month_alone(spark, no_broadcasts, tangled_dir,
     plan = executed_plan(run_job(name, spark, tangled_dir))
     assert re.search(r"hashpartitioning\(_month#\d+, _lane#", plan)
     assert not re.search(r"hashpartitioning\(_month#\d+, \d+\)", plan)
+
+
+def test_rows_are_not_sorted_to_find_their_parent(spark, no_broadcasts):
+    flagged = flag_exists(spark.range(4).selectExpr("nullif(id, 0) AS id"), spark.range(3), "id", "known")
+    assert_same_rows(flagged, [(None, False), (1, True), (2, True), (3, False)])
+    assert "Sort" not in executed_plan(flagged)
