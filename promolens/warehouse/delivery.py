@@ -89,14 +89,17 @@ def merge_delivery(
     recomputed. If other jobs have written the mart or its history in the meantime, everyone is.
     """
     was_in_step = is_mart_in_step(release)
-    purchase_changes, touched = merge.move_clock(release, model.as_of), []
+    purchase_changes, touched, newcomers = merge.move_clock(release, model.as_of), [], None
     if customers is not None:
-        touched.append(merge.new_customers(merge.merge_customers(release, model, customers)))
-        merge.adopt_orphans(release, touched[-1])
+        newcomers = merge.new_customers(merge.merge_customers(release, model, customers))
+        touched.append(newcomers)
+        # Orphans lie on all days, so a fact that is about to be merged adopts them in that same write.
+        unmerged = [fact for fact, rows in zip(merge.FACTS, (events, transactions), strict=True) if rows is None]
+        merge.adopt_orphans(release, newcomers, unmerged)
     if events is not None:
-        touched.append(_both_sides(merge.merge_events(release, model, events)))
+        touched.append(_both_sides(merge.merge_events(release, model, events, newcomers)))
     if transactions is not None:
-        purchase_changes.append(merge.merge_transactions(release, model, transactions))
+        purchase_changes.append(merge.merge_transactions(release, model, transactions, newcomers))
     touched += [installment_purchases(_both_sides(changes)) for changes in purchase_changes]
 
     stored = model.over(release)

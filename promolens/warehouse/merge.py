@@ -6,7 +6,7 @@ the location has one, and otherwise to the staged table. Parents come from the l
 supplies the clock, and the feeds of any parent that is not stored.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
@@ -26,6 +26,7 @@ from promolens.warehouse.layout import days_in, with_day, write_changes
 from promolens.warehouse.tables import clock_of, note_clock
 
 MART_CHANGES = "mart_campaign_conversion_changes"
+FACTS = ("fact_campaign_event", "fact_transaction")
 
 _VERSION_RULES = {
     "dim_customer": replace(staging.VERSION_RULES["raw_customers"], by="customer_created_at"),
@@ -34,8 +35,11 @@ _VERSION_RULES = {
 } | {view: staging.VERSION_RULES[feed] for feed, view in STAGING_VIEWS.items()}
 
 
-def merge_rows(release: Release, table: str, incoming: DataFrame) -> DataFrame:
-    """Merge rows that have the table's columns, one per key, and return the change set."""
+def merge_rows(release: Release, table: str, incoming: DataFrame, newcomers: DataFrame | None = None) -> DataFrame:
+    """Merge rows that have the table's columns, one per key, and return their change set.
+
+    A fact's rows that were waiting for the customers ``newcomers`` are adopted in the same write.
+    """
     rule, incoming = _VERSION_RULES[table], checkpoint(with_day(incoming, table))
     stored = release.read(table)
     if day := release.day_column(table):
@@ -43,7 +47,11 @@ def merge_rows(release: Release, table: str, incoming: DataFrame) -> DataFrame:
         located = rows_with_keys(stored.select(rule.key, day), incoming, rule.key)
         stored = release.read_days(table, days_in(located, day))
     changes = checkpoint(version_changes(rows_with_keys(stored, incoming, rule.key), incoming, rule))
-    write_changes(release, table, changes, [rule.key])
+    written = changes
+    if newcomers is not None and table in FACTS:
+        adopted = _adoptions(release, table, newcomers).join(changes.select(rule.key), rule.key, "left_anti")
+        written = changes.unionByName(checkpoint(adopted))
+    write_changes(release, table, written, [rule.key])
     return changes
 
 
@@ -70,21 +78,23 @@ def transaction_rows(model: Model, delivery: DataFrame) -> DataFrame:
     return star.transaction_fact(transactions, *parents)
 
 
-def merge_transactions(release: Release, model: Model, delivery: DataFrame) -> DataFrame:
-    """Merge raw transactions and return the change set."""
+def merge_transactions(
+    release: Release, model: Model, delivery: DataFrame, newcomers: DataFrame | None = None
+) -> DataFrame:
+    """Merge raw transactions and return the change set. See :func:`merge_rows` for ``newcomers``."""
     _keep_raw_rows(release, "raw_transactions", delivery)
     if "fact_transaction" not in release:
         return merge_rows(release, "stg_transactions", staging.stage_transactions(delivery, model.as_of))
-    return merge_rows(release, "fact_transaction", transaction_rows(model.over(release), delivery))
+    return merge_rows(release, "fact_transaction", transaction_rows(model.over(release), delivery), newcomers)
 
 
-def merge_events(release: Release, model: Model, delivery: DataFrame) -> DataFrame:
-    """Merge raw events and return the change set."""
+def merge_events(release: Release, model: Model, delivery: DataFrame, newcomers: DataFrame | None = None) -> DataFrame:
+    """Merge raw events and return the change set. See :func:`merge_rows` for ``newcomers``."""
     _keep_raw_rows(release, "raw_campaign_events", delivery)
     events, stored = staging.stage_campaign_events(delivery), model.over(release)
     if "fact_campaign_event" in release:
         events = star.campaign_event_fact(events, stored.stg_campaigns, _parents(stored, "raw_customers", events))
-    return merge_rows(release, holder_of("stg_campaign_events", release), events)
+    return merge_rows(release, holder_of("stg_campaign_events", release), events, newcomers)
 
 
 def merge_customers(release: Release, model: Model, delivery: DataFrame) -> DataFrame:
@@ -102,16 +112,19 @@ def new_customers(customer_changes: DataFrame) -> DataFrame:
     return customer_changes.where("before IS NULL").select("customer_id")
 
 
-def adopt_orphans(release: Release, customers: DataFrame) -> dict[str, DataFrame]:
+def adopt_orphans(release: Release, customers: DataFrame, facts: Sequence[str] = FACTS) -> dict[str, DataFrame]:
     """Set ``customer_exists`` on the rows that were waiting for ``customers``; return each stored fact's change set."""
-    adopted, known = {}, {"customer_exists": F.lit(True)}
-    for fact in ("fact_campaign_event", "fact_transaction"):
-        if fact in release:
-            orphans = rows_with_keys(release.read(fact).where("NOT customer_exists"), customers, "customer_id")
-            adopted[fact] = _update(release, fact, orphans, lambda rows: rows.withColumns(known))
+    adopted = {fact: checkpoint(_adoptions(release, fact, customers)) for fact in facts if fact in release}
+    for fact, changes in adopted.items():
+        write_changes(release, fact, changes, [_VERSION_RULES[fact].key])
     return adopted
 
 
+def _adoptions(release: Release, fact: str, customers: DataFrame) -> DataFrame:
+    orphans = rows_with_keys(release.read(fact).where("NOT customer_exists"), customers, "customer_id")
+    return _revisions(fact, orphans, lambda rows: rows.withColumn("customer_exists", F.lit(True)))
+
+
 def move_clock(release: Release, as_of: datetime) -> list[DataFrame]:
     """Bring the stored ages and "future" flags to ``as_of``; return the transactions' change set, if there is one.
 
@@ -137,12 +150,16 @@ def move_clock(release: Release, as_of: datetime) -> list[DataFrame]:
 
 def _update(release: Release, table: str, rows: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Store what ``revise`` changes in some ``rows`` of ``table``, and return that change set."""
+    changes = checkpoint(_revisions(table, rows, revise))
+    write_changes(release, table, changes, [_VERSION_RULES[table].key])
+    return changes
+
+
+def _revisions(table: str, rows: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     key = _VERSION_RULES[table].key
     values = F.struct(*rows.drop(key).columns)
     revised = revise(rows.withColumn("before", values)).select(key, "before", values.alias("after"))
-    changes = checkpoint(revised.where("before IS DISTINCT FROM after"))
-    write_changes(release, table, changes, [key])
-    return changes
+    return revised.where("before IS DISTINCT FROM after")
 
 
 def restate_mart(release: Release, affected: DataFrame | None, recomputed: DataFrame) -> DataFrame:

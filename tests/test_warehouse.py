@@ -282,3 +282,15 @@ def test_history_starts_a_version_only_when_a_tracked_value_changes(spark, many_
         (3, "low", at("2099-01-01"), None, True),
     ]
     assert_same_rows(history.select("version", "risk_segment", "valid_from", "valid_to", "is_current"), expected)
+
+
+def test_orphans_are_adopted_in_the_write_that_merges_their_fact(spark, tmp_path):
+    stored = [purchase(key, "late") for key in ("kept", "resent", "corrected")]
+    delivered = [stored[1], purchase("corrected", "late", "2024-01-10 13:00:00", "7"), purchase("new", "unknown")]
+    store = TableStore(spark, tmp_path / "store")
+    build_warehouse(store, write_feeds(tmp_path / "feeds", raw_transactions=stored), RUN_CLOCK, (), database=None)
+    feeds = ListFeeds(spark, next_customers=[customer("late")], next_transactions=delivered)
+    apply_delivery(store, feeds.read("next_customers"), None, feeds.read("next_transactions"), RUN_CLOCK)
+    expected = [("kept", 100, True), ("resent", 100, True), ("corrected", 7, True), ("new", 100, False)]
+    assert_same_rows(store.read("fact_transaction").select("transaction_id", "amount", "customer_exists"), expected)
+    assert len(store.folder.names_in("tables/fact_transaction")) == 2
