@@ -19,7 +19,7 @@ from promolens.operators.changes import row_changes, version_changes
 from promolens.operators.joins import narrowed, rows_with_keys
 from promolens.plans import conversion, staging, star
 from promolens.plans.model import BUILD_NOTE, MART, STAGING_VIEWS, Model, delivered_table, holder_of
-from promolens.session import checkpoint
+from promolens.session import checkpoint, estimated_bytes
 from promolens.sources.feeds import feed_key
 from promolens.sources.store import Release
 from promolens.warehouse.layout import days_in, with_day, write_changes
@@ -68,7 +68,9 @@ def _keep_raw_rows(release: Release, feed: str, rows: DataFrame) -> None:
 
 
 def _parents(model: Model, parent_feed: str, delivered: DataFrame) -> DataFrame:
-    return narrowed(model.keys_of(parent_feed), delivered, feed_key(parent_feed))
+    """The keys of a parent. Narrowing them takes a pass over ``delivered``, which pays only if that is smaller."""
+    keys, key = model.keys_of(parent_feed), feed_key(parent_feed)
+    return narrowed(keys, delivered, key) if estimated_bytes(delivered.select(key)) < estimated_bytes(keys) else keys
 
 
 def transaction_rows(model: Model, delivery: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from promolens.learning import recommendations, response
 from promolens.operators.joins import flag_exists, flag_links, salted_lookup
 from promolens.plans.model import open_model
 from promolens.warehouse.data_tests import SUITE, count_violations
+from promolens.warehouse.merge import transaction_rows
 from tests.support import (
     STATEMENTS,
     assert_same_rows,
@@ -23,6 +24,7 @@ from tests.support import (
     purchase,
     run_job,
     run_sql,
+    write_feeds,
 )
 
 
@@ -119,3 +121,12 @@ def test_rows_are_not_sorted_to_find_their_parent(spark, no_broadcasts):
     flagged = flag_exists(spark.range(4).selectExpr("nullif(id, 0) AS id"), spark.range(3), "id", "known")
     assert_same_rows(flagged, [(None, False), (1, True), (2, True), (3, False)])
     assert "Sort" not in executed_plan(flagged)
+
+
+def test_a_delivery_larger_than_its_parents_is_not_read_again_to_narrow_them(spark, no_broadcasts, tmp_path):
+    delivered = [purchase(f"T{n}", f"C{n % 2}") for n in range(20_000)]
+    model = open_model(spark, write_feeds(tmp_path, raw_customers=[customer("C1")], next_transactions=delivered))
+    rows = transaction_rows(model, model.feeds.read("next_transactions"))
+    counts = rows.groupBy("customer_id", "customer_exists").count()
+    assert_same_rows(counts, [("C0", False, 10_000), ("C1", True, 10_000)])
+    assert "LeftSemi" not in executed_plan(rows)
