@@ -123,13 +123,13 @@ def flag_links(rows: DataFrame, row_key: str, parents: Mapping[str, DataFrame])
         return rows
     links = rows.select(row_key, F.posexplode(F.array(*large.values())).alias("_link", "_id"))
     known = stack(parents[flag].select(F.lit(link), "*").toDF("_link", "_id") for link, flag in enumerate(large))
-    broken = lookup(links.where("_id IS NOT NULL"), known, ["_link", "_id"], "left_anti")
+    broken = lookup(links.where("_id IS NOT NULL"), _hashed(known), ["_link", "_id"], "left_anti")
     per_row = broken.groupBy(row_key).agg(F.expr("bit_or(shiftleft(1, _link)) AS _broken"))
     flags = {
         flag: F.expr(f"`{column}` IS NOT NULL AND bit_get(zeroifnull(_broken), {link}) = 0")
         for link, (flag, column) in enumerate(large.items())
     }
-    return rows.join(per_row, row_key, "left").withColumns(flags).drop("_broken")
+    return rows.join(_hashed(per_row), row_key, "left").withColumns(flags).drop("_broken")
 
 
 def likely_rows(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], words: int = _BITMAP_WORDS) -> DataFrame:

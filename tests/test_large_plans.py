@@ -130,3 +130,7 @@ def test_a_delivery_larger_than_its_parents_is_not_read_again_to_narrow_them(spa
     counts = rows.groupBy("customer_id", "customer_exists").count()
     assert_same_rows(counts, [("C0", False, 10_000), ("C1", True, 10_000)])
     assert "LeftSemi" not in executed_plan(rows)
+
+
+def test_transactions_are_not_sorted_again_to_check_their_links(spark, no_broadcasts, tangled_dir):
+    assert "SortMergeJoin" not in executed_plan(open_model(spark, tangled_dir).fact_transaction)
