@@ -8,6 +8,7 @@ each chart that far gives the exact top of the score without pairing customers w
 """
 
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from promolens.operators.joins import lookup
 from promolens.operators.ordered import number_rows
 from promolens.operators.reshape import stack
 from promolens.plans.purchases import merchant_visits, valid_purchases
-from promolens.session import write_through
+from promolens.session import fits_broadcast, write_through
 
 # A region's own figures count as much as the national ones once it has this many customers.
 _REGION_PRIOR = 20
@@ -25,6 +26,8 @@ _REGION_PRIOR = 20
 _TASTE_PRIOR = 10
 # Places of a chart that one row stands for while the candidates are spread over the tasks.
 _BLOCK = 1000
+# A history of up to this many merchants travels with its customer as a list.
+_SHORT_HISTORY = 64
 
 _CHART = "named_struct('level', {level}, 'region', string({region}), 'category', string({category}))"
 _NATIONAL = _CHART.format(level=0, region="NULL", category="NULL")
@@ -94,18 +97,47 @@ class Recommender:
             )
         )
 
+    @cached_property
+    def _regulars(self) -> DataFrame:
+        """The few customers whose history is not short."""
+        counts = self._history.groupBy("customer_id").count()
+        return write_through(counts.where(F.col("count") > _SHORT_HISTORY).select("customer_id"), "regulars")
+
     def _best_unvisited(self, weights: DataFrame, wanted: int) -> DataFrame:
+        """A short history reaches only the heads of the charts. If those can be broadcast, no candidate is shuffled."""
+        heads = write_through(self._charts.where(F.col("place") <= _SHORT_HISTORY + wanted).hint("rebalance"), "heads")
+        if not fits_broadcast(heads):
+            return _best(self._from_whole_charts(weights, self._history, wanted), wanted)
+        weights = write_through(weights.select("customer_id", "chart", "visited", "weight"), "weights")
+        long = [lookup(rows, self._regulars, "customer_id", "left_semi") for rows in (weights, self._history)]
+        candidates = [self._from_heads(weights, heads, wanted), self._from_whole_charts(*long, wanted)]
+        return stack(_best(rows, wanted) for rows in candidates)
+
+    def _from_heads(self, weights: DataFrame, heads: DataFrame, wanted: int) -> DataFrame:
+        # Rows multiply after this shuffle, so its partitions must not be merged by their size.
+        partitions = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        short = lookup(self._history, self._regulars, "customer_id", "left_anti").repartition(partitions, "customer_id")
+        seen = short.groupBy("customer_id").agg(F.collect_list("merchant_id").alias("seen"))
+        places = weights.join(seen, "customer_id").withColumn(
+            "place", F.expr(f"explode(sequence(1, visited + {wanted:d}))")
+        )
+        return _scores(lookup(places, heads, ["chart", "place"]).where("NOT array_contains(seen, merchant_id)"))
+
+    def _from_whole_charts(self, weights: DataFrame, history: DataFrame, wanted: int) -> DataFrame:
         depth = f"visited + {wanted:d}"
         places = (
             weights.withColumn("block", F.expr(f"explode(sequence(1, {depth}, {_BLOCK}))"))
             .repartition("customer_id", "block")
             .withColumn("place", F.expr(f"explode(sequence(block, least(block + {_BLOCK - 1}, {depth})))"))
         )
-        candidates = (
-            lookup(places, self._charts, ["chart", "place"])
-            .groupBy("customer_id", "merchant_id")
-            .agg(F.expr("max(weight * buyers) AS score"))
-            .join(self._history, ["customer_id", "merchant_id"], "left_anti")
-        )
-        best = top_rows(candidates, ["customer_id"], ["score DESC", "merchant_id"], wanted, "position")
-        return best.select("customer_id", "position", "merchant_id", "score")
+        scores = _scores(lookup(places, self._charts, ["chart", "place"]))
+        return scores.join(history, ["customer_id", "merchant_id"], "left_anti")
+
+
+def _scores(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("customer_id", "merchant_id").agg(F.expr("max(weight * buyers) AS score"))
+
+
+def _best(scores: DataFrame, wanted: int) -> DataFrame:
+    best = top_rows(scores, ["customer_id"], ["score DESC", "merchant_id"], wanted, "position")
+    return best.select("customer_id", "position", "merchant_id", "score")

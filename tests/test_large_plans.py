@@ -1,7 +1,7 @@
 """The plans that large tables get, tried out on small ones."""
 
 import re
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tests.support import (
     customer,
     event,
     executed_plan,
+    merchant,
     model_of,
     purchase,
     run_job,
@@ -134,3 +135,20 @@ def test_a_delivery_larger_than_its_parents_is_not_read_again_to_narrow_them(spa
 
 def test_transactions_are_not_sorted_again_to_check_their_links(spark, no_broadcasts, tangled_dir):
     assert "SortMergeJoin" not in executed_plan(open_model(spark, tangled_dir).fact_transaction)
+
+
+@pytest.mark.parametrize(("threshold", "uses_heads"), [("10m", True), ("-1", False)])
+def test_short_histories_need_only_the_heads_of_the_charts(spark, settings, threshold, uses_heads):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    sizes = {"one": 1, "longest short": 64, "shortest long": 65, "all": 80}
+    model = model_of(
+        spark,
+        raw_customers=[*map(customer, sizes)],
+        raw_merchants=[merchant(f"M{n:02}") for n in range(80)],
+        raw_transactions=[purchase(f"{c}{n}", c, merchant_id=f"M{n:02}") for c in sizes for n in range(sizes[c])],
+    )
+    tables = model.stg_customers, model.dim_merchant, model.stg_transactions
+    offers = recommendations.Recommender(*tables, date(2024, 4, 1)).popular().drop("score")
+    expected = [(who, n + 1, f"M{size + n:02}") for who, size in sizes.items() for n in range(5) if size + n < 80]
+    assert_same_rows(offers, expected)
+    assert ("array_contains" in executed_plan(offers)) == uses_heads
