@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from promolens.audiences import contact, networks, targeting
 from promolens.plans.conversion import for_campaign
 from promolens.plans.model import open_model
-from promolens.session import checkpoint
+from promolens.session import checkpoint, write_through
 from promolens.settings import MAIN_CAMPAIGN, SEED
 from promolens.sources.store import TableStore
 
@@ -68,5 +68,10 @@ def lookalike_scores(
 ) -> DataFrame:
     """How closely each customer's merchants tie them to a campaign's converters."""
     model = open_model(spark, data_dir, as_of)
+    if "fact_transaction" not in model.tables:
+        # Both the converters and the graph come from the purchases, so these are staged once.
+        used = ["customer_id", "merchant_id", "transaction_date", "amount", "is_3_installments", "is_valid_transaction"]
+        purchases = model.stg_transactions.where("is_valid_transaction").select(*used)
+        model.use("stg_transactions", write_through(purchases, "purchases"))
     mart = for_campaign(model.conversions, campaign_id)
     return networks.lookalike_scores(mart, model.customer_ids, model.dim_merchant, model.stg_transactions)

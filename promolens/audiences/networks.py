@@ -10,8 +10,9 @@ from promolens.operators.joins import flag_exists, lookup
 from promolens.plans.purchases import merchant_visits
 from promolens.session import run_together, write_through
 
-# Steps of the random walk that are planned as one query before its lineage is cut.
-_STEPS_PER_PLAN = 2
+# Steps of the random walk that are planned as one query before its lineage is cut. The steps of
+# one query share two shuffles of the edges, by customer and by merchant.
+_STEPS_PER_PLAN = 10
 
 
 def linked_groups(customers: DataFrame, accounts: DataFrame, cards: DataFrame, audience: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def lookalike_scores(
         at_merchants = lookup(edges, scores, "customer").groupBy("merchant").agg(passed_on)
         returned = lookup(edges, at_merchants, "merchant")
         scores = returned.groupBy("customer", "is_source").agg(passed_back).drop("is_source")
-    return buyers.join(scores, "customer").select("customer_id", "is_source", "is_reached", "score")
+    return lookup(buyers, scores, "customer").select("customer_id", "is_source", "is_reached", "score")
 
 
 def _nodes(visits: DataFrame, kind: str) -> DataFrame:

@@ -152,3 +152,9 @@ def test_short_histories_need_only_the_heads_of_the_charts(spark, settings, thre
     expected = [(who, n + 1, f"M{size + n:02}") for who, size in sizes.items() for n in range(5) if size + n < 80]
     assert_same_rows(offers, expected)
     assert ("array_contains" in executed_plan(offers)) == uses_heads
+
+
+def test_all_steps_of_the_walk_share_the_shuffles_of_the_edges(spark, no_broadcasts, edge_dir):
+    plan = executed_plan(run_job("lookalike_scores", spark, edge_dir))
+    reused = [step for step in plan.splitlines() if "ReusedExchange" in step and re.search("(in|out)ward#", step)]
+    assert len(reused) == 18
