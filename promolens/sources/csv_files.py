@@ -31,9 +31,13 @@ def require_columns(path: str, found: Sequence[str], columns: Sequence[str]) ->
         raise HeaderError(f"{path} must name each of these columns once: {', '.join(missing)}")
 
 
-def write_csv(rows: DataFrame, path: str, append: bool = False) -> None:
-    """Write ``rows`` to the new folder ``path``, or ``append`` them, in the dialect that :func:`read_csv` reads."""
-    rows.write.options(**CSV_DIALECT).csv(path, "append" if append else "error", lineSep="\r\n")
+def write_csv(rows: DataFrame, path: str, append: bool = False, rows_per_file: int = 250_000) -> None:
+    """Write ``rows`` to the new folder ``path``, or ``append`` them, in the dialect that :func:`read_csv` reads.
+
+    Values may span lines, so one task must read a whole file. Each holds at most ``rows_per_file``.
+    """
+    writer = rows.write.options(**CSV_DIALECT, maxRecordsPerFile=rows_per_file)
+    writer.csv(path, "append" if append else "error", lineSep="\r\n")
 
 
 def read_csv(

@@ -3,6 +3,7 @@ from datetime import date
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from promolens.plans.model import open_model
 from promolens.session import shared_folder, summary_frame
@@ -201,3 +202,10 @@ def test_a_delivery_is_appended_to_a_csv_feed_without_rewriting_it(spark, tmp_pa
     write_csv(spark.range(2, 4), str(folder), append=True)
     assert written < set(folder.glob("*.csv"))
     assert_same_rows(read_csv(spark, str(folder), ["id"]), [(key,) for key in "01223"])
+
+
+def test_a_large_partition_is_written_as_csv_files_that_several_tasks_read(spark, tmp_path):
+    folder = str(tmp_path / "feed.csv")
+    write_csv(spark.range(600_000, numPartitions=1), folder)
+    per_task = read_csv(spark, folder, ["id"]).groupBy(F.spark_partition_id()).count()
+    assert_same_rows(per_task.select("count"), [(250_000,), (250_000,), (100_000,)])
