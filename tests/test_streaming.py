@@ -204,6 +204,23 @@ def test_clicks_meet_purchases_whichever_arrives_first(spark, tmp_path):
     assert_same_rows(engagement.read_click_purchases(stream.store), expected)
 
 
+def test_waiting_purchases_leave_memory_and_still_meet_a_late_click(spark, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    queries = []
+
+    def start(*feeds, store):
+        queries.append(engagement.append_click_purchases(*feeds, RUN_CLOCK, store))
+        return queries[-1]
+
+    # The padded ids are made up for the test: they give one task 56 MB of state from few rows.
+    purchases = [purchase(f"T{number}".ljust(4000, "x"), f"C{number}") for number in range(14_000)]
+    stream = Stream(spark, tmp_path, start, EVENTS, TRANSACTIONS)
+    stream.deliver([], purchases)
+    assert max(state.memoryUsedBytes for state in queries[0].lastProgress.stateOperators) < 48e6
+    stream.deliver([event("E1", "C0", "clicked", "2024-01-10 11:00:00")], purchases[:1])
+    assert_same_rows(engagement.read_click_purchases(stream.store).select("transaction_id"), [purchases[0][:1]])
+
+
 def test_the_monitor_counts_and_quarantines_each_row_once(spark, tmp_path, model):
     stream = Stream(spark, tmp_path, partial(monitor.monitor_transactions, model=model), TRANSACTIONS)
     defective = [purchase(" ", "C9", amount="$5"), purchase("T9", None, "n/a"), purchase("T9", None, "n/a")]
