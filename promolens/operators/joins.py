@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField
 
 from promolens.functions.times import each_between, month_of
 from promolens.operators.reshape import stack
-from promolens.session import fits_broadcast
+from promolens.session import fits_broadcast, write_through
 
 # The most 64-bit words in the bitmap of a set of keys. Ten million keys set 4% of the bits.
 _BITMAP_WORDS = 2**22
@@ -106,6 +106,18 @@ def flag_exists(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], fl
     return marked.withColumn(flag, F.expr(f"`{flag}` IS NOT NULL"))
 
 
+def flag_orphans(rows: DataFrame, parents: DataFrame, on: str, flag: str) -> DataFrame:
+    """Keep every row and say in ``flag`` whether it has a key that ``parents``, which are unique ``on`` it, lack.
+
+    Keys that are small enough on disk to be broadcast take many times that in memory, so each task
+    hashes only its own partition of ``parents``. Only the keys of ``rows`` travel there, at the price
+    of a second scan. The unknown ones are stored at once, so that they come back by their true size.
+    """
+    keys = rows.select(on).where(f"`{on}` IS NOT NULL")
+    unknown = lookup(keys, parents.select(on).hint("shuffle_hash"), on, "left_anti").distinct()
+    return flag_exists(rows, write_through(unknown, "orphans"), on, flag)
+
+
 def flag_links(rows: DataFrame, row_key: str, parents: Mapping[str, DataFrame]) -> DataFrame:
     """:func:`flag_exists` for several ``parents`` by flag name, each a single column of unique keys.
 

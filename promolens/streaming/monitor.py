@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from promolens.operators.joins import flag_exists
+from promolens.operators.joins import flag_orphans
 from promolens.operators.reshape import stack
 from promolens.plans.model import Model
 from promolens.plans.staging import cleaned, with_transaction_flags
@@ -19,7 +19,7 @@ DEFECTS = {
     "missing_key": "transaction_id IS NULL",
     "invalid_amount": "is_invalid_amount",
     "invalid_date": "is_invalid_date",
-    "orphan_customer": "customer_id IS NOT NULL AND NOT customer_exists",
+    "orphan_customer": "is_orphan",
 }
 _COUNTS = ("row_count", *DEFECTS, "defective")
 
@@ -27,7 +27,7 @@ _COUNTS = ("row_count", *DEFECTS, "defective")
 def _inspected(raw_transactions: DataFrame, model: Model) -> DataFrame:
     """Per raw row its day, a 0 or 1 for each count and, if it is defective, the row as it arrived."""
     rows = cleaned(raw_transactions.selectExpr("*", "struct(*) AS original"), "raw_transactions")
-    linked = flag_exists(rows, model.customer_ids, "customer_id", "customer_exists")
+    linked = flag_orphans(rows, model.customer_ids, "customer_id", "is_orphan")
     flagged = with_transaction_flags(linked, model.as_of)
     is_defective = " OR ".join(f"({condition})" for condition in DEFECTS.values())
     return flagged.selectExpr(

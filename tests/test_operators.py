@@ -10,7 +10,7 @@ from promolens.operators import checks
 from promolens.operators.changes import change_kind, row_changes, version_changes, with_changes
 from promolens.operators.components import connected_components, extend_components
 from promolens.operators.dedup import VersionRule
-from promolens.operators.joins import flag_exists, join_periods, lookup, rows_with_keys, rows_without_keys
+from promolens.operators.joins import flag_exists, flag_orphans, join_periods, lookup, rows_with_keys, rows_without_keys
 from promolens.operators.ordered import describe_groups, latest_match, number_rows, scan_groups
 from promolens.operators.raking import rake
 from promolens.session import PLAN_SETTINGS, summary_frame
@@ -64,6 +64,16 @@ def test_flag_exists_keeps_every_row(spark):
     assert_same_rows(flag_exists(rows, parents, "key", "found"), expected)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+@pytest.mark.parametrize("known", [[], ["a", None], ["a", "A"]], ids=["none", "some", "all"])
+def test_flag_orphans_keeps_every_row_however_many_keys_are_known(spark, settings, threshold, known):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    keys = ["a", "a", "A", "A", None]
+    rows, parents = (summary_frame(spark, [(key,) for key in side], "key string") for side in (keys, known))
+    expected = [(key, key is not None and key not in known) for key in keys]
+    assert_same_rows(flag_orphans(rows, parents, "key", "is_orphan"), expected)
+
+
 @pytest.mark.parametrize("words", [1, 64])
 def test_rows_with_keys_is_exact_however_full_the_bitmap(spark, no_broadcasts, words):
     rows = spark.range(5000).selectExpr("string(nullif(id % 1000, 0)) AS key", "id")

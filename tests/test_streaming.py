@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 
 from promolens.plans.model import open_feeds
+from promolens.session import checkpoint
 from promolens.sources.feeds import feed_columns
 from promolens.sources.store import Release, TableStore
 from promolens.streaming import engagement, monitor, tables
@@ -19,6 +20,7 @@ from tests.support import (
     campaign,
     customer,
     event,
+    executed_plan,
     model_of,
     purchase,
     run_job,
@@ -233,6 +235,29 @@ def test_the_monitor_counts_and_quarantines_each_row_once(spark, tmp_path, model
     assert_same_rows(stream.store.read(monitor.QUARANTINE), defective)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "4k"], ids=["customers_fit_a_broadcast", "customers_do_not_fit"])
+def test_the_monitor_neither_broadcasts_all_customers_nor_shuffles_all_rows(
+    spark, tmp_path, monkeypatch, settings, threshold
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    feeds = write_feeds(tmp_path / "feeds", raw_customers=[customer(f"C{n}") for n in range(20_000)])
+    start, plans = partial(monitor.monitor_transactions, model=open_feeds(spark, feeds, RUN_CLOCK)), []
+
+    def note_plan(rows):
+        plans.append(executed_plan(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(monitor, "checkpoint", note_plan)
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
+    stream, orphans = Stream(spark, tmp_path, start, TRANSACTIONS), [purchase("T1", "X1"), purchase("T2", " X1 ")]
+    stream.deliver([*orphans, purchase("T3", " C1"), purchase("T4", " "), purchase("T5", None)])
+    assert_same_rows(stream.store.read(monitor.DAILY_QUALITY), [(date(2024, 1, 10), 5, 0, 0, 0, 2, 2, True)])
+    assert_same_rows(stream.store.read(monitor.QUARANTINE), orphans)
+    (plan,) = plans
+    assert "Exchange hashpartitioning" not in plan
+    assert "stg_customers" not in plan
+
+
 def test_csv_files_arrive_in_batches_of_a_chosen_size(spark, tmp_path, model):
     (tmp_path / "inbox").mkdir()
     for name in ("a", "b"):
